@@ -1,12 +1,14 @@
 """The wide sample-by-taxon matrix that statistics and plotting tools expect."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from binatlas import storage
 from binatlas.functions.lineage import RANK_PREFIXES
+from binatlas.functions.text import or_empty
 from binatlas.scratch import materialize
 from binatlas.sources import sinks
 
@@ -14,13 +16,14 @@ from binatlas.sources import sinks
 MAX_TAXA = 10_000
 
 
-def export_abundance_matrix(profile: DataFrame, rank: str, path: str) -> DataFrame:
+def export_abundance_matrix(profile: DataFrame, rank: str, output_folder: str) -> DataFrame:
     """Write the `rank_profile` of one rank as tab-separated text with one column per taxon.
 
     Columns carry the rank's prefix (`p__Bacillota`; `p__` for unnamed taxa) and absent taxa are 0.
     Returns the written matrix cell by cell, as `(sample_id, column_name, share)`.
     """
     spark = profile.sparkSession
+    path = storage.child(output_folder, f"{rank.lower()}_abundance.tsv")
     column_name = F.concat(F.lit(RANK_PREFIXES[rank]), "taxon").alias("column_name")
     cells = materialize(profile.select("sample_id", column_name, "share"))
     found = cells.select("column_name").distinct().orderBy("column_name").head(MAX_TAXA + 1)
@@ -28,15 +31,21 @@ def export_abundance_matrix(profile: DataFrame, rank: str, path: str) -> DataFra
         raise ValueError(f"There are over {MAX_TAXA} taxa at rank {rank}; choose a broader rank")
     names = [row.column_name for row in found]
 
-    with _case_sensitive(spark):
-        matrix = cells.groupBy("sample_id").pivot("column_name", names).sum("share")
-        numbered = matrix.toDF("sample_id", *[f"taxon_{place}" for place in range(len(names))])
-        sinks.write_tsv(numbered.fillna(0.0).orderBy("sample_id").toDF(*matrix.columns), path)
+    place = F.array_position(F.lit(names).cast("array<string>"), F.col("column_name"))
+    matrix = (
+        cells.withColumn("place", place)
+        .groupBy("sample_id")
+        .pivot("place", list(range(1, len(names) + 1)))
+        .sum("share")
+    )
+    differ_in_case_only = len({name.lower() for name in names}) < len(names)
+    with _case_sensitive(spark) if differ_in_case_only else nullcontext():
+        sinks.write_tsv(matrix.fillna(0.0).orderBy("sample_id").toDF("sample_id", *names), path)
 
-    shares = F.array(*numbered.columns[1:]).cast("array<double>")
+    shares = F.array(*matrix.columns[1:]).cast("array<double>")
     named = F.arrays_zip(F.lit(names).cast("array<string>"), shares)
-    return sinks.read_tsv(spark, path, numbered.schema).select(
-        "sample_id", F.inline(named).alias("column_name", "share")
+    return sinks.read_tsv(spark, path, matrix.schema).select(
+        or_empty("sample_id").alias("sample_id"), F.inline(named).alias("column_name", "share")
     )
 
 

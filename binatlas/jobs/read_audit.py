@@ -8,6 +8,7 @@ from binatlas.scratch import materialize
 from binatlas.sources import sinks
 from binatlas.sources.lines import read_lines
 
+LAYOUT_NAME = "read_layout.parquet"
 REPORT_NAME = "accession_report.tsv"
 RETRY_LIST_NAME = "retry_list.txt"
 

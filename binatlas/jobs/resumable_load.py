@@ -22,6 +22,7 @@ from binatlas.sources.manifest import (
 )
 from binatlas.sources.reporting import OnError
 
+BATCH_LINES = 200_000
 _LOADERS = {
     SUMMARY.stage: Delivery.binning,
     COVERAGE.stage: partial(Delivery.scan, kind=COVERAGE),
@@ -49,7 +50,7 @@ class ResumableLoad:
         self,
         manifest_path: str,
         root: str = ".",
-        batch_lines: int = 200_000,
+        batch_lines: int = BATCH_LINES,
         max_batches: int | None = None,
         on_error: OnError = "skip",
     ) -> int:

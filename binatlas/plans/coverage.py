@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from binatlas import storage
 from binatlas.jobs.publish import split_valid_coverage
 from binatlas.jobs.upserts import LatestCoverage, load_order_batches
 from binatlas.operators import sketches
@@ -38,8 +39,8 @@ def approx_study_cardinalities(
     """Store a sketch per study, and estimate from those how many contigs and bins have reads."""
     tables = Tables(spark, data_dir)
     per_study = sketches.study_sketches(tables.coverage, tables.assignments, tables.registry)
-    stored = write_parquet(per_study, output or new_folder(spark, "study-sketches"))
-    return sketches.estimate_cardinalities(stored)
+    path = storage.child(output or new_folder(spark, "sketches"), "study_sketches.parquet")
+    return sketches.estimate_cardinalities(write_parquet(per_study, path))
 
 
 def approx_depth_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,12 +10,12 @@ from tests.awkward_tables import write_awkward_tables, write_empty_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "6g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -35,3 +35,9 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_empty_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["awkward_dir", "sample_dir"])
+def data_dir(request) -> str:
+    """Runs a test on the awkward tables and on the realistic ones."""
+    return request.getfixturevalue(request.param)

@@ -1,13 +1,27 @@
 """Comparing Spark results with DuckDB and with rows written by hand."""
 
+import csv
 import math
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from binatlas.sources.batch_table import BatchTable
+
+
+def table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A DataFrame made through Arrow, so that reading it starts no Python worker."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -59,12 +73,36 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def stop_before(table_name: str) -> Iterator[None]:
+    """Expect the enclosed job to die just before it writes the stored table of that name."""
+    write = BatchTable._write
+
+    def dying_write(stored: BatchTable, *arguments) -> None:
+        if Path(stored.path).name == table_name:
+            raise InterruptedError("stopped by the test")
+        write(stored, *arguments)
+
+    with patch.object(BatchTable, "_write", dying_write):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
 def write_files(root: Path, files: dict[str, str | bytes]) -> None:
     for name, content in files.items():
         (root / name).parent.mkdir(parents=True, exist_ok=True)
         (root / name).write_bytes(content if isinstance(content, bytes) else content.encode())
 
 
+def write_delivery(root: Path, lines: list[tuple], files: dict) -> tuple[str, str]:
+    """Write `files` and a manifest of `(sample_id, stage, folder)`; gives its path and the root."""
+    write_files(root, files)
+    with open(root / "manifest.csv", "w", newline="") as manifest:
+        header = ("study_id", "sample_id", "stage", "folder")
+        csv.writer(manifest).writerows([header, *(("study", *line) for line in lines)])
+    return str(root / "manifest.csv"), str(root)
+
+
 def _plain(table: DataFrame | pa.Table) -> pa.Table:
     table = table.toArrow() if isinstance(table, DataFrame) else table
     types = [pa.timestamp("us") if pa.types.is_timestamp(t) else t for t in table.schema.types]
