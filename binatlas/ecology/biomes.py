@@ -90,4 +90,5 @@ def _with_q_values(tests: DataFrame) -> DataFrame:
     everything = downward.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     count = F.count("*").over(everything)
     scaled = F.col("p_value") * count / (count + 1 - F.rank().over(downward))
-    return tests.withColumn("q_value", scaled).withColumn("q_value", F.min("q_value").over(downward))
+    adjusted = tests.withColumn("q_value", scaled)
+    return adjusted.withColumn("q_value", F.min("q_value").over(downward))

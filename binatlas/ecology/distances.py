@@ -24,7 +24,9 @@ NO_VARIATION = 1e-12
 TIE_TOLERANCE = 1e-9
 
 
-def bray_curtis(genera: DataFrame, registry: DataFrame, block_size: int = BLOCK_MEMBERS) -> DataFrame:
+def bray_curtis(
+    genera: DataFrame, registry: DataFrame, block_size: int = BLOCK_MEMBERS
+) -> DataFrame:
     """The distance, from 0 (equal) to 1 (disjoint), between any two samples of a study.
 
     `genera` is a `rank_profile`. Its unnamed taxon counts as a genus, but not in `shared_genera`.
@@ -50,7 +52,8 @@ def permanova(
     is the share of labellings, the observed one and `permutations` random ones, that explain as
     much. A study needs two samples in each arm; both are null if its samples are all alike.
     """
-    samples = _study_samples(genera, trial_samples(registry).select("sample_id", "study_id", "treated"))
+    in_trial = trial_samples(registry).select("sample_id", "study_id", "treated")
+    samples = _study_samples(genera, in_trial)
     counts = {"samples": F.lit(1), "treated": F.col("treated").cast("int")}
     numbered = scan_in_order(samples, ["study_id"], ["sample_id"], counts).where(
         "treated_total BETWEEN 2 AND samples_total - 2"
@@ -95,7 +98,7 @@ class _Tile:
         self.samples = samples.sort_by("sample_id")
         self.low, self.high = (self.constant(name) for name in TILE)
         block = self.samples[BLOCK].to_numpy()
-        self.left, self.right = np.flatnonzero(block == self.low), np.flatnonzero(block == self.high)
+        self.left, self.right = (np.flatnonzero(block == side) for side in (self.low, self.high))
         self.is_pair = self.left[:, None] < self.right
 
         profiles = self.samples["profile"].combine_chunks()

@@ -15,7 +15,7 @@ from binatlas.primitives.ordering import scan_in_order
 
 
 def rarefy(bin_reads: DataFrame, depth: int = 10_000, seed: int = 0) -> DataFrame:
-    """Draw `depth` of each sample's binned reads without replacement; shallower samples are left out.
+    """Draw `depth` binned reads, without replacement, from each sample that has that many.
 
     A sample's reads are laid end to end, bin by bin, and `depth` positions are drawn from a
     generator seeded by the sample. Any task can repeat that draw and count the positions within
@@ -33,7 +33,9 @@ def rarefy(bin_reads: DataFrame, depth: int = 10_000, seed: int = 0) -> DataFram
     )
 
 
-def _draw_reads(depth: int, seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _draw_reads(
+    depth: int, seed: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         starts = batch["reads_before"].to_numpy()
         stops = starts + batch["bin_reads"].to_numpy()
@@ -42,7 +44,8 @@ def _draw_reads(depth: int, seed: int, batches: Iterator[pa.RecordBatch]) -> Ite
         ends = runs.run_ends.to_pylist()
         for sample, first, end in zip(runs.values.to_pylist(), [0, *ends], ends):
             reads = batch["reads_total"][first].as_py()
-            picks = seeded_generator(seed, sample).choice(reads, depth, replace=False, shuffle=False)
+            generator = seeded_generator(seed, sample)
+            picks = generator.choice(reads, depth, replace=False, shuffle=False)
             picks.sort()
             rows = slice(first, end)
             drawn[rows] = picks.searchsorted(stops[rows]) - picks.searchsorted(starts[rows])

@@ -19,7 +19,9 @@ HASHES_PER_BAND = 8
 MISS_RATE = 0.001
 
 
-def similar_samples(species: DataFrame, min_jaccard: float = 0.8, min_species: int = 5) -> DataFrame:
+def similar_samples(
+    species: DataFrame, min_jaccard: float = 0.8, min_species: int = 5
+) -> DataFrame:
     """Pairs of samples, from any study, whose sets of named species overlap by `min_jaccard`.
 
     Samples with equal sets are merged first, so copies add no comparisons and are never missed.
@@ -40,7 +42,8 @@ def similar_samples(species: DataFrame, min_jaccard: float = 0.8, min_species: i
     close = _close_sets(samples.select("set_id", "taxa").distinct(), min_jaccard)
     for side in ("a", "b"):
         close = close.join(samples.selectExpr(f"set_id AS {side}", f"sample_id AS of_{side}"), side)
-    return equal.union(close.selectExpr("least(of_a, of_b)", "greatest(of_a, of_b)", "shared", "jaccard"))
+    ordered = close.selectExpr("least(of_a, of_b)", "greatest(of_a, of_b)", "shared", "jaccard")
+    return equal.union(ordered)
 
 
 def _close_sets(sets: DataFrame, min_jaccard: float) -> DataFrame:

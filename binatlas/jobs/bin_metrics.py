@@ -52,7 +52,9 @@ class IncrementalBinMetrics:
 
 
 def _merge_contigs(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("contig").agg(F.max("length").alias("length"), F.sum("reads").alias("reads"))
+    return rows.groupBy("contig").agg(
+        F.max("length").alias("length"), F.sum("reads").alias("reads")
+    )
 
 
 def _merge_assignments(rows: DataFrame) -> DataFrame:

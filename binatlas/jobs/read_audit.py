@@ -29,7 +29,7 @@ def audit_read_sets(
 
 
 def save_accession_report(layouts: DataFrame, output_folder: str) -> DataFrame:
-    """Write and return the successful runs, then the failed ones, each counted and in list order."""
+    """Write and return the successful runs, then the failed ones, counted and in list order."""
     report = materialize(read_sets.accession_report(layouts))
     ordered = report.orderBy(report["status"].desc(), "list_position")
     sinks.write_tsv(ordered, storage.child(output_folder, REPORT_NAME))

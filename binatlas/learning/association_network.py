@@ -66,7 +66,9 @@ def association_network(
         .groupBy("genus_a", "genus_b")
         .agg(
             F.expr("count(*) = 2 AND min(slope) * max(slope) > 0 AS is_mutual"),
-            F.expr("sign(max(slope)) * least(sqrt(min(slope) * max(slope)), 1) AS partial_correlation"),
+            F.expr("sign(max(slope)) * least(sqrt(min(slope) * max(slope)), 1)").alias(
+                "partial_correlation"
+            ),
             F.max("correlation").alias("correlation"),
         )
         .where("is_mutual")
@@ -82,7 +84,8 @@ def _adjusted_correlation(rows: DataFrame, names: pa.Array) -> tuple[np.ndarray,
     """
     logs = rows.withColumn("value", F.log1p(F.col("share") / PSEUDO_SHARE))
     sizes = logs.groupBy("setting").agg(F.count_distinct("sample_id").alias("samples"))
-    sums = logs.groupBy("setting", "taxon").agg(F.sum("value").alias("total")).join(sizes, "setting")
+    totals = logs.groupBy("setting", "taxon").agg(F.sum("value").alias("total"))
+    sums = totals.join(sizes, "setting")
 
     def products(table: DataFrame, row: str, value: str) -> np.ndarray:
         return to_dense(SparseMatrix.of(table, row, "taxon", F.expr(value)).gram(), names)

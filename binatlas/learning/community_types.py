@@ -14,7 +14,9 @@ from binatlas.scratch import materialize, materialize_counted
 from binatlas.session import in_parallel
 
 
-def community_types(genera: DataFrame, types: int = 5, restarts: int = 8, seed: int = 0) -> DataFrame:
+def community_types(
+    genera: DataFrame, types: int = 5, restarts: int = 8, seed: int = 0
+) -> DataFrame:
     """Each sample's k-means cluster on Hellinger features, the best of several restarts.
 
     Also gives the cluster's size and the sample's squared distance to the cluster's mean.
@@ -32,7 +34,8 @@ def community_types(genera: DataFrame, types: int = 5, restarts: int = 8, seed:
 
 def _cluster(features: DataFrame, types: int, seeds: range) -> DataFrame:
     slot = F.row_number().over(Window.orderBy("taxon")) - 1
-    taxa, dimensions = materialize_counted(features.select("taxon").distinct().withColumn("slot", slot))
+    vocabulary = features.select("taxon").distinct()
+    taxa, dimensions = materialize_counted(vocabulary.withColumn("slot", slot))
     if not dimensions:
         return features.selectExpr("sample_id", "0 AS label")
     vectors = materialize(_sparse_vectors(attach(features, taxa, ["taxon"]), dimensions))
@@ -49,12 +52,13 @@ def _cluster(features: DataFrame, types: int, seeds: range) -> DataFrame:
 
 
 def _sparse_vectors(cells: DataFrame, dimensions: int) -> DataFrame:
-    """MLlib has no expression for a sparse vector, but reads one from JSON without leaving the JVM."""
+    """MLlib has no expression for a sparse vector, but reads one from JSON inside the JVM."""
     stored_form = F.expr(
         f"(0 AS type, {dimensions} AS size, cells.slot AS indices, cells.value AS values)"
     )
     row = F.from_json(
-        F.to_json(F.struct(stored_form.alias("features"))), StructType().add("features", VectorUDT())
+        F.to_json(F.struct(stored_form.alias("features"))),
+        StructType().add("features", VectorUDT()),
     )
     return (
         cells.groupBy("sample_id")

@@ -43,7 +43,7 @@ def ordinate(profile: DataFrame, dense_taxa: int = DENSE_COLUMNS) -> DataFrame:
         variances, vectors = np.linalg.eigh(covariance)
     else:
         variances, vectors = _leading_eigenpairs(
-            lambda basis: _gram_times(matrix, taxa, basis) / samples - np.outer(means, means @ basis),
+            lambda axes: _gram_times(matrix, taxa, axes) / samples - np.outer(means, means @ axes),
             len(taxa),
         )
 

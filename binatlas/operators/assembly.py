@@ -88,7 +88,7 @@ class BinDepths:
         )
 
     def outliers(
-        self, factor: float = 2.0, min_contigs: int = 3, min_depth: float = 1.0, min_samples: int = 3
+        self, factor: float = 2, min_contigs: int = 3, min_depth: float = 1, min_samples: int = 3
     ) -> DataFrame:
         """Contigs whose depth is off their bin's median by over `factor` in most samples.
 

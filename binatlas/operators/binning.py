@@ -55,7 +55,8 @@ def first_scores(scores: DataFrame, order_by: Sequence[str] | None = None) -> Da
         rows = rows.withColumn("bin_score", F.lit(None).cast("double"))
     if not order_by:
         rows, order_by = rows.withColumn("_arrival", F.monotonically_increasing_id()), ["_arrival"]
-    first = first_row(parse_numbers(rows, ["bin_score"]).where("bin IS NOT NULL"), ["bin"], order_by)
+    named = parse_numbers(rows, ["bin_score"]).where("bin IS NOT NULL")
+    first = first_row(named, ["bin"], order_by)
     return first.select(F.col("bin").alias("mag_id"), "bin_score")
 
 
@@ -110,7 +111,7 @@ def name_collisions(assignments: DataFrame) -> DataFrame:
     )
     rows = assignments.dropna(subset=["contig", "bin"]).select("contig", "bin", "sample_id")
     # Most contigs are assigned once; only the rest pay for the distinct counts.
-    repeated = rows.groupBy("contig").agg(F.count("*").alias("assignments")).where("assignments > 1")
+    repeated = rows.groupBy("contig").count().where("count > 1").toDF("contig", "assignments")
     return (
         attach(rows, repeated, ["contig"])
         .groupBy("contig", "assignments")

@@ -127,7 +127,7 @@ def source_gaps(
             "contig IS NOT NULL AND covered IS NULL AS uncovered_contigs",
         ),
         summaries.selectExpr("bin AS mag_id", "line_id", "true AS summary_lines").distinct(),
-        taxonomy.selectExpr("user_genome AS mag_id", "line_id", "true AS taxonomy_lines").distinct(),
+        taxonomy.selectExpr("user_genome mag_id", "line_id", "true AS taxonomy_lines").distinct(),
     ]
     counts = ("contigs", "uncovered_contigs", "summary_lines", "taxonomy_lines")
     return (

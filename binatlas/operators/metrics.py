@@ -58,7 +58,8 @@ def sum_reads(reads: DataFrame, counts: DataFrame) -> DataFrame:
 
 def add_bin_reads(parts: DataFrame) -> DataFrame:
     """Combine stacked results of `sum_reads`, such as those of successive batches."""
-    return parts.groupBy(*_sample_key(parts), "mag_id").agg(total("reads_in_bin").alias("reads_in_bin"))
+    keys = [*_sample_key(parts), "mag_id"]
+    return parts.groupBy(*keys).agg(total("reads_in_bin").alias("reads_in_bin"))
 
 
 def genome_sizes(coverage: DataFrame, assignments: DataFrame) -> DataFrame:
@@ -73,7 +74,8 @@ def reads_per_bin(coverage: DataFrame, assignments: DataFrame) -> DataFrame:
 
 def reads_total(bin_reads: DataFrame) -> DataFrame:
     """The binned reads of each sample in `reads_per_bin`, or of all of it if it has no samples."""
-    return bin_reads.groupBy(*_sample_key(bin_reads)).agg(total("reads_in_bin").alias("reads_total"))
+    keys = _sample_key(bin_reads)
+    return bin_reads.groupBy(*keys).agg(total("reads_in_bin").alias("reads_total"))
 
 
 def with_sample_totals(bin_reads: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from binatlas.scratch import materialize, materialize_counted
 # Samples with up to this many claims are solved in memory, many per task; larger ones by joins.
 SMALL_SAMPLE_CLAIMS = 500_000
 _SAMPLE_BIN = ["sample_id", "mag_id"]
+_SAMPLE_CONTIG = ["sample_id", "contig"]
 
 
 def reassign_shared_reads(
@@ -48,7 +49,10 @@ def reassign_shared_reads(
     )
     return with_group_aggregates(
         assigned, ["sample_id"], sample_reads=F.sum("assigned_reads")
-    ).selectExpr(*assigned.columns, "try_divide(assigned_reads, sample_reads) AS relative_abundance")
+    ).select(
+        *assigned.columns,
+        F.try_divide("assigned_reads", "sample_reads").alias("relative_abundance"),
+    )
 
 
 def _settle_claims(claims: DataFrame, iterations: int, small_sample_claims: int) -> DataFrame:
@@ -80,7 +84,7 @@ def _settle_by_joins(claims: DataFrame, iterations: int) -> DataFrame:
     for _ in range(iterations + 1):
         received = total(F.col("reads") * F.try_divide("bin_total", "all_claimants"))
         totals = materialize(
-            with_group_aggregates(weighted, ["sample_id", "contig"], all_claimants=F.sum("bin_total"))
+            with_group_aggregates(weighted, _SAMPLE_CONTIG, all_claimants=F.sum("bin_total"))
             .groupBy(*_SAMPLE_BIN)
             .agg((F.max("unique_reads") + received).alias("bin_total"))
         )

@@ -48,7 +48,7 @@ def recruit_contigs(
         .groupBy("contig", "mag_id")
         .agg(
             F.count("*").alias("shared_samples"),
-            F.expr("try_divide(covar_pop(x, y), sqrt(var_pop(x) * var_pop(y)))").alias("correlation"),
+            F.expr("try_divide(covar_pop(x, y), sqrt(var_pop(x) * var_pop(y))) AS correlation"),
             F.expr("min(x) < max(x) AND min(y) < max(y)").alias("both_vary"),
         )
         .where((F.col("shared_samples") >= min_samples) & (F.col("correlation") >= min_correlation))

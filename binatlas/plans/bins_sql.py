@@ -120,7 +120,8 @@ _REASSIGNMENT_STEPS = ", ".join(
 )
 REASSIGNED_READS_SQL = f"""
 WITH claims AS MATERIALIZED (
-    SELECT sample_id, contig, mag_id, numreads, count(*) OVER (PARTITION BY sample_id, contig) AS bins
+    SELECT sample_id, contig, mag_id, numreads,
+           count(*) OVER (PARTITION BY sample_id, contig) AS bins
     FROM ({LATEST_COVERAGE_SQL}) JOIN ({MEMBERSHIPS_SQL}) ON rname = contig
     WHERE numreads > 0
 ), step_0 AS MATERIALIZED (

@@ -70,14 +70,18 @@ def mag_table_as_tsv(spark: SparkSession, data_dir: str, output: str | None = No
     return read_tsv(spark, storage.child(output, TABLE_NAMES["tsv"]), table.schema).fillna("")
 
 
-def mag_table_as_parquet(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def mag_table_as_parquet(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Save the genome table with its types, and return it as stored."""
     computed = catalog.compute_catalog(_candidates(Tables(spark, data_dir)))
     return save_mag_table(computed, output or new_folder(spark, "mag-table"), "parquet")
 
 
-def study_catalog_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish the genome table with one folder per study, then publish the first study again alone."""
+def study_catalog_export(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Publish the genome table with one folder per study, then the first study again alone."""
     tables, output = Tables(spark, data_dir), output or new_folder(spark, "studies")
     rows, first = materialize_measured(
         catalog_by_study(_lazy_mag_table(tables), tables.summaries, tables.registry),
@@ -87,7 +91,9 @@ def study_catalog_export(spark: SparkSession, data_dir: str, output: str | None
     return publish_studies(rows.where(F.col("study_id") == first["study_id"]), output)
 
 
-def catalog_changes(spark: SparkSession, data_dir: str, since: datetime = START_OF_2025) -> DataFrame:
+def catalog_changes(
+    spark: SparkSession, data_dir: str, since: datetime = START_OF_2025
+) -> DataFrame:
     """Which genomes are new, gone or changed, compared with what was written before `since`."""
     tables = Tables(spark, data_dir)
     earlier = [table.where(F.col("written_at") < since) for table in _inputs(tables)]

@@ -10,7 +10,8 @@ def trimmed(text: str) -> str:
 def number(text: str) -> str:
     value = f"TRY_CAST({trimmed(text)} AS DOUBLE)"
     pattern = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
-    return f"if(regexp_full_match({trimmed(text)}, '{pattern}') AND isfinite({value}), {value}, NULL)"
+    is_decimal = f"regexp_full_match({trimmed(text)}, '{pattern}')"
+    return f"if({is_decimal} AND isfinite({value}), {value}, NULL)"
 
 
 NUMBER_PARSING_SQL = f"""

@@ -118,8 +118,8 @@ FROM (
 HEADER_VARIANTS_SQL = f"""
 SELECT kind, array_to_string(header, '|') AS header_text, count(*) AS files,
        sum(data_rows)::BIGINT AS data_rows, min(file_path) AS first_path,
-       arg_min(coalesce(array_to_string([n FOR n IN needed IF n NOT IN header], ','), ''), file_path)
-           AS lacking
+       coalesce(array_to_string(arg_min([n FOR n IN needed IF n NOT IN header], file_path), ','),
+                '') AS lacking
 FROM (SELECT DISTINCT kind, file_path, header, len(lines) AS data_rows
       FROM ({JUDGED_FILES_SQL}) WHERE status = 'ok')
 JOIN (

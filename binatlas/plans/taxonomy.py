@@ -39,7 +39,8 @@ def taxonomy_history(spark: SparkSession, data_dir: str, output: str | None = No
 
 def lineage_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Taxa with several parents, a sign that different versions of the taxonomy are mixed."""
-    return taxonomy.lineage_conflicts(taxonomy.current_annotations(Tables(spark, data_dir).taxonomy))
+    current = taxonomy.current_annotations(Tables(spark, data_dir).taxonomy)
+    return taxonomy.lineage_conflicts(current)
 
 
 def taxonomic_novelty(spark: SparkSession, data_dir: str) -> DataFrame:

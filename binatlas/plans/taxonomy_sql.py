@@ -32,7 +32,8 @@ def linked_groups(memberships: str, columns: str) -> str:
         FROM labels JOIN holds USING (node)
         GROUP BY 1
     )
-    SELECT * FROM (SELECT node, label, nodes, items FROM labels JOIN sizes USING (label)) t({columns})
+    SELECT *
+    FROM (SELECT node, label, nodes, items FROM labels JOIN sizes USING (label)) t({columns})
     """
 
 
@@ -100,7 +101,8 @@ GROUP BY 1, 2
 
 REFERENCE_HITS_SQL = f"""
 WITH newest AS ({NEWEST_CLASSIFICATION_SQL}), entries AS (
-    SELECT user_genome, split(unnest(split(other_related_references, ';')), ',') AS parts FROM newest
+    SELECT user_genome, split(unnest(split(other_related_references, ';')), ',') AS parts
+    FROM newest
 ), offers AS (
     SELECT user_genome, parts[1] AS id, parts[4] AS ani FROM entries WHERE len(parts) = 5
     UNION ALL

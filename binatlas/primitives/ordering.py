@@ -34,7 +34,7 @@ def scan_in_order(
     """Scan each group of non-null `keys` in ascending `order`, which must have no ties.
 
     Every entry of `sums` adds `<name>_before`, the sum over the group's earlier rows, and
-    `<name>_total`, the sum over the group, which is null if it overflows. `previous` and `following`
+    `<name>_total`, the sum over the group (null if it overflows). `previous` and `following`
     add columns of those names with the expression's value in the neighbouring row, if there is one.
 
     Rows that already have a `BAND` column keep it. It must never decrease along `order`.
@@ -54,7 +54,10 @@ def scan_in_order(
             F.try_sum(f"_{name}").over(all_bands),
         )
         results[f"{name}_before"] = F.try_add(F.col(f"_{name}"), _sum_before(value, in_band))
-    neighbours = [("previous", previous, F.max_by, F.lag), ("following", following, F.min_by, F.lead)]
+    neighbours = [
+        ("previous", previous, F.max_by, F.lag),
+        ("following", following, F.min_by, F.lead),
+    ]
     for name, value, at_border, shift in neighbours:
         if value is not None:
             boxed = F.struct(value.alias("value"))

@@ -40,7 +40,9 @@ def _iterate_by_joins(
     arcs: DataFrame, damping: float, tolerance: float, iterations: int
 ) -> DataFrame:
     weighted = with_group_aggregates(arcs, ["source"], strength=F.sum("weight"))
-    moves = materialize(weighted.selectExpr("source AS node", "target", "weight / strength AS part"))
+    moves = materialize(
+        weighted.selectExpr("source AS node", "target", "weight / strength AS part")
+    )
     nodes, node_count = materialize_counted(
         moves.groupBy("node").agg(F.count("*").alias("neighbours"))
     )

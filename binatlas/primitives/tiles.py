@@ -22,7 +22,7 @@ def hashed_block(member: str, blocks: Column) -> Column:
 
 
 def into_tiles(rows: DataFrame, keys: Sequence[str], block: Column, blocks: Column) -> DataFrame:
-    """Copy each row into the tiles of its `block`, one of its group's `blocks`, and partition by tile.
+    """Copy each row into the tiles of its `block`, one of `blocks`, and partition by tile.
 
     Adds the `BLOCK` and `TILE` columns. The number of partitions is fixed, because adaptive
     execution would go by a tile's bytes, which say little about its work.
@@ -37,7 +37,9 @@ def into_tiles(rows: DataFrame, keys: Sequence[str], block: Column, blocks: Colu
     )
 
 
-def matching_pairs(rows: DataFrame, key: str, member: str, block_size: int = BLOCK_MEMBERS) -> DataFrame:
+def matching_pairs(
+    rows: DataFrame, key: str, member: str, block_size: int = BLOCK_MEMBERS
+) -> DataFrame:
     """`(key, a, b)` with `a < b`, for the distinct members that have the same `key`.
 
     Meant for keys such as fingerprints, whose equality is itself evidence of a match.

@@ -77,7 +77,8 @@ class BatchTable:
     def expired_folders(self) -> list[str]:
         """Folders that are superseded or were never completed. New readers do not need them."""
         live = self._live()
-        settled = [batch for batch in self._folders() if live and batch.batch_id <= live[0].batch_id]
+        newest = live[0].batch_id if live else -1
+        settled = [batch for batch in self._folders() if batch.batch_id <= newest]
         return [batch.path for batch in settled if batch not in live]
 
     def _is_next(self, batch_id: int) -> bool:

@@ -65,14 +65,18 @@ class Delivery:
             sample_columns=F.count_if(
                 is_ok & _is_kind(COVERAGE) & F.array_contains("header", "sample_id")
             ),
-            **{f"{kind.name}_bytes": F.sum(F.when(_is_kind(kind), F.col("size"))) for kind in kinds},
+            **{
+                f"{kind.name}_bytes": F.sum(F.when(_is_kind(kind), F.col("size"))) for kind in kinds
+            },
         )
         if print_paths:
             print_expected_paths(self._files)
         report_skipped(self._files, self._measured["skipped"], on_error)
 
     @classmethod
-    def open(cls, spark: SparkSession, manifest_path: str, root: str = ".", **options) -> "Delivery":
+    def open(
+        cls, spark: SparkSession, manifest_path: str, root: str = ".", **options
+    ) -> "Delivery":
         """The delivery of a manifest file whose relative folders lie under `root`."""
         store = FolderFiles(Folder.at(spark, root))
         return cls(read_manifest(spark, manifest_path), store, **options)
@@ -207,7 +211,7 @@ def _all_columns(files: DataFrame, kind: FileKind) -> dict[str, str]:
         .head(MAX_COLUMNS + 1)
     )
     if len(found) > MAX_COLUMNS:
-        raise ValueError(f"The {kind.name} files have over {MAX_COLUMNS} columns; name those to load")
+        raise ValueError(f"The {kind.name} files have over {MAX_COLUMNS} columns; choose some")
     taken = {name.lower() for name in (*kind.columns, *PROVENANCE)}
     if kind == SUMMARY:
         taken.update(CONTIG2BIN.columns)

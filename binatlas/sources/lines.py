@@ -27,7 +27,8 @@ def with_line_numbers(scanned: DataFrame) -> DataFrame:
     Ids are consecutive within an input split, so only the splits need to be put in order.
     """
     split = F.struct("_metadata.file_path", "_metadata.file_block_start")
-    rows = materialize(scanned.withColumns({"_split": split, "_id": F.monotonically_increasing_id()}))
+    located = scanned.withColumns({"_split": split, "_id": F.monotonically_increasing_id()})
+    rows = materialize(located)
     lines_so_far = F.sum("lines").over(Window.orderBy("_split"))
     shifts = (
         rows.groupBy("_split")

@@ -40,11 +40,13 @@ class CoverageIngest(StreamJob):
             files, measured = materialize_measured(
                 self._judge(self._store.profile(batch)), size=F.sum("size")
             )
-            blocks = self._store.blocks(files.where("status = 'ok'").drop("size"), measured["size"] or 0)
+            readable = files.where("status = 'ok'").drop("size")
+            blocks = self._store.blocks(readable, measured["size"] or 0)
         columns = {name: name for name in COVERAGE.columns}
         rows = parse_blocks(blocks, COVERAGE, columns, ["file_path", "sample_id"])
         self._table("rows").add(batch_id, rows)
-        self._table("files").add(batch_id, files.select("file_path", "sample_id", "status", "cause"))
+        statuses = files.select("file_path", "sample_id", "status", "cause")
+        self._table("files").add(batch_id, statuses)
 
     def rows(self) -> DataFrame:
         """The stored coverage, as text, with each row's `file_path` and `sample_id`."""
@@ -79,7 +81,8 @@ class SampleReadiness(StreamJob):
 
     def start(self, files: DataFrame, manifest: DataFrame) -> StreamingQuery:
         """Follow a stream of `(file_path, written_at)`. The state is four times per sample."""
-        salts = F.when(F.col("file_path").endswith(TAXONOMY.path_ending), SHARED_FILE_SALTS).otherwise(1)
+        can_be_shared = F.col("file_path").endswith(TAXONOMY.path_ending)
+        salts = F.when(can_be_shared, SHARED_FILE_SALTS).otherwise(1)
         expected = materialize(
             expected_files(manifest)
             .where("sample_id != '' AND file_path IS NOT NULL")
@@ -87,7 +90,9 @@ class SampleReadiness(StreamJob):
             .distinct()
             .withColumn("salt", F.pmod(F.hash("sample_id"), salts))
         )
-        times = [F.min(F.when(F.col("kind") == kind.name, F.col("written_at"))) for kind in TOOL_FILES]
+        times = [
+            F.min(F.when(F.col("kind") == kind.name, F.col("written_at"))) for kind in TOOL_FILES
+        ]
         readiness = (
             files.select("file_path", "written_at")
             .withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -132,7 +137,8 @@ class RunLayouts(StreamJob):
         # The first batch also enters the runs that have no file yet.
         runs = self._wanted.join(materialize(batch), "accession", "inner" if batch_id else "left")
         layout = read_sets.layout_of(*[F.col(role).isNotNull() for role in read_sets.FILE_ENDINGS])
-        ready_at = F.when(layout == "paired", F.greatest("mate_1", "mate_2")).otherwise(F.col("bare"))
+        both_mates_at = F.greatest("mate_1", "mate_2")
+        ready_at = F.when(layout == "paired", both_mates_at).otherwise(F.col("bare"))
         layouts = runs.select("accession", layout.alias("layout"), ready_at.alias("ready_at"))
         self._layouts.add(batch_id, stamped(layouts, batch_id))
 

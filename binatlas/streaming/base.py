@@ -41,7 +41,9 @@ class StreamJob:
             .start()
         )
 
-    def _table(self, name: str, merge: Callable[[DataFrame], DataFrame] | None = None) -> BatchTable:
+    def _table(
+        self, name: str, merge: Callable[[DataFrame], DataFrame] | None = None
+    ) -> BatchTable:
         return BatchTable(self.spark, storage.child(self.folder, name), merge)
 
     def _keyed_table(self, name: str, keys: Sequence[str]) -> BatchTable:

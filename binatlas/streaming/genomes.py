@@ -63,7 +63,10 @@ class ClassificationLag(StreamJob):
     """Matches each scoring of a bin with the first classification that follows it in time."""
 
     def start(
-        self, summaries: DataFrame, taxonomy: DataFrame, deadline: timedelta = CLASSIFICATION_DEADLINE
+        self,
+        summaries: DataFrame,
+        taxonomy: DataFrame,
+        deadline: timedelta = CLASSIFICATION_DEADLINE,
     ) -> StreamingQuery:
         """Follow both streams. A classification later than `deadline` does not answer a scoring."""
         self._deadline_micros = deadline // timedelta(microseconds=1)

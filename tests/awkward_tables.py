@@ -31,7 +31,7 @@ TYPES = {
 
 SAMPLES = ["", "NA", "_s", "s 1", "ß5", *(f"S{number}" for number in range(25))]
 CONTIGS = ["", "*", " c1", "C1", *(f"c{number}" for number in range(56))]
-BINS = ["", "B.2", "b.10", 'b"q\t', "\N{MICROBE}", "\uffee", *(f"b.{number}" for number in range(9))]
+BINS = ["", "B.2", "b.10", 'b"q\t', "\N{MICROBE}", "\uffee", *(f"b.{n}" for n in range(9))]
 NOT_NUMBERS = [None, "", "NaN", "inf", "12d", "1_0", "1,200", "0x10", "1e999", "١٢", "5\u2028", "."]
 ODD_NUMBERS = ["0", "-0", "-1", " 12 ", "+12", "12.", ".5", "1e3", "\t7\n"]
 RUNS = ["R1", "R1_1", "r1", "R2", "R3", "R4", "R5", "R6", "R7", "R8\xa0", "R9#x"]
@@ -161,11 +161,16 @@ class _Maker(random.Random):
             ),
             f"{sample}_coverage.tsv": self.tsv(
                 [(c, self.number(100), self.number(self.randrange(9)), "x") for c in contigs],
-                ["#" * self.randrange(3) + "rname", "endpos", "numreads", self.pick(["a.b", "RNAME"])],
+                [
+                    "#" * self.randrange(3) + "rname",
+                    "endpos",
+                    "numreads",
+                    self.pick(["a.b", "RNAME"]),
+                ],
             ),
             "gtdbtk.bac120.summary.tsv": self.tsv(
                 [(*self.call(), 'said "hm"\r\n\n twice') for _ in range(5)],
-                "user_genome classification closest_genome_reference closest_genome_ani warnings".split(),
+                [*COLUMNS["genome_taxonomy"].split()[1:5], "warnings"],
             ),
             f"{sample}_mapstats.txt": "\n".join(self.choices(statistics, k=4)),
         }

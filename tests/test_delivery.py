@@ -65,7 +65,8 @@ def test_a_stage_without_lines_is_empty_but_has_its_columns(spark, tmp_path):
 
 
 def test_coverage_columns_are_matched_by_exact_name_in_any_folder(spark, tmp_path):
-    folders = {"_A": "run [1]", "B": "a+b, 5%/", "C": f"{tmp_path}/abs", "D": f"file://{tmp_path}/uri"}
+    folders = {"_A": "run [1]", "B": "a+b, 5%/"}
+    folders |= {"C": f"{tmp_path}/abs", "D": f"file://{tmp_path}/uri"}
     files = {
         "run [1]/_A_coverage.tsv": "\ufeff#rname\tnumreads\r\n\r\n c1\t10\r\n",
         "a+b, 5%/B_coverage.tsv": "numreads\t##rname\trname\tx.y\nN/A\tc2\tsecond\t1",
@@ -76,7 +77,9 @@ def test_coverage_columns_are_matched_by_exact_name_in_any_folder(spark, tmp_pat
     coverage = load_coverage(spark, *write_delivery(tmp_path, lines, files))
     assert "sample_id" not in coverage.columns
     assert_rows(
-        coverage.select("_sample_id", "rname", "numreads", "`x.y`", "NumReads_2", "manifest_line_2"),
+        coverage.select(
+            "_sample_id", "rname", "numreads", "`x.y`", "NumReads_2", "manifest_line_2"
+        ),
         [
             ("_A", " c1", "10", None, None, None),
             ("B", "c2", None, "1", None, None),
@@ -109,13 +112,15 @@ def test_broken_files_are_skipped_whole_with_their_cause(spark, tmp_path):
     lines = [(sample, "COVERAGE", "f") for sample in [*contents, "absent", "x" * 300, ""]]
     location = write_delivery(tmp_path, lines, files)
     delivery = Delivery.open(spark, *location)
-    assert rows_of(delivery.audit.orderBy("manifest_line").select("status", "data_rows", "cause")) == [
+    audit = delivery.audit.orderBy("manifest_line")
+    not_text = "'utf-8' codec can't decode byte 0xff in position 2: invalid start byte"
+    assert rows_of(audit.select("status", "data_rows", "cause")) == [
         ("ok", 1, None),
         ("ok", 0, None),
         ("unreadable", None, "the header is absent"),
         ("unreadable", None, "a row has 3 fields, not 2"),
         ("unreadable", None, "a quote stays open"),
-        ("unreadable", None, "'utf-8' codec can't decode byte 0xff in position 2: invalid start byte"),
+        ("unreadable", None, not_text),
         ("missing", None, "file not found"),
         ("missing", None, "file not found"),
         ("no_path", None, "the line lacks a folder or a sample"),
@@ -136,7 +141,8 @@ def test_large_files_are_split_without_changing_the_result(spark, tmp_path, bloc
     manifest = read_manifest(spark, manifest_path)
 
     split = Delivery(manifest, FolderFiles(Folder.at(spark, root), block_bytes))
-    whole = Delivery(manifest, PackedFiles(table(spark, files.items(), "file_path string, file_text string")))
+    packed = table(spark, files.items(), "file_path string, file_text string")
+    whole = Delivery(manifest, PackedFiles(packed))
     assert_rows(split.audit, rows_of(whole.audit))
     in_split, in_whole = (
         rows_of(delivery.scan(COVERAGE).orderBy("manifest_line", "_position").drop("_position"))
@@ -178,5 +184,6 @@ def test_mapping_statistics(spark, tmp_path):
         loaded.rows.where("manifest_line < 3").select("entry_no", "metric", "metric_value"),
         [(1, "options", "a=b"), (2, "note", "")],
     )
-    assert loaded.rows.where(F.col("entry_no").cast("string") == F.col("metric_value")).count() == entries
+    is_in_place = F.col("entry_no").cast("string") == F.col("metric_value")
+    assert loaded.rows.where(is_in_place).count() == entries
     assert_rows(loaded.audit.select("sample_id", "status"), zip("ABC", ["ok", "unreadable", "ok"]))

@@ -50,7 +50,9 @@ def test_split_lineage(spark):
     assert evaluate(spark, split_lineage, lineages) == list(lineages.values())
 
 
-@pytest.mark.parametrize("value, value_type", [(7, "int"), (0.5, "double"), (["d__D"], "array<string>")])
+@pytest.mark.parametrize(
+    "value, value_type", [(7, "int"), (0.5, "double"), (["d__D"], "array<string>")]
+)
 def test_split_lineage_of_other_types_is_all_null(spark, value, value_type):
     assert evaluate(spark, split_lineage, [value], value_type) == [(None,) * 7]
 

@@ -67,7 +67,9 @@ def test_a_repeated_assignment_doubles_reads_but_not_length(inputs):
 
 def test_measures_may_be_numbers_and_names_may_start_with_a_hash(inputs):
     coverage, binning, taxonomy = inputs()
-    typed = coverage.selectExpr("sample_id", "rname `#rname`", "int(endpos) `##endpos`", "float(numreads)")
+    typed = coverage.selectExpr(
+        "sample_id", "rname AS `#rname`", "int(endpos) AS `##endpos`", "float(numreads)"
+    )
     result = measures(typed, binning.selectExpr("contig", "bin", "7 AS bin_score"), taxonomy)
     assert_rows(result, [("bin1", 320, 1.2), ("bin2", 400, 0.8)])
 
