@@ -1,7 +1,7 @@
 """Binning contigs afresh by their depth across samples.
 
 Contigs of one genome have about the same depth in every sample. Grid hashing finds such contigs
-without comparing all pairs: each of several grids rounds a contig's log depths in a few of its
+without comparing all pairs: each of several grids buckets a contig's log depths in a few of its
 samples, and contigs in the same cell are compared with one leader of that cell, over all the
 samples they share. Close contigs are linked, and a connected set is a proposed bin. The work is
 linear in the coverage, even for a cell that holds most contigs.
@@ -41,23 +41,16 @@ def propose_bins(
         .where("meandepth >= 0")
         .selectExpr("rname AS contig", "sample_id", "log1p(meandepth) AS level")
     )
+    is_close = (F.col("difference") <= max_difference) & (F.col("shared_samples") >= min_samples)
     cells = materialize(_grid_cells(levels, min_samples, grids, seed))
-    leader = F.min_by("contig", F.struct(F.xxhash64("cell", "contig"), "contig"))
-    candidates = (
-        with_group_aggregates(cells, ["cell"], leader=leader)
-        .where("contig != leader")
-        .select("contig", "leader")
-        .distinct()
-    )
-    difference = F.expr("try_divide(sum(abs(level - leader_level)), sum(level + leader_level))")
-    links = (
-        attach(levels, candidates, ["contig"])
-        .join(levels.toDF("leader", "sample_id", "leader_level"), ["leader", "sample_id"])
-        .groupBy("contig", "leader")
-        .agg(difference.alias("difference"))
-        .where(F.col("difference") <= max_difference)
-        .select("contig", "leader")
-    )
+    links = materialize(_links_to_leaders(cells, cells, "cell", levels, is_close))
+
+    # A contig that lacks some measurements seldom chooses all the samples that its genome does.
+    # It gets a second chance in coarser cells, led by contigs that are already linked.
+    linked = links.select(F.explode(F.array("contig", "leader")).alias("contig")).distinct()
+    alone, placed = (cells.join(linked, "contig", how) for how in ("left_anti", "left_semi"))
+    links = links.union(_links_to_leaders(alone, placed, "coarse_cell", levels, is_close))
+
     everyone = levels.selectExpr("contig", "contig AS leader")
     return linked_groups(links.union(everyone), "contig", "leader").selectExpr(
         "contig", "group_id AS proposed_bin", "group_members AS proposed_contigs"
@@ -92,8 +85,33 @@ def compare_with_bins(proposed: DataFrame, assignments: DataFrame) -> DataFrame:
     )
 
 
+def _links_to_leaders(
+    followers: DataFrame, eligible: DataFrame, cell: str, levels: DataFrame, is_close: Column
+) -> DataFrame:
+    """`(contig, leader)` where a follower is close to a random eligible contig of its cell."""
+    leader = F.min_by("contig", F.struct(F.xxhash64(cell, "contig"), "contig"))
+    candidates = (
+        attach(followers, eligible.groupBy(cell).agg(leader.alias("leader")), [cell])
+        .where("contig != leader")
+        .select("contig", "leader")
+        .distinct()
+    )
+    difference = F.expr("try_divide(sum(abs(level - leader_level)), sum(level + leader_level))")
+    return (
+        attach(levels, candidates, ["contig"])
+        .join(levels.toDF("leader", "sample_id", "leader_level"), ["leader", "sample_id"])
+        .groupBy("contig", "leader")
+        .agg(difference.alias("difference"), F.count("*").alias("shared_samples"))
+        .where(is_close)
+        .select("contig", "leader")
+    )
+
+
 def _grid_cells(levels: DataFrame, samples_per_grid: int, grids: int, seed: int) -> DataFrame:
-    """`(contig, cell)`: contigs measured in the same samples tend to choose the same ones."""
+    """`(contig, cell, coarse_cell)` per grid; the coarse cell uses half of the chosen samples.
+
+    Contigs that were measured in the same samples choose the same ones.
+    """
     place = F.row_number().over(Window.partitionBy("contig").orderBy("sample_hash"))
     sketches = (
         levels.select("contig", "level", F.xxhash64(F.lit(seed), "sample_id").alias("sample_hash"))
@@ -111,4 +129,8 @@ def _grid_cells(levels: DataFrame, samples_per_grid: int, grids: int, seed: int)
 
     chosen = F.slice(F.sort_array(F.transform("sketch", coordinate)), 1, samples_per_grid)
     per_grid = sketches.withColumn("grid", F.explode(F.sequence(F.lit(1), F.lit(grids))))
-    return per_grid.select("contig", F.xxhash64(chosen).alias("cell"))
+    return per_grid.withColumn("chosen", chosen).select(
+        "contig",
+        F.xxhash64("chosen").alias("cell"),
+        F.xxhash64(F.slice("chosen", 1, (samples_per_grid + 1) // 2)).alias("coarse_cell"),
+    )

@@ -15,6 +15,7 @@ from binatlas.primitives.columns import (
 )
 from binatlas.primitives.joins import attach
 from binatlas.primitives.picking import WRITE_ORDER, latest_row
+from binatlas.scratch import materialize
 
 MEASUREMENT_KEY = ("sample_id", "rname")
 MAIN_MEASURES = ("endpos", "numreads", "covbases", "meandepth")
@@ -49,10 +50,11 @@ def judge_coverage(coverage: DataFrame) -> DataFrame:
 
     Of the copies of one `line_id`, one is judged on its content and the others are `replayed`.
     """
-    copies = coverage.groupBy("line_id").agg(F.count("*").alias("_copies")).where("_copies > 1")
+    counts = coverage.groupBy("line_id").agg(F.count("*").alias("_copies"))
+    copies = materialize(counts.where("_copies > 1"))
     # Only replayed lines are grouped whole; the others pass a join on the id alone.
     unique = attach(coverage, copies.select("line_id"), ["line_id"], "left_anti")
-    repeated = attach(coverage, copies, ["line_id"]).distinct()
+    repeated = materialize(attach(coverage, copies, ["line_id"]).distinct())
     originals = unique.unionByName(repeated.drop("_copies"))
     replays = _repeat_rows(repeated, F.col("_copies") - 1).drop("_copies")
     return originals.withColumn("verdict", _content_verdict(coverage)).unionByName(

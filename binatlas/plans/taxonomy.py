@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from binatlas import storage
 from binatlas.functions.lineage import split_lineage
 from binatlas.jobs.upserts import CurrentTaxonomy, load_order_batches
 from binatlas.operators import taxonomy
@@ -34,7 +35,8 @@ def current_taxonomy(spark: SparkSession, data_dir: str, batches: int = 2) -> Da
 def taxonomy_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store which lineage each genome had from when to when."""
     history = taxonomy.lineage_history(Tables(spark, data_dir).taxonomy)
-    return write_parquet(history, output or new_folder(spark, "taxonomy-history"))
+    output = output or new_folder(spark, "history")
+    return write_parquet(history, storage.child(output, "taxonomy_history.parquet"))
 
 
 def lineage_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -207,7 +207,7 @@ def _all_columns(files: DataFrame, kind: FileKind) -> dict[str, str]:
         files.select("manifest_line", F.posexplode("header").alias("place", "name"))
         .groupBy("name")
         .agg(F.min(F.struct("manifest_line", "place")).alias("first_seen"))
-        .orderBy("first_seen")
+        .orderBy(F.col("name") != "sample_id", "first_seen")
         .head(MAX_COLUMNS + 1)
     )
     if len(found) > MAX_COLUMNS:
