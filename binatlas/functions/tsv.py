@@ -52,8 +52,11 @@ def records(text: Column) -> Column:
     """The non-blank records of `text`, without line ends, up to any quote that stays open."""
     ended = F.concat(text, F.lit("\n"))
     quote_aware = F.regexp_extract_all(ended, F.lit(rf"\G({RECORD_PATTERN})\r?\n"))
-    plain = F.split(F.replace(ended, F.lit("\r\n"), F.lit("\n")), "\n")
-    lines = F.when(text.contains('"'), quote_aware).otherwise(plain)
+    lines = (
+        F.when(text.contains('"'), quote_aware)
+        .when(text.contains("\r"), F.split(ended, r"\r?\n"))
+        .otherwise(F.split(text, "\n"))
+    )
     return F.filter(lines, lambda line: F.ltrim(line) != "")
 
 

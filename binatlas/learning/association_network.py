@@ -25,7 +25,7 @@ from binatlas.session import in_parallel, task_count
 
 # Added to every share before taking logs; about the smallest share that can be detected.
 PSEUDO_SHARE = 1e-4
-# The default penalty admits any false edge with about this probability.
+# The chance that the default penalty admits any false edge, if the noise is normal.
 FALSE_EDGE_RISK = 0.05
 MAX_SWEEPS = 500
 
@@ -54,8 +54,7 @@ def association_network(
 
     correlation, freedom = _adjusted_correlation(attach(rows, common, ["taxon"]), names)
     if penalty is None:
-        tail = FALSE_EDGE_RISK / (2 * max(len(names), 1) ** 2)
-        penalty = -NormalDist().inv_cdf(tail) / math.sqrt(max(freedom, 1))
+        penalty = _default_penalty(correlation, freedom)
     model = spark.sparkContext.broadcast((names, correlation))
     return (
         spark.range(0, len(names), numPartitions=max(1, min(task_count(spark), len(names))))
@@ -104,6 +103,19 @@ def _adjusted_correlation(rows: DataFrame, names: pa.Array) -> tuple[np.ndarray,
     return scatter / np.outer(spread, spread), freedom
 
 
+def _default_penalty(correlation: np.ndarray, freedom: int) -> float:
+    """The largest correlation that chance alone is likely to produce.
+
+    Samples of one subject or one assembly resemble each other, so chance correlations are larger
+    than the number of samples suggests. Nearly all pairs of genera are unrelated, and their spread
+    shows how much larger (Efron, 2007).
+    """
+    pairs = correlation[np.triu_indices_from(correlation, 1)]
+    noise = math.sqrt(max(pairs @ pairs / max(len(pairs), 1), 1 / max(freedom, 1)))
+    tail = FALSE_EDGE_RISK / (2 * max(len(correlation), 1) ** 2)
+    return -NormalDist().inv_cdf(tail) * noise
+
+
 def _neighbourhoods(
     model: Broadcast, penalty: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

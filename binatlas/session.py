@@ -15,7 +15,9 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join partition even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every Column triples the time it takes to build a plan.
+    # Keep generated classes, so that later batches and iterations need not compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every Column slows the building of large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
