@@ -1,12 +1,15 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
 A written table cuts lineage, survives the loss of any executor, and gives the optimizer true sizes
-for the joins that follow. Everything an application writes lies in one folder named after it,
-which the cluster's retention policy can expire.
+for the joins that follow. A table made inside a `Scope` lives until that scope ends. Any other
+backs a DataFrame that the caller may still read, so it stays in one folder named after the
+application, which the cluster's retention policy can expire.
 """
 
+import atexit
 import tempfile
 import uuid
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,31 +19,56 @@ from binatlas import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
+
+class Scope:
+    """Owns the scratch tables made inside its `with` block, and removes them at the end."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+
+    def __enter__(self) -> "Scope":
+        self._outer = _current_folder(self._spark)
+        self._folder = _unused_path(self._outer, "scope")
+        self._token = _scope_folder.set(self._folder)
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        _scope_folder.reset(self._token)
+        file_system, location = storage.resolve(self._spark, self._folder)
+        file_system.delete(location, True)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Store a result where it outlives this scope."""
+        return _stored(rows, _unused_path(self._outer, "table"))
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the session names for checkpoints. Only local mode has a fallback."""
+    """The folder that the session names for checkpoints.
+
+    Only local mode has a fallback: a temporary folder that goes when the process ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
     if context.master.partition("[")[0] != "local":
         raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="binatlas-"))
+    temporary = tempfile.TemporaryDirectory(prefix="binatlas-", ignore_cleanup_errors=True)
+    atexit.register(temporary.cleanup)
+    context.setCheckpointDir(temporary.name)
     return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    application = f"binatlas-{spark.sparkContext.applicationId}"
-    return storage.child(shared_folder(spark), application, f"{purpose}-{uuid.uuid4().hex}")
+    return _unused_path(_current_folder(spark), purpose)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, now, and return the stored result."""
-    spark = rows.sparkSession
-    path = new_folder(spark, "table")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(storage.literal(path))
+    return _stored(rows, new_folder(rows.sparkSession, "table"))
 
 
 def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -55,3 +83,17 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like `materialize`, also returning the number of rows."""
     stored, measured = materialize_measured(rows, row_count=F.count("*"))
     return stored, measured["row_count"]
+
+
+def _current_folder(spark: SparkSession) -> str:
+    application = f"binatlas-{spark.sparkContext.applicationId}"
+    return _scope_folder.get() or storage.child(shared_folder(spark), application)
+
+
+def _unused_path(folder: str, purpose: str) -> str:
+    return storage.child(folder, f"{purpose}-{uuid.uuid4().hex}")
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(storage.literal(path))

@@ -1,11 +1,11 @@
-"""Opening the files of a delivery from inside a task."""
+"""Opening the files of a folder from inside a task."""
 
 import errno
 import io
 import re
 from dataclasses import dataclass, field
 
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 from pyspark.sql import SparkSession
 
 from binatlas import storage
@@ -16,7 +16,7 @@ _NO_SUCH_FILE = (errno.ENOENT, errno.ENOTDIR, errno.ENAMETOOLONG)
 
 @dataclass
 class Folder:
-    """The folder against which a manifest's relative paths resolve.
+    """A folder against which relative paths, such as those of a manifest, resolve.
 
     It may lie on any file system that Arrow opens (shared mount, HDFS, S3, GCS, Azure), with the
     credentials of the executors' environment. Paths are taken literally, never as patterns.
@@ -49,3 +49,9 @@ class Folder:
             if error.errno in _NO_SUCH_FILE:
                 raise FileNotFoundError(path) from error
             raise
+
+    def create(self, path: str) -> NativeFile:
+        """A binary stream to a new file, whose folder is made if need be."""
+        file_system, inner_path = self.locate(path)
+        file_system.create_dir(inner_path.rpartition("/")[0])
+        return file_system.open_output_stream(inner_path, compression=None, buffer_size=1 << 20)

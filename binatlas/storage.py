@@ -5,7 +5,8 @@ import re
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """The Hadoop file system that holds `path`, and the path as that file system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -22,31 +23,31 @@ def literal(path: str) -> str:
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of `path`, with its scheme, so that it means the same on every machine."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files below a folder."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside `folder`; none if it does not exist."""
-    file_system, location = _resolve(spark, folder)
+    file_system, location = resolve(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
 
 
@@ -54,5 +55,5 @@ def copy_file(spark: SparkSession, source: str, target: str) -> None:
     """Copy one file, creating the target's folder and writing over a file that is there."""
     delete_source, configuration = False, spark._jsc.hadoopConfiguration()
     spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
-        *_resolve(spark, source), *_resolve(spark, target), delete_source, configuration
+        *resolve(spark, source), *resolve(spark, target), delete_source, configuration
     )
