@@ -1,6 +1,7 @@
 """Moving columns between Arrow batches and NumPy inside a task."""
 
 import hashlib
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,19 @@ def encode(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
     return pc.index_in(column, distinct).to_numpy().astype(np.int64), distinct
 
 
+def in_chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Gather a task's batches into non-empty tables of about `rows` rows."""
+    held, held_rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        held_rows += len(batch)
+        if held_rows >= rows:
+            yield pa.Table.from_batches(held)
+            held, held_rows = [], 0
+    if held_rows:
+        yield pa.Table.from_batches(held)
+
+
 def seeded_generator(*parts: object) -> np.random.Generator:
     """A random generator that depends only on `parts`, so that a retried task draws the same."""
     digest = hashlib.blake2b(repr(parts).encode(), digest_size=16).digest()

@@ -1,45 +1,46 @@
-"""Connected components of members that are linked through shared items."""
+"""Connected components, by contracting the edges of each partition until none is left."""
+
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from binatlas.primitives.arrays import encode
+from binatlas.primitives.arrays import encode, in_chunks
 from binatlas.primitives.joins import attach, with_group_aggregates
-from binatlas.scratch import materialize, materialize_counted
+from binatlas.scratch import Scope, materialize, materialize_measured
 
-# Contraction stops once this few edges are left; they fit into the memory of one task.
-REMAINDER_EDGES = 500_000
+# A task contracts this many edges at a time, however large its partition.
+CHUNK_EDGES = 500_000
 
 
-def linked_groups(
-    memberships: DataFrame, member: str, item: str, remainder_edges: int = REMAINDER_EDGES
-) -> DataFrame:
+def linked_groups(memberships: DataFrame, member: str, item: str) -> DataFrame:
     """Group members that share an item, directly or through a chain of any length.
 
     A member whose only item is null is a group of its own. Returns one row per member, with
     `group_id` (the group's smallest member), `group_members` and `group_items` (distinct items).
     """
-    pairs = materialize(
-        memberships.select(F.col(member).alias("node"), F.col(item).alias("item")).distinct()
-    )
-    holdings = pairs.where(F.col("item").isNotNull())
-    # A star around each item's first holder connects as much as all pairs of its holders would.
-    hubs = holdings.groupBy("item").agg(F.min("node").alias("hub"), F.count("*").alias("holders"))
-    edges = attach(holdings, hubs.where("holders > 1"), ["item"]).selectExpr("node a", "hub b")
-    roots = _component_roots(edges, remainder_edges)
-
-    # Each item is counted once, at its hub.
-    nodes = (
-        pairs.selectExpr("node", "0 AS items")
-        .union(hubs.selectExpr("hub", "1"))
-        .groupBy("node")
-        .agg(F.sum("items").alias("items"))
-    )
-    labelled = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    with Scope(memberships.sparkSession) as scope:
+        pairs = materialize(
+            memberships.select(F.col(member).alias("node"), F.col(item).alias("item")).distinct()
+        )
+        holdings = pairs.where(F.col("item").isNotNull())
+        # A star around each item's first holder connects as much as all pairs of holders would.
+        hubs = holdings.groupBy("item").agg(F.min("node").alias("hub"), F.count("*").alias("held"))
+        edges = attach(holdings, hubs.where("held > 1"), ["item"]).selectExpr("node a", "hub b")
+
+        # Each item is counted once, at its hub.
+        nodes = (
+            pairs.selectExpr("node", "0 AS items")
+            .union(hubs.selectExpr("hub", "1"))
+            .groupBy("node")
+            .agg(F.sum("items").alias("items"))
+            .join(component_roots(edges), "node", "left")
+        )
+        labelled = scope.keep(nodes.withColumn("root", F.coalesce("root", "node")))
     return with_group_aggregates(
-        materialize(labelled),
+        labelled,
         ["root"],
         group_id=F.min("node"),
         group_members=F.count("*"),
@@ -47,48 +48,64 @@ def linked_groups(
     ).select(F.col("node").alias(member), "group_id", "group_members", "group_items")
 
 
-def _component_roots(edges: DataFrame, remainder_edges: int) -> DataFrame:
-    """`(node, root)` for the nodes of edges `(a, b)`; connected nodes have the same root.
+def component_roots(edges: DataFrame) -> DataFrame:
+    """`(node, root)` for the nodes of edges `(a, b)`, loops aside. Connected nodes share a root.
 
-    Randomised contraction (Boegeholz, Brand and Todor, 2020): every node merges into its
-    lowest-hashed neighbour, which shrinks any graph geometrically, long chains and hubs included.
+    In each pass, every task merges the nodes that its edges connect into a hub. A node that met
+    several hubs links them for the next pass. Hubs are chosen by hash, which shrinks long chains
+    geometrically too (Boegeholz, Brand and Todor, 2020). The root is a node of its component.
     """
-    contractions = []
-    edges, edge_count = materialize_counted(_simplified(edges))
-    while edge_count > remainder_edges:
-        parents = materialize(_lowest_neighbours(edges, seed=len(contractions)))
-        contractions.append(parents)
-        for end in ("a", "b"):
-            edges = attach(edges, parents.withColumnRenamed("node", end), [end])
-            edges = edges.drop(end).withColumnRenamed("parent", end)
-        edges, edge_count = materialize_counted(_simplified(edges))
-
-    roots = edges.groupBy().applyInArrow(_solve_remainder, "node string, root string")
-    for parents in reversed(contractions):
-        lifted = attach(parents, roots.withColumnRenamed("node", "parent"), ["parent"], "left")
-        roots = materialize(lifted.select("node", F.coalesce("root", "parent").alias("root")))
-    return roots
-
-
-def _simplified(edges: DataFrame) -> DataFrame:
-    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    with Scope(edges.sparkSession) as scope:
+        edges, passes = edges.where("a != b"), []
+        while True:
+            merged, found = materialize_measured(
+                _with_parents(materialize(_stars(edges))), links=F.expr("count_if(hub != parent)")
+            )
+            passes.append(merged.where("hub = parent").select("node", "parent").distinct())
+            if not found["links"]:
+                break
+            edges = merged.where("hub != parent").selectExpr("hub a", "parent b").distinct()
+
+        roots = passes.pop().withColumnRenamed("parent", "root")
+        for parents in reversed(passes):
+            lifted = attach(parents, roots.withColumnRenamed("node", "parent"), ["parent"], "left")
+            roots = lifted.select("node", F.coalesce("root", "parent").alias("root"))
+        return scope.keep(roots)
+
+
+def lowest_connected(a: np.ndarray, b: np.ndarray, node_count: int) -> np.ndarray:
+    """For nodes numbered from 0, the lowest node that the edges `(a, b)` connect each one with."""
+    root = np.arange(node_count)
+    while (apart := root[a] != root[b]).any():
+        a, b = root[a[apart]], root[b[apart]]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in ("a", "b")]
+def _stars(edges: DataFrame) -> DataFrame:
+    """`(node, hub)` for each chunk of edges that holds the node. Spark splits a hot node's edges."""
+    node_type = edges.schema["a"].dataType.simpleString()
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("lower"))
-        .groupBy("node")
-        .agg(F.min("lower")["node"].alias("parent"))
+        edges.select("a", "b", F.xxhash64("a").alias("rank_a"), F.xxhash64("b").alias("rank_b"))
+        .withColumn("higher", F.greatest("rank_a", "rank_b"))
+        .hint("rebalance", "higher")
+        .mapInArrow(_contract, f"node {node_type}, hub {node_type}")
     )
 
 
-def _solve_remainder(edges: pa.Table) -> pa.Table:
-    ends, names = encode(pa.chunked_array(edges["a"].chunks + edges["b"].chunks))
-    a, b = np.split(ends, 2)
-    root = np.arange(len(names))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
-    return pa.table({"node": names, "root": names.take(root)})
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for edges in in_chunks(batches, CHUNK_EDGES):
+        ends, nodes = encode(pa.chunked_array(edges["a"].chunks + edges["b"].chunks))
+        ranks = np.empty(len(nodes), np.int64)
+        ranks[ends] = np.concatenate([edges["rank_a"].to_numpy(), edges["rank_b"].to_numpy()])
+        by_rank = np.argsort(ranks, kind="stable")
+        hubs = lowest_connected(*np.split(np.argsort(by_rank)[ends], 2), len(nodes))
+        yield pa.record_batch({"node": nodes.take(by_rank), "hub": nodes.take(by_rank[hubs])})
+
+
+def _with_parents(stars: DataFrame) -> DataFrame:
+    """Add each node's lowest-ranked hub as its `parent`."""
+    lowest = F.min(F.struct(F.xxhash64("hub"), "hub"))["hub"]
+    return with_group_aggregates(stars, ["node"], parent=lowest)

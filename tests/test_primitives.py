@@ -68,8 +68,8 @@ def test_gram_matrix(spark, slice_rows, slice_columns):
     np.testing.assert_allclose(to_dense(gram, names), dense.T @ dense, atol=1e-12)
 
 
-@pytest.mark.parametrize("remainder_edges", [10_000, 15])
-def test_linked_groups_follow_long_chains_and_hubs(spark, remainder_edges):
+@pytest.mark.parametrize("merge_partitions", ["true", "false"])
+def test_linked_groups_follow_long_chains_and_hubs(spark, merge_partitions):
     chain = random.Random(0).sample([f"chain{number:03}" for number in range(150)], 150)
     spokes = [f"spoke{number:02}" for number in range(60)]
     links = [(member, pair[0]) for pair in pairwise(chain) for member in pair]
@@ -78,7 +78,8 @@ def test_linked_groups_follow_long_chains_and_hubs(spark, remainder_edges):
     expected = [(member, "chain000", 150, 149) for member in chain]
     expected += [(member, "spoke00", 60, 1) for member in spokes]
     expected += [("a", "a", 2, 2), ("b", "a", 2, 2), ("x", "x", 1, 0), ("y", "y", 1, 0)]
-    assert_rows(linked_groups(rows, "member", "held", remainder_edges), expected)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": merge_partitions}):
+        assert_rows(linked_groups(rows, "member", "held"), expected)
 
 
 @pytest.mark.parametrize("small_graph_edges, tolerance", [(1000, 1e-12), (0, 1e-5)])
