@@ -1,6 +1,7 @@
 """Bounded Arrow batches, and runs of values in flat arrays."""
 
 from collections.abc import Callable, Iterable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,13 @@ def map_texts(
     return rows.mapInArrow(apply, schema)
 
 
+def keyed_runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[Any, pa.RecordBatch]]:
+    """Each run of rows with the same `key` within a batch, and that key."""
+    for batch in batches:
+        for start, length in zip(*runs_of(batch[key].to_numpy(zero_copy_only=False))):
+            yield batch[key][start].as_py(), batch.slice(start, length)
+
+
 def bounded_slices(sizes: np.ndarray, limit: int) -> list[slice]:
     """Consecutive slices that each hold at most `limit` in `sizes`, plus one item."""
     starts, lengths = runs_of(offsets_of(sizes)[:-1] // limit)
@@ -67,8 +75,3 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
-
-
-def positions_in(values: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """Each value's index in `table`, or -1."""
-    return pc.index_in(pa.array(values), pa.array(table)).fill_null(-1).to_numpy()

@@ -4,17 +4,20 @@ As Spark rows, such records would take several times the text they came from. A
 packs its records for one shard into one row, and Spark shuffles and groups those rows.
 """
 
+import gc
 from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from binatlas.llm.batches import runs_of
 
 BLOCK_SCHEMA = "shard long, block binary"
+RUN_BYTES = 8 << 20
 
 # Modulus and multiplier of a Lehmer generator, whose products fit into a signed 64-bit integer.
 _MODULUS, _MULTIPLIER = 2**31 - 1, 742_938_285
@@ -50,6 +53,9 @@ class Records:
         targets = pa.array(shards[order[starts]], pa.int64())
         return pa.record_batch({"shard": targets, "block": pa.array(blocks, pa.binary())})
 
+    def pack(self, *columns: np.ndarray) -> bytes:
+        return self._pack(_compressor(), list(columns))
+
     def gather(self, blocks: Iterable[bytes]) -> list[np.ndarray]:
         """The columns of all records in `blocks`."""
         decompressor = zstandard.ZstdDecompressor()
@@ -73,12 +79,50 @@ class Records:
         return b"".join([*packed, stream.flush()])
 
 
-def shard_runs(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[tuple[int, list]]:
-    """Consecutive blocks of one shard, as many at a time as unpack to about `max_bytes`."""
+def whole_shards(blocks: DataFrame) -> DataFrame:
+    """Bring all blocks of a shard together in one task."""
+    return blocks.repartition("shard").sortWithinPartitions("shard")
+
+
+def split_shards(blocks: DataFrame) -> DataFrame:
+    """Bring the blocks of a shard together, but let Spark deal a large shard to several tasks."""
+    return blocks.hint("rebalance", "shard").sortWithinPartitions("shard")
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Free the executors' disks between two heavy phases.
+
+    Spark drops a finished shuffle only once its plan is garbage-collected, by default within half
+    an hour. Until then the files of both phases would add up.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+
+
+def sum_by_key(keys: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
+    """The distinct keys in ascending order, and the sum of each column of values for each."""
+    order = np.argsort(keys, kind="stable")
+    starts, _ = runs_of(keys[order])
+    return [keys[order[starts]], *(np.add.reduceat(column[order], starts) for column in values)]
+
+
+def summed_shards(
+    batches: Iterable[pa.RecordBatch], records: Records
+) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """Sum each shard's records by their first column. Only distinct keys stay in memory."""
+    for shard, runs in groupby(shard_runs(batches), key=lambda run: run[0]):
+        totals = records.gather([])
+        for _, blocks in runs:
+            totals = sum_by_key(*map(np.concatenate, zip(totals, records.gather(blocks))))
+        yield shard, totals
+
+
+def shard_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, list[bytes]]]:
+    """Consecutive blocks of one shard, as many at a time as unpack to about `RUN_BYTES`."""
     current, blocks, size = None, [], 0
     for batch in batches:
         for shard, value in zip(batch["shard"].to_pylist(), batch["block"]):
-            if blocks and (shard != current or size >= max_bytes):
+            if blocks and (shard != current or size >= RUN_BYTES):
                 yield current, blocks
                 blocks, size = [], 0
             current = shard

@@ -3,14 +3,24 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from binatlas.llm.decontamination import find_benchmark_overlaps, flag_contaminated
 from binatlas.llm.html_text import extract_main_text
+from binatlas.llm.jaccard import jaccard_join
 from binatlas.llm.licenses import scan_licenses
+from binatlas.llm.neighbours import build_index, search_index
 from binatlas.llm.pieces import round_trip_pieces
 from binatlas.llm.pii import KINDS, find_pii
+from binatlas.llm.quality import classify_quality, trusted_ids
 from binatlas.llm.segments import tokenizer_file
 from binatlas.llm.tables import read_table
+from binatlas.llm.token_store import write_token_store
+from binatlas.llm.warc import write_archive
+from binatlas.scratch import materialize, new_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
+WORD_TOKENIZER, END_OF_DOCUMENT = "word_bpe_49k.json", 2
+# Every row whose id is a multiple of this is a query of the neighbour search.
+QUERY_EVERY = 100
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +43,27 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group and number of links at a Jaccard similarity of 0.75 on five words."""
+    return jaccard_join(read_table(spark, data_dir, "documents"))
+
+
+def token_store_round_trip(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store all token ids under `output`, then fetch each document by key and checksum it."""
+    documents, path = read_table(spark, data_dir, "documents"), output or new_folder(spark, "tokens")
+    store = write_token_store(documents, path, tokenizer_file(WORD_TOKENIZER), END_OF_DOCUMENT)
+    return store.fetch(documents).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings for every hundredth one."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    index = materialize(build_index(embeddings))
+    return search_index(index, embeddings.where(F.col("vec_id") % QUERY_EVERY == 0))
+
+
 def pii_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and a digest of each document's undisguised identifiers, and all its spans."""
     plain = F.filter("spans", lambda span: ~span["disguised"])
@@ -52,6 +83,12 @@ def pii_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of those labelled good, and whether it is kept."""
+    trusted = trusted_ids(read_table(spark, data_dir, "labels"))
+    return classify_quality(read_table(spark, data_dir, "documents"), trusted)
+
+
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and digest of each document's piece ids, and the digest of their decoding."""
     documents = read_table(spark, data_dir, "documents")
@@ -63,6 +100,26 @@ def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def warc_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Archive all pages under `output`, then fetch each through the index and digest its payload."""
+    pages = read_table(spark, data_dir, "pages")
+    archive = write_archive(pages, output or new_folder(spark, "archive"))
+    return archive.read(archive.find(pages)).select(
+        "page_id",
+        F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document gives away a benchmark item, and which one most."""
+    documents = read_table(spark, data_dir, "documents")
+    overlaps = find_benchmark_overlaps(documents, read_table(spark, data_dir, "benchmark"))
+    return flag_contaminated(documents, overlaps)
+
+
 def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     return extract_main_text(read_table(spark, data_dir, "pages"))
