@@ -30,11 +30,13 @@ _ENDS |= dict.fromkeys(("dd", "dt"), {"dd", "dt"}) | dict.fromkeys(("td", "th"),
 
 # Words in a class, id or role that mark page furniture, and those that mark the article.
 _FURNITURE_WORDS = set(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog disqus footer gdpr header masthead "
-    "menu modal nav navbar navigation newsletter notice pagination popup promo related replies "
-    "reply share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "ad advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies dialog gdpr masthead modal navigation "
+    "newsletter notice pagination popup promo related replies reply share sharing social sponsor "
+    "sponsored subscribe toolbar widget".split()
 )
+# These also name wrappers of a whole page, as in "sidebar-left", so an article inside still counts.
+_LAYOUT_WORDS = set("ads footer header menu nav navbar sidebar".split())
 _ARTICLE_WORDS = set("article content entry main post story".split())
 _STATE_CLASS = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -56,8 +58,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     share of linked text. The best container and its fitting siblings are kept, without menus,
     page headers and footers, sidebars, notices, adverts, forms, scripts and reader comments.
 
-    Blocks appear in page order, with white space collapsed and an empty line between them. Broken
-    markup of any depth is read leniently. Of equal scores the first wins. Null, empty and textless
+    Blocks appear in page order, with white space collapsed and an empty line between them. One
+    `<br>` is a space and two end a block. Broken markup of any depth is read leniently. Of equal scores the first wins. Null, empty and textless
     pages give an empty text; null ids and urls and repeated rows pass through; other columns are
     ignored.
     """
@@ -76,6 +78,7 @@ class _Element:
     tag: str
     parent: "_Element | None" = None
     is_furniture: bool = False
+    is_suspect: bool = False
     is_article: bool = False
     in_article: bool = False
     in_link: bool = False
@@ -154,7 +157,7 @@ class _Tree(HTMLParser):
         root.block = root
         self.elements, self.blocks = [root], []
         self._open, self._open_tags = [root], Counter()
-        self._pieces, self._linked_characters = [], 0
+        self._pieces, self._linked_characters, self._after_break = [], 0, False
         # Older parsers raise on an unknown marked section, which browsers read as a comment.
         self.feed(html.replace("<![", "<!-["))
         self.close()
@@ -165,8 +168,11 @@ class _Tree(HTMLParser):
             self._end_block()
             while (ended := self._open[-1].block.tag) == "p" or ended in _ENDS.get(tag, ()):
                 self.handle_endtag(ended)
+        elif tag == "br" and self._after_break:
+            self._end_block()
         elif tag == "br":
             self._pieces.append(" ")
+            self._after_break = True
         elif tag == "a":
             self.handle_endtag("a")
         if tag not in _VOID and tag not in ("html", "head", "body"):
@@ -183,7 +189,8 @@ class _Tree(HTMLParser):
             self._open_tags[closed] -= 1
 
     def handle_data(self, text: str) -> None:
-        if not self._open[-1].is_furniture:
+        if not (self._open[-1].is_furniture or self._open[-1].is_suspect):
+            self._after_break &= text.isspace()
             self._pieces.append(text)
             self._linked_characters += len(text.strip()) if self._open[-1].in_link else 0
 
@@ -195,15 +202,16 @@ class _Tree(HTMLParser):
         is_furniture = (
             tag in _FURNITURE
             or (tag == "header" and not parent.in_article)
-            or (tag == "form" and not words & _ARTICLE_WORDS and "aspnet" not in words)
-            or (not is_article and not words.isdisjoint(_FURNITURE_WORDS))
+            or (not is_article and bool(words & _FURNITURE_WORDS))
             or _is_hidden(attributes)
         )
+        is_suspect = parent.is_suspect or tag == "form" or bool(words & _LAYOUT_WORDS)
         element = _Element(
             tag,
             parent,
             is_furniture=parent.is_furniture or is_furniture,
-            is_article=is_article or not words.isdisjoint(_ARTICLE_WORDS),
+            is_suspect=is_suspect and not is_article,
+            is_article=(is_article or bool(words & _ARTICLE_WORDS)) and not parent.is_suspect,
             in_article=parent.in_article or tag == "article",
             in_link=parent.in_link or (tag == "a" and "href" in attributes),
             block=parent.block,
@@ -220,7 +228,7 @@ class _Tree(HTMLParser):
             owner.characters += len(text)
             owner.linked_characters += self._linked_characters
             self.blocks.append((owner, text))
-        self._pieces, self._linked_characters = [], 0
+        self._pieces, self._linked_characters, self._after_break = [], 0, False
 
 
 def _name_words(attributes: dict[str, str | None]) -> set[str]:
