@@ -38,3 +38,23 @@ def without_trailing_slashes(folder: Column) -> Column:
 def labels_where(conditions: Mapping[str, Column]) -> Column:
     """The labels whose condition holds, in order, joined by commas."""
     return F.concat_ws(",", *[F.when(holds, label) for label, holds in conditions.items()])
+
+
+def resolved_path(path: Column) -> Column:
+    """Resolve a path as text: `a//b`, `./a/b` and `a/../a/b` all become `a/b`.
+
+    A leading `/`, `../` or `scheme://host/` stays.
+    """
+    root = F.regexp_extract(path, r"^(?:[A-Za-z][A-Za-z0-9+.-]*://[^/]*)?/", 0)
+
+    def step(kept: Column, name: Column) -> Column:
+        can_go_up = F.coalesce(F.try_element_at(kept, F.lit(-1)) != "..", root != "")
+        return (
+            F.when(name.isin("", "."), kept)
+            .when((name == "..") & can_go_up, F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(0))))
+            .otherwise(F.concat(kept, F.array(name)))
+        )
+
+    names = F.split(F.substr(path, F.length(root) + 1), "/")
+    resolved = F.aggregate(names, F.array().cast("array<string>"), step)
+    return F.concat(root, F.array_join(resolved, "/"))

@@ -34,8 +34,9 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # A quote is special only at the start of a field. Inside quotes, tabs and line ends are data.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))(?:[^\t\r\n]++|\r(?!\n))*+'
-RECORD_PATTERN = rf"{_FIELD}(?:\t{_FIELD})*+"
+FIELD_PATTERN = rf'(?:"{_QUOTED_TEXT}"|(?!"))(?:[^\t\r\n]++|\r(?!\n))*+'
+RECORD_PATTERN = rf"{FIELD_PATTERN}(?:\t{FIELD_PATTERN})*+"
+QUOTED_FIELD_PATTERN = rf'(?s)\A"({_QUOTED_TEXT})"(.*)'
 
 
 def without_byte_order_mark(text: Column) -> Column:
@@ -62,7 +63,7 @@ def records(text: Column) -> Column:
 
 def fields(record: Column) -> Column:
     """The fields of one record, unquoted but otherwise as written."""
-    raw = F.regexp_extract_all(F.concat(record, F.lit("\t")), F.lit(rf"\G({_FIELD})\t"))
+    raw = F.regexp_extract_all(F.concat(record, F.lit("\t")), F.lit(rf"\G({FIELD_PATTERN})\t"))
     return F.when(record.contains('"'), F.transform(raw, _unquote)).otherwise(F.split(record, "\t"))
 
 
@@ -76,12 +77,17 @@ def missing_to_null(field: Column) -> Column:
     return F.when(~field.isin(*MISSING_VALUE_TOKENS), field)
 
 
+def as_field(text: Column) -> Column:
+    """`text` as it is written in a record: quoted only if it has to be."""
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike(f'["\t\r\n{BYTE_ORDER_MARK}]'), quoted).otherwise(text)
+
+
 def _tab_count(text: Column) -> Column:
     return F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\t")))
 
 
 def _unquote(field: Column) -> Column:
-    pattern = rf'(?s)\A"({_QUOTED_TEXT})"(.*)'
-    inside = F.replace(F.regexp_extract(field, pattern, 1), F.lit('""'), F.lit('"'))
-    after = F.regexp_extract(field, pattern, 2)
+    inside = F.replace(F.regexp_extract(field, QUOTED_FIELD_PATTERN, 1), F.lit('""'), F.lit('"'))
+    after = F.regexp_extract(field, QUOTED_FIELD_PATTERN, 2)
     return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)

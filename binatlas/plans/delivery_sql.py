@@ -11,7 +11,21 @@ _QUOTED_FIELD = r'(?s)^"((?:[^"]|"")*)"(.*)'
 
 COVERAGE_LINES_SQL = "SELECT * FROM sample_manifest WHERE stage = 'COVERAGE'"
 
-EXPECTED_FILES_SQL = """
+
+def with_resolved_paths(files: str) -> str:
+    """`files` with each `file_path` resolved: a name goes if later `..` steps climb above it."""
+    return f"""
+    SELECT * EXCLUDE (names, depths) REPLACE (regexp_extract(file_path, '^/') || array_to_string([
+        name FOR name, i IN names
+        IF if(name = '..', file_path[1] <> '/' AND depths[i] < least(list_min(depths[:i - 1]), 0),
+              depths[i] = list_min(depths[i:]))], '/') AS file_path)
+    FROM (SELECT *, [list_sum([if(n = '..', -1, 1) FOR n IN names[:i]]) FOR name, i IN names] depths
+          FROM (SELECT *, [n FOR n IN split(file_path, '/') IF n NOT IN ('', '.')] AS names
+                FROM ({files})))
+    """
+
+
+EXPECTED_FILES_SQL = with_resolved_paths("""
 SELECT line_no AS manifest_line, sample_id, kind,
        rtrim(nullif(folder, ''), '/') || '/'
        || if(kind = 'taxonomy', '', nullif(sample_id, '')) || ending AS file_path
@@ -21,7 +35,7 @@ FROM sample_manifest JOIN (
            ('COVERAGE', 'coverage', '_coverage.tsv'),
            ('GTDBTK', 'taxonomy', 'gtdbtk.bac120.summary.tsv')
 ) kinds(stage, kind, ending) USING (stage)
-"""
+""")
 
 PARSED_FILES_SQL = rf"""
 SELECT file_path, regexp_full_match(body, '(?:{_RECORD}\n)*') AS quotes_close,

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +36,20 @@ def strip_header_hash(table: DataFrame) -> DataFrame:
     return table if names == table.columns else _select_renamed(table, names, names)
 
 
+def distinct_column_names(names: Iterable[str], taken: Iterable[str]) -> dict[str, str]:
+    """A usable column name for each of `names`.
+
+    Spark cannot tell names apart by case, so a name that is taken in that sense gets a number.
+    """
+    taken, columns = {name.lower() for name in taken}, {}
+    for name in names:
+        base = name or "unnamed"
+        options = chain([base], (f"{base}_{number}" for number in count(2)))
+        columns[name] = next(option for option in options if option.lower() not in taken)
+        taken.add(columns[name].lower())
+    return columns
+
+
 def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name, keeping repeated rows. Absent columns are null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)

@@ -1,19 +1,18 @@
 """Loading the tool output that a manifest lists.
 
-Files are read twice. The audit finds each file's header and rejects broken files whole. The scan
-then maps every file's fields to columns by that header. Neither pass shuffles a data row, and the
-plan is the same for ten files as for ten million, however many different headers they have.
+Each listed file is read once and split into records, which are stored together with what the audit
+needs to know. A scan keeps the records of sound files and maps their fields to columns by each
+file's header. The plan is the same for ten files as for ten million, however their headers differ.
 """
 
 from collections.abc import Mapping, Sequence
-from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from binatlas.functions import tsv
 from binatlas.operators.binning import join_summaries
-from binatlas.primitives.joins import attach
+from binatlas.primitives.columns import distinct_column_names
 from binatlas.scratch import materialize_measured
 from binatlas.sources.files import FileStore, FolderFiles
 from binatlas.sources.folder import Folder
@@ -37,15 +36,17 @@ from binatlas.sources.reporting import (
 AUDIT_COLUMNS = ("manifest_line", "sample_id", "kind", "file_path", "status", "data_rows", "cause")
 # Where a loaded row came from: the manifest line, that line's sample, and its place in the file.
 PROVENANCE = ("manifest_line", "_sample_id", "_position")
-# More distinct header names than this mean that data lines are being taken for headers.
-MAX_COLUMNS = 2000
+# The most widespread header names become columns. Should there be more than this many, as when
+# data lines are taken for headers, the values under the others are kept in one map.
+OWN_COLUMNS, OTHER_COLUMNS = 200, "_other_columns"
 
 
 class Delivery:
     """A manifest whose files have been audited and can be loaded, all values as text.
 
     Missing and unreadable files are logged and skipped, or with `on_error="fail"` raise
-    DeliveryError. `print_paths` prints every expected path.
+    DeliveryError. A storage error says nothing about a file, so it fails the task, which Spark then
+    retries. `print_paths` prints every expected path.
     """
 
     def __init__(
@@ -57,17 +58,15 @@ class Delivery:
         print_paths: bool = False,
     ):
         check_on_error(on_error)
-        self._store, self._kinds = store, kinds
+        self._kinds = kinds
+        self._blocks = judge_files(store.read(expected_files(manifest, kinds)), kinds)
         is_ok = F.col("status") == "ok"
         self._files, self._measured = materialize_measured(
-            audit_files(manifest, store, kinds),
+            one_row_per_file(self._blocks),
             skipped=F.count_if(~is_ok),
             sample_columns=F.count_if(
                 is_ok & _is_kind(COVERAGE) & F.array_contains("header", "sample_id")
             ),
-            **{
-                f"{kind.name}_bytes": F.sum(F.when(_is_kind(kind), F.col("size"))) for kind in kinds
-            },
         )
         if print_paths:
             print_expected_paths(self._files)
@@ -95,19 +94,20 @@ class Delivery:
         """The rows of all ok files of one kind; a file listed twice loads twice.
 
         The result has the named `columns`, or else every column of any file, and `PROVENANCE`.
-        Columns are matched by exact name and are null where a file lacks them.
+        Columns are matched by exact name and are null where a file lacks them. See `OWN_COLUMNS`.
         """
         if kind not in self._kinds:
             raise ValueError(f"This delivery was opened without its {kind.name} files")
-        files = self._files.where(_is_kind(kind) & (F.col("status") == "ok"))
+        blocks = self._blocks.where(_is_kind(kind) & (F.col("status") == "ok"))
         if kind == SUMMARY:
-            files = files.where(F.array_contains("header", "bin"))
-        names = {name: name for name in columns} if columns else _all_columns(files, kind)
-        listed = files.selectExpr(
-            "manifest_line", "sample_id AS _sample_id", "file_path", "header", "first_block", "cuts"
-        )
-        blocks = self._store.blocks(listed, self._measured[f"{kind.name}_bytes"] or 0)
-        return parse_blocks(blocks, kind, names, ["manifest_line", "_sample_id"])
+            blocks = blocks.where(F.array_contains("header", "bin"))
+        names, has_others = {name: name for name in columns or kind.columns}, False
+        if kind.has_header and not columns:
+            further, has_others = _further_names(self._files, kind)
+            taken = [*names, *PROVENANCE, OTHER_COLUMNS, *(CONTIG2BIN.columns * (kind == SUMMARY))]
+            names |= distinct_column_names(further, taken)
+        blocks = blocks.withColumnRenamed("sample_id", "_sample_id")
+        return parse_blocks(blocks, kind, names, ["manifest_line", "_sample_id"], has_others)
 
     def binning(self, summary_columns: Sequence[str] | None = None) -> DataFrame:
         """Each manifest line's assignments joined to its summaries; unpaired rows of both stay."""
@@ -135,10 +135,12 @@ def load_taxonomy(spark: SparkSession, manifest_path: str, root: str = ".", **op
 def audit_files(
     manifest: DataFrame, store: FileStore, kinds: Sequence[FileKind] = TOOL_FILES
 ) -> DataFrame:
-    """`expected_files` with the verdict of `judge_files`. Each distinct file is read once."""
-    expected = expected_files(manifest, kinds)
-    profiles = store.profile(expected.select("file_path").dropna().distinct())
-    return judge_files(attach(expected, profiles, ["file_path"], "left"), kinds)
+    """`expected_files` with the verdict of `judge_files`."""
+    return one_row_per_file(judge_files(store.read(expected_files(manifest, kinds)), kinds))
+
+
+def one_row_per_file(blocks: DataFrame) -> DataFrame:
+    return blocks.where("start = 0").drop("start", "records")
 
 
 def judge_files(profiled: DataFrame, kinds: Sequence[FileKind]) -> DataFrame:
@@ -168,21 +170,27 @@ def judge_files(profiled: DataFrame, kinds: Sequence[FileKind]) -> DataFrame:
             END AS verdict""",
         )
         .withColumns({"status": F.col("verdict.col1"), "cause": F.col("verdict.col2")})
-        .withColumn("data_rows", F.when(F.col("status") == "ok", F.col("records") - header_rows))
-        .drop("verdict", "first_record", "records", "widest", "open_quote", "error")
+        .withColumn("data_rows", F.expr("if(status = 'ok', record_count, NULL)") - header_rows)
+        .drop("verdict", "first_record", "record_count", "widest", "open_quote", "error")
     )
 
 
 def parse_blocks(
-    blocks: DataFrame, kind: FileKind, columns: Mapping[str, str], kept: Sequence[str]
+    blocks: DataFrame,
+    kind: FileKind,
+    columns: Mapping[str, str],
+    kept: Sequence[str],
+    with_others: bool = False,
 ) -> DataFrame:
     """One row per data record of judged blocks: `columns`, `kept` and `_position`.
 
-    `columns` maps header names to column names. Of equal header names the first wins.
+    `columns` maps header names to column names. `with_others` adds `OTHER_COLUMNS`, a map from
+    each remaining name of the file to its value. Of equal header names the first wins.
     """
-    slots = F.array(*[F.array_position("header", name).cast("int") - 1 for name in columns])
-    records = blocks.withColumn("_slots", slots).select(
-        "*", F.posexplode(tsv.records(F.col("text"))).alias("_index", "_record")
+    names = F.lit(list(columns))
+    slots = F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
+    records = blocks.withColumns({"_slots": slots, "_others": F.array_except("header", names)}).select(
+        "*", F.posexplode("records").alias("_index", "_record")
     )
     if kind.has_header:
         records = records.where("_index > 0 OR start != first_block")
@@ -192,35 +200,28 @@ def parse_blocks(
         tsv.missing_to_null(F.expr(f"get(_fields, _slots[{slot}])")).alias(name)
         for slot, name in enumerate(columns.values())
     ]
+    if with_others:
+        fields = F.expr("transform(_others, n -> get(_fields, int(array_position(header, n)) - 1))")
+        others = F.map_from_arrays("_others", F.transform(fields, tsv.missing_to_null))
+        values.append(others.alias(OTHER_COLUMNS))
     return rows.select(*values, *kept, F.expr("start + _index AS _position"))
 
 
-def _all_columns(files: DataFrame, kind: FileKind) -> dict[str, str]:
-    """A column name for every header name: the usual ones first, then in order of appearance.
-
-    Spark cannot tell names apart by case, so a name that is taken in that sense gets a number.
-    """
-    columns = {name: name for name in kind.columns}
-    if not kind.has_header:
-        return columns
+def _further_names(files: DataFrame, kind: FileKind) -> tuple[list[str], bool]:
+    """The unusual header names that get a column, in order of appearance, and whether any do not."""
+    loaded = files.where(_is_kind(kind) & (F.col("status") == "ok"))
+    if kind == SUMMARY:
+        loaded = loaded.where(F.array_contains("header", "bin"))
     found = (
-        files.select("manifest_line", F.posexplode("header").alias("place", "name"))
+        loaded.select("manifest_line", F.posexplode("header").alias("place", "name"))
+        .where(~F.col("name").isin(*kind.columns))
         .groupBy("name")
-        .agg(F.min(F.struct("manifest_line", "place")).alias("first_seen"))
-        .orderBy(F.col("name") != "sample_id", "first_seen")
-        .head(MAX_COLUMNS + 1)
+        .agg(F.count("*").alias("uses"), F.min(F.struct("manifest_line", "place")).alias("first"))
+        .orderBy(F.col("name") != "sample_id", F.desc("uses"), "first")
+        .head(OWN_COLUMNS + 1)
     )
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"The {kind.name} files have over {MAX_COLUMNS} columns; choose some")
-    taken = {name.lower() for name in (*kind.columns, *PROVENANCE)}
-    if kind == SUMMARY:
-        taken.update(CONTIG2BIN.columns)
-    for name in (row.name for row in found if row.name not in kind.columns):
-        base = name or "unnamed"
-        options = chain([base], (f"{base}_{number}" for number in count(2)))
-        columns[name] = next(option for option in options if option.lower() not in taken)
-        taken.add(columns[name].lower())
-    return columns
+    own = sorted(found[:OWN_COLUMNS], key=lambda row: row["first"])
+    return [row.name for row in own], len(found) > OWN_COLUMNS
 
 
 def _is_kind(kind: FileKind) -> Column:

@@ -6,8 +6,7 @@ blocks of whole records, and everything else is done with expressions. A large f
 """
 
 import math
-import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import BinaryIO, Protocol
@@ -15,31 +14,34 @@ from typing import BinaryIO, Protocol
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from binatlas.functions import tsv
-from binatlas.primitives.columns import union_by_name
 from binatlas.primitives.joins import attach
 from binatlas.scratch import materialize, materialize_measured
 from binatlas.session import task_count
 from binatlas.sources.folder import Folder
+from binatlas.sources.records import ends_in_quotes, without_byte_order_mark
 
 BLOCK_BYTES = 8 << 20
 TASK_BYTES = 128 << 20
 
+_TEXT = pa.schema({"size": pa.int64(), "text": pa.string(), "error": pa.string()})
+# What a block does if it begins outside quotes, and if it begins inside them.
+_QUOTING = pa.schema({"opens": pa.bool_(), "stays_open": pa.bool_(), "closes_at": pa.int64()})
+
 
 class FileStore(Protocol):
-    def profile(self, paths: DataFrame) -> DataFrame:
-        """Describe the tab-separated file at each distinct `file_path`.
+    def read(self, listings: DataFrame) -> DataFrame:
+        """Split the tab-separated file at the `file_path` of each distinct row into blocks.
 
-        Adds `size` and `error` (both null if the file is missing), `open_quote`, `records`,
-        `widest` (most fields in a record), `first_record` (its fields), `first_block` (the start
-        of the block that holds it) and `cuts` (the borders of the blocks).
+        Every row gives a block with `start` 0, and more if its file is large. A block has its
+        `records`, and says of its whole file: `size` and `error` (both null if it is missing),
+        `open_quote`, `record_count`, `widest` (most fields in a record), `first_record` (its
+        fields) and `first_block` (the start of the block that holds it).
         """
 
-    def blocks(self, files: DataFrame, total_bytes: int) -> DataFrame:
-        """Replace the `cuts` of profiled files by one row per block, with `start` and `text`."""
-
 
 @dataclass(frozen=True)
 class PackedFiles:
@@ -47,175 +49,170 @@ class PackedFiles:
 
     table: DataFrame
 
-    def profile(self, paths: DataFrame) -> DataFrame:
-        return paths.join(profile_packed(self.table).drop("text"), "file_path", "left")
-
-    def blocks(self, files: DataFrame, total_bytes: int) -> DataFrame:
-        texts = _as_blocks(self.table).select("file_path", "start", "text")
-        return attach(files.drop("cuts"), texts, ["file_path"])
+    def read(self, listings: DataFrame) -> DataFrame:
+        return attach(listings, self.read_all(), ["file_path"], "left").fillna({"start": 0})
+
+    def read_all(self) -> DataFrame:
+        return _split(
+            self.table.select(
+                "file_path",
+                F.lit(0).cast("bigint").alias("start"),
+                F.octet_length("file_text").cast("bigint").alias("size"),
+                tsv.without_byte_order_mark(F.col("file_text")).alias("text"),
+                F.when(~F.is_valid_utf8("file_text"), "the text is not UTF-8").alias("error"),
+            )
+        )
 
 
 @dataclass(frozen=True)
 class FolderFiles:
-    """Files in folders, read by the executors."""
+    """Files in folders. The executors read them once, and the records are stored for later use."""
 
     folder: Folder
     block_bytes: int = BLOCK_BYTES
 
-    def profile(self, paths: DataFrame) -> DataFrame:
+    def read(self, listings: DataFrame) -> DataFrame:
         # The first block is all there is to most files, and tells the size of the others.
-        first_blocks = paths.withColumn("cuts", F.lit([0, self.block_bytes]).cast("array<bigint>"))
         is_large = F.coalesce("size", F.lit(0)) > self.block_bytes
         heads, measured = materialize_measured(
-            _profile_blocks(self._fetch(first_blocks, 0)).drop("text"),
+            self._blocks(listings, F.lit([0, self.block_bytes]), 0),
             large_bytes=F.sum(F.when(is_large, F.col("size"))),
         )
-        small = heads.where(~is_large).withColumn("cuts", F.array(F.lit(0), "size"))
         if not measured["large_bytes"]:
-            return small
-        large = self._profile_large(heads.where(is_large), measured["large_bytes"])
-        return small.unionByName(large)
+            return heads
+        large = self._read_on(heads.where(is_large), listings.columns, measured["large_bytes"])
+        return heads.where(~is_large).unionByName(large)
 
-    def blocks(self, files: DataFrame, total_bytes: int) -> DataFrame:
-        return self._fetch(files, total_bytes, must_succeed=True).drop("size", "error")
-
-    def _profile_large(self, files: DataFrame, total_bytes: int) -> DataFrame:
+    def _read_on(self, heads: DataFrame, keys: list[str], total_bytes: int) -> DataFrame:
         """Cut at line ends, and again more carefully where a cut may have hit a quoted field."""
-        starts = F.sequence(F.lit(0), F.col("size") - 1, F.lit(self.block_bytes))
-        evenly_cut = files.select("file_path", F.array_append(starts, F.col("size")).alias("cuts"))
-        profiles = materialize(self._profile_cut(evenly_cut, total_bytes))
-        recut = materialize(
-            profiles.where("open_quote")
-            .select("file_path")
-            .repartition(task_count(files.sparkSession), "file_path")
-            .mapInArrow(
-                partial(_cut_files, self.folder, self.block_bytes),
-                "file_path string, cuts array<bigint>",
-            )
+        files = heads.select(*keys, self._even_cuts().alias("cuts"))
+        tails = materialize(self._blocks(files, F.expr("slice(cuts, 2, size(cuts))"), total_bytes))
+        blocks = heads.unionByName(tails)
+
+        doubtful = blocks.where("open_quote").select(*keys, "size").distinct()
+        recut = materialize(self._cuts_between_records(doubtful, keys, total_bytes))
+        blocks = attach(blocks, recut.drop("cuts"), keys, "left_anti").unionByName(
+            materialize(self._blocks(recut, F.col("cuts"), total_bytes))
         )
-        return union_by_name(
-            [profiles.where("open_quote IS NOT TRUE"), self._profile_cut(recut, total_bytes)]
+        profiles = blocks.groupBy(*keys).agg(
+            *[F.max(name).alias(name) for name in ("size", "error", "open_quote", "widest")],
+            F.sum("record_count").alias("record_count"),
+            F.min_by("first_record", "first_block").alias("first_record"),
+            F.min("first_block").alias("first_block"),
         )
+        return attach(blocks.select(*keys, "start", "records"), materialize(profiles), keys)
 
-    def _profile_cut(self, files: DataFrame, total_bytes: int) -> DataFrame:
+    def _cuts_between_records(self, files: DataFrame, keys: list[str], total_bytes: int) -> DataFrame:
+        """Borders outside quotes, for those files whose quotes all close.
+
+        Every block works out on its own what it does in either case. Chaining these answers, one
+        per block, then tells which case holds.
+        """
+        spans = _spans(files, self._even_cuts(), total_bytes)
+        chained = """aggregate(
+            array_sort(collect_list((start, opens, stays_open, closes_at))),
+            (false AS inside, CAST(array() AS array<bigint>) AS cuts),
+            (so_far, block) -> (
+                if(so_far.inside, block.stays_open, block.opens) AS inside,
+                so_far.cuts || array(if(so_far.inside, block.closes_at, block.start)) AS cuts))"""
         return (
-            _profile_blocks(self._fetch(files, total_bytes))
-            .groupBy("file_path")
-            .agg(
-                *[F.max(name).alias(name) for name in ("size", "error", "open_quote", "widest")],
-                F.sum("records").alias("records"),
-                F.min_by("first_record", "first_block").alias("first_record"),
-                F.min("first_block").alias("first_block"),
-            )
-            .join(files, "file_path")
+            self._for_each_span(spans, _quoting, _QUOTING)
+            .groupBy(*keys, "size")
+            .agg(F.expr(chained).alias("file"))
+            .where("NOT file.inside")
+            .select(*keys, F.expr("array_union(array_compact(file.cuts), array(size)) AS cuts"))
         )
 
-    def _fetch(self, files: DataFrame, total_bytes: int, must_succeed: bool = False) -> DataFrame:
-        borders = "transform(slice(cuts, 2, size(cuts)), (stop, i) -> (cuts[i] AS start, stop))"
-        tasks = max(task_count(files.sparkSession), math.ceil(total_bytes / TASK_BYTES))
-        spans = (
-            files.select("*", F.inline(F.expr(borders)).alias("start", "stop"))
-            .drop("cuts")
-            .repartition(tasks)
-        )
-        schema = StructType(list(spans.schema))
-        schema.add("size", "long").add("text", "string").add("error", "string")
-        fetched = spans.mapInArrow(
-            partial(_fetch_spans, self.folder, self.block_bytes, must_succeed), schema
-        )
-        return fetched.drop("stop")
+    def _even_cuts(self) -> Column:
+        return F.expr(f"sequence(0L, size - 1, {self.block_bytes}L) || array(size)")
 
+    def _blocks(self, files: DataFrame, cuts: Column, total_bytes: int) -> DataFrame:
+        return _split(self._for_each_span(_spans(files, cuts, total_bytes), _text, _TEXT))
 
-def profile_packed(table: DataFrame) -> DataFrame:
-    """The `FileStore.profile` of every `(file_path, file_text)` row, together with its `text`."""
-    return _profile_blocks(_as_blocks(table)).withColumn("cuts", F.array(F.lit(0), "size"))
+    def _for_each_span(self, spans: DataFrame, describe: Callable, added: pa.Schema) -> DataFrame:
+        schema = StructType([*spans.schema, *from_arrow_schema(added)])
+        task = partial(_describe_spans, partial(describe, self.folder), added, self.block_bytes)
+        return spans.mapInArrow(task, schema).drop("stop")
 
 
-def _as_blocks(table: DataFrame) -> DataFrame:
-    return table.select(
-        "file_path",
-        F.lit(0).cast("bigint").alias("start"),
-        F.octet_length("file_text").cast("bigint").alias("size"),
-        tsv.without_byte_order_mark(F.col("file_text")).alias("text"),
-        F.when(~F.is_valid_utf8("file_text"), "the text is not UTF-8").alias("error"),
+def _spans(files: DataFrame, cuts: Column, total_bytes: int) -> DataFrame:
+    borders = "transform(slice(cuts, 2, size(cuts)), (stop, i) -> (cuts[i] AS start, stop))"
+    return (
+        files.withColumn("cuts", cuts.cast("array<bigint>"))
+        .select("*", F.inline(F.expr(borders)).alias("start", "stop"))
+        .drop("cuts")
+        .repartition(max(task_count(files.sparkSession), math.ceil(total_bytes / TASK_BYTES)))
     )
 
 
-def _profile_blocks(blocks: DataFrame) -> DataFrame:
-    records: Column = F.col("record_texts")
-    return blocks.withColumn("record_texts", tsv.records(F.col("text"))).select(
-        "file_path",
-        "text",
-        "size",
-        "error",
-        tsv.has_open_quote(F.col("text")).alias("open_quote"),
-        F.array_size(records).cast("bigint").alias("records"),
-        F.array_max(F.transform(records, tsv.field_count)).alias("widest"),
-        tsv.fields(F.get(records, 0)).alias("first_record"),
-        F.when(F.array_size(records) > 0, F.col("start")).alias("first_block"),
-    )
+def _split(blocks: DataFrame) -> DataFrame:
+    records: Column = F.col("records")
+    profile = {
+        "open_quote": tsv.has_open_quote(F.col("text")),
+        "record_count": F.array_size(records).cast("bigint"),
+        "widest": F.array_max(F.transform(records, tsv.field_count)),
+        "first_record": tsv.fields(F.get(records, 0)),
+        "first_block": F.when(F.array_size(records) > 0, F.col("start")),
+    }
+    return blocks.withColumn("records", tsv.records(F.col("text"))).withColumns(profile).drop("text")
 
 
-def _fetch_spans(
-    folder: Folder, batch_bytes: int, must_succeed: bool, batches: Iterator[pa.RecordBatch]
+def _describe_spans(
+    describe: Callable[..., dict], added: pa.Schema, batch_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Add `size`, `text` and `error` to each span, yielding about `batch_bytes` at a time."""
-    result_type = pa.struct([("size", pa.int64()), ("text", pa.string()), ("error", pa.string())])
+    """Add what `describe` says of each span, yielding about `batch_bytes` of text at a time."""
     for batch in batches:
         results, pending_bytes = [], 0
         for done, span in enumerate(batch.select(["file_path", "start", "stop"]).to_pylist(), 1):
-            try:
-                size, text = _read_span(folder, **span)
-                results.append((size, text, None))
-                pending_bytes += len(text)
-            except (OSError, ValueError) as error:
-                if must_succeed:
-                    raise
-                is_missing = isinstance(error, FileNotFoundError)
-                results.append((None, None, None if is_missing else str(error)))
+            results.append(describe(**span))
+            pending_bytes += len(results[-1].get("text", ""))
             if pending_bytes >= batch_bytes or done == len(batch):
                 spans = batch.slice(done - len(results), len(results))
-                columns = spans.columns + pa.array(results, result_type).flatten()
-                yield pa.record_batch(columns, spans.schema.names + ["size", "text", "error"])
+                columns = spans.columns + pa.RecordBatch.from_pylist(results, added).columns
+                yield pa.record_batch(columns, spans.schema.names + added.names)
                 results, pending_bytes = [], 0
 
 
-def _read_span(folder: Folder, file_path: str, start: int, stop: int) -> tuple[int, str]:
-    """The file's size, and its lines that begin from byte `start` up to, but not at, `stop`."""
+def _text(folder: Folder, file_path: str | None, start: int, stop: int) -> dict:
+    """Only absence and bad encoding are verdicts on a file. Any other error fails the task."""
+    if file_path is None:
+        return {}
+    try:
+        size, _, data = _read_lines(folder, file_path, start, stop)
+    except FileNotFoundError:
+        if start:
+            raise
+        return {}
+    try:
+        return {"size": size, "text": data.decode()}
+    except UnicodeDecodeError as error:
+        return {"size": size, "error": str(error)}
+
+
+def _quoting(folder: Folder, file_path: str, start: int, stop: int) -> dict:
+    size, offset, data = _read_lines(folder, file_path, start, stop)
+    opens, stays_open, closes_at = False, True, None
+    for line in data.split(b"\n"):
+        opens, stays_open = ends_in_quotes(line, opens), ends_in_quotes(line, stays_open)
+        offset += len(line) + 1
+        if closes_at is None and not stays_open:
+            closes_at = min(offset, size)
+    # A record that ends with the block leaves the border to the next block.
+    is_own_border = closes_at is not None and closes_at < stop
+    return {"opens": opens, "stays_open": stays_open, "closes_at": closes_at if is_own_border else None}
+
+
+def _read_lines(folder: Folder, file_path: str, start: int, stop: int) -> tuple[int, int, bytes]:
+    """The file's size, and the offset and bytes of its lines that begin in `[start, stop)`."""
     with folder.open(file_path) as stream:
         size = stream.raw.size()
         start = _next_line_start(stream, start) if start else 0
         stop = _next_line_start(stream, stop) if stop < size else size
         stream.seek(start)
-        return size, stream.read(stop - start).decode("utf-8" if start else "utf-8-sig")
+        data = stream.read(stop - start)
+    data = data if start else without_byte_order_mark(data)
+    return size, stop - len(data), data
 
 
 def _next_line_start(stream: BinaryIO, offset: int) -> int:
     return stream.seek(offset - 1) + len(stream.readline())
-
-
-def _cut_files(
-    folder: Folder, block_bytes: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for path in batch["file_path"].to_pylist():
-            with folder.open(path) as stream:
-                cuts = _cuts_between_records(stream, block_bytes)
-            yield pa.record_batch({"file_path": [path], "cuts": [cuts]})
-
-
-def _cuts_between_records(stream: BinaryIO, block_bytes: int) -> list[int]:
-    """Block borders outside quotes. They end after the line that opens a quote for good, if any."""
-    whole_record = re.compile(rf"{tsv.RECORD_PATTERN}\r?\n?".encode())
-    cuts, offset, end, in_quotes = [0], 0, 0, False
-    for line in stream:
-        content = line if offset else line.removeprefix(tsv.BYTE_ORDER_MARK.encode())
-        if not in_quotes and offset - cuts[-1] >= block_bytes:
-            cuts.append(offset)
-        offset += len(line)
-        was_in_quotes = in_quotes
-        if b'"' in line:
-            in_quotes = not whole_record.fullmatch(b'"' + content if in_quotes else content)
-        if not (was_in_quotes and in_quotes):
-            end = offset
-    return [*cuts, end]

@@ -5,7 +5,7 @@ import io
 import re
 from dataclasses import dataclass, field
 
-from pyarrow import NativeFile, fs
+from pyarrow import ArrowInvalid, NativeFile, fs
 from pyspark.sql import SparkSession
 
 from binatlas import storage
@@ -42,11 +42,14 @@ class Folder:
         """A seekable binary stream. Raises FileNotFoundError if no file can have that path."""
         if "\0" in path:
             raise FileNotFoundError(path)
-        file_system, inner_path = self.locate(path)
+        try:
+            file_system, inner_path = self.locate(path)
+        except ArrowInvalid as unknown_store:
+            raise FileNotFoundError(path) from unknown_store
         try:
             return io.BufferedReader(file_system.open_input_file(inner_path))
         except OSError as error:
-            if error.errno in _NO_SUCH_FILE:
+            if error.errno in _NO_SUCH_FILE or _is_folder(file_system, inner_path):
                 raise FileNotFoundError(path) from error
             raise
 
@@ -55,3 +58,7 @@ class Folder:
         file_system, inner_path = self.locate(path)
         file_system.create_dir(inner_path.rpartition("/")[0])
         return file_system.open_output_stream(inner_path, compression=None, buffer_size=1 << 20)
+
+
+def _is_folder(file_system: fs.FileSystem, path: str) -> bool:
+    return file_system.get_file_info(path).type == fs.FileType.Directory

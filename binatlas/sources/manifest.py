@@ -7,11 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from binatlas import storage
-from binatlas.functions.text import blank_to_null, without_trailing_slashes
+from binatlas.functions.text import blank_to_null, resolved_path, without_trailing_slashes
 from binatlas.sources.lines import with_line_numbers
 
 MANIFEST_COLUMNS = ("sample_id", "stage", "folder")
 _SAMPLE_PLACEHOLDER = "{sample_id}"
+_CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
+_WHOLE_CSV_LINE = rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z"
 
 
 @dataclass(frozen=True)
@@ -19,7 +21,7 @@ class FileKind:
     """One kind of file that a stage of the analysis leaves in a sample's folder.
 
     A loaded table always has the `columns`, whatever its files hold. The genome table needs the
-    `required` ones.
+    `required` ones. Unless `is_exact_path`, `.`, `..` and doubled slashes in its path are resolved.
     """
 
     name: str
@@ -28,6 +30,7 @@ class FileKind:
     columns: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
     has_header: bool = True
+    is_exact_path: bool = False
 
     @property
     def path_ending(self) -> str:
@@ -35,7 +38,7 @@ class FileKind:
         return f"/{self.file_name}".rpartition(_SAMPLE_PLACEHOLDER)[2]
 
     def path(self) -> Column:
-        """The file of a manifest line; null if the line lacks a part of the path."""
+        """The unresolved path for a manifest line; null if the line lacks a part of the path."""
         parts = [without_trailing_slashes(blank_to_null(F.col("folder")))]
         if self.file_name.startswith(_SAMPLE_PLACEHOLDER):
             parts += [F.lit("/"), blank_to_null(F.col("sample_id"))]
@@ -88,19 +91,24 @@ TAXONOMY = FileKind(
     ),
     required=("user_genome", "classification", "closest_genome_reference", "closest_genome_ani"),
 )
-MAPSTATS = FileKind("mapstats", "MAPSTATS", "{sample_id}_mapstats.txt", has_header=False)
+MAPSTATS = FileKind(
+    "mapstats", "MAPSTATS", "{sample_id}_mapstats.txt", has_header=False, is_exact_path=True
+)
 
 TOOL_FILES = (CONTIG2BIN, SUMMARY, COVERAGE, TAXONOMY)
 KNOWN_FILES = (*TOOL_FILES, MAPSTATS)
 
 
-def read_manifest(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     """Read a manifest: CSV with a header, in one file or a folder of parts.
 
     Every value stays text, so a sample may be named `NA`. Lines are numbered from 1 in `line_no`,
-    unless the manifest has such a column itself. Spark can split one very large file only if
-    `multiline` is off, which rules out line breaks inside quoted values.
+    unless the manifest has such a column itself. A large file is split over many tasks, except
+    that CSV allows no such split if a quoted value holds a line break.
     """
+    lines = spark.read.text(storage.literal(path))
+    unfinished = lines.where(lines["value"].contains('"') & ~lines["value"].rlike(_WHOLE_CSV_LINE))
+    multiline = not unfinished.isEmpty()
     manifest = spark.read.csv(storage.literal(path), header=True, escape='"', multiLine=multiline)
     absent = [name for name in MANIFEST_COLUMNS if name not in manifest.columns]
     if absent:
@@ -127,9 +135,12 @@ def expected_files(manifest: DataFrame, kinds: Sequence[FileKind] = TOOL_FILES)
         )
         for kind in kinds
     ]
+    is_exact = F.col("kind").isin([kind.name for kind in kinds if kind.is_exact_path])
+    path = F.col("file_path")
     return (
         manifest.where(F.col("stage").isin([kind.stage for kind in kinds]))
         .select("line_no", "sample_id", "stage", F.explode(F.array(*options)).alias("file"))
         .where("stage = file.stage")
         .selectExpr("line_no AS manifest_line", "sample_id", "file.kind", "file.file_path")
+        .withColumn("file_path", F.when(is_exact, path).otherwise(resolved_path(path)))
     )
