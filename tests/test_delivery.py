@@ -1,5 +1,11 @@
 """Loading from real folders. The files, the corrupt ones too, are made up for the tests."""
 
+import io
+import posixpath
+import random
+from itertools import product
+from pathlib import Path
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -12,10 +18,14 @@ from binatlas import (
     load_stage,
     load_taxonomy,
 )
-from binatlas.sources.custom_stage import CHUNK_ROWS, load_mapping_statistics
+from binatlas.functions.text import resolved_path
+from binatlas.sources.custom_stage import CHUNK_ROWS
+from binatlas.sources.delivery import OTHER_COLUMNS, PROVENANCE
 from binatlas.sources.files import FolderFiles, PackedFiles
 from binatlas.sources.folder import Folder
 from binatlas.sources.manifest import COVERAGE, read_manifest
+from binatlas.sources.records import read_records
+from binatlas.sources.stages import load_mapping_statistics, load_summaries_by_layout
 from tests.helpers import assert_rows, rows_of, settings, table, write_delivery
 
 
@@ -23,7 +33,8 @@ def test_manifest_values_stay_text_and_lines_are_numbered_across_splits(spark, t
     lines = [("NA", "BINNING", "a, b"), *[(f"{n:03}", "COVERAGE", "x" * 50) for n in range(300)]]
     manifest_path, _ = write_delivery(tmp_path, lines, {})
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        manifest = read_manifest(spark, manifest_path, multiline=False)
+        manifest = read_manifest(spark, manifest_path)
+    assert len(manifest.inputFiles()) > 5
     numbered = manifest.select("line_no", "sample_id", "stage", "folder")
     assert_rows(numbered, [(number, *line) for number, line in enumerate(lines, 1)])
 
@@ -187,3 +198,122 @@ def test_mapping_statistics(spark, tmp_path):
     is_in_place = F.col("entry_no").cast("string") == F.col("metric_value")
     assert loaded.rows.where(is_in_place).count() == entries
     assert_rows(loaded.audit.select("sample_id", "status"), zip("ABC", ["ok", "unreadable", "ok"]))
+
+
+def test_a_quoted_line_break_in_the_manifest_is_part_of_its_value(spark, tmp_path):
+    manifest_path, _ = write_delivery(tmp_path, [("A", "X", 'two\n"lines"'), ("B", "X", "f")], {})
+    assert_rows(read_manifest(spark, manifest_path).select("folder"), [('two\n"lines"',), ("f",)])
+
+
+@pytest.mark.parametrize("load, per_line", [(load_binning, 2), (load_coverage, 1), (load_taxonomy, 1)])
+def test_every_skipped_file_is_reported(spark, tmp_path, caplog, load, per_line):
+    stages = ("BINNING", "COVERAGE", "GTDBTK")
+    lines = [("S", stage, f"absent{number}") for number in range(150) for stage in stages]
+    load(spark, *write_delivery(tmp_path, lines, {}))
+    assert len({record.message for record in caplog.records}) == 150 * per_line
+
+
+def test_files_without_a_header_neither_stop_a_load_nor_lose_values(spark, tmp_path):
+    def line(number, prefix):
+        return "\t".join(f"{prefix}{number}.{field}" for field in range(9)) + "\n"
+
+    files = {f"f/{n}_coverage.tsv": line(n, "a") + line(n, "b") for n in range(260)}
+    files["f/good_coverage.tsv"] = "#rname\tsample_id\nc1\tS\n"
+    lines = [(sample, "COVERAGE", "f") for sample in [*range(260), "good"]]
+    cells = {}
+    for row in load_coverage(spark, *write_delivery(tmp_path, lines, files)).drop(*PROVENANCE).collect():
+        values = row.asDict()
+        cells |= values.pop(OTHER_COLUMNS) | {name: text for name, text in values.items() if text}
+    expected = {f"a{n}.{field}": f"b{n}.{field}" for n in range(260) for field in range(9)}
+    assert cells == expected | {"rname": "c1", "sample_id": "S"}
+
+
+def test_a_storage_error_fails_the_load_instead_of_dropping_the_file(spark, tmp_path):
+    class TimingOut(Folder):
+        def open(self, path):
+            raise TimeoutError("injected by the test")
+
+    def wrapping_reader(file):
+        raise ValueError("cannot parse") from ConnectionError("injected by the test")
+
+    manifest_path, root = write_delivery(tmp_path, [("A", "COVERAGE", "f")], {})
+    with pytest.raises(Exception, match="injected by the test"):
+        Delivery(read_manifest(spark, manifest_path), FolderFiles(TimingOut(root)))
+    with pytest.raises(Exception, match="cannot parse|injected by the test"):
+        load_stage(spark, manifest_path, "COVERAGE", F.array("folder"), wrapping_reader, root=root)
+
+
+def test_a_small_file_is_opened_once_for_audit_and_scan(spark, tmp_path):
+    class Counting(Folder):
+        def open(self, path):
+            with open(tmp_path / "opened", "a") as log:
+                log.write(f"{path}\n")
+            return super().open(path)
+
+    files = {f"f/{sample}_coverage.tsv": "rname\nc\n" for sample in "AB"}
+    manifest_path, root = write_delivery(tmp_path, [(s, "COVERAGE", "f") for s in "AB"], files)
+    delivery = Delivery(read_manifest(spark, manifest_path), FolderFiles(Counting.at(spark, root)))
+    assert delivery.audit.count() == delivery.scan(COVERAGE).count() == 2
+    assert sorted((tmp_path / "opened").read_text().split()) == list(files)
+
+
+def test_paths_are_resolved_as_text(spark):
+    paths = ["/".join([*names, "f"]) for names in product(["a", "", ".", ".."], repeat=4)]
+    expected = [(path, posixpath.normpath(path).replace("//", "/")) for path in paths]
+    expected += [("s3://b//x/../f", "s3://b/f"), ("file:///x/./f", "file:///x/f"), (None, None)]
+    rows = table(spark, [pair[:1] for pair in expected], "path string")
+    assert_rows(rows.select("path", resolved_path(F.col("path")).alias("resolved")), expected)
+
+
+def test_folders_and_packed_files_agree_on_roundabout_paths(spark, tmp_path):
+    files = {"x/y/A_coverage.tsv": "rname\n"}
+    lines = [("A", "COVERAGE", folder) for folder in ("x//y", "./x/y", "absent/../x/y", "../x/y")]
+    manifest_path, root = write_delivery(tmp_path, lines, files)
+    packed = PackedFiles(table(spark, files.items(), "file_path string, file_text string"))
+    for store in (packed, FolderFiles(Folder.at(spark, root))):
+        assert_rows(
+            Delivery(read_manifest(spark, manifest_path), store).audit.select("file_path", "status"),
+            [("x/y/A_coverage.tsv", "ok")] * 3 + [("../x/y/A_coverage.tsv", "missing")],
+        )
+
+
+def test_blocks_of_randomly_quoted_files_hold_the_same_records_as_the_whole(spark, tmp_path):
+    chance, expected = random.Random(0), []
+    for number in range(150):
+        data = "".join(chance.choices(['"', '""', "\t", "\n", "\r\n", "a", "é "], k=40)).encode()
+        (tmp_path / str(number)).write_bytes(data)
+        try:
+            records = list(read_records(io.BytesIO(data)))
+            expected.append((str(number), len(records), max(map(len, records)), records[0]))
+        except ValueError:
+            continue
+    listings = spark.range(150).selectExpr("string(id) AS file_path")
+    blocks = FolderFiles(Folder.at(spark, tmp_path), block_bytes=9).read(listings)
+    closed = blocks.where("start = 0 AND NOT open_quote")
+    assert 30 < len(expected) < 140
+    assert_rows(closed.select("file_path", "record_count", "widest", "first_record"), expected)
+
+
+def test_files_with_different_columns_stack_by_name_without_a_schema(spark, tmp_path):
+    files = {"A.csv": "x,y,z\n1,2,3\n", "B.csv": "z,X,y,x\nhigh,True,0.5,4\n", "C.csv": "unused\n"}
+    lines = [("A", "QC", ""), ("B", "QC", ""), ("C", "QC", "ignored"), ("", "QC", "")]
+    manifest_path, root = write_delivery(tmp_path, lines, files)
+
+    def paths(line):
+        return [Path(line["sample_id"]).with_suffix(".csv")]
+
+    loaded = load_stage(spark, manifest_path, "QC", paths, pd.read_csv, root=root)
+    assert loaded.columns == {"x": "x", "y": "y", "z": "z", "X": "X_2", "unused": "unused"}
+    assert_rows(
+        loaded.rows.select(*loaded.columns.values()),
+        [(1, 2.0, "3", None, None), (4, 0.5, "high", True, None)],
+    )
+    assert_rows(loaded.audit.select("status"), zip(["ok", "ok", "ok", "no_path"]))
+
+
+def test_a_reader_that_fails_late_leaves_neither_rows_nor_columns(spark, tmp_path):
+    contents = {"A": "bin\tbin\tn\nb1\tsecond\tNA\n", "B": "lost\n" + "1\n" * CHUNK_ROWS + "1\t2"}
+    files = {f"study/{s}/binning/{s}_DASTool_summary.tsv": text for s, text in contents.items()}
+    manifest_path, root = write_delivery(tmp_path, [(s, "BINNING", "") for s in "AB"], files)
+    cells = load_summaries_by_layout(spark, manifest_path, root=root).cells()
+    assert_rows(cells.select("entry_no", "column_name", "cell_value"), [(1, "bin", "b1"), (1, "n", None)])
