@@ -6,23 +6,31 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from binatlas import storage
 
-_FOLDER_NAME = re.compile(r"(?P<batch_id>\d{12})-(?P<content>delta|snapshot)-[0-9a-f]{32}")
+BUCKETS = 4096
+
+_FOLDER_NAME = re.compile(r"(?P<last>\d{12})-from-(?P<first>\d+)-[0-9a-f]{32}")
 _COMMIT_MARKER = "_SUCCESS"
+_BUCKET = "_bucket"
 
 
-class _Batch(NamedTuple):
-    batch_id: int
-    is_snapshot: bool
+class _Folder(NamedTuple):
+    first: int
+    last: int
     path: str
 
 
+def stamped(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+
+
 @dataclass(frozen=True)
 class BatchTable:
-    """A table with one writer, stored as one folder per batch.
+    """A table with one writer, to which each batch adds one folder.
 
     A folder counts only once Spark has marked it complete, and is never changed afterwards. So
     readers see whole batches, a stop leaves the previous state, and a batch that is repeated after
@@ -30,56 +38,65 @@ class BatchTable:
 
     Without `merge`, batches are appended. With it, they are upserted: `merge` reduces rows to one
     per key (newest wins, sum, maximum and so on), and must give the same result however its input
-    was reduced before. A batch then costs only its own size, and readers merge the folders. Every
-    `compact_after` batches, one writes the merged table instead.
+    was reduced before.
+
+    Every `compact_after`-th batch takes in the folders since the last such batch, like the carry of
+    a counter. So the live folders, and the times that a row is rewritten, grow only with the
+    logarithm of the number of batches.
+
+    `bucket_by` is a SQL expression by whose hash the files are sorted; see `rows_near`.
     """
 
     spark: SparkSession
     path: str
     merge: Callable[[DataFrame], DataFrame] | None = None
-    compact_after: int = 16
+    compact_after: int = 8
+    bucket_by: str | None = None
+    columns_vary: bool = False
 
     def next_batch_id(self) -> int:
-        newest = next((batch for batch in reversed(self._folders()) if self._counts(batch)), None)
-        return newest.batch_id + 1 if newest else 0
+        newest = next((folder for folder in reversed(self._folders()) if self._counts(folder)), None)
+        return newest.last + 1 if newest else 0
 
     def add(self, batch_id: int, rows: DataFrame) -> None:
         """Append or upsert `rows`, unless this batch is already stored."""
         if not self._is_next(batch_id):
             return
-        if self.merge is None:
-            self._write(batch_id, "delta", rows)
-        elif len(self._live()) < self.compact_after:
-            self._write(batch_id, "delta", self.merge(rows))
-        else:
-            self._write(batch_id, "snapshot", self.merge(self.unmerged().unionByName(rows)))
+        span = 1
+        while (batch_id + 1) % (span * self.compact_after) == 0:
+            span *= self.compact_after
+        first = batch_id + 1 - span
+        if span > 1:
+            taken_in = [folder for folder in self._live() if folder.last >= first]
+            rows = self._scan(taken_in).drop(_BUCKET).unionByName(rows, self.columns_vary)
+            first = taken_in[-1].first
+        self._write(first, batch_id, self.merge(rows) if self.merge else rows)
 
     def replace(self, batch_id: int, rows: DataFrame) -> None:
         """Make `rows` the whole table, unless this batch is already stored."""
         if self._is_next(batch_id):
-            self._write(batch_id, "snapshot", rows)
+            self._write(0, batch_id, rows)
 
     def read(self) -> DataFrame:
         """The table as it is now. Later batches do not change the returned DataFrame."""
         live = self._live()
-        rows = self._scan(live)
+        rows = self._scan(live).drop(_BUCKET)
         return self.merge(rows) if self.merge and len(live) > 1 else rows
 
-    def unmerged(self) -> DataFrame:
-        """The stored rows before `merge`, for readers that first narrow them to a few keys."""
-        return self._scan(self._live())
+    def rows_near(self, keys: DataFrame) -> DataFrame:
+        """The unmerged rows in the buckets of `keys`. Parquet statistics skip all other pages."""
+        touched = [bucket for (bucket,) in keys.select(self._bucket()).distinct().collect()]
+        is_touched = f"{_BUCKET} IN ({', '.join(map(str, touched or [-1]))})"
+        return self._scan(self._live()).where(is_touched).drop(_BUCKET)
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows that one batch wrote."""
-        written = [batch for batch in self._folders() if batch.batch_id == batch_id]
-        return self._scan([batch for batch in written if self._counts(batch)][-1:])
+    def live_folders(self) -> list[str]:
+        return [folder.path for folder in self._live()]
 
     def expired_folders(self) -> list[str]:
         """Folders that are superseded or were never completed. New readers do not need them."""
         live = self._live()
-        newest = live[0].batch_id if live else -1
-        settled = [batch for batch in self._folders() if batch.batch_id <= newest]
-        return [batch.path for batch in settled if batch not in live]
+        newest = live[0].last if live else -1
+        return [old.path for old in self._folders() if old.last <= newest and old not in live]
 
     def _is_next(self, batch_id: int) -> bool:
         expected = self.next_batch_id()
@@ -87,33 +104,37 @@ class BatchTable:
             raise ValueError(f"{self.path} expects batch {expected} next, not {batch_id}")
         return batch_id == expected
 
-    def _write(self, batch_id: int, content: str, rows: DataFrame) -> None:
-        folder = storage.child(self.path, f"{batch_id:012d}-{content}-{uuid.uuid4().hex}")
+    def _bucket(self) -> Column:
+        return F.expr(f"pmod(hash({self.bucket_by}), {BUCKETS})")
+
+    def _write(self, first: int, last: int, rows: DataFrame) -> None:
+        if self.bucket_by:
+            bucketed = rows.withColumn(_BUCKET, self._bucket())
+            rows = bucketed.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET)
+        folder = storage.child(self.path, f"{last:012d}-from-{first}-{uuid.uuid4().hex}")
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
 
-    def _scan(self, batches: list[_Batch]) -> DataFrame:
-        if not batches:
-            raise FileNotFoundError(f"{self.path} holds no such batch")
-        paths = [storage.literal(batch.path) for batch in batches]
-        return self.spark.read.parquet(*paths, mergeSchema=self.merge is None)
-
-    def _live(self) -> list[_Batch]:
-        """The complete batches, newest first, back to the newest snapshot."""
-        live: list[_Batch] = []
-        for batch in reversed(self._folders()):
-            if (not live or batch.batch_id < live[-1].batch_id) and self._counts(batch):
-                live.append(batch)
-                if batch.is_snapshot:
-                    break
+    def _scan(self, folders: list[_Folder]) -> DataFrame:
+        if not folders:
+            raise FileNotFoundError(f"{self.path} holds no batch yet")
+        paths = [storage.literal(folder.path) for folder in folders]
+        return self.spark.read.parquet(*paths, mergeSchema=self.columns_vary)
+
+    def _live(self) -> list[_Folder]:
+        """The complete folders that cover each batch once, newest first."""
+        live: list[_Folder] = []
+        for folder in reversed(self._folders()):
+            if (not live or folder.last < live[-1].first) and self._counts(folder):
+                live.append(folder)
         return live
 
-    def _folders(self) -> list[_Batch]:
+    def _folders(self) -> list[_Folder]:
         names = map(_FOLDER_NAME.fullmatch, storage.list_names(self.spark, self.path))
         return [
-            _Batch(int(name[1]), name[2] == "snapshot", storage.child(self.path, name[0]))
+            _Folder(int(name["first"]), int(name["last"]), storage.child(self.path, name[0]))
             for name in names
             if name
         ]
 
-    def _counts(self, batch: _Batch) -> bool:
-        return storage.exists(self.spark, storage.child(batch.path, _COMMIT_MARKER))
+    def _counts(self, folder: _Folder) -> bool:
+        return storage.exists(self.spark, storage.child(folder.path, _COMMIT_MARKER))

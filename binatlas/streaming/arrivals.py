@@ -6,12 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from binatlas.functions.numbers import to_number, total
 from binatlas.operators import read_sets
-from binatlas.scratch import materialize, materialize_measured
-from binatlas.sources.delivery import judge_files, parse_blocks
-from binatlas.sources.files import FolderFiles, profile_packed
+from binatlas.primitives.columns import union_by_name
+from binatlas.scratch import materialize
+from binatlas.sources.batch_table import stamped
+from binatlas.sources.delivery import judge_files, one_row_per_file, parse_blocks
+from binatlas.sources.files import FolderFiles, PackedFiles
 from binatlas.sources.folder import Folder
 from binatlas.sources.manifest import COVERAGE, TAXONOMY, TOOL_FILES, expected_files
-from binatlas.streaming.base import StreamJob, add_stateful_output, stamped
+from binatlas.streaming.base import StreamJob, add_stateful_output
 
 # The samples that wait for one shared taxonomy file are spread over this many join keys.
 SHARED_FILE_SALTS = 32
@@ -24,37 +26,39 @@ class CoverageIngest(StreamJob):
         """Follow a stream of `file_path`.
 
         If the stream has a `file_text` column, it carries each file once. If not, it is a stream of
-        notifications, which may repeat, and the files are read from under `root`.
+        notifications, which may repeat, and the files are read from under `root`. A file that was
+        missing or unreadable is tried again with each notification, until it is stored.
         """
         self._store = FolderFiles(Folder.at(self.spark, root))
         wanted = files.where(F.col("file_path").endswith(COVERAGE.path_ending))
         if "file_text" in files.columns:
             return self._start(wanted.select("file_path", "file_text"))
-        return self._start(wanted.select("file_path").dropDuplicates())
+        return self._start(wanted.select("file_path"))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if "file_text" in batch.columns:
-            files = self._judge(profile_packed(batch))
-            blocks = files.where("status = 'ok'").withColumn("start", F.lit(0).cast("bigint"))
-        else:
-            files, measured = materialize_measured(
-                self._judge(self._store.profile(batch)), size=F.sum("size")
+        """Store rows and verdicts in one write, so that they agree even if a file changes."""
+        entries, verdict = self._table("entries"), ["file_path", "sample_id", "status", "cause"]
+        if batch_id >= entries.next_batch_id():
+            blocks = self._judge(self._new_files(batch, batch_id))
+            columns = {name: name for name in COVERAGE.columns}
+            rows = parse_blocks(
+                blocks.where("status = 'ok'"), COVERAGE, columns, verdict[:2], with_others=True
             )
-            readable = files.where("status = 'ok'").drop("size")
-            blocks = self._store.blocks(readable, measured["size"] or 0)
-        columns = {name: name for name in COVERAGE.columns}
-        rows = parse_blocks(blocks, COVERAGE, columns, ["file_path", "sample_id"])
-        self._table("rows").add(batch_id, rows)
-        statuses = files.select("file_path", "sample_id", "status", "cause")
-        self._table("files").add(batch_id, statuses)
+            both = union_by_name([rows, one_row_per_file(blocks).select(*verdict)])
+            entries.add(batch_id, stamped(both, batch_id))
+        verdicts = entries.read().where(f"batch_id = {batch_id} AND status IS NOT NULL")
+        self._files.add(batch_id, verdicts.select(*verdict, "batch_id"))
 
     def rows(self) -> DataFrame:
-        """The stored coverage, as text, with each row's `file_path` and `sample_id`."""
-        return self._table("rows").read()
+        """The stored coverage, as text, with each row's `file_path` and `sample_id`.
+
+        Columns beyond the usual ones are kept by name in the map `_other_columns`.
+        """
+        return self._table("entries").read().where("status IS NULL").drop("status", "cause", "batch_id")
 
     def files(self) -> DataFrame:
-        """Every file taken so far, with its status and, if it is not ok, the cause."""
-        return self._table("files").read()
+        """Every file taken so far, with its latest status and, if it is not ok, the cause."""
+        return self._files.read().drop("batch_id")
 
     def read(self) -> DataFrame:
         """Every file taken so far, with the rows and the reads that are stored for it."""
@@ -68,6 +72,19 @@ class CoverageIngest(StreamJob):
         )
         return self.files().drop("cause").join(stored, "file_path", "left").fillna(0)
 
+    @property
+    def _files(self):
+        return self._keyed_table("files", ["file_path"], bucket_by="file_path")
+
+    def _new_files(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        if "file_text" in batch.columns:
+            return materialize(PackedFiles(batch).read_all())
+        paths = materialize(batch.distinct())
+        if batch_id:
+            stored = self._files.rows_near(paths).where("status = 'ok'")
+            paths = paths.join(stored, "file_path", "left_anti")
+        return self._store.read(paths)
+
     @staticmethod
     def _judge(profiles: DataFrame) -> DataFrame:
         name = F.substring_index("file_path", "/", -1)

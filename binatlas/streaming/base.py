@@ -4,15 +4,21 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from binatlas import storage
 from binatlas.primitives.picking import latest_row
+from binatlas.scratch import Scope
 from binatlas.sources.batch_table import BatchTable
 
 # Work through everything that has arrived, then stop.
 UNTIL_CAUGHT_UP = {"availableNow": True}
+# State never expires, so it belongs on the executors' disks and not on their heaps.
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob:
@@ -20,7 +26,8 @@ class StreamJob:
 
     A job started again on the same folder resumes where it stopped. Spark then repeats the last
     micro-batch under the same number, and the tables that already hold it pass it over. No job
-    sets a watermark, because tool output arrives months late and must still count.
+    sets a watermark, because tool output arrives months late and must still count. Starting a job
+    gives the session `STATE_DEFAULTS` where it has made no choice of its own.
 
     `trigger` takes the arguments of `DataStreamWriter.trigger`.
     """
@@ -33,26 +40,29 @@ class StreamJob:
         raise NotImplementedError
 
     def _start(self, stream: DataFrame, output_mode: str = "append") -> StreamingQuery:
+        def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with Scope(self.spark):
+                self.apply_batch(batch, batch_id)
+
+        for name, value in STATE_DEFAULTS.items():
+            if stream.sparkSession.conf.get(name, None) is None:
+                stream.sparkSession.conf.set(name, value)
         return (
             stream.writeStream.outputMode(output_mode)
             .option("checkpointLocation", storage.child(self.folder, "checkpoint"))
             .trigger(**self.trigger)
-            .foreachBatch(self.apply_batch)
+            .foreachBatch(apply_and_tidy)
             .start()
         )
 
     def _table(
-        self, name: str, merge: Callable[[DataFrame], DataFrame] | None = None
+        self, name: str, merge: Callable[[DataFrame], DataFrame] | None = None, **options
     ) -> BatchTable:
-        return BatchTable(self.spark, storage.child(self.folder, name), merge)
+        return BatchTable(self.spark, storage.child(self.folder, name), merge, **options)
 
-    def _keyed_table(self, name: str, keys: Sequence[str]) -> BatchTable:
+    def _keyed_table(self, name: str, keys: Sequence[str], **options) -> BatchTable:
         """A table of `stamped` rows, in which the newest batch wins for each key."""
-        return self._table(name, partial(latest_row, keys=keys, order=["batch_id"]))
-
-
-def stamped(rows: DataFrame, batch_id: int) -> DataFrame:
-    return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        return self._table(name, partial(latest_row, keys=keys, order=["batch_id"]), **options)
 
 
 def add_stateful_output(table: BatchTable, batch_id: int, rows: DataFrame) -> None:

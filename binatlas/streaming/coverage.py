@@ -1,8 +1,4 @@
-"""Jobs that follow coverage lines, counting a replayed line once.
-
-Both remember every `line_id` they have seen, since a replay may come at any time. On a cluster,
-give them the RocksDB state store.
-"""
+"""Jobs that follow coverage lines, counting a replayed line once."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +11,38 @@ from binatlas.operators.binning import assignment_counts
 from binatlas.primitives.columns import parse_numbers
 from binatlas.primitives.joins import attach
 from binatlas.scratch import materialize
-from binatlas.streaming.base import StreamJob, add_stateful_output, stamped
+from binatlas.sources.batch_table import stamped
+from binatlas.streaming.base import StreamJob
 
 _DAILY_COUNTS = ("line_count", "bad_lines", "zero_lines", "mapped_reads")
 
 
-class SampleAbundance(StreamJob):
+class NewLinesJob(StreamJob):
+    """Passes on each `line_id` once, however late its replay comes.
+
+    The ids seen so far are stored as one bit each, by ranges of which a batch reads only its own.
+    Copies within a batch are merged before the shuffle, so a much-repeated line loads no one task.
+    """
+
+    def apply_new_lines(self, lines: DataFrame, batch_id: int) -> None:
+        """Bring the stored tables up to date with lines never seen before. Safe to repeat."""
+        raise NotImplementedError
+
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        seen = self._table("seen_lines", _any_seen, bucket_by="shiftright(word, 14)")
+        # This table is written last, so it either holds the batch or is as it was before it.
+        if batch_id < seen.next_batch_id():
+            return
+        place = {"word": F.shiftright("line_id", 6), "bit": F.expr("shiftleft(1L, int(line_id & 63))")}
+        lines = arrived = materialize(batch.distinct()).withColumns(place)
+        if batch_id:
+            known = _any_seen(seen.rows_near(arrived))
+            lines = arrived.join(known, "word", "left").where("coalesce(bits & bit, 0) = 0")
+        self.apply_new_lines(lines.select(*batch.columns), batch_id)
+        seen.add(batch_id, arrived.selectExpr("word", "bit AS bits"))
+
+
+class SampleAbundance(NewLinesJob):
     """Keeps every sample's bin abundances current."""
 
     def start(self, coverage: DataFrame, assignments: DataFrame) -> StreamingQuery:
@@ -29,15 +51,15 @@ class SampleAbundance(StreamJob):
         named = coverage.select("line_id", "sample_id", "rname", "numreads").dropna(
             subset=["sample_id", "rname"]
         )
-        return self._start(named.dropDuplicates(["line_id"]))
+        return self._start(named)
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def apply_new_lines(self, lines: DataFrame, batch_id: int) -> None:
         """Add the new reads, then rewrite the shares of the samples that received any."""
-        reads = self._table("reads", metrics.add_bin_reads)
-        new_reads = materialize(metrics.sum_reads(metrics.contig_reads(batch), self._counts))
+        reads = self._table("reads", metrics.add_bin_reads, bucket_by="sample_id")
+        new_reads = materialize(metrics.sum_reads(metrics.contig_reads(lines), self._counts))
         reads.add(batch_id, new_reads)
         touched = new_reads.select("sample_id").distinct()
-        current = metrics.add_bin_reads(attach(reads.unmerged(), touched, ["sample_id"]))
+        current = metrics.add_bin_reads(attach(reads.rows_near(touched), touched, ["sample_id"]))
         self._abundance.add(batch_id, stamped(metrics.sample_shares(current), batch_id))
 
     def read(self) -> DataFrame:
@@ -49,7 +71,7 @@ class SampleAbundance(StreamJob):
         return self._keyed_table("abundance", ["sample_id", "mag_id"])
 
 
-class DailyCoverage(StreamJob):
+class DailyCoverage(NewLinesJob):
     """Monitors the volume and quality of coverage by the UTC day on which it was written."""
 
     def start(self, coverage: DataFrame) -> StreamingQuery:
@@ -61,10 +83,10 @@ class DailyCoverage(StreamJob):
             F.expr("bigint(numreads <=> 0) AS zero_lines"),
             F.col("numreads").alias("mapped_reads"),
         )
-        return self._start(lines.dropDuplicates(["line_id"]).drop("line_id"))
+        return self._start(lines)
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        add_stateful_output(self._sample_days, batch_id, batch.selectExpr("*", "1L AS line_count"))
+    def apply_new_lines(self, lines: DataFrame, batch_id: int) -> None:
+        self._sample_days.add(batch_id, lines.drop("line_id").selectExpr("*", "1L AS line_count"))
 
     def read(self) -> DataFrame:
         """Per day: lines, distinct samples, unparsable lines, lines without reads, and reads."""
@@ -82,6 +104,10 @@ class DailyCoverage(StreamJob):
         )
 
 
+def _any_seen(words: DataFrame) -> DataFrame:
+    return words.groupBy("word").agg(F.bit_or("bits").alias("bits"))
+
+
 def _daily_sums():
     counts = [F.sum(name).alias(name) for name in _DAILY_COUNTS[:-1]]
     return [*counts, total("mapped_reads").alias("mapped_reads")]

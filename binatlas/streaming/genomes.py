@@ -43,6 +43,7 @@ class LiveMagTable(StreamJob):
         lengths = self._table("lengths", _longest)
         reads = self._table("reads", metrics.add_bin_reads)
         calls = self._table("classifications")
+        batch = materialize(batch)
         new_reads = metrics.sum_reads(metrics.contig_reads(batch), self._counts)
         in_parallel(
             self.spark,
@@ -76,9 +77,10 @@ class ClassificationLag(StreamJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Store the new events, then answer the scorings of the bins that they concern."""
-        events = self._table("events", lambda rows: rows.distinct())
+        events = self._table("events", lambda rows: rows.distinct(), bucket_by="mag_id")
+        batch = materialize(batch)
         events.add(batch_id, batch)
-        touched = attach(events.unmerged(), batch.select("mag_id").distinct(), ["mag_id"])
+        touched = attach(events.rows_near(batch), batch.select("mag_id").distinct(), ["mag_id"])
         self._table("answers", _earliest_answer).add(batch_id, self._answer(touched))
 
     def read(self, now: str | None = None) -> DataFrame:

@@ -1,10 +1,12 @@
 """Streaming jobs are right after every batch, with late rows, replays, stops and restarts."""
 
 from datetime import UTC, date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 
 from binatlas import Tables, build_mag_table
+from binatlas.sources.batch_table import BatchTable
 from binatlas.streaming.arrivals import CoverageIngest, RunLayouts, SampleReadiness
 from binatlas.streaming.coverage import DailyCoverage, SampleAbundance
 from binatlas.streaming.genomes import ClassificationLag, LiveMagTable
@@ -87,6 +89,7 @@ def test_a_sample_is_ready_once_all_four_kinds_have_arrived(spark, tmp_path):
     )
     result = run_with_replay(job, late, manifest)
     assert_rows(result, [("A", 4, hour(1), hour(7)), ("B", 1, hour(5), None)])
+    assert "RocksDBStateStoreProvider" in (tmp_path / "job/checkpoint/offsets/0").read_text()
 
 
 def test_a_single_run_turns_paired_when_both_mates_have_come(spark, tmp_path):
@@ -155,3 +158,28 @@ def test_a_scoring_is_answered_by_the_first_classification_within_a_week(spark,
     result = run_with_replay(job, summaries.land((4, "c", 500)), taxonomy.land(("a", 1.9 / 3600)))
     lags = result.select("line_id", "lag_seconds", "overdue")
     assert_rows(lags, [(1, 1, False), (2, None, True), (4, 0, False)])
+
+
+def test_a_file_that_lands_after_its_notification_is_stored_once_and_whole(spark, tmp_path):
+    feed = Feed(spark, tmp_path / "in", "file_path string")
+    job = CoverageIngest(spark, tmp_path / "job")
+    assert run(job, feed.land(("A_coverage.tsv", 0)), tmp_path).first().status == "missing"
+    write_files(tmp_path, {"A_coverage.tsv": "rname\tgc\tnumreads\nc\t0.4\t5\n"})
+    for later in (1, 2):
+        result = run(job, feed.land(*[("A_coverage.tsv", later)] * 2), tmp_path)
+    assert_rows(result, [("A_coverage.tsv", "A", "ok", 1, 5.0)])
+    assert job.rows().first()["_other_columns"] == {"gc": "0.4"}
+
+
+def test_many_batches_leave_few_live_folders_and_no_scratch_tables(spark, tmp_path):
+    feed, job = Feed(spark, tmp_path / "in", COVERAGE), DailyCoverage(spark, tmp_path / "job")
+    for number in range(20):
+        feed.land((-1, "A", "c", "9", "100", 0), (number * 63, "A", "c", "9", "1", 0))
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    scratch_tables = set(shared.glob("binatlas-*/*"))
+    file_by_file = spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", 1)
+    assert_rows(run(job, file_by_file.parquet(feed.path)), [(date(2025, 1, 1), 21, 1, 0, 0, 120.0)])
+    assert set(shared.glob("binatlas-*/*")) == scratch_tables
+    for name in ("seen_lines", "sample_days"):
+        stored = BatchTable(spark, tmp_path / "job" / name)
+        assert (stored.next_batch_id(), len(stored.live_folders())) == (20, 6)
