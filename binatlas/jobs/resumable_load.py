@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from binatlas import storage
 from binatlas.primitives.columns import union_by_name
+from binatlas.primitives.joins import attach
+from binatlas.scratch import Scope
 from binatlas.session import in_parallel
-from binatlas.sources.batch_table import BatchTable
+from binatlas.sources.batch_table import BatchTable, stamped
 from binatlas.sources.delivery import Delivery
 from binatlas.sources.files import FolderFiles
 from binatlas.sources.folder import Folder
@@ -43,7 +45,8 @@ class ResumableLoad:
         self._started = BatchTable(spark, storage.child(folder, "started_lines"))
         self._finished = BatchTable(spark, storage.child(folder, "file_audit"))
         self._stages = {
-            stage: BatchTable(spark, storage.child(folder, stage.lower())) for stage in _LOADERS
+            stage: BatchTable(spark, storage.child(folder, stage.lower()), columns_vary=True)
+            for stage in _LOADERS
         }
 
     def run(
@@ -56,20 +59,24 @@ class ResumableLoad:
     ) -> int:
         """Load unfinished manifest lines until none is left or `max_batches` are done.
 
-        Lines appended to the manifest since the last run are picked up. Returns how many batches
-        this call finished.
+        Lines appended to the manifest since the last run are picked up. If a line that was
+        already taken has changed, moved or gone, this raises ValueError and loads nothing. Returns
+        how many batches this call finished.
         """
         if batch_lines < 1:
             raise ValueError("batch_lines must be at least 1")
         manifest = read_manifest(self._spark, manifest_path).select("line_no", *MANIFEST_COLUMNS)
         loadable = manifest.where(F.col("stage").isin(list(_LOADERS)))
+        self._require_unchanged(loadable)
         store = FolderFiles(Folder.at(self._spark, root))
         first_id = batch_id = self._finished.next_batch_id()
         while batch_id - first_id != max_batches and self._start(batch_id, loadable, batch_lines):
-            delivery = Delivery(self._started.read_batch(batch_id), store, on_error=on_error)
-            loads = [partial(self._load, batch_id, stage, delivery) for stage in _LOADERS]
-            in_parallel(self._spark, *loads)
-            self._finished.add(batch_id, delivery.audit)
+            with Scope(self._spark):
+                lines = self._started.read().where(F.col("batch_id") == batch_id)
+                delivery = Delivery(lines, store, on_error=on_error)
+                loads = [partial(self._load, batch_id, stage, delivery) for stage in _LOADERS]
+                in_parallel(self._spark, *loads)
+                self._finished.add(batch_id, delivery.audit)
             batch_id += 1
         return batch_id - first_id
 
@@ -96,6 +103,16 @@ class ResumableLoad:
             .select("manifest_line", "stage", "stored_rows", "skipped_files")
         )
 
+    def _require_unchanged(self, lines: DataFrame) -> None:
+        if self._started.next_batch_id():
+            lost = attach(self._started.read(), lines, lines.columns, "left_anti")
+            if line := lost.orderBy("line_no").first():
+                raise ValueError(
+                    f"Manifest line {line.line_no} has changed since it was loaded as "
+                    f"{line.sample_id}, {line.stage}, {line.folder}. Restore it and append new "
+                    "lines at the end, or load into a new folder."
+                )
+
     def _start(self, batch_id: int, lines: DataFrame, batch_lines: int) -> bool:
         """Make sure that the batch has its lines; false if there are none left."""
         if self._started.next_batch_id() > batch_id:
@@ -104,7 +121,7 @@ class ResumableLoad:
             lines = lines.join(self._started.read().select("line_no"), "line_no", "left_anti")
         if lines.isEmpty() and batch_id:
             return False
-        self._started.add(batch_id, lines.orderBy("line_no").limit(batch_lines))
+        self._started.add(batch_id, stamped(lines.orderBy("line_no").limit(batch_lines), batch_id))
         return True
 
     def _load(self, batch_id: int, stage: str, delivery: Delivery) -> None:

@@ -11,7 +11,14 @@ from binatlas.operators.catalog import MAG_COLUMNS
 from binatlas.plans.coverage_sql import LATEST_COVERAGE_SQL
 from binatlas.plans.metrics_sql import BIN_METRICS_SQL
 from binatlas.sources.batch_table import BatchTable
-from tests.helpers import assert_matches_sql, assert_rows, stop_before, table, write_delivery
+from tests.helpers import (
+    assert_matches_sql,
+    assert_rows,
+    executed_plan,
+    stop_before,
+    table,
+    write_delivery,
+)
 
 
 def counts(spark, *rows):
@@ -27,7 +34,7 @@ def test_batches_count_once_through_repeats_and_compaction(spark, tmp_path):
     for batch_id in (0, 0, 1, 2, 1, 3, 3):
         stored.add(batch_id, counts(spark, ("all", 1), ("all", 1), (str(batch_id), 1)))
     assert_rows(stored.read(), [("all", 8), ("0", 1), ("1", 1), ("2", 1), ("3", 1)])
-    assert len(stored.expired_folders()) == 2
+    assert (len(stored.live_folders()), len(stored.expired_folders())) == (1, 3)
     with pytest.raises(ValueError, match="expects batch 4"):
         stored.add(5, counts(spark))
 
@@ -98,3 +105,25 @@ def test_a_stopped_load_resumes_without_losing_or_doubling_rows(spark, tmp_path)
     assert_rows(load.progress(), progress)
     coverage = load.stage_table("COVERAGE").select("rname", "version")
     assert_rows(coverage, [("c1", None), ("c1", None), ("c2", "7")])
+
+
+def test_a_load_refuses_to_resume_once_a_finished_line_has_moved(spark, tmp_path):
+    def load(samples):
+        files = {f"f/{sample}_coverage.tsv": f"rname\n{sample}\n" for sample in samples}
+        delivery = write_delivery(tmp_path, [(sample, "COVERAGE", "f") for sample in samples], files)
+        return ResumableLoad(spark, tmp_path / "tables").run(*delivery)
+
+    load("AB")
+    with pytest.raises(ValueError, match="line 1 has changed"):
+        load("CAB")
+    assert load("ABC") == 1
+    stored = ResumableLoad(spark, tmp_path / "tables").stage_table("COVERAGE")
+    assert_rows(stored.select("rname"), zip("ABC"))
+
+
+def test_only_the_touched_buckets_of_the_history_are_read(spark, tmp_path):
+    stored = BatchTable(spark, tmp_path, add_up, bucket_by="key")
+    stored.add(0, spark.range(20_000).selectExpr("string(id) AS key", "id AS n"))
+    near = stored.rows_near(counts(spark, ("7", 0), ("8", 0)))
+    assert "PushedFilters: [In(_bucket" in executed_plan(near)
+    assert near.count() < 40 and near.where("n IN (7, 8)").count() == 2
