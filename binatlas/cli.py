@@ -51,6 +51,7 @@ def _build(spark: SparkSession, arguments: argparse.Namespace) -> None:
         arguments.output,
         arguments.format,
         arguments.per_sample,
+        arguments.single_file,
         root=arguments.root,
         on_error=arguments.on_error,
         print_paths=arguments.print_paths,
@@ -77,9 +78,13 @@ def _audit_reads(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    result = ready_made_queries()[arguments.name](spark, arguments.tables)
-    if arguments.output:
-        result = write_parquet(result, storage.child(arguments.output, f"{arguments.name}.parquet"))
+    query, output = ready_made_queries()[arguments.name], arguments.output
+    if "output" in inspect.signature(query).parameters:
+        result = query(spark, arguments.tables, output=output)
+    else:
+        result = query(spark, arguments.tables)
+        if output:
+            result = write_parquet(result, storage.child(output, f"{arguments.name}.parquet"))
     result.show()
 
 
@@ -102,6 +107,7 @@ def _parser() -> argparse.ArgumentParser:
     build = command("build", _build, "build and save the genome table of a delivery", delivery)
     build.add_argument("--format", choices=TABLE_NAMES, default="tsv")
     build.add_argument("--per-sample", action="store_true", help="take abundance within samples")
+    build.add_argument("--single-file", action="store_true", help="write text as one file, not parts")
     build.add_argument("--print-paths", action="store_true", help="print every expected file")
 
     load = command("load", _load, "load a delivery into stage tables, resumably", delivery)
@@ -117,5 +123,5 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query, "run a ready-made query on a folder of loaded tables")
     query.add_argument("name", choices=ready_made_queries(), metavar="name", help="%(choices)s")
     query.add_argument("tables", help="folder of Parquet tables")
-    query.add_argument("--output", help="folder in which to save the result as <name>.parquet")
+    query.add_argument("--output", help="folder for what the query writes, or for <name>.parquet")
     return parser

@@ -1,61 +1,70 @@
 """The wide sample-by-taxon matrix that statistics and plotting tools expect."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager, nullcontext
-
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from binatlas import storage
+from binatlas.functions import tsv
 from binatlas.functions.lineage import RANK_PREFIXES
-from binatlas.functions.text import or_empty
-from binatlas.scratch import materialize
+from binatlas.primitives.joins import attach
+from binatlas.scratch import Scope, materialize
 from binatlas.sources import sinks
+from binatlas.sources.files import FolderFiles
+from binatlas.sources.folder import Folder
 
-# Wider matrices are better kept in the long form of `taxon_profile`.
-MAX_TAXA = 10_000
+# A sample's shares in column order, with zeros before each, and after the last, for absent taxa.
+_SHARES_AS_TEXT = r"""concat(
+    array_join(transform(shares, (cell, i) -> concat(
+        repeat('\t0.0', cell.place - if(i = 0, -1, shares[i - 1].place) - 1), '\t', cell.share)), ''),
+    repeat('\t0.0', taxa - array_max(shares.place) - 1))"""
 
 
 def export_abundance_matrix(profile: DataFrame, rank: str, output_folder: str) -> DataFrame:
     """Write the `rank_profile` of one rank as tab-separated text with one column per taxon.
 
     Columns carry the rank's prefix (`p__Bacillota`; `p__` for unnamed taxa) and absent taxa are 0.
+    The parts of the folder, joined in name order, are one table with one header. Lines are built as
+    text, so there may be any number of taxa.
+
     Returns the written matrix cell by cell, as `(sample_id, column_name, share)`.
     """
     spark = profile.sparkSession
     path = storage.child(output_folder, f"{rank.lower()}_abundance.tsv")
-    column_name = F.concat(F.lit(RANK_PREFIXES[rank]), "taxon").alias("column_name")
-    cells = materialize(profile.select("sample_id", column_name, "share"))
-    found = cells.select("column_name").distinct().orderBy("column_name").head(MAX_TAXA + 1)
-    if len(found) > MAX_TAXA:
-        raise ValueError(f"There are over {MAX_TAXA} taxa at rank {rank}; choose a broader rank")
-    names = [row.column_name for row in found]
-
-    place = F.array_position(F.lit(names).cast("array<string>"), F.col("column_name"))
-    matrix = (
-        cells.withColumn("place", place)
-        .groupBy("sample_id")
-        .pivot("place", list(range(1, len(names) + 1)))
-        .sum("share")
-    )
-    differ_in_case_only = len({name.lower() for name in names}) < len(names)
-    with _case_sensitive(spark) if differ_in_case_only else nullcontext():
-        sinks.write_tsv(matrix.fillna(0.0).orderBy("sample_id").toDF("sample_id", *names), path)
-
-    shares = F.array(*matrix.columns[1:]).cast("array<double>")
-    named = F.arrays_zip(F.lit(names).cast("array<string>"), shares)
-    return sinks.read_tsv(spark, path, matrix.schema).select(
-        or_empty("sample_id").alias("sample_id"), F.inline(named).alias("column_name", "share")
-    )
+    with Scope(spark):
+        name = F.concat(F.lit(RANK_PREFIXES[rank]), "taxon").alias("name")
+        cells = materialize(profile.select("sample_id", name, "share"))
+        header = materialize(cells.agg(F.sort_array(F.collect_set("name")).alias("names")))
+        places = header.select(F.size("names").alias("taxa"), F.posexplode("names").alias("place", "name"))
+        lines = (
+            attach(cells, places, ["name"])
+            .groupBy("sample_id", "taxa")
+            .agg(F.sort_array(F.collect_list(F.struct("place", "share"))).alias("shares"))
+            .select("sample_id", F.concat(tsv.as_field(F.col("sample_id")), F.expr(_SHARES_AS_TEXT)))
+            .toDF("sample_id", "line")
+        )
+        heading = F.concat_ws("\t", F.lit("sample_id"), F.transform("names", tsv.as_field))
+        with_header = lines.union(header.select(F.lit(None), heading))
+        sinks.write_lines(with_header.orderBy(F.asc_nulls_first("sample_id")).select("line"), path)
+    return read_abundance_matrix(spark, path)
 
 
-@contextmanager
-def _case_sensitive(spark: SparkSession) -> Iterator[None]:
-    """Allow column names that differ only in case, as taxon names may."""
-    setting = "spark.sql.caseSensitive"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, True)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
+def read_abundance_matrix(spark: SparkSession, path: str) -> DataFrame:
+    """`(sample_id, column_name, share)` of every cell that `export_abundance_matrix` wrote."""
+    parts = [name for name in storage.list_names(spark, path) if name.startswith("part-")]
+    listings = spark.createDataFrame(pa.table({"file_path": parts}))
+    blocks = FolderFiles(Folder.at(spark, path)).read(listings).where("record_count > 0")
+    top = blocks.select("file_path", "first_block", "first_record").orderBy("file_path").first()
+    names = spark.createDataFrame(
+        pa.table({"place": range(len(top.first_record)), "column_name": top.first_record})
+    )
+    in_top_block = (F.col("file_path") == top.file_path) & (F.col("start") == top.first_block)
+    cells = (
+        blocks.select("file_path", "start", F.posexplode("records").alias("index", "record"))
+        .where(~in_top_block | (F.col("index") > 0))
+        .select(tsv.fields(F.col("record")).alias("fields"))
+        .selectExpr("fields[0] AS sample_id", "fields")
+        .selectExpr("sample_id", "posexplode(fields) AS (place, share)")
+        .where("place > 0")
+    )
+    return attach(cells, names, ["place"]).selectExpr("sample_id", "column_name", "double(share) share")

@@ -17,8 +17,6 @@ from binatlas.sources.manifest import COVERAGE, SUMMARY, TAXONOMY
 TABLE_NAMES = {"tsv": "MAG_table.csv", "parquet": "MAG_table.parquet"}
 AUDIT_NAME = "file_audit.parquet"
 QUARANTINE_NAME = "rejected_mags.parquet"
-# Text of up to this many rows is one plain file; more become a folder of ordered parts.
-SINGLE_FILE_ROWS = 1_000_000
 
 TableFormat = Literal["tsv", "parquet"]
 
@@ -29,20 +27,21 @@ def run_mag_table_job(
     output_folder: str,
     table_format: TableFormat = "tsv",
     per_sample: bool = False,
+    single_file: bool = False,
     **delivery_options,
 ) -> DataFrame:
     """Load a delivery, build its genome table, save it in `output_folder` and return it.
 
     The folder also receives the audit of every expected file and the rows dropped as incomplete.
-    A rerun replaces all three. See `delivery_catalog` for `per_sample`, and `Delivery.open` for
-    the other options.
+    A rerun replaces all three. See `delivery_catalog` for `per_sample`, `save_mag_table` for
+    `single_file`, and `Delivery.open` for the other options.
     """
     _table_name(table_format)
     delivery = Delivery.open(spark, manifest_path, **delivery_options)
     catalog = delivery_catalog(delivery, per_sample)
     table, _, _ = in_parallel(
         spark,
-        lambda: save_mag_table(catalog, output_folder, table_format),
+        lambda: save_mag_table(catalog, output_folder, table_format, single_file),
         lambda: save_rejected_mags(catalog.rejected, output_folder),
         lambda: sinks.write_parquet(delivery.audit, storage.child(output_folder, AUDIT_NAME)),
     )
@@ -75,15 +74,17 @@ def save_mag_table(
     catalog: Catalog,
     output_folder: str,
     table_format: TableFormat = "tsv",
-    single_file_rows: int = SINGLE_FILE_ROWS,
+    single_file: bool = False,
 ) -> DataFrame:
-    """Save the genome table, ascending by `mag_id`, and return the saved rows."""
+    """Save the genome table, ascending by `mag_id`, and return the saved rows.
+
+    At any size it is a folder of ordered parts. `single_file` has one task write text as one file.
+    """
     path = storage.child(output_folder, _table_name(table_format))
     ordered = in_output_order(catalog.table)
     if table_format == "parquet":
         return sinks.write_parquet(ordered, path)
-    is_small = catalog.counts["total"] - catalog.counts["removed"] <= single_file_rows
-    if is_small and not storage.is_folder(ordered.sparkSession, path):
+    if single_file:
         sinks.write_tsv_file(ordered, path)
     else:
         sinks.write_tsv(ordered, path)

@@ -25,11 +25,14 @@ def coverage_validation(spark: SparkSession, data_dir: str, output: str | None =
     return split_valid_coverage(Tables(spark, data_dir).coverage, output)
 
 
-def coverage_latest_upsert(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """Backfill a new table of the newest measurement per sample and contig, batch by batch."""
-    latest = LatestCoverage(spark, new_folder(spark, "latest-coverage"))
-    for batch_id, batch in enumerate(load_order_batches(Tables(spark, data_dir).coverage, batches)):
-        latest.upsert(batch_id, batch)
+def coverage_latest_upsert(
+    spark: SparkSession, data_dir: str, batches: int = 3, output: str | None = None
+) -> DataFrame:
+    """Merge all coverage, batch by batch, into a table of the newest per sample and contig."""
+    path = storage.child(output or new_folder(spark, "upserts"), "latest_coverage")
+    latest = LatestCoverage(spark, path)
+    for batch in load_order_batches(Tables(spark, data_dir).coverage, batches):
+        latest.upsert(latest.table.next_batch_id(), batch)
     return latest.read().select(*MEASUREMENT_KEY, "line_id", *MAIN_MEASURES, "written_at")
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from binatlas import storage
 from binatlas.jobs.bin_metrics import IncrementalBinMetrics
 from binatlas.jobs.upserts import load_order_batches
 from binatlas.operators import binning, metrics
@@ -77,10 +78,12 @@ def length_normalized_abundance(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def incremental_bin_metrics(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """Backfill new stored sizes and pooled abundances, refreshing them after every batch."""
-    tables = Tables(spark, data_dir)
-    stored = IncrementalBinMetrics(spark, new_folder(spark, "bin-metrics"))
+def incremental_bin_metrics(
+    spark: SparkSession, data_dir: str, batches: int = 3, output: str | None = None
+) -> DataFrame:
+    """Backfill stored sizes and pooled abundances in batches. A rerun only finishes a backfill."""
+    tables, output = Tables(spark, data_dir), output or new_folder(spark, "upserts")
+    stored = IncrementalBinMetrics(spark, storage.child(output, "bin_metrics"))
     steps = [load_order_batches(table, batches) for table in (tables.coverage, tables.assignments)]
     for batch_id, (coverage, assignments) in enumerate(zip(*steps)):
         stored.update(batch_id, coverage, assignments)

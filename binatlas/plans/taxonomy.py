@@ -24,11 +24,14 @@ def gtdb_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
     return taxonomy.annotations(Tables(spark, data_dir).taxonomy).drop("written_at")
 
 
-def current_taxonomy(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
-    """Backfill a new table of each genome's newest classification, batch by batch."""
-    current = CurrentTaxonomy(spark, new_folder(spark, "current-taxonomy"))
-    for batch_id, batch in enumerate(load_order_batches(Tables(spark, data_dir).taxonomy, batches)):
-        current.upsert(batch_id, batch)
+def current_taxonomy(
+    spark: SparkSession, data_dir: str, batches: int = 2, output: str | None = None
+) -> DataFrame:
+    """Merge all classifications, batch by batch, into a table of each genome's newest."""
+    path = storage.child(output or new_folder(spark, "upserts"), "current_taxonomy")
+    current = CurrentTaxonomy(spark, path)
+    for batch in load_order_batches(Tables(spark, data_dir).taxonomy, batches):
+        current.upsert(current.table.next_batch_id(), batch)
     return current.read().drop("written_at")
 
 

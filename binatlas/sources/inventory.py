@@ -1,20 +1,58 @@
 """The read files that lie in storage."""
 
+from collections.abc import Iterator
+from functools import partial
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from binatlas import storage
+from binatlas.primitives.columns import union_by_name
+from binatlas.scratch import materialize_measured
+from binatlas.session import task_count
+from binatlas.sources.folder import Folder
+
+_ENTRY = pa.schema(
+    {
+        "subfolder": pa.string(),
+        "file_name": pa.string(),
+        "size_bytes": pa.int64(),
+        "written_at": pa.timestamp("us", "UTC"),
+    }
+)
 
 
 def list_read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`(file_name, size_bytes, written_at)` of the files below `folder`; none of them is opened.
+    """`(file_name, size_bytes, written_at)` of all files below `folder`, empty ones included.
 
-    Spark leaves out files of zero bytes. For a very large store, pass the audit a table with these
-    columns made from the store's own inventory report instead.
+    The executors list the folders, one level at a time, and open no file.
     """
-    files = spark.read.load(storage.literal(folder), "binaryFile", recursiveFileLookup=True)
-    return files.select(
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("written_at"),
-    )
+    if not storage.is_folder(spark, folder):
+        raise FileNotFoundError(f"There is no folder {folder}")
+    list_folders = partial(_list_folders, Folder.at(spark, folder))
+    pending, levels = spark.sql("SELECT '' AS subfolder"), []
+    while True:
+        entries, found = materialize_measured(
+            pending.repartition(task_count(spark)).mapInArrow(list_folders, from_arrow_schema(_ENTRY)),
+            subfolders=F.count("subfolder"),
+        )
+        levels.append(entries.where("subfolder IS NULL").drop("subfolder"))
+        if not found["subfolders"]:
+            return union_by_name(levels)
+        pending = entries.select("subfolder").dropna()
+
+
+def _list_folders(root: Folder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for path in (path for batch in batches for path in batch["subfolder"].to_pylist()):
+        file_system, inner_path = root.locate(path)
+        entries = [
+            {"file_name": entry.base_name, "size_bytes": entry.size, "written_at": entry.mtime}
+            if entry.is_file
+            else {"subfolder": f"{path}{entry.base_name}/"}
+            for entry in file_system.get_file_info(fs.FileSelector(inner_path))
+            if entry.type in (fs.FileType.File, fs.FileType.Directory)
+        ]
+        yield pa.RecordBatch.from_pylist(entries, _ENTRY)

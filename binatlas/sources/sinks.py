@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from binatlas import storage
-from binatlas.scratch import new_folder
+from binatlas.scratch import Scope, new_folder
 
 # Plain CSV quoting, with values kept as they are. Empty text and null are both an empty field.
 TSV_OPTIONS = {
@@ -23,12 +23,15 @@ def write_tsv(table: DataFrame, path: str) -> None:
 
 
 def write_tsv_file(small_table: DataFrame, path: str) -> None:
-    """Write one plain tab-separated file. One task does that, so check the table's size first."""
+    """Write one plain tab-separated file. One task does that, so it suits small tables only."""
     spark = small_table.sparkSession
-    folder = new_folder(spark, "text")
-    write_tsv(small_table.coalesce(1), folder)
-    (part,) = (name for name in storage.list_names(spark, folder) if name.startswith("part-"))
-    storage.copy_file(spark, storage.child(folder, part), path)
+    if storage.is_folder(spark, path):
+        raise ValueError(f"{path} is a folder; remove it to write a single file there")
+    with Scope(spark):
+        folder = new_folder(spark, "text")
+        write_tsv(small_table.coalesce(1), folder)
+        (part,) = (name for name in storage.list_names(spark, folder) if name.startswith("part-"))
+        storage.copy_file(spark, storage.child(folder, part), path)
 
 
 def read_tsv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -1,14 +1,19 @@
 """Jobs that write output, from files to files."""
 
+import io
+
 import pandas as pd
 import pytest
 
 from binatlas import Delivery, Tables, audit_read_sets, run_mag_table_job
 from binatlas.cli import main
+from binatlas.jobs.abundance_matrix import export_abundance_matrix
 from binatlas.jobs.mag_table import delivery_catalog, save_mag_table
 from binatlas.jobs.publish import publish_studies, split_valid_coverage
 from binatlas.operators.catalog import MAG_COLUMNS
+from binatlas.operators.read_sets import retry_list
 from binatlas.plans.community import phylum_abundance_matrix
+from binatlas.sources.inventory import list_read_files
 from tests.helpers import assert_rows, rows_of, settings, table, write_delivery, write_files
 
 LINEAGE = "d__D;p__P;c__C;o__O;f__F;g__G;s__"
@@ -39,7 +44,7 @@ def test_build_writes_one_ordered_text_file_and_a_rerun_replaces_it(spark, tmp_p
     manifest_path, root = write_delivery(tmp_path, LINES, FILES)
     output = tmp_path / "new" / "out [1]"
     for options in (["--per-sample"], []):
-        main(["build", manifest_path, str(output), "--root", root, *options])
+        main(["build", manifest_path, str(output), "--root", root, "--single-file", *options])
     assert (output / "MAG_table.csv").read_text().splitlines() == [
         "\t".join(MAG_COLUMNS),
         "Bin.3\t300\t0.7\t0.5\tD\tP\tC\tO\tF\tG\t\tK\t97.0",
@@ -69,10 +74,13 @@ def test_a_sample_column_in_any_coverage_file_switches_the_formula(spark, tmp_pa
     assert_rows(genomes.select("mag_id", "relative_abundance"), [("Bin.3", 1.0)])
 
 
-def test_a_large_table_is_saved_as_ordered_parts(spark, tmp_path):
+def test_a_table_of_any_size_is_saved_as_ordered_parts(spark, tmp_path):
     catalog = delivery_catalog(Delivery.open(spark, *write_delivery(tmp_path, LINES, FILES)))
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        save_mag_table(catalog, tmp_path, single_file_rows=2)
+        save_mag_table(catalog, tmp_path)
+        save_mag_table(catalog, tmp_path)
+    with pytest.raises(ValueError, match="is a folder"):
+        save_mag_table(catalog, tmp_path, single_file=True)
     assert len(list(tmp_path.glob("MAG_table.csv/part-*"))) > 1
     assert list(read_parts(tmp_path / "MAG_table.csv").mag_id) == ["Bin.3", "bin.10", "bin.2"]
 
@@ -149,6 +157,35 @@ def test_validation_types_valid_rows_and_keeps_the_rest_unchanged(spark, awkward
 
 def test_the_abundance_matrix_has_one_exact_column_per_taxon(spark, awkward_dir, tmp_path):
     phylum_abundance_matrix(spark, awkward_dir, tmp_path)
-    matrix = read_parts(tmp_path / "phylum_abundance.tsv").set_index("sample_id")
+    text = "".join(part.read_text() for part in sorted(tmp_path.glob("phylum_abundance.tsv/part-*")))
+    matrix = pd.read_csv(io.StringIO(text), sep="\t", index_col="sample_id")
     assert list(matrix.columns) == ["p__", "p__ ", "p__Alpha", 'p__a.b`"\t', "p__alpha"]
     assert list(matrix.sum(axis=1)) == pytest.approx([1] * len(matrix))
+
+
+def test_the_abundance_matrix_takes_any_number_of_taxa(spark, tmp_path):
+    profile = spark.range(12_000).selectExpr("string(id % 2) sample_id", "string(id) taxon", "1D share")
+    cells = export_abundance_matrix(profile, "Species", tmp_path)
+    is_own = "int(int(substr(column_name, 4)) % 2 = int(sample_id))"
+    assert cells.count() == cells.where(f"share = {is_own}").count() == 24_000
+
+
+def test_empty_and_underscored_read_files_are_listed(spark, tmp_path):
+    write_files(tmp_path, {"_a/b [1]/_U.fastq": "data", "E.fastq": ""})
+    wanted = table(spark, enumerate(["_U", "E", "N"]), "line_no long, accession string")
+    retries = retry_list(wanted, list_read_files(spark, tmp_path))
+    assert_rows(retries.select("accession", "reason"), [("E", "empty_files"), ("N", "no_files")])
+
+
+@pytest.mark.parametrize(
+    "query, product",
+    [
+        ("study_catalog_export", "MAG_table_by_study.parquet/study_id=*"),
+        ("taxonomy_history", "taxonomy_history.parquet"),
+        ("current_taxonomy", "current_taxonomy/*"),
+        ("coverage_latest_upsert", "latest_coverage/*"),
+    ],
+)
+def test_a_query_that_writes_puts_its_product_under_output(spark, awkward_dir, tmp_path, query, product):
+    main(["query", query, awkward_dir, "--output", str(tmp_path)])
+    assert list(tmp_path.glob(f"{product}/part-*"))
