@@ -4,8 +4,8 @@ Contig and bin names are matched exactly and across samples, so they should be u
 samples. Only contigs that have both a coverage row and a bin count. Every pair of a coverage row
 and an assignment counts, so a repeated assignment doubles a contig's reads, but not its length.
 
-Both sides are aggregated before they are joined. Those pairs are therefore never built, and a
-heavily repeated line costs no more than any other.
+Assignments are counted before the join, so repeating one builds no more pairs. Coverage is shuffled
+once, narrowed to three columns, and is first summed only where that shrinks it: without samples.
 """
 
 from pyspark.sql import DataFrame
@@ -30,18 +30,17 @@ def contig_lengths(coverage: DataFrame) -> DataFrame:
 
 
 def contig_reads(coverage: DataFrame) -> DataFrame:
-    """`([sample_id,] contig, reads)`. Where there is a sample column, rows need a sample."""
-    rows = contig_measure(coverage, "numreads")
-    samples = _sample_key(rows)
-    if samples:
-        rows = rows.where("sample_id IS NOT NULL")
-    return rows.groupBy(*samples, "contig").agg(F.sum("numreads").alias("reads"))
+    """`([sample_id,] contig, reads)`, with keys that may repeat. A null sample counts for none."""
+    rows = contig_measure(coverage, "numreads").withColumnRenamed("numreads", "reads")
+    if _sample_key(rows):
+        return rows.where("sample_id IS NOT NULL")
+    return rows.groupBy("contig").agg(F.sum("reads").alias("reads"))
 
 
 def sum_lengths(lengths: DataFrame, counts: DataFrame) -> DataFrame:
     """`(mag_id, contigs, genome_size)` from `contig_lengths` and `assignment_counts`."""
     return (
-        attach(counts, lengths, ["contig"])
+        counts.join(lengths, "contig")
         .groupBy("mag_id")
         .agg(F.count("*").alias("contigs"), to_bigint(total("length")).alias("genome_size"))
     )

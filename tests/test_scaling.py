@@ -1,6 +1,7 @@
 """Properties of the physical plans that matter at scale but not for the results."""
 
 import re
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from binatlas import scratch
 from binatlas.plans import catalog, community, metrics
 from binatlas.primitives.joins import with_group_aggregates
+from binatlas.session import in_parallel
 from tests.helpers import executed_plan, settings
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -35,6 +37,15 @@ def test_the_genome_table_is_aggregates_and_equi_joins_over_two_narrow_scans(spa
     ]
 
 
+def test_per_sample_coverage_is_shuffled_once(spark, awkward_dir):
+    with settings(spark, NOTHING_IS_SMALL):
+        plan = executed_plan(metrics.reads_per_bin(spark, awkward_dir))
+    # Read upwards from the coverage scan: to the join, and then only the sums per sample and bin.
+    above_the_scan = plan[: plan.index("struct<sample_id:string,rname:string,numreads:string>")]
+    sums, rows = re.findall(r"Exchange hashpartitioning\((.*)", above_the_scan)
+    assert "contig" in rows and "sample_id" not in rows and "contig" not in sums
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -61,6 +72,15 @@ def test_intermediate_tables_lie_in_the_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in stored.inputFiles()[0]
 
 
+def test_a_scope_removes_its_own_tables_and_no_others(spark):
+    before = scratch.materialize(spark.range(1))
+    with scratch.Scope(spark) as scope:
+        (inner,) = in_parallel(spark, lambda: scratch.materialize(spark.range(2)))
+        inner_file, kept = Path(inner.inputFiles()[0].removeprefix("file:")), scope.keep(inner)
+        assert inner_file.exists()
+    assert not inner_file.exists() and (before.count(), kept.count()) == (1, 2)
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     cluster = Mock(conf={}, sparkContext=Mock(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
