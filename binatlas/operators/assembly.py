@@ -7,13 +7,11 @@ from binatlas.functions.numbers import to_bigint
 from binatlas.operators.binning import memberships
 from binatlas.operators.coverage import latest_coverage
 from binatlas.operators.metrics import contig_lengths
-from binatlas.primitives.joins import attach, with_group_aggregates
-from binatlas.primitives.ordering import scan_in_order
-from binatlas.scratch import materialize, materialize_measured
+from binatlas.primitives.joins import attach
+from binatlas.primitives.ordering import scan_in_order, with_bands
 
-# Depths of bins with up to this many contigs are sorted in memory to find their median.
-SMALL_BIN_CONTIGS = 100_000
 _SAMPLE_BIN = ["sample_id", "mag_id"]
+_BY_DEPTH = ["meandepth", "contig"]
 
 
 def assembly_stats(coverage: DataFrame, assignments: DataFrame) -> DataFrame:
@@ -47,44 +45,34 @@ def assembly_stats(coverage: DataFrame, assignments: DataFrame) -> DataFrame:
 
 
 class BinDepths:
-    """The newest usable measurement of every contig of every bin in every sample."""
+    """The newest usable measurement of every contig of every bin in every sample.
 
-    def __init__(
-        self,
-        coverage: DataFrame,
-        assignments: DataFrame,
-        small_bin_contigs: int = SMALL_BIN_CONTIGS,
-    ):
-        is_large = F.count("*") > small_bin_contigs
-        members, measured = materialize_measured(
-            with_group_aggregates(memberships(assignments), ["mag_id"], in_large_bin=is_large),
-            in_large_bins=F.count_if("in_large_bin"),
-        )
+    They are stored in bands of rising depth, so a median is a count within one band, and a bin of
+    any size is spread over as many tasks as it needs.
+    """
+
+    def __init__(self, coverage: DataFrame, assignments: DataFrame):
         usable = (
             latest_coverage(coverage, ["endpos", "covbases", "meandepth"])
             .where("endpos > 0 AND covbases >= 0 AND meandepth >= 0")
             .selectExpr("sample_id", "rname AS contig", "endpos", "covbases", "meandepth")
         )
-        self._has_large_bins = measured["in_large_bins"] > 0
-        rows = attach(usable, members, ["contig"])
-        self._rows = materialize(rows) if self._has_large_bins else rows
+        rows = attach(usable, memberships(assignments), ["contig"])
+        self._rows = with_bands(rows, _SAMPLE_BIN, _BY_DEPTH)
 
     def summary(self) -> DataFrame:
         """Per sample and bin: length-weighted mean depth, lower median depth, and breadth."""
-        small_bin_depths = F.collect_list(F.when(~F.col("in_large_bin"), F.col("meandepth")))
-        median = F.get(F.sort_array(small_bin_depths), F.expr("int((count(*) - 1) DIV 2)"))
-        summary = self._rows.groupBy(*_SAMPLE_BIN).agg(
-            F.count("*").alias("contigs"),
-            F.expr("sum(meandepth * endpos) / sum(endpos)").alias("mean_depth"),
-            median.alias("median_depth"),
-            F.expr("sum(covbases) / sum(endpos)").alias("breadth"),
-        )
-        if not self._has_large_bins:
-            return summary
+        sums = {"contigs": "1", "length": "endpos", "bases": "meandepth * endpos", "covered": "covbases"}
         return (
-            summary.join(self._large_bin_medians(), _SAMPLE_BIN, "left")
-            .withColumn("median_depth", F.coalesce("median_depth", "meandepth"))
-            .drop("meandepth")
+            scan_in_order(self._rows, _SAMPLE_BIN, _BY_DEPTH, {n: F.expr(s) for n, s in sums.items()})
+            .where("contigs_before = (contigs_total - 1) DIV 2")
+            .selectExpr(
+                *_SAMPLE_BIN,
+                "contigs_total AS contigs",
+                "bases_total / length_total AS mean_depth",
+                "meandepth AS median_depth",
+                "covered_total / length_total AS breadth",
+            )
         )
 
     def outliers(
@@ -105,11 +93,3 @@ class BinDepths:
             .where(F.col("samples_judged") >= min_samples)
             .where("2 * samples_off > samples_judged")
         )
-
-    def _large_bin_medians(self) -> DataFrame:
-        steps = self._rows.where("in_large_bin").groupBy(*_SAMPLE_BIN, "meandepth").count()
-        return (
-            scan_in_order(steps, _SAMPLE_BIN, ["meandepth"], {"depths": F.col("count")})
-            .where("(depths_total + 1) DIV 2 - depths_before BETWEEN 1 AND count")
-            .select(*_SAMPLE_BIN, "meandepth")
-        )

@@ -1,21 +1,21 @@
 """Bins that share contigs, and so count the same DNA twice."""
 
-import math
 from collections.abc import Iterator
 from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from binatlas.operators.binning import contig_bin_map, first_scores, memberships
-from binatlas.primitives.components import linked_groups
+from binatlas.primitives.components import component_roots, linked_groups
 from binatlas.primitives.joins import attach, with_group_aggregates
-from binatlas.scratch import materialize, materialize_counted
+from binatlas.primitives.ordering import scan_in_order
+from binatlas.scratch import Scope, materialize, materialize_counted
+from binatlas.session import task_count
 
-# One task walks through about this many claims on contested contigs.
+# One walk takes at most this many claims on contested contigs.
 CHUNK_CLAIMS = 500_000
 _FREE, _UNDECIDED, _TAKEN = range(3)
 
@@ -34,57 +34,65 @@ def select_nonredundant(
 
     Equal scores go by name. A rejected bin is `displaced_by` the best kept bin that overlaps it.
 
-    Only claims on contested contigs matter. They are cut into chunks by rank, and all chunks are
-    walked at once; what depends on an earlier chunk waits for the next pass. Every pass settles the
-    first chunk and each bin that beats all its rivals, so long chains need few passes too.
+    Only claims on contested contigs matter, and groups of bins that these connect are independent
+    and spread over all tasks. A group is cut into chunks by rank, and all chunks are walked at
+    once; what depends on an earlier chunk waits for the next pass. Every pass settles the first
+    chunk and each bin that beats all its rivals, so long chains need few passes too.
     """
-    scores = first_scores(summaries).dropna()
-    claims = materialize(attach(memberships(assignments), scores, ["mag_id"]))
-    rank = F.struct((-F.col("bin_score")).alias("deficit"), "mag_id")
-    open_claims, remaining = materialize_counted(
-        with_group_aggregates(claims, ["contig"], claimants=F.count("*"))
-        .where("claimants > 1")
-        .select("contig", "mag_id", rank.alias("rank"))
-    )
-
-    granted = open_claims.limit(0)
-    while remaining:
-        chunks = math.ceil(remaining / chunk_claims)
-        winners = _certain_winners(open_claims, chunks)
-        won = materialize(attach(open_claims, winners, ["mag_id"], "left_semi"))
-        granted = granted.union(won)
-        if chunks == 1:
-            break
-        settled = attach(open_claims, won.select("contig"), ["contig"]).select("mag_id").distinct()
-        open_claims, remaining = materialize_counted(
-            attach(open_claims, settled, ["mag_id"], "left_anti")
+    with Scope(assignments.sparkSession) as scope:
+        scores = first_scores(summaries).dropna()
+        claims = materialize(attach(memberships(assignments), scores, ["mag_id"]))
+        open_claims, remaining = materialize_counted(_contested(claims))
+
+        granted = open_claims.limit(0)
+        while remaining:
+            winners = _certain_winners(open_claims, chunk_claims)
+            won = materialize(attach(open_claims, winners, ["mag_id"], "left_semi"))
+            granted = granted.union(won)
+            settled = attach(open_claims, won.select("contig"), ["contig"]).select("mag_id")
+            open_claims, remaining = materialize_counted(
+                attach(open_claims, settled.distinct(), ["mag_id"], "left_anti")
+            )
+
+        return scope.keep(
+            attach(claims, granted.selectExpr("contig", "rank AS owner"), ["contig"], "left")
+            .groupBy("mag_id", "bin_score")
+            .agg(F.expr("min(if(owner.mag_id != mag_id, owner, NULL)).mag_id AS displaced_by"))
+            .selectExpr("mag_id", "bin_score", "displaced_by IS NULL AS is_kept", "displaced_by")
         )
 
-    return (
-        attach(claims, granted.selectExpr("contig", "rank AS owner"), ["contig"], "left")
-        .groupBy("mag_id", "bin_score")
-        .agg(F.expr("min(if(owner.mag_id != mag_id, owner, NULL)).mag_id").alias("displaced_by"))
-        .selectExpr("mag_id", "bin_score", "displaced_by IS NULL AS is_kept", "displaced_by")
-    )
+
+def _contested(claims: DataFrame) -> DataFrame:
+    """The claims on contigs of several bins, each with its bin's `rank` and its group's `root`."""
+    rivals = with_group_aggregates(claims, ["contig"], claimants=F.count("*"), hub=F.min("mag_id"))
+    contested = materialize(rivals.where("claimants > 1"))
+    roots = component_roots(contested.selectExpr("mag_id AS a", "hub AS b")).toDF("mag_id", "root")
+    rank = F.struct((-F.col("bin_score")).alias("deficit"), "mag_id")
+    return attach(contested, roots, ["mag_id"]).select("root", "contig", "mag_id", rank.alias("rank"))
 
 
-def _certain_winners(claims: DataFrame, chunks: int) -> DataFrame:
+def _certain_winners(claims: DataFrame, chunk_claims: int) -> DataFrame:
+    compared = with_group_aggregates(claims, ["contig"], best=F.min("rank"))
     return (
-        with_group_aggregates(claims, ["contig"], best=F.min("rank"))
-        .selectExpr("mag_id", "contig", "rank = best AS is_best", "rank")
-        .repartitionByRange(chunks, "rank", "contig")
-        .sortWithinPartitions("rank")
-        .drop("rank")
-        .mapInArrow(_walk_chunk, "mag_id string, wins boolean")
+        scan_in_order(compared, ["root"], ["rank", "contig"], {"claims": F.lit(1)})
+        .withColumn("chunk", F.expr(f"claims_before DIV {chunk_claims}"))
+        .repartition(task_count(claims.sparkSession), "root", "chunk")
+        .sortWithinPartitions("root", "chunk", "rank")
+        .selectExpr("root", "chunk", "mag_id", "contig", "rank = best AS is_best")
+        .mapInArrow(_walk_chunks, "mag_id string, wins boolean")
         .groupBy("mag_id")
         .agg(F.bool_and("wins").alias("wins"))
         .where("wins")
     )
 
 
-def _walk_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    claims = (claim for batch in batches for claim in zip(*batch.to_pydict().values()))
-    verdicts = _judge_in_order(claims, may_start_midway=TaskContext.get().partitionId() > 0)
+def _walk_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    verdicts = (
+        verdict
+        for (_, chunk), claims in groupby(rows, itemgetter(0, 1))
+        for verdict in _judge_in_order((row[2:] for row in claims), may_start_midway=chunk > 0)
+    )
     while part := list(islice(verdicts, 10_000)):
         yield pa.RecordBatch.from_pylist(part)
 

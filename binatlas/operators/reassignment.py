@@ -1,30 +1,20 @@
 """Dividing the reads of contigs that lie in several bins, instead of counting them in each."""
 
-import math
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from binatlas.functions.numbers import total
 from binatlas.operators.binning import memberships
 from binatlas.operators.coverage import latest_coverage
-from binatlas.primitives.arrays import encode
 from binatlas.primitives.joins import attach, with_group_aggregates
-from binatlas.scratch import materialize, materialize_counted
+from binatlas.scratch import Scope, materialize
 
-# Samples with up to this many claims are solved in memory, many per task; larger ones by joins.
-SMALL_SAMPLE_CLAIMS = 500_000
 _SAMPLE_BIN = ["sample_id", "mag_id"]
 _SAMPLE_CONTIG = ["sample_id", "contig"]
 
 
 def reassign_shared_reads(
-    coverage: DataFrame,
-    assignments: DataFrame,
-    iterations: int = 20,
-    small_sample_claims: int = SMALL_SAMPLE_CLAIMS,
+    coverage: DataFrame, assignments: DataFrame, iterations: int = 20
 ) -> DataFrame:
     """Each bin's `unique_reads`, and its `assigned_reads` after expectation maximisation.
 
@@ -43,7 +33,7 @@ def reassign_shared_reads(
         total(F.expr("if(contig IS NULL, reads, NULL)")).alias("unique_reads")
     )
     claims = attach(parts.where("contig IS NOT NULL"), bins, _SAMPLE_BIN)
-    totals = _settle_claims(claims, iterations, small_sample_claims)
+    totals = _settle_claims(claims, iterations)
     assigned = bins.join(totals, _SAMPLE_BIN, "left").selectExpr(
         *_SAMPLE_BIN, "unique_reads", "coalesce(bin_total, unique_reads) AS assigned_reads"
     )
@@ -55,55 +45,24 @@ def reassign_shared_reads(
     )
 
 
-def _settle_claims(claims: DataFrame, iterations: int, small_sample_claims: int) -> DataFrame:
-    """`(sample_id, mag_id, bin_total)` of the bins that claim shared contigs."""
-    claims, claim_count = materialize_counted(claims)
-    shards = max(1, math.ceil(claim_count / small_sample_claims))
-    large_samples = claims.groupBy("sample_id").count().where(F.col("count") > small_sample_claims)
-    if claim_count <= small_sample_claims or large_samples.isEmpty():
-        return _settle_in_memory(claims, iterations, shards)
-    small = attach(claims, large_samples, ["sample_id"], "left_anti")
-    large = materialize(attach(claims, large_samples, ["sample_id"], "left_semi"))
-    settled = _settle_in_memory(small, iterations, shards)
-    return settled.unionByName(_settle_by_joins(large, iterations))
-
-
-def _settle_in_memory(claims: DataFrame, iterations: int, shards: int) -> DataFrame:
-    sharded = claims.withColumn("shard", F.pmod(F.xxhash64("sample_id"), F.lit(shards)))
-    return materialize(
-        sharded.groupBy("shard").applyInArrow(
-            lambda samples: _solve_samples(samples, iterations),
-            "sample_id string, mag_id string, bin_total double",
-        )
-    )
-
+def _settle_claims(claims: DataFrame, iterations: int) -> DataFrame:
+    """`(sample_id, mag_id, bin_total)` of the bins that claim shared contigs.
 
-def _settle_by_joins(claims: DataFrame, iterations: int) -> DataFrame:
-    # Equal totals make the first step the equal split.
-    weighted = claims.withColumn("bin_total", F.lit(1.0))
-    for _ in range(iterations + 1):
-        received = total(F.col("reads") * F.try_divide("bin_total", "all_claimants"))
-        totals = materialize(
-            with_group_aggregates(weighted, _SAMPLE_CONTIG, all_claimants=F.sum("bin_total"))
-            .groupBy(*_SAMPLE_BIN)
-            .agg((F.max("unique_reads") + received).alias("bin_total"))
-        )
-        weighted = attach(claims, totals, _SAMPLE_BIN)
-    return totals
-
-
-def _solve_samples(claims: pa.Table, iterations: int) -> pa.Table:
-    sample, mag, contig = (encode(claims[name])[0] for name in (*_SAMPLE_BIN, "contig"))
-    _, first_claim, claimant = np.unique(
-        sample * len(claims) + mag, return_index=True, return_inverse=True
+    Each iteration is aggregations and joins, so no sample, bin or contig has to fit into a task.
+    """
+    with Scope(claims.sparkSession) as scope:
+        claims = materialize(claims)
+        # Equal totals make the first step the equal split.
+        totals = _received(claims.withColumn("bin_total", F.lit(1.0)))
+        for _ in range(iterations):
+            totals = _received(attach(claims, materialize(totals), _SAMPLE_BIN))
+        return scope.keep(totals)
+
+
+def _received(weighted: DataFrame) -> DataFrame:
+    received = total(F.col("reads") * F.try_divide("bin_total", "all_claimants"))
+    return (
+        with_group_aggregates(weighted, _SAMPLE_CONTIG, all_claimants=F.sum("bin_total"))
+        .groupBy(*_SAMPLE_BIN)
+        .agg((F.max("unique_reads") + received).alias("bin_total"))
     )
-    _, claimed = np.unique(sample * len(claims) + contig, return_inverse=True)
-    reads = claims["reads"].to_numpy()
-    unique_reads = claims["unique_reads"].to_numpy()[first_claim]
-
-    totals = np.ones(len(first_claim))
-    for _ in range(iterations + 1):
-        weight = totals[claimant]
-        fraction = weight / np.maximum(np.bincount(claimed, weight), np.finfo(float).tiny)[claimed]
-        totals = unique_reads + np.bincount(claimant, reads * fraction)
-    return claims.select(_SAMPLE_BIN).take(first_claim).append_column("bin_total", [totals])

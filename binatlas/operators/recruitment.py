@@ -1,17 +1,24 @@
 """Suggesting bins for unassigned contigs whose depth rises and falls with a bin's."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from binatlas.operators.assembly import BinDepths
 from binatlas.operators.binning import contig_bin_map
 from binatlas.operators.coverage import latest_coverage
-from binatlas.primitives.joins import attach
-from binatlas.scratch import materialize
+from binatlas.primitives.arrays import encode
+from binatlas.primitives.joins import attach, with_group_aggregates
+from binatlas.primitives.tiles import BLOCK_MEMBERS, hashed_block
+from binatlas.scratch import Scope, materialize
 from binatlas.session import in_parallel, task_count
 
-# The bins of one sample are compared in slices of about this many.
-SLICE_BINS = 256
+# A profile over this many samples takes the room of one more member in its block.
+SAMPLES_PER_MEMBER = 2000
+_PAIR_CELLS = 1_000_000
+_TILE = ("contig_block", "bin_block")
+_RESULT = "contig string, mag_id string, shared_samples bigint, correlation double"
 
 
 def recruit_contigs(
@@ -19,47 +26,43 @@ def recruit_contigs(
     assignments: DataFrame,
     min_samples: int = 5,
     min_correlation: float = 0.95,
+    block_members: int = BLOCK_MEMBERS,
 ) -> DataFrame:
     """Pairs of an unassigned contig and a bin whose log depths correlate over their shared samples.
 
-    Joining on the sample would pair every contig with every bin, because a pooled sample is mapped
-    against them all. But a pair that shares `min_samples` must share one beyond the contig's
-    `min_samples - 1` most crowded. So pairs are found through the other samples only, and the
-    crowded ones are then looked up for those pairs. No qualifying pair is missed.
+    Pooled samples are mapped against every contig and every bin, so pairs must never become rows.
+    Both are dealt into blocks, and a tile correlates two blocks by matrix products and emits only
+    what qualifies. A pair that shares `min_samples` must share one beyond the `min_samples - 1` most
+    crowded of its contig block, so only blocks that meet in another sample form a tile.
     """
-    bins, contigs = in_parallel(
-        coverage.sparkSession,
-        lambda: materialize(_bin_profiles(coverage, assignments)),
-        lambda: materialize(_unassigned_profiles(coverage, assignments)),
-    )
-    crowding = bins.groupBy("sample_id").agg(F.count("*").alias("sample_bins"))
-    contigs = attach(contigs, crowding, ["sample_id"])
-    place = F.row_number().over(
-        Window.partitionBy("contig").orderBy(F.desc("sample_bins"), "sample_id")
-    )
-    crowded = materialize(contigs.withColumn("place", place).where(F.col("place") < min_samples))
-    others = contigs.join(crowded, ["contig", "sample_id"], "left_anti")
-
-    met = _join_by_sample(others, attach(bins, crowding, ["sample_id"]))
-    pairs = met.select("contig", "mag_id").distinct()
-    looked_up = attach(pairs, crowded, ["contig"]).join(bins, ["sample_id", "mag_id"])
-    return (
-        met.unionByName(looked_up.select(*met.columns))
-        .groupBy("contig", "mag_id")
-        .agg(
-            F.count("*").alias("shared_samples"),
-            F.expr("try_divide(covar_pop(x, y), sqrt(var_pop(x) * var_pop(y))) AS correlation"),
-            F.expr("min(x) < max(x) AND min(y) < max(y)").alias("both_vary"),
+    spark = coverage.sparkSession
+    with Scope(spark) as scope:
+        bins, contigs = in_parallel(
+            spark,
+            lambda: materialize(_bin_profiles(coverage, assignments)),
+            lambda: materialize(_unassigned_profiles(coverage, assignments)),
         )
-        .where((F.col("shared_samples") >= min_samples) & (F.col("correlation") >= min_correlation))
-        .where("both_vary")
-        .drop("both_vary")
-    )
+        crowding = bins.groupBy("sample_id").agg(F.count("*").alias("sample_bins"))
+        blocked_contigs, blocked_bins = in_parallel(
+            spark,
+            lambda: _in_blocks(attach(contigs, crowding, ["sample_id"]), _TILE[0], block_members),
+            lambda: _in_blocks(attach(bins, crowding, ["sample_id"]), _TILE[1], block_members),
+        )
+        shared = materialize(_shared_samples(blocked_contigs, blocked_bins, min_samples))
+        left, right = (
+            rows.join(shared, [block, "sample_id"]).repartition(task_count(spark), *_TILE).groupBy(*_TILE)
+            for rows, block in zip((blocked_contigs, blocked_bins), _TILE)
+        )
+
+        def correlate(contigs: pa.Table, bins: pa.Table) -> pa.Table:
+            return _correlate_tile(contigs, bins, min_samples, min_correlation)
+
+        return scope.keep(left.cogroup(right).applyInArrow(correlate, _RESULT))
 
 
 def _bin_profiles(coverage: DataFrame, assignments: DataFrame) -> DataFrame:
     depths = BinDepths(coverage, assignments).summary()
-    return depths.selectExpr("sample_id", "mag_id", "log1p(median_depth) AS y")
+    return depths.selectExpr("sample_id", "mag_id AS member", "log1p(median_depth) AS level")
 
 
 def _unassigned_profiles(coverage: DataFrame, assignments: DataFrame) -> DataFrame:
@@ -67,17 +70,74 @@ def _unassigned_profiles(coverage: DataFrame, assignments: DataFrame) -> DataFra
     return (
         latest_coverage(attach(coverage, assigned, ["rname"], "left_anti"), ["meandepth"])
         .where("meandepth >= 0")
-        .selectExpr("sample_id", "rname AS contig", "log1p(meandepth) AS x")
+        .selectExpr("sample_id", "rname AS member", "log1p(meandepth) AS level")
+    )
+
+
+def _in_blocks(profiles: DataFrame, name: str, block_members: int) -> DataFrame:
+    """Members with the same least crowded sample, as those of one study have, share blocks."""
+    members = profiles.groupBy("member").agg(
+        F.min(F.struct("sample_bins", "sample_id"))["sample_id"].alias("home"),
+        (F.count("*") + SAMPLES_PER_MEMBER).alias("room"),
+    )
+    blocks = F.ceil(F.sum("room") / (block_members * SAMPLES_PER_MEMBER))
+    placed = with_group_aggregates(members, ["home"], blocks=blocks).select(
+        "member", F.xxhash64("home", hashed_block("member", F.col("blocks"))).alias(name)
     )
+    return materialize(attach(profiles, placed, ["member"]))
 
 
-def _join_by_sample(contigs: DataFrame, bins: DataFrame) -> DataFrame:
-    """Salted, in case there are more pooled samples than could be set aside."""
-    slices = F.ceil(F.col("sample_bins") / SLICE_BINS)
-    keys = ["sample_id", "slice"]
+def _shared_samples(contigs: DataFrame, bins: DataFrame, min_samples: int) -> DataFrame:
+    """`(contig_block, bin_block, sample_id)` for each tile and each sample of both its blocks."""
+    contig_samples = contigs.select("contig_block", "sample_id", "sample_bins").distinct()
+    bin_samples = bins.select("bin_block", "sample_id").distinct()
+    by_crowding = Window.partitionBy("contig_block").orderBy(F.desc("sample_bins"), "sample_id")
+    ranked = contig_samples.withColumn("place", F.row_number().over(by_crowding))
+    crowded = ranked.where(F.col("place") < min_samples)
     return (
-        contigs.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-        .repartition(task_count(contigs.sparkSession), *keys)
-        .join(bins.withColumn("slice", F.pmod(F.xxhash64("mag_id"), slices)), keys)
-        .select("contig", "mag_id", "x", "y")
+        contig_samples.join(crowded, ["contig_block", "sample_id"], "left_anti")
+        .join(bin_samples, "sample_id")
+        .select(*_TILE)
+        .distinct()
+        .join(contig_samples.drop("sample_bins"), "contig_block")
+        .join(bin_samples, ["bin_block", "sample_id"])
     )
+
+
+def _correlate_tile(contigs: pa.Table, bins: pa.Table, min_samples: int, least: float) -> pa.Table:
+    """Screen all pairs by sums of products, then work out those near or over the limit exactly."""
+    (contig_names, x, in_x), (bin_names, y, in_y) = _dense(contigs), _dense(bins)
+    shared, sum_x, sum_y = in_x @ in_y.T, x @ in_y.T, in_x @ y.T
+    squares_x, squares_y = shared * (x**2 @ in_y.T), shared * (in_x @ y.T**2)
+    spread_x, spread_y = squares_x - sum_x**2, squares_y - sum_y**2
+    may_reach = shared * (x @ y.T) - sum_x * sum_y >= (least - 1e-4) * np.abs(spread_x * spread_y) ** 0.5
+    lost_digits = (spread_x < 1e-8 * squares_x) | (spread_y < 1e-8 * squares_y)
+    has_depth = squares_x * squares_y > 0
+    i, j = np.nonzero((shared >= min_samples) & has_depth & (may_reach | lost_digits))
+
+    parts = np.array_split(np.arange(len(i)), len(i) * x.shape[1] // _PAIR_CELLS + 1)
+    exact = np.concatenate([_pearson(x[i[p]], y[j[p]], in_x[i[p]] * in_y[j[p]]) for p in parts])
+    columns = contig_names.take(i), bin_names.take(j), shared[i, j].astype(np.int64), exact
+    names = ["contig", "mag_id", "shared_samples", "correlation"]
+    return pa.table(list(columns), names).filter(exact >= least)
+
+
+def _dense(profiles: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The members' names, their levels by sample, and 1 where a level was measured."""
+    (rows, names), (columns, samples) = encode(profiles["member"]), encode(profiles["sample_id"])
+    levels, measured = np.zeros((2, len(names), len(samples)))
+    levels[rows, columns], measured[rows, columns] = profiles["level"].to_numpy(), 1
+    return names, levels, measured
+
+
+def _pearson(x: np.ndarray, y: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    """Row by row over the `shared` places; NaN if either row is constant there."""
+
+    def centred(values: np.ndarray) -> np.ndarray:
+        # Starting from one of the values makes a constant row exactly 0.
+        values = (values - np.take_along_axis(values, shared.argmax(1)[:, None], 1)) * shared
+        return values - values.sum(1, keepdims=True) / shared.sum(1, keepdims=True) * shared
+
+    x, y = centred(x), centred(y)
+    with np.errstate(invalid="ignore", divide="ignore"):
+        return (x * y).sum(1) / np.sqrt((x * x).sum(1) * (y * y).sum(1))

@@ -1,75 +1,63 @@
 """Weighted PageRank on an undirected graph."""
 
 import math
+from collections.abc import Iterator
+from itertools import islice
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from binatlas.primitives.arrays import encode
-from binatlas.primitives.joins import attach, with_group_aggregates
-from binatlas.scratch import materialize, materialize_counted, materialize_measured
+from binatlas.primitives.joins import attach
+from binatlas.scratch import Scope, materialize, materialize_counted, materialize_measured
 
-# Up to this many edges, all iterations run in one task instead of one job each.
-SMALL_GRAPH_EDGES = 500_000
+# So many steps run as one plan before the ranks are stored and checked.
+STEPS_PER_JOB = 6
 
 
-def pagerank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    small_graph_edges: int = SMALL_GRAPH_EDGES,
-) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """`(node, neighbours, rank)` for distinct edges `(a, b, weight)` with positive weights.
 
-    Power iteration, until the ranks together move by less than `tolerance`. They add up to 1.
+    Each step is one join and one aggregation, until the ranks together move by less than
+    `tolerance`. They add up to 1. An undirected graph has real eigenvalues, so Chebyshev
+    acceleration applies and needs under a third of the steps of plain power iteration.
     """
-    edges, edge_count = materialize_counted(edges.select("a", "b", "weight"))
-    arcs = edges.selectExpr("stack(2, a, b, b, a) AS (source, target)", "weight")
-    iterations = math.ceil(math.log(tolerance / 2, damping))
-    if edge_count > small_graph_edges:
-        return _iterate_by_joins(arcs, damping, tolerance, iterations)
-    return arcs.groupBy().applyInArrow(
-        lambda table: _iterate_in_task(table, damping, tolerance, iterations),
-        "node string, neighbours bigint, rank double",
-    )
-
-
-def _iterate_by_joins(
-    arcs: DataFrame, damping: float, tolerance: float, iterations: int
-) -> DataFrame:
-    weighted = with_group_aggregates(arcs, ["source"], strength=F.sum("weight"))
-    moves = materialize(
-        weighted.selectExpr("source AS node", "target", "weight / strength AS part")
-    )
-    nodes, node_count = materialize_counted(
-        moves.groupBy("node").agg(F.count("*").alias("neighbours"))
-    )
-    ranks = nodes.withColumn("rank", F.lit(1 / node_count))
-    for _ in range(iterations):
-        inflow = F.sum(F.col("rank") * F.col("part"))
-        updated = (
-            attach(moves, ranks.select("node", "rank"), ["node"])
-            .groupBy(F.col("target").alias("node"))
-            .agg(((1 - damping) / node_count + damping * inflow).alias("rank"))
-            .join(ranks.selectExpr("node", "neighbours", "rank AS before"), "node")
+    with Scope(edges.sparkSession) as scope:
+        arcs = materialize(edges.selectExpr("stack(2, a, b, b, a) AS (node, target)", "weight"))
+        nodes, node_count = materialize_counted(
+            arcs.groupBy("node").agg(F.count("*").alias("neighbours"), F.sum("weight").alias("total"))
+        )
+        # A move without a part carries a node's own values along, which saves a second join.
+        moves = materialize(
+            attach(arcs, nodes, ["node"])
+            .selectExpr("node", "target", "weight / total AS part")
+            .union(nodes.selectExpr("node", "node", "NULL"))
         )
-        ranks, step = materialize_measured(updated, moved=F.expr("sum(abs(rank - before))"))
-        if step["moved"] < tolerance:
-            break
-    return ranks.select("node", "neighbours", "rank")
+        even = 1 / max(node_count, 1)
+        ranks = nodes.withColumns({"rank": F.lit(even), "before": F.lit(even)})
+        boosts = _chebyshev_weights(damping)
+        # Even plain power iteration would be within the tolerance after this many steps.
+        for _ in range(0, math.ceil(math.log(tolerance / 2, damping)), STEPS_PER_JOB):
+            for boost in islice(boosts, STEPS_PER_JOB):
+                ranks = _step(moves, ranks, damping, even, boost)
+            ranks, last = materialize_measured(ranks, moved=F.expr("sum(abs(rank - before))"))
+            if (last["moved"] or 0) < tolerance:
+                break
+        return scope.keep(nodes.join(ranks, "node").select("node", "neighbours", "rank"))
+
+
+def _step(moves: DataFrame, ranks: DataFrame, damping: float, even: float, boost: float) -> DataFrame:
+    own, own_before = (F.max(F.expr(f"if(part IS NULL, {c}, NULL)")) for c in ("rank", "before"))
+    plain = (1 - damping) * even + damping * F.sum(F.col("rank") * F.col("part"))
+    return (
+        attach(moves, ranks.select("node", "rank", "before"), ["node"])
+        .groupBy(F.col("target").alias("node"))
+        .agg((own_before + boost * (plain - own_before)).alias("rank"), own.alias("before"))
+    )
 
 
-def _iterate_in_task(arcs: pa.Table, damping: float, tolerance: float, iterations: int) -> pa.Table:
-    source, names = encode(arcs["source"])
-    target, _ = encode(arcs["target"])
-    weight = arcs["weight"].to_numpy()
-    part = weight / np.bincount(source, weight)[source]
-    rank = np.full(len(names), 1 / len(names))
-    for _ in range(iterations):
-        before = rank
-        rank = (1 - damping) / len(names) + damping * np.bincount(target, rank[source] * part)
-        if np.abs(rank - before).sum() < tolerance:
-            break
-    return pa.table({"node": names, "neighbours": np.bincount(source), "rank": rank})
+def _chebyshev_weights(damping: float) -> Iterator[float]:
+    yield 1.0
+    weight = 2.0
+    while True:
+        weight = 1 / (1 - damping**2 * weight / 4)
+        yield weight

@@ -1,36 +1,51 @@
-"""Bin operators without SQL, and the paths that others take only for very large groups."""
+"""Bin operators without SQL, and groups that span several tasks."""
 
 import random
 from bisect import bisect_left, bisect_right
 from unittest.mock import patch
 
+import numpy as np
 import pytest
 
 from binatlas import Tables
-from binatlas.operators import reassignment, sketches
+from binatlas.operators import recruitment, sketches
 from binatlas.operators.assembly import BinDepths
 from binatlas.operators.overlaps import select_nonredundant
 from binatlas.plans import bins, bins_sql, coverage
 from binatlas.plans.coverage_sql import TYPED_COVERAGE_SQL
 from tests.brute_force import greedy_selection
-from tests.helpers import assert_matches_sql, assert_rows, rows_of, run_sql, table
+from tests.helpers import assert_matches_sql, assert_rows, rows_of, run_sql, settings, table
 
 
-def test_medians_of_large_bins_are_exact(spark, awkward_dir):
+def test_medians_are_exact_for_bins_that_span_several_bands(spark, awkward_dir):
     tables = Tables(spark, awkward_dir)
-    depths = BinDepths(tables.coverage, tables.assignments, small_bin_contigs=3)
+    many_bands = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, many_bands | {"spark.sql.shuffle.partitions": "40"}):
+        depths = BinDepths(tables.coverage, tables.assignments)
     assert_matches_sql(depths.summary(), bins_sql.DEPTH_BREADTH_SQL, awkward_dir)
     assert_matches_sql(depths.outliers(), bins_sql.DEPTH_OUTLIERS_SQL, awkward_dir)
 
 
-def test_large_samples_are_reassigned_like_small_ones(spark, awkward_dir):
-    tables = Tables(spark, awkward_dir)
-    inputs = tables.coverage, tables.assignments
-    in_memory = reassignment.reassign_shared_reads(*inputs, iterations=2)
-    with patch.object(reassignment, "_settle_by_joins", wraps=reassignment._settle_by_joins) as spy:
-        mixed = reassignment.reassign_shared_reads(*inputs, iterations=2, small_sample_claims=20)
-    assert spy.called
-    assert_rows(mixed, rows_of(in_memory))
+def test_many_pooled_samples_are_correlated_in_tiles_not_as_pairs(spark):
+    depths = np.random.default_rng(0).lognormal(size=(1200, 6))
+    rows = [(f"pool{sample}", f"c{n}", depth) for (n, sample), depth in np.ndenumerate(depths)]
+    measured = table(spark, rows, "sample_id string, rname string, meandepth double").selectExpr(
+        "*", "1 AS endpos", "1 AS covbases", "0 AS line_id", "timestamp_seconds(0) AS written_at"
+    )
+    assignments = table(spark, [(f"c{n}", f"b{n}") for n in range(600)], "contig string, bin string")
+    stored_rows, store = [], recruitment.materialize
+
+    def counting(rows):
+        stored = store(rows)
+        stored_rows.append(stored.count())
+        return stored
+
+    with patch.object(recruitment, "materialize", counting):
+        found = recruitment.recruit_contigs(measured, assignments, block_members=250)
+    # Three blocks on each side make nine tiles of six samples, for 360,000 pairs.
+    assert stored_rows == [3600] * 4 + [9 * 6]
+    exact = np.corrcoef(np.log1p(depths))[600:, :600]
+    assert_rows(found, [(f"c{600 + i}", f"b{j}", 6, exact[i, j]) for i, j in np.argwhere(exact >= 0.95)])
 
 
 def test_selection_is_the_greedy_one(spark, data_dir):
