@@ -4,144 +4,184 @@ Plain correlation of shares misleads in three ways, and each is dealt with in tu
 to 1, so they are turned into centred log ratios. Genera of one biome or study go together, so the
 mean of each biome and study is removed. And two genera may only both follow a third, so each genus
 is regressed on all others with a lasso (Meinshausen and Buehlmann, 2006; Kurtz et al., 2015).
+
+The correlation matrix is a table with one row per genus. A regression is given only the rows of
+its few candidate predictors, so no machine holds the matrix and there may be any number of genera.
 """
 
 import math
 from collections.abc import Iterator
-from functools import partial
 from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from binatlas.ecology.profiles import named_taxa
-from binatlas.primitives.gram import DENSE_COLUMNS, SparseMatrix, to_dense
+from binatlas.primitives.gram import SparseMatrix
 from binatlas.primitives.joins import attach
-from binatlas.scratch import materialize
+from binatlas.primitives.ordering import numbered_values
+from binatlas.scratch import Scope, materialize, materialize_measured
 from binatlas.session import in_parallel, task_count
 
 # Added to every share before taking logs; about the smallest share that can be detected.
 PSEUDO_SHARE = 1e-4
 # The chance that the default penalty admits any false edge, if the noise is normal.
 FALSE_EDGE_RISK = 0.05
-MAX_SWEEPS = 500
+# A regression takes on this many more candidates per pass, until no other genus would help.
+NEW_CANDIDATES = 32
+
+_FITS = "target long, slot long, slope double, correlation double, is_new boolean"
 
 
 def association_network(
-    genera: DataFrame, registry: DataFrame, min_samples: int = 10, penalty: float | None = None
+    genera: DataFrame, registry: DataFrame, prior_samples: float = 10, penalty: float | None = None
 ) -> DataFrame:
     """Pairs of genera that each help to predict the other, given all the rest.
 
     `partial_correlation` is the strength of the direct link, and `correlation` that before other
-    genera are allowed for. Genera found in fewer than `min_samples` samples carry too little
-    evidence and are left out. A larger `penalty` gives fewer edges.
-
-    Samples stay distributed. Only the genus-by-genus matrix is held whole, after a size check.
+    genera are allowed for. Every genus takes part. Two that were each seen a few times can agree by
+    luck, so correlations shrink as if each had also varied freely in `prior_samples` more samples.
+    A larger `penalty` gives fewer edges. Every regression runs until it has converged.
     """
-    spark = genera.sparkSession
-    rows = materialize(
-        named_taxa(genera)
-        .join(registry, "sample_id", "left")
-        .selectExpr("sample_id", "taxon", "share", "to_json((biome, study_id)) AS setting")
-    )
-    common = rows.groupBy("taxon").count().where(F.col("count") >= min_samples).select("taxon")
-    names = common.limit(DENSE_COLUMNS + 1).toArrow()["taxon"].combine_chunks().sort()
-    if len(names) > DENSE_COLUMNS:
-        raise ValueError(f"Over {DENSE_COLUMNS} genera take part; raise min_samples")
-
-    correlation, freedom = _adjusted_correlation(attach(rows, common, ["taxon"]), names)
-    if penalty is None:
-        penalty = _default_penalty(correlation, freedom)
-    model = spark.sparkContext.broadcast((names, correlation))
-    return (
-        spark.range(0, len(names), numPartitions=max(1, min(task_count(spark), len(names))))
-        .mapInArrow(
-            partial(_neighbourhoods, model, penalty),
-            "genus_a string, genus_b string, slope double, correlation double",
+    if prior_samples <= 0:
+        raise ValueError("prior_samples must be positive")
+    with Scope(genera.sparkSession) as scope:
+        rows = materialize(
+            named_taxa(genera)
+            .join(registry, "sample_id", "left")
+            .selectExpr("sample_id", "taxon", "share", "to_json((biome, study_id)) AS setting")
         )
-        .groupBy("genus_a", "genus_b")
-        .agg(
-            F.expr("count(*) = 2 AND min(slope) * max(slope) > 0 AS is_mutual"),
-            F.expr("sign(max(slope)) * least(sqrt(min(slope) * max(slope)), 1)").alias(
-                "partial_correlation"
-            ),
-            F.max("correlation").alias("correlation"),
+        names, size = numbered_values(rows, "taxon")
+        scatter, freedom = _scatter_within_settings(rows, names)
+        matrix, measured = materialize_measured(
+            _correlations(scatter, prior_samples),
+            squares=F.expr("sum(aggregate(correlations, 0D, (total, x) -> total + x * x) - 1)"),
+        )
+        if penalty is None:
+            penalty = _default_penalty(measured["squares"] or 0, max(size, 2), freedom)
+
+        slopes = _neighbourhoods(matrix, penalty).where("slope != 0")
+        named = attach(attach(slopes, names, ["slot"]), names.toDF("other", "target"), ["target"])
+        return scope.keep(
+            named.groupBy(
+                F.least("taxon", "other").alias("genus_a"), F.greatest("taxon", "other").alias("genus_b")
+            )
+            .agg(
+                F.expr("count(*) = 2 AND min(slope) * max(slope) > 0 AS is_mutual"),
+                F.expr("sign(max(slope)) * least(sqrt(min(slope) * max(slope)), 1)").alias(
+                    "partial_correlation"
+                ),
+                F.max("correlation").alias("correlation"),
+            )
+            .where("is_mutual")
+            .drop("is_mutual")
         )
-        .where("is_mutual")
-        .drop("is_mutual")
-    )
 
 
-def _adjusted_correlation(rows: DataFrame, names: pa.Array) -> tuple[np.ndarray, int]:
-    """Correlations of centred log ratios within settings, and their degrees of freedom.
+def _scatter_within_settings(rows: DataFrame, names: DataFrame) -> tuple[DataFrame, int]:
+    """Each genus' non-zero `cells` of the scatter matrix of the logs, and the degrees of freedom.
 
     Log ratios and residuals are dense, but both are linear in the logs, which are 0 for absent
     genera. So the sparse logs are multiplied out and the two corrections are applied afterwards.
     """
     logs = rows.withColumn("value", F.log1p(F.col("share") / PSEUDO_SHARE))
     sizes = logs.groupBy("setting").agg(F.count_distinct("sample_id").alias("samples"))
-    totals = logs.groupBy("setting", "taxon").agg(F.sum("value").alias("total"))
-    sums = totals.join(sizes, "setting")
-
-    def products(table: DataFrame, row: str, value: str) -> np.ndarray:
-        return to_dense(SparseMatrix.of(table, row, "taxon", F.expr(value)).gram(), names)
-
+    sums = logs.groupBy("setting", "taxon").agg(F.sum("value").alias("total")).join(sizes, "setting")
     overall, between, (freedom,) = in_parallel(
         rows.sparkSession,
-        partial(products, logs, "sample_id", "value"),
-        partial(products, sums, "setting", "total / sqrt(samples)"),
+        lambda: SparseMatrix.of(logs, "sample_id", "taxon", F.col("value")).gram(),
+        lambda: SparseMatrix.of(sums, "setting", "taxon", F.expr("total / sqrt(samples)")).gram(),
         sizes.agg(F.expr("coalesce(sum(samples - 1), 0)")).first,
     )
-    scatter = overall - between
-    for axis in (0, 1):
-        scatter -= scatter.sum(axis, keepdims=True) / max(len(names), 1)
-    variances = np.diag(scatter)
-    spread = np.sqrt(np.where(variances > 1e-9 * np.diag(overall), variances, np.inf))
-    return scatter / np.outer(spread, spread), freedom
+    both_ways = overall.union(between.withColumn("product", -F.col("product"))).selectExpr(
+        "stack(2, column_a, column_b, column_b, column_a) AS (owner, taxon)",
+        "if(column_a = column_b, product / 2, product) AS product",
+    )
+    cells = attach(both_ways, names, ["taxon"]).groupBy("owner").agg(
+        F.collect_list(F.struct("slot", "product")).alias("cells"),
+        F.sum("product").alias("row_sum"),
+        F.expr("sum(if(owner = taxon, product, 0)) AS own"),
+    )
+    sightings = logs.groupBy("taxon").agg(F.count("*").alias("seen"), F.expr("sum(value * value) squares"))
+    scatter = names.join(sightings, "taxon").join(cells.withColumnRenamed("owner", "taxon"), "taxon", "left")
+    return materialize(scatter.fillna(0)), freedom
+
+
+def _correlations(scatter: DataFrame, prior_samples: float) -> DataFrame:
+    """`(slot, correlations)`: centre the scatter matrix on both sides, then scale and shrink it."""
+    margins = scatter.select("slot", "row_sum", "own", "seen", "squares").toArrow().sort_by("slot")
+    _, row_sums, own, seen, squares = (column.to_numpy() for column in margins.columns)
+    size = max(len(own), 1)
+    offsets = row_sums / size - row_sums.sum() / size**2 / 2
+    variances = own - 2 * offsets
+    spread = np.sqrt(np.where(variances > 1e-9 * squares, variances, np.inf) * (1 + prior_samples / seen))
+
+    def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, slot in enumerate(batch["slot"].to_pylist()):
+                places, products = batch["cells"][at : at + 1].flatten().flatten()
+                row = np.bincount(places.to_numpy(), products.to_numpy(), size) - offsets - offsets[slot]
+                row /= spread * spread[slot]
+                row[slot] = 1
+                yield pa.record_batch({"slot": [slot], "correlations": [row]})
 
+    return scatter.select("slot", "cells").mapInArrow(complete, "slot long, correlations array<double>")
 
-def _default_penalty(correlation: np.ndarray, freedom: int) -> float:
+
+def _default_penalty(squared_correlations: float, size: int, freedom: int) -> float:
     """The largest correlation that chance alone is likely to produce.
 
     Samples of one subject or one assembly resemble each other, so chance correlations are larger
     than the number of samples suggests. Nearly all pairs of genera are unrelated, and their spread
     shows how much larger (Efron, 2007).
     """
-    pairs = correlation[np.triu_indices_from(correlation, 1)]
-    noise = math.sqrt(max(pairs @ pairs / max(len(pairs), 1), 1 / max(freedom, 1)))
-    tail = FALSE_EDGE_RISK / (2 * max(len(correlation), 1) ** 2)
-    return -NormalDist().inv_cdf(tail) * noise
-
-
-def _neighbourhoods(
-    model: Broadcast, penalty: float, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    names, correlation = model.value
-    for batch in batches:
-        targets = batch["id"].to_numpy()
-        slopes = _lasso(correlation, targets, penalty)
-        predictor, place = np.nonzero(slopes)
-        yield pa.record_batch(
-            {
-                "genus_a": names.take(np.minimum(predictor, targets[place])),
-                "genus_b": names.take(np.maximum(predictor, targets[place])),
-                "slope": slopes[predictor, place],
-                "correlation": correlation[predictor, targets[place]],
-            }
+    noise = math.sqrt(max(squared_correlations / (size * (size - 1)), 1 / max(freedom, 1)))
+    return -NormalDist().inv_cdf(FALSE_EDGE_RISK / (2 * size**2)) * noise
+
+
+def _neighbourhoods(matrix: DataFrame, penalty: float) -> DataFrame:
+    """Every genus' lasso, on sets of candidates that grow until the fits are optimal among all."""
+    fits = matrix.selectExpr("slot AS target", "slot")
+    while True:
+        fits, found = materialize_measured(
+            attach(fits.select("target", "slot"), matrix, ["slot"])
+            .repartition(task_count(matrix.sparkSession), "target")
+            .groupBy("target")
+            .applyInArrow(lambda rows: _fit(rows.sort_by("slot"), penalty), _FITS),
+            new=F.count_if("is_new"),
         )
+        if not found["new"]:
+            return fits
+
 
+def _fit(rows: pa.Table, penalty: float) -> pa.Table:
+    """Regress one target on its candidates by coordinate descent, and name further candidates.
 
-def _lasso(correlation: np.ndarray, targets: np.ndarray, penalty: float) -> np.ndarray:
-    """Regress each target on all other variables, by coordinate descent on all targets at once."""
-    slopes = np.zeros((len(correlation), len(targets)))
-    for _ in range(MAX_SWEEPS):
+    `rows` holds the correlations of the candidates and of the target itself. Shrinking makes their
+    matrix positive definite, so the descent always converges.
+    """
+    target, slots = rows["target"][0].as_py(), rows["slot"].to_numpy()
+    matrix = rows["correlations"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+    with_target, among = matrix[slots == target][0], matrix[:, slots]
+    slopes, before = np.zeros(len(slots)), np.inf
+    while np.abs(slopes - before).max() > 1e-7:
         before = slopes.copy()
-        for predictor, row in enumerate(correlation):
-            fit = row[targets] - row @ slopes + slopes[predictor]
-            slopes[predictor] = (fit - fit.clip(-penalty, penalty)) * (targets != predictor)
-        if np.abs(slopes - before).max() < 1e-6:
-            break
-    return slopes
+        for place in np.flatnonzero(slots != target):
+            fit = with_target[slots[place]] - among[place] @ slopes + slopes[place]
+            slopes[place] = fit - min(max(fit, -penalty), penalty)
+
+    gain = np.abs(with_target - slopes @ matrix) - penalty
+    gain[slots] = 0
+    new = np.argsort(-gain)[: min(NEW_CANDIDATES, (gain > 1e-7).sum())]
+    slots = np.concatenate([slots, new])
+    return pa.table(
+        {
+            "target": np.full(len(slots), target),
+            "slot": slots,
+            "slope": np.pad(slopes, (0, len(new))),
+            "correlation": with_target[slots],
+            "is_new": np.arange(len(slots)) >= len(rows),
+        }
+    )

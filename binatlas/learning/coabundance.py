@@ -19,8 +19,6 @@ from binatlas.scratch import materialize
 
 # The width of a grid cell in log depth: a factor of about two.
 CELL_WIDTH = 0.7
-# Grids choose their samples from a contig's MinHash sketch of this many.
-SKETCH_SAMPLES = 32
 
 
 def propose_bins(
@@ -110,27 +108,23 @@ def _links_to_leaders(
 def _grid_cells(levels: DataFrame, samples_per_grid: int, grids: int, seed: int) -> DataFrame:
     """`(contig, cell, coarse_cell)` per grid; the coarse cell uses half of the chosen samples.
 
-    Contigs that were measured in the same samples choose the same ones.
+    Each grid chooses among all of a contig's samples by hash, so contigs that were measured in the
+    same samples choose the same ones. Spark cuts each partition to its best before the shuffle.
     """
-    place = F.row_number().over(Window.partitionBy("contig").orderBy("sample_hash"))
-    sketches = (
-        levels.select("contig", "level", F.xxhash64(F.lit(seed), "sample_id").alias("sample_hash"))
+    draw = F.xxhash64("grid", F.xxhash64(F.lit(seed), "sample_id"))
+    step = F.floor(F.col("level") / CELL_WIDTH + F.pmod(draw, F.lit(1000)) / 1000)
+    place = F.row_number().over(Window.partitionBy("contig", "grid").orderBy("draw"))
+    return (
+        levels.withColumn("grid", F.explode(F.sequence(F.lit(1), F.lit(grids))))
+        .select("contig", "grid", draw.alias("draw"), step.alias("step"))
         .withColumn("place", place)
-        .where(F.col("place") <= max(SKETCH_SAMPLES, samples_per_grid))
-        .groupBy("contig")
-        .agg(F.collect_list(F.struct("sample_hash", "level")).alias("sketch"))
-        .where(F.size("sketch") >= samples_per_grid)
-    )
-
-    def coordinate(entry: Column) -> Column:
-        draw = F.xxhash64("grid", entry["sample_hash"])
-        shift = F.pmod(draw, F.lit(1000)) / 1000
-        return F.struct(draw, F.floor(entry["level"] / CELL_WIDTH + shift))
-
-    chosen = F.slice(F.sort_array(F.transform("sketch", coordinate)), 1, samples_per_grid)
-    per_grid = sketches.withColumn("grid", F.explode(F.sequence(F.lit(1), F.lit(grids))))
-    return per_grid.withColumn("chosen", chosen).select(
-        "contig",
-        F.xxhash64("chosen").alias("cell"),
-        F.xxhash64(F.slice("chosen", 1, (samples_per_grid + 1) // 2)).alias("coarse_cell"),
+        .where(F.col("place") <= samples_per_grid)
+        .groupBy("contig", "grid")
+        .agg(F.sort_array(F.collect_list(F.struct("draw", "step"))).alias("chosen"))
+        .where(F.size("chosen") == samples_per_grid)
+        .select(
+            "contig",
+            F.xxhash64("chosen").alias("cell"),
+            F.xxhash64(F.slice("chosen", 1, (samples_per_grid + 1) // 2)).alias("coarse_cell"),
+        )
     )

@@ -1,18 +1,25 @@
 """Clustering samples into community types by their genus composition."""
 
+import logging
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from binatlas.learning.centroids import centroids, hellinger_features
 from binatlas.primitives.joins import attach
-from binatlas.scratch import materialize, materialize_counted
+from binatlas.primitives.ordering import numbered_values
+from binatlas.scratch import materialize
 from binatlas.session import in_parallel
 
+logger = logging.getLogger(__name__)
+
+# A fit that is still moving after this many iterations is reported.
+MAX_ITERATIONS = 300
+
 
 def community_types(
     genera: DataFrame, types: int = 5, restarts: int = 8, seed: int = 0
@@ -33,22 +40,24 @@ def community_types(
 
 
 def _cluster(features: DataFrame, types: int, seeds: range) -> DataFrame:
-    slot = F.row_number().over(Window.orderBy("taxon")) - 1
-    vocabulary = features.select("taxon").distinct()
-    taxa, dimensions = materialize_counted(vocabulary.withColumn("slot", slot))
+    taxa, dimensions = numbered_values(features, "taxon")
     if not dimensions:
         return features.selectExpr("sample_id", "0 AS label")
     vectors = materialize(_sparse_vectors(attach(features, taxa, ["taxon"]), dimensions))
 
     def fit(seed: int) -> KMeansModel:
         # Each seeding step finds a new distinct vector if there is one, however many are copies.
-        return KMeans(k=types, seed=seed, initSteps=types, maxIter=50, tol=1e-3).fit(vectors)
+        means = KMeans(k=types, seed=seed, initSteps=types, maxIter=MAX_ITERATIONS, tol=1e-3)
+        return means.fit(vectors)
 
     def merit(model: KMeansModel) -> tuple[int, float]:
         return sum(size > 0 for size in model.summary.clusterSizes), -model.summary.trainingCost
 
     models = in_parallel(features.sparkSession, *[partial(fit, seed) for seed in seeds])
-    return max(models, key=merit).transform(vectors).selectExpr("sample_id", "prediction AS label")
+    best = max(models, key=merit)
+    if best.summary.numIter >= MAX_ITERATIONS:
+        logger.warning("The community types had not settled after %d iterations", MAX_ITERATIONS)
+    return best.transform(vectors).selectExpr("sample_id", "prediction AS label")
 
 
 def _sparse_vectors(cells: DataFrame, dimensions: int) -> DataFrame:

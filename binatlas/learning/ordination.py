@@ -1,6 +1,7 @@
 """Placing samples on the two main axes of community variation."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -9,55 +10,58 @@ from pyspark.sql import functions as F
 
 from binatlas.learning.centroids import hellinger_features
 from binatlas.primitives.arrays import seeded_generator
-from binatlas.primitives.gram import DENSE_COLUMNS, SparseMatrix, to_dense
 from binatlas.primitives.joins import attach
-from binatlas.session import in_parallel
+from binatlas.primitives.ordering import numbered_values
+from binatlas.scratch import Scope, materialize, materialize_measured
+from binatlas.session import task_count
 
 AXES = 2
 # Variance this small is rounding error.
 NO_VARIANCE = 1e-13
+# Each pass multiplies this many directions, and the search keeps so many at most.
+BLOCK_WIDTH, BASIS_WIDTH = 16, 96
 
 
-def ordinate(profile: DataFrame, dense_taxa: int = DENSE_COLUMNS) -> DataFrame:
+def ordinate(profile: DataFrame) -> DataFrame:
     """Principal components of the Hellinger features of a `rank_profile`.
 
     Returns `pc1` and `pc2` per sample, and each axis' share of the variance. An axis points toward
     its largest loading, and one without variance is 0.
 
-    Up to `dense_taxa` taxa, their covariance matrix is built in one pass and decomposed. Beyond
-    that it is never built, and the axes are found by multiplying through the samples.
+    The covariance matrix is never built. The axes are found by multiplying through the samples, so
+    only the model, a fixed number of loadings per taxon, is held in one place.
     """
     spark = profile.sparkSession
-    matrix = SparseMatrix.of(hellinger_features(profile), "sample_id", "taxon", F.col("value"))
-    moments = matrix.cells.groupBy("column").agg(
-        F.sum("value").alias("total"), F.expr("sum(value * value) AS squares")
-    )
-    moments, (samples,) = in_parallel(spark, moments.toArrow, matrix.row_count().first)
-    moments = moments.sort_by("column")
-    taxa, samples = moments["column"], max(samples, 1)
-    means = moments["total"].to_numpy() / samples
-    total_variance = moments["squares"].to_numpy().sum() / samples - means @ means
-
-    if len(taxa) <= dense_taxa:
-        covariance = to_dense(matrix.gram(), taxa) / samples - np.outer(means, means)
-        variances, vectors = np.linalg.eigh(covariance)
-    else:
-        variances, vectors = _leading_eigenpairs(
-            lambda axes: _gram_times(matrix, taxa, axes) / samples - np.outer(means, means @ axes),
-            len(taxa),
+    with Scope(spark) as scope:
+        features = materialize(hellinger_features(profile))
+        taxa, size = numbered_values(features, "taxon")
+        samples, measured = materialize_measured(
+            attach(features, taxa, ["taxon"])
+            .repartition(task_count(spark), "sample_id")
+            .groupBy("sample_id")
+            .agg(F.collect_list(F.struct("slot", "value")).alias("cells")),
+            count=F.count("*"),
+            squares=F.expr("sum(aggregate(cells.value, 0D, (total, x) -> total + x * x))"),
         )
-
-    axes, explained = np.zeros((len(taxa), AXES)), [0.0] * AXES
-    for axis, place in enumerate(np.argsort(-variances)[:AXES]):
-        if variances[place] > NO_VARIANCE:
-            axes[:, axis] = _toward_largest_loading(vectors[:, place])
-            explained[axis] = float(variances[place] / total_variance)
-    centre = (means @ axes).tolist()
-    return _project(matrix, taxa, axes).select(
-        F.col("row").alias("sample_id"),
-        *[(F.col(f"axis_{axis}") - centre[axis]).alias(f"pc{axis + 1}") for axis in range(AXES)],
-        *[F.lit(explained[axis]).alias(f"explained_{axis + 1}") for axis in range(AXES)],
-    )
+        means, axes, explained = np.zeros(size), np.zeros((size, AXES)), [0.0] * AXES
+        if count := measured["count"]:
+            means = _by_slot(samples.select(F.inline("cells")))[:, 0] / count
+            variances, vectors = _leading_eigenpairs(
+                lambda basis: _gram_times(samples, basis) / count - np.outer(means, means @ basis), size
+            )
+            for axis, place in enumerate(np.argsort(-variances)[:AXES]):
+                if variances[place] > NO_VARIANCE:
+                    axes[:, axis] = _toward_largest_loading(vectors[:, place])
+                    explained[axis] = variances[place] / (measured["squares"] / count - means @ means)
+
+        def place_samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                pc1, pc2 = (_times(*_cells(batch), axes, len(batch)) - means @ axes).T
+                yield pa.record_batch({"sample_id": batch["sample_id"], "pc1": pc1, "pc2": pc2})
+
+        shares = {f"explained_{axis + 1}": F.lit(float(explained[axis])) for axis in range(AXES)}
+        placed = samples.mapInArrow(place_samples, "sample_id string, pc1 double, pc2 double")
+        return scope.keep(placed.withColumns(shares))
 
 
 def _toward_largest_loading(axis: np.ndarray) -> np.ndarray:
@@ -65,34 +69,54 @@ def _toward_largest_loading(axis: np.ndarray) -> np.ndarray:
     return axis * np.sign(axis[is_largest][0])
 
 
-def _project(matrix: SparseMatrix, taxa: pa.ChunkedArray, basis: np.ndarray) -> DataFrame:
-    """X times `basis`, as `(row, axis_0, axis_1, ...)`."""
-    loadings = {f"axis_{axis}": values for axis, values in enumerate(basis.T)}
-    table = matrix.cells.sparkSession.createDataFrame(pa.table({"column": taxa, **loadings}))
-    sums = [F.sum(F.col("value") * F.col(name)).alias(name) for name in loadings]
-    return attach(matrix.cells, table, ["column"]).groupBy("row").agg(*sums)
+def _gram_times(samples: DataFrame, basis: np.ndarray) -> np.ndarray:
+    """X'X times `basis`, in one pass that shuffles only partial sums."""
+    names = [f"axis_{axis}" for axis in range(basis.shape[1])]
+    schema = ", ".join(["slot long", *(f"{name} double" for name in names)])
+    return _by_slot(samples.mapInArrow(partial(_partial_products, basis, names), schema))
+
+
+def _partial_products(
+    basis: np.ndarray, names: list[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows, slots, values = _cells(batch)
+        used, columns = np.unique(slots, return_inverse=True)
+        scores = _times(rows, slots, values, basis, len(batch))
+        yield pa.record_batch([used, *_times(columns, rows, values, scores, len(used)).T], ["slot", *names])
+
+
+def _cells(batch: pa.RecordBatch) -> list[np.ndarray]:
+    cells = batch["cells"]
+    return [column.to_numpy() for column in (cells.value_parent_indices(), *cells.flatten().flatten())]
 
 
-def _gram_times(matrix: SparseMatrix, taxa: pa.ChunkedArray, basis: np.ndarray) -> np.ndarray:
-    """X'X times `basis`."""
-    scores = _project(matrix, taxa, basis)
-    names = scores.columns[1:]
-    sums = [F.sum(F.col("value") * F.col(name)).alias(name) for name in names]
-    product = matrix.cells.join(scores, "row").groupBy("column").agg(*sums).toArrow()
-    return np.column_stack(product.sort_by("column").select(names).columns)
+def _times(
+    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, dense: np.ndarray, height: int
+) -> np.ndarray:
+    return np.column_stack([np.bincount(rows, values * axis[columns], height) for axis in dense.T])
+
+
+def _by_slot(parts: DataFrame) -> np.ndarray:
+    totals = parts.groupBy("slot").sum(*parts.columns[1:]).toArrow().sort_by("slot")
+    return np.column_stack(totals.columns[1:])
 
 
 def _leading_eigenpairs(
-    multiply: Callable[[np.ndarray], np.ndarray], size: int, width: int = 4 * AXES
+    multiply: Callable[[np.ndarray], np.ndarray], size: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Block Krylov iteration: widen a basis by the residuals until the leading pairs are exact."""
+    """Block Krylov iteration: widen a basis by the residuals until the leading pairs are exact.
+
+    A full basis is shrunk to its best directions first (thick restart).
+    """
     basis = images = np.zeros((size, 0))
-    directions = seeded_generator("ordination").standard_normal((size, width))
+    directions = seeded_generator("ordination").standard_normal((size, BLOCK_WIDTH))
     while True:
         fresh = np.linalg.qr(np.hstack([basis, directions]))[0][:, basis.shape[1] :]
         basis, images = np.hstack([basis, fresh]), np.hstack([images, multiply(fresh)])
         values, mixtures = np.linalg.eigh(basis.T @ images)
-        values, mixtures = values[-width:], mixtures[:, -width:]
-        directions = images @ mixtures - basis @ mixtures * values
-        if basis.shape[1] == size or np.linalg.norm(directions[:, -AXES:]) < 1e-11:
-            return values, basis @ mixtures
+        spans_all, kept = basis.shape[1] == size, slice(BLOCK_WIDTH - BASIS_WIDTH, None)
+        values, basis, images = values[kept], basis @ mixtures[:, kept], images @ mixtures[:, kept]
+        directions = (images - basis * values)[:, -BLOCK_WIDTH:]
+        if spans_all or np.linalg.norm(directions[:, -AXES:]) < 1e-11 * max(values[-1], 1):
+            return values, basis

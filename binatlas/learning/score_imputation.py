@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from binatlas.learning.evaluation import Evaluated, data_split
 from binatlas.operators.binning import first_summaries
-from binatlas.scratch import materialize
+from binatlas.scratch import materialize_measured
 
 logger = logging.getLogger(__name__)
 
@@ -25,11 +25,15 @@ def impute_bin_scores(summaries: DataFrame) -> Evaluated:
     duplicated, which is how scores penalise contamination. Scored bins whose `line_id` is divisible
     by 5 are held out, and the score is the root mean squared error on them.
     """
-    bins = materialize(
+    largest = F.greatest(*map(F.abs, ["bin_score", *MARKER_FEATURES]))
+    bins, measured = materialize_measured(
         first_summaries(summaries, ["bin_score", *MARKER_FEATURES])
         .dropna(subset=list(MARKER_FEATURES))
-        .withColumn("data_split", data_split(F.col("bin_score"), F.col("line_id") % 5 == 0))
+        .withColumn("data_split", data_split(F.col("bin_score"), F.col("line_id") % 5 == 0)),
+        corrupt=F.count_if(largest > LARGEST_VALUE),
     )
+    if measured["corrupt"]:
+        logger.warning("%d bins have measures that count as %g", measured["corrupt"], LARGEST_VALUE)
     duplicated = F.expr("least(greatest(redundant_scgs / greatest(unique_scgs, 1), 0), 1)")
     features = [*map(_bounded, MARKER_FEATURES), duplicated]
     model = _least_squares(bins.where("data_split = 'train'"), features, _bounded("bin_score"))

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +15,6 @@ from binatlas.scratch import materialize_measured
 # A task multiplies dense slices of about this many rows and columns: some 30 MB each.
 SLICE_ROWS = 4096
 SLICE_COLUMNS = 1024
-# A square matrix of up to this many columns, 128 MB, may be held in one place.
-DENSE_COLUMNS = 4096
 
 
 @dataclass(frozen=True)
@@ -61,17 +58,6 @@ class SparseMatrix:
         )
 
 
-def to_dense(gram: DataFrame, columns: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """The result of `SparseMatrix.gram` as a symmetric array, in the order of all its `columns`."""
-    if len(columns) > DENSE_COLUMNS:
-        raise ValueError(f"A dense matrix may have {DENSE_COLUMNS} columns, not {len(columns)}")
-    entries = gram.toArrow()
-    a, b = (pc.index_in(entries[side], columns).to_numpy() for side in ("column_a", "column_b"))
-    dense = np.zeros((len(columns), len(columns)))
-    dense[a, b] = dense[b, a] = entries["product"].to_numpy()
-    return dense
-
-
 def _multiply_tile(tile: pa.Table) -> pa.Table:
     low, high = (tile[name][0].as_py() for name in TILE)
     row, row_names = encode(tile["row"])

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from binatlas.scratch import materialize
+from binatlas.scratch import materialize, materialize_counted
 
 BAND = "_band"
 
@@ -73,6 +73,12 @@ def scan_in_order(
     return banded.join(borders, [*keys, BAND]).withColumns(results).drop(*per_band)
 
 
+def numbered_values(rows: DataFrame, column: str) -> tuple[DataFrame, int]:
+    """The distinct values of `column`, each with its `slot` from 0 in order, and their number."""
+    scanned = scan_in_order(rows.select(column).distinct(), [], [column], {"values": F.lit(1)})
+    return materialize_counted(scanned.select(column, F.col("values_before").alias("slot")))
+
+
 def _sum_before(value: Column, window: WindowSpec) -> Column:
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)
     return F.coalesce(F.try_sum(value).over(earlier), F.lit(0))

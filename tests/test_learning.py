@@ -69,15 +69,17 @@ def test_rare_communities_among_many_copies_get_their_own_type(spark, distinct):
     assert result.community_type.nunique() == distinct and result.squared_distance.max() < 1e-9
 
 
-@pytest.mark.parametrize("data, dense_taxa", [("sample_dir", 4096), ("awkward_dir", 0)])
-def test_ordination_equals_the_singular_value_decomposition(spark, request, data, dense_taxa):
-    data_dir, rank = request.getfixturevalue(data), "Family" if dense_taxa else "Genus"
+@pytest.mark.parametrize(
+    "data, rank", [("sample_dir", "Family"), ("sample_dir", "Species"), ("awkward_dir", "Genus")]
+)
+def test_ordination_equals_the_singular_value_decomposition(spark, request, data, rank):
+    data_dir = request.getfixturevalue(data)
     points = brute_force.hellinger_matrix(data_dir, rank)
     centred = points - points.mean()
     _, spreads, axes = np.linalg.svd(centred, full_matrices=False)
     scores = [centred @ axis * np.sign(axis[np.abs(axis).argmax()]) for axis in axes[:2]]
     explained = (spreads**2 / (spreads**2).sum())[:2].tolist()
-    result = ordinate(community.rank_profile(spark, data_dir, rank), dense_taxa)
+    result = ordinate(community.rank_profile(spark, data_dir, rank))
     assert_rows(result, [(*row, *explained) for row in zip(points.index, *scores)])
 
 
@@ -167,3 +169,12 @@ def test_the_network_of_realistic_studies_is_sparse(spark, sample_dir):
     edges = models.genus_association_network(spark, sample_dir).toPandas()
     assert 0 < len(edges) < 3 * len({*edges.genus_a, *edges.genus_b})
     assert (edges.genus_a < edges.genus_b).all() and edges.partial_correlation.between(-1, 1).all()
+
+
+def test_rare_genera_take_part_in_the_network(spark):
+    shares = np.random.default_rng(0).lognormal(-4, 0.1, size=(300, 30))
+    rows = [(str(sample), f"G{genus}", share) for (sample, genus), share in np.ndenumerate(shares)]
+    rows += [(str(sample), genus, 0.1) for sample in range(8) for genus in ("host", "parasite")]
+    registry = table(spark, [], "sample_id string, biome string, study_id string")
+    network = association_network(table(spark, rows, PROFILE), registry, penalty=0.3)
+    assert ("host", "parasite") in rows_of(network.select("genus_a", "genus_b"))

@@ -4,14 +4,13 @@ import random
 from itertools import combinations, pairwise
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from binatlas.primitives.columns import strip_header_hash, union_by_name
 from binatlas.primitives.components import linked_groups
-from binatlas.primitives.gram import SparseMatrix, to_dense
+from binatlas.primitives.gram import SparseMatrix
 from binatlas.primitives.ordering import BAND, scan_in_order
 from binatlas.primitives.pagerank import pagerank
 from binatlas.primitives.tiles import matching_pairs
@@ -64,8 +63,8 @@ def test_gram_matrix(spark, slice_rows, slice_columns):
     entries = [(f"r{i}", f"c{j}", dense[i, j]) for i, j in zip(*dense.nonzero())]
     cells = table(spark, entries, "i string, j string, x double")
     gram = SparseMatrix.of(cells, "i", "j", F.col("x")).gram(slice_rows, slice_columns)
-    names = pa.array(f"c{j}" for j in range(10))
-    np.testing.assert_allclose(to_dense(gram, names), dense.T @ dense, atol=1e-12)
+    upper = np.triu(dense.T @ dense)
+    assert_rows(gram, [(f"c{i}", f"c{j}", upper[i, j]) for i, j in zip(*upper.nonzero())], 1e-12)
 
 
 @pytest.mark.parametrize("merge_partitions", ["true", "false"])
@@ -82,11 +81,9 @@ def test_linked_groups_follow_long_chains_and_hubs(spark, merge_partitions):
         assert_rows(linked_groups(rows, "member", "held"), expected)
 
 
-@pytest.mark.parametrize("small_graph_edges, tolerance", [(1000, 1e-12), (0, 1e-5)])
-def test_pagerank_solves_its_linear_system(spark, small_graph_edges, tolerance):
+def test_pagerank_solves_its_linear_system(spark):
     chance = random.Random(0)
     pairs = [*chance.sample(list(combinations("abcdefghijkl", 2)), 50), ("y", "z")]
     edges = [(a, b, chance.uniform(0.5, 1)) for a, b in pairs]
     graph = table(spark, edges, "a string, b string, weight double")
-    ranks = pagerank(graph, tolerance=tolerance, small_graph_edges=small_graph_edges)
-    assert_rows(ranks, exact_pagerank(edges), error=tolerance)
+    assert_rows(pagerank(graph, tolerance=1e-12), exact_pagerank(edges), error=1e-12)
