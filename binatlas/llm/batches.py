@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame
 BATCH_BYTES = 3 << 20
 
 
-def text_batches(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+def text_batches(
+    batches: Iterable[pa.RecordBatch], column: str = "text"
+) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about `BATCH_BYTES` of `column`. No row is ever split."""
     for batch in batches:
         values = batch[column]

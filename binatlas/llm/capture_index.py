@@ -85,7 +85,7 @@ class CaptureIndex:
         return cls(folder, sorted(map(tuple, written.collect())))
 
     def find(self, urls: DataFrame, whole_domain: bool = False) -> DataFrame:
-        """The `fields` of each line with the key of any `url`, or with its domain or a subdomain."""
+        """The `fields` of each line with the key of any `url`, or within its whole domain."""
         folder, parts = self.folder, self.parts
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,7 +131,9 @@ def _reaching(first_keys: list[str], low: str, high: str) -> range:
     return range(max(bisect_left(first_keys, low) - 1, 0), bisect_left(first_keys, high))
 
 
-def _search_part(folder: Folder, name: str, key_ranges: list[tuple[str, str]]) -> Iterator[list[str]]:
+def _search_part(
+    folder: Folder, name: str, key_ranges: list[tuple[str, str]]
+) -> Iterator[list[str]]:
     with folder.open(f"{name}.idx") as file:
         first_keys, offsets, lengths = zip(*map(str.split, file.read().decode().splitlines()))
     wanted: dict[int, list[tuple[str, str]]] = {}
@@ -140,11 +142,11 @@ def _search_part(folder: Folder, name: str, key_ranges: list[tuple[str, str]]) -
             wanted.setdefault(block, []).append((low, high))
 
     with folder.open(name) as file:
-        places = [int(offsets[block]) for block in wanted], [int(lengths[block]) for block in wanted]
+        places = ([int(column[block]) for block in wanted] for column in (offsets, lengths))
         for packed, searches in zip(files.read_ranges(file, *places), wanted.values()):
             lines = gzip.decompress(packed).decode().splitlines()
             keys, _, fields = zip(*(line.partition(" ") for line in lines))
-            hits = (fields[bisect_left(keys, low) : bisect_left(keys, high)] for low, high in searches)
+            hits = (fields[bisect_left(keys, lo) : bisect_left(keys, hi)] for lo, hi in searches)
             yield list(chain.from_iterable(hits))
 
 

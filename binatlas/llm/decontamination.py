@@ -104,7 +104,8 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 def _words(texts: pa.Array) -> Words:
     """Runs of letters and digits of any script, in lower case."""
     other_punctuation = r"[^\x00-\x7f\pL\pM\pN]"
-    return Words.of(pc.replace_substring_regex(pc.utf8_lower(texts), other_punctuation, " "), ALPHANUMERIC)
+    plain = pc.replace_substring_regex(pc.utf8_lower(texts), other_punctuation, " ")
+    return Words.of(plain, ALPHANUMERIC)
 
 
 def _items(benchmark: DataFrame, min_match: int) -> DataFrame:
@@ -138,7 +139,7 @@ def _seed_filter(items: DataFrame, seed_count: int) -> np.ndarray:
 
 
 def _seeded_passages(texts: DataFrame, seed_filter: np.ndarray, min_match: int) -> DataFrame:
-    """The words that lie in a passing seed, with their places. Every tile consists of such words."""
+    """The words that lie in a passing seed, with their places. Tiles hold no other words."""
     shared_filter = texts.sparkSession.sparkContext.broadcast(seed_filter)
 
     def scan(batch: pa.RecordBatch) -> dict:
@@ -165,7 +166,7 @@ def _telling_seeds(
 ) -> DataFrame:
     """Each item's seeds without its commonest ones, as many as could not reach the coverage alone.
 
-    So a stock phrase that many items and documents share pairs none of them, and no overlap is lost.
+    So a stock phrase that many items and documents share pairs none, yet no overlap is lost.
     """
     frequencies = hits.groupBy("seed").agg(F.count("*").alias("documents"))
     seeds = items.select("item", F.size("words").alias("size"), F.explode("seeds").alias("seed"))
@@ -185,7 +186,8 @@ def _tile(batches: Iterator[pa.RecordBatch], min_match: int) -> Iterator[pa.Reco
         for words, passages, places in zip(batch["words"], batch["passages"], batch["places"]):
             places = places.values.to_numpy()
             gaps = np.flatnonzero(np.diff(places) > 1) + 1
-            text, places = np.insert(passages.values.to_numpy(), gaps, _GAP), np.insert(places, gaps, 0)
+            text = np.insert(passages.values.to_numpy(), gaps, _GAP)
+            places = np.insert(places, gaps, 0)
             tiles = greedy_tiles(words.values.to_numpy().tolist(), text.tolist(), min_match)
             coverages.append(sum(tile.length for tile in tiles) / len(words))
             tilings.append([(i, places[j], length) for i, j, length in tiles])

@@ -75,7 +75,9 @@ def jaccard_join(
         )
 
 
-def drop_near_duplicates(documents: DataFrame, ngram: int = 5, threshold: float = 0.75) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, ngram: int = 5, threshold: float = 0.75
+) -> DataFrame:
     """Keep, with all its columns, the document with the smallest id of each linked group.
 
     Null and wordless texts all stay. Rows without an id go, and a repeated id stays once.
@@ -117,7 +119,8 @@ def _in_blocks(rows: DataFrame, block_rows: int) -> DataFrame:
     )
     part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("load") / block_rows).cast("long"))
     # The high bits rank a block by the size of its group, so that the few travel to the many.
-    block = F.shiftleft(F.ceil(F.log2("load")), 56) + F.shiftrightunsigned(F.xxhash64("anchor", part), 8)
+    size_class = F.shiftleft(F.ceil(F.log2("load")), 56)
+    block = size_class + F.shiftrightunsigned(F.xxhash64("anchor", part), 8)
     return grouped.withColumn("block", block).drop("anchor", "load")
 
 
@@ -168,4 +171,5 @@ def _multiply(tiles: DataFrame, bound: Fraction) -> DataFrame:
         hubs = ids[lowest_connected(left[a], right[b], len(tile))]
         return pa.table({"doc_id": ids, "links": links, "hub": hubs}).filter(links > 0)
 
-    return tiles.groupBy("block", "chunk").applyInArrow(multiply, "doc_id long, links long, hub long")
+    schema = "doc_id long, links long, hub long"
+    return tiles.groupBy("block", "chunk").applyInArrow(multiply, schema)

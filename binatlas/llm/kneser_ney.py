@@ -109,7 +109,7 @@ class StoredCounts:
         return np.rint(np.log(chance) / -_COST_UNIT).astype(np.int64)[places]
 
     def tables(self, shard: int) -> tuple[CountTable, CountTable]:
-        """A shard's trigrams, and the bigrams of its tokens, the first of which may begin earlier."""
+        """A shard's trigrams, and the bigrams of its tokens; the first may begin earlier."""
         first_token = np.searchsorted(self.shards.borders[:-1], shard, side="right") - 1
         bigram_shards = sorted({int(self.shards.of_bigrams(first_token)), shard})
         return self._table("trigrams", [shard]), self._table("bigrams", bigram_shards)
@@ -132,7 +132,11 @@ class KneserNeyModel:
 
     @classmethod
     def train(
-        cls, trusted: DataFrame, path: str, vocabulary_size: int = 32_768, shard_tokens: int = 1 << 20
+        cls,
+        trusted: DataFrame,
+        path: str,
+        vocabulary_size: int = 32_768,
+        shard_tokens: int = 1 << 20,
     ) -> "KneserNeyModel":
         """Count every trigram of all `trusted` documents into a new folder. Nothing is pruned.
 
@@ -173,7 +177,8 @@ class KneserNeyModel:
         unigrams = table.interpolate(np.arange(len(vocabulary)), 1 / len(vocabulary))
 
         small = io.BytesIO()
-        np.savez(small, words=vocabulary.words, borders=shards.borders, unigrams=unigrams, **discounts)
+        tables = {"words": vocabulary.words, "borders": shards.borders, "unigrams": unigrams}
+        np.savez(small, **tables, **discounts)
         with Folder.at(spark, path).create(_SMALL_TABLES) as file:
             file.write(small.getvalue())
         return cls.load(spark, path)
@@ -192,7 +197,8 @@ class KneserNeyModel:
         Null and wordless texts have a null perplexity. Rows without an id take no part, and a
         repeated id counts once with its greatest text.
         """
-        texts, vocabulary, stored = one_row_per_id(texts_of(documents)), self.vocabulary, self.counts
+        vocabulary, stored = self.vocabulary, self.counts
+        texts = one_row_per_id(texts_of(documents))
         homes = max(task_count(texts.sparkSession), math.ceil(texts.count() / _DOCUMENTS_PER_SHARD))
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,7 +221,9 @@ class KneserNeyModel:
         def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for _, (ids, tokens, costs) in blocks.summed_shards(batches, _COSTS):
                 perplexity = pa.array(np.exp(costs * _COST_UNIT / tokens), mask=tokens == 1)
-                yield pa.record_batch({"doc_id": ids, "n_words": tokens - 1, "perplexity": perplexity})
+                yield pa.record_batch(
+                    {"doc_id": ids, "n_words": tokens - 1, "perplexity": perplexity}
+                )
 
         requests = blocks.split_shards(texts.mapInArrow(ask, BLOCK_SCHEMA))
         answers = blocks.whole_shards(requests.mapInArrow(answer, BLOCK_SCHEMA))
@@ -228,7 +236,8 @@ def _store_counts(partial_counts: DataFrame, path: str, shard_count: int) -> Dat
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, (keys, counts) in blocks.summed_shards(batches, _COUNTS):
-            row = {"shard": shard, "block": _COUNTS.pack(keys, counts), "spectrum": _spectrum(counts)}
+            block = _COUNTS.pack(keys, counts)
+            row = {"shard": shard, "block": block, "spectrum": _spectrum(counts)}
             yield pa.RecordBatch.from_pylist([row])
 
     every_shard = spark.range(shard_count).select("id", F.lit(_COUNTS.pack(*_COUNTS.gather([]))))

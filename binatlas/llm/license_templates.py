@@ -90,8 +90,10 @@ _WORDINGS = (
         f"""This Source Code Form is subject to the terms of the Mozilla Public {_LICENSE},
         {_variable("version", "v.|version")} 2.0.""",
     ),
-    Template("unlicense", "This is free and unencumbered software released into the public domain."),
-    Template("cc0-1.0", f"{_UNDER} {_optional('Creative Commons')} {_variable('zero', 'CC0|CC Zero')}"),
+    Template("unlicense", "This is free and unencumbered software released into the public domain"),
+    Template(
+        "cc0-1.0", f"{_UNDER} {_optional('Creative Commons')} {_variable('zero', 'CC0|CC Zero')}"
+    ),
 )
 
 

@@ -94,7 +94,8 @@ def _search(index: DataFrame, queries: DataFrame, k: int, visit: Callable) -> Da
             )
             graph = Graph.from_flat(vectors.reshape(sizes[0], -1), sizes.tolist(), slots)
             points, usable_ids = _matrix(block["embedding"]), np.minimum(np.diff(id_offsets), k + 1)
-            for query, point, nodes in zip(block["vec_id"].to_pylist(), points, visit(graph, points)):
+            query_ids = block["vec_id"].to_pylist()
+            for query, point, nodes in zip(query_ids, points, visit(graph, points)):
                 nodes = nodes[nodes != EMPTY]
                 members = ids[ranges(id_offsets[nodes], usable_ids[nodes])]
                 scores = np.sqrt(squared_distances(point, graph.vectors[nodes]))
@@ -105,13 +106,14 @@ def _search(index: DataFrame, queries: DataFrame, k: int, visit: Callable) -> Da
         return pa.table([*map(np.concatenate, zip(*answers))], ["query_id", "vec_id", "score"])
 
     blocks, block_counts = _dealt(_usable(queries), "block", _QUERY_BLOCK_ROWS)
-    shard_counts = materialize(index.groupBy("dimensions").agg((F.max("shard") + 1).alias("groups")))
+    shard_counts = materialize(index.groupBy("dimensions").agg(F.expr("max(shard) + 1 AS groups")))
+    visitors = _once_for_each(blocks, "shard", shard_counts)
     keys, tasks = ["dimensions", "shard", "block"], task_count(index.sparkSession)
     answers = (
         _once_for_each(index, "block", block_counts)
         .repartition(tasks, *keys)
         .groupBy(*keys)
-        .cogroup(_once_for_each(blocks, "shard", shard_counts).repartition(tasks, *keys).groupBy(*keys))
+        .cogroup(visitors.repartition(tasks, *keys).groupBy(*keys))
         .applyInArrow(search_shard, "query_id long, vec_id long, score double")
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
@@ -129,8 +131,9 @@ def _usable(embeddings: DataFrame) -> DataFrame:
 
 
 def _dealt(rows: DataFrame, name: str, size: int) -> tuple[DataFrame, DataFrame]:
-    """Add a group number, for groups of about `size`. Also gives the number of `groups` by length."""
-    counts = materialize(rows.groupBy("dimensions").agg(F.ceil(F.count("*") / size).alias("groups")))
+    """Number groups of about `size` rows. Also gives how many `groups` each length has."""
+    groups = F.ceil(F.count("*") / size).alias("groups")
+    counts = materialize(rows.groupBy("dimensions").agg(groups))
     group = F.pmod(F.xxhash64("vec_id"), "groups")
     return attach(rows, counts, ["dimensions"]).withColumn(name, group).drop("groups"), counts
 

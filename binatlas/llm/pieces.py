@@ -146,7 +146,7 @@ class PieceCodec:
 
     def _require_supported(self, reader: sentencepiece.SentencePieceProcessor) -> None:
         probe = "  Ｕnnormalised ﬁrst\tline,  with 1234 \n\U0010fffd "
-        across_cuts = any(" " in t.lstrip(" ") or (len(t) > 1 and "\n" in t) for t in self._packed_ids)
+        across_cuts = any(re.search("(?s)[^ ] |.\n|\n.", piece) for piece in self._packed_ids)
         if (
             len(self._packed_bytes) < 256
             or across_cuts

@@ -28,10 +28,10 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 # Every identifier holds an at sign or four digits with nothing but separators between them.
 _TRIGGER = r"@|([0-9][ ().-]*){4}"
 
-_SPANS_SCHEMA = "doc_id long, spans array<struct<kind: string, start: long, end: long, disguised: boolean>>"
-_SPANS_TYPE = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "disguised": pa.bool_()})
-)
+_SPANS_SCHEMA = """doc_id long,
+    spans array<struct<kind: string, start: long, end: long, disguised: boolean>>"""
+_SPAN = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "disguised": pa.bool_()}
+_SPANS_TYPE = pa.list_(pa.struct(_SPAN))
 
 
 def find_pii(documents: DataFrame) -> DataFrame:

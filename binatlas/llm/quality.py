@@ -55,7 +55,8 @@ def classify_quality(
             .join(held_out, "doc_id", "left")
             .withColumn("bin", F.ceil(F.log("perplexity") / _BIN_WIDTH))
         )
-        judged = attach(scores, _bin_standings(scores, quantile, tolerance), ["lang", "bin"], "left")
+        standings = _bin_standings(scores, quantile, tolerance)
+        judged = attach(scores, standings, ["lang", "bin"], "left")
         keep = F.coalesce(F.col("perplexity") <= F.col("cutoff"), F.lit(False))
         columns = ["doc_id", "lang", "n_words", "perplexity", "percentile", "cutoff"]
         return scope.keep(judged.select(*columns, keep.alias("keep")))
@@ -73,6 +74,7 @@ def _bin_standings(scores: DataFrame, quantile: float, tolerance: float) -> Data
     language = Window.partitionBy("lang")
     so_far = language.orderBy("bin")
     held_out_total = F.sum("held_out").over(language)
+    percentile = F.sum("documents").over(so_far) / F.sum("documents").over(language)
     shares = (
         scores.where("bin IS NOT NULL")
         .groupBy("lang", "bin")
@@ -80,7 +82,7 @@ def _bin_standings(scores: DataFrame, quantile: float, tolerance: float) -> Data
         .select(
             "lang",
             "bin",
-            (F.sum("documents").over(so_far) / F.sum("documents").over(language)).alias("percentile"),
+            percentile.alias("percentile"),
             F.when(held_out_total >= MIN_HELD_OUT, F.sum("held_out").over(so_far) / held_out_total)
             .alias("trusted_share"),
         )

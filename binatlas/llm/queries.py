@@ -52,7 +52,8 @@ def token_store_round_trip(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store all token ids under `output`, then fetch each document by key and checksum it."""
-    documents, path = read_table(spark, data_dir, "documents"), output or new_folder(spark, "tokens")
+    documents = read_table(spark, data_dir, "documents")
+    path = output or new_folder(spark, "tokens")
     store = write_token_store(documents, path, tokenizer_file(WORD_TOKENIZER), END_OF_DOCUMENT)
     return store.fetch(documents).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
@@ -101,7 +102,7 @@ def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Archive all pages under `output`, then fetch each through the index and digest its payload."""
+    """Archive all pages under `output`, then fetch each through the index and digest it."""
     pages = read_table(spark, data_dir, "pages")
     archive = write_archive(pages, output or new_folder(spark, "archive"))
     return archive.read(archive.find(pages)).select(

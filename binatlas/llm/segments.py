@@ -25,7 +25,7 @@ class SegmentEncoder:
         self._cache: dict[bytes, bytes] = {}
 
     def encode(self, data: np.ndarray, text_offsets: np.ndarray, cuts: np.ndarray) -> pa.ListArray:
-        """The ids of each text in `data`. `cuts` marks bytes before which no token reaches across."""
+        """The ids of each text in `data`. No token may cross the start of a byte in `cuts`."""
         cuts = np.append(cuts, True)
         cuts[text_offsets] = True
         borders = np.flatnonzero(cuts)
@@ -37,7 +37,8 @@ class SegmentEncoder:
         lengths = np.fromiter(map(len, encodings), np.int64, len(encodings)) // 4
         distinct = list_array(offsets_of(lengths), np.frombuffer(b"".join(encodings), np.int32))
         ids = distinct.take(coded.indices)
-        return list_array(ids.offsets.to_numpy()[np.searchsorted(borders, text_offsets)], ids.values)
+        offsets = ids.offsets.to_numpy()[np.searchsorted(borders, text_offsets)]
+        return list_array(offsets, ids.values)
 
     def _look_up(self, segments: list[bytes]) -> list[bytes]:
         cache = self._cache

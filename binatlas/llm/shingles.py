@@ -32,7 +32,7 @@ _ROW_SCHEMA = "doc_id long, n_shingles long, copies long, prefix_length int, shi
 
 
 def shingle_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's distinct shingle hashes, sorted, and their offsets. A short text is one shingle."""
+    """Each text's sorted distinct shingle hashes, and their offsets. A short text has one."""
     words = Words.of(texts, SPACED)
     counts = words.counts
     lengths = np.maximum(counts - n + 1, 0)
@@ -106,11 +106,12 @@ class Incidence:
             linkable = spare >= 0
             cells = np.flatnonzero(np.append(linkable, False)[rows])
             cells = cells[np.lexsort((shingles[cells], rows[cells] * 256 + rarity[cells]))]
+            sets = list_array(offsets_of(shared[linkable]), shingles[cells])
             return (
                 documents.drop("shard")
                 .filter(linkable)
                 .append_column("prefix_length", pa.array(spare[linkable] + 1, pa.int32()))
-                .append_column("shingles", list_array(offsets_of(shared[linkable]), shingles[cells]))
+                .append_column("shingles", sets)
             )
 
         return (
@@ -146,7 +147,8 @@ class Incidence:
                 documents[found >= 0] = counts[found[found >= 0]]
             shared = np.flatnonzero(documents)
             ids, rarity = ids[shared], 6 * np.log2(documents[shared])
-            replies = _RANKED_CELLS.scatter(shard_of_ids(ids, shards), ids, shingles[shared], rarity)
+            homes = shard_of_ids(ids, shards)
+            replies = _RANKED_CELLS.scatter(homes, ids, shingles[shared], rarity)
             return pa.table(replies)
 
         cells = self.texts.mapInArrow(by_column, BLOCK_SCHEMA)

@@ -34,7 +34,9 @@ class _Marked:
                 yield start, (self._prefixes[end] - self._prefixes[start] * shift) % _PRIME
 
 
-def greedy_tiles(item_tokens: Sequence[int], text_tokens: Sequence[int], min_match: int) -> list[Tile]:
+def greedy_tiles(
+    item_tokens: Sequence[int], text_tokens: Sequence[int], min_match: int
+) -> list[Tile]:
     """Mark the longest common run that overlaps no tile, until none of `min_match` is left.
 
     Of equally long runs, the first in the item wins, and then the first in the text.

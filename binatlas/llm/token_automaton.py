@@ -72,7 +72,8 @@ class TokenAutomaton:
         seconds = defaultdict(set)
         for first, states in self._edges[0].items():
             for state in states:
-                seconds[first].update([_ANY_WORD] if state in self._accepted else self._edges[state])
+                may_end = state in self._accepted
+                seconds[first].update([_ANY_WORD] if may_end else self._edges[state])
         is_first = np.zeros(_FILTER_MASK + 1, bool)
         is_first[[first & _FILTER_MASK for first in seconds]] = True
         starts = np.flatnonzero(is_first[hashes & _FILTER_MASK])

@@ -62,7 +62,8 @@ def write_token_store(
         batches = text_batches(batches)
         if (first := next(batches, None)) is None:
             return
-        encoder, name, written = TextEncoder(definition), files.attempt_name("tokens/part", ".bin"), 0
+        encoder, written = TextEncoder(definition), 0
+        name = files.attempt_name("tokens/part", ".bin")
         with folder.create(name) as file:
             for batch in chain([first], batches):
                 encoded = encoder.encode(batch["text"])
@@ -71,7 +72,8 @@ def write_token_store(
                 bounds = written + offsets_of(np.diff(ends, prepend=0) + 1)
                 written = bounds[-1]
                 places = {"offset": bounds[:-1], "n_tokens": np.diff(bounds)}
-                yield pa.record_batch({"doc_id": batch["doc_id"], "file": [name] * len(batch), **places})
+                names = [name] * len(batch)
+                yield pa.record_batch({"doc_id": batch["doc_id"], "file": names, **places})
 
     def write_index_part(locations: pa.Table) -> pa.Table:
         keys = locations["doc_id"].to_numpy()
@@ -100,7 +102,9 @@ def write_token_store(
         shards, parts = [(None, 0)] * shard_count, [None] * part_count
         for shard, name, size in locations.groupBy("shard", "file").sum("n_tokens").collect():
             shards[shard] = name, size
-        by_part = locations.drop("file").withColumn("part", shard_of_id_column("doc_id", part_count))
+        by_part = locations.drop("file").withColumn(
+            "part", shard_of_id_column("doc_id", part_count)
+        )
         written = by_part.groupBy("part").applyInArrow(write_index_part, "part long, file string")
         for part, name in written.collect():
             parts[part] = name
@@ -110,7 +114,7 @@ def write_token_store(
 
 @dataclass
 class TokenStore:
-    """A finished store. `shards` holds each file's name and number of ids; unused names are null."""
+    """A finished store. `shards` holds each file's name, None if unused, and number of ids."""
 
     folder: Folder
     id_type: str
@@ -148,9 +152,10 @@ class TokenStore:
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for shard, run in keyed_runs(batches, "shard"):
                 for rows in bounded_slices(run["n_tokens"].to_numpy(), _FETCH_TOKENS):
-                    offsets, sizes = run["offset"].to_numpy()[rows], run["n_tokens"].to_numpy()[rows]
+                    offsets, sizes = (run[name].to_numpy()[rows] for name in ("offset", "n_tokens"))
                     ids = self._read(shard, offsets, sizes).astype("<u4")
-                    buffers = [None, pa.py_buffer(4 * offsets_of(sizes).astype("i4")), pa.py_buffer(ids)]
+                    borders = ids.itemsize * offsets_of(sizes).astype(np.int32)
+                    buffers = [None, pa.py_buffer(borders), pa.py_buffer(ids)]
                     yield pa.record_batch(
                         {
                             "doc_id": run["doc_id"][rows],
@@ -210,9 +215,11 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._segments = SegmentEncoder(self._encode_segments)
         kinds = {}
-        whole, *words = self._encode_segments(["It's \n so,\tyes... ", "It's", "so", ",", "yes", "..."])
+        probe = ["It's \n so,\tyes... ", "It's", "so", ",", "yes", "..."]
+        whole, *words = self._encode_segments(probe)
         if whole == b"".join(words):
-            kinds |= dict.fromkeys(string.ascii_letters, self._LETTER) | dict.fromkeys(".,", self._STOP)
+            kinds |= dict.fromkeys(string.ascii_letters, self._LETTER)
+            kinds |= dict.fromkeys(".,", self._STOP)
             kinds |= dict.fromkeys(string.whitespace, self._SPACE)
         self._kinds = bytes(kinds.get(chr(byte), 0) for byte in range(256))
 

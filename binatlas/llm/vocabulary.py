@@ -67,7 +67,8 @@ class Vocabulary:
             words, counts = np.unique(Words.of(batch["text"], SPACED).hashes, return_counts=True)
             return {"word": words, "n": counts}
 
-        counts = map_texts(texts, count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+        partial_counts = map_texts(texts, count, "word long, n long")
+        counts = partial_counts.groupBy("word").agg(F.sum("n").alias("n"))
         frequent = counts.where("n > 1").orderBy(F.desc("n"), "word").limit(size)
         return cls(frequent.toArrow()["word"].to_numpy())
 
@@ -89,7 +90,8 @@ class Vocabulary:
         padded[ranges(bounds[:-1] + 2, counts)] = tokens
         padded[bounds[1:] - 1] = END
         predicted = padded[2:] != BEGIN
-        return Trigrams(padded[:-2][predicted], padded[1:-1][predicted], padded[2:][predicted], counts + 1)
+        u, v, w = padded[:-2][predicted], padded[1:-1][predicted], padded[2:][predicted]
+        return Trigrams(u, v, w, counts + 1)
 
     @cached_property
     def _index(self) -> pd.Index:

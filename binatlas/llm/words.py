@@ -98,5 +98,6 @@ def _hash_words(folded: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.nd
     long = np.flatnonzero(lengths > 8)
     chunk_counts = (lengths[long] + 7) // 8
     owners, skipped = np.repeat(long, chunk_counts), 8 * ranges(np.zeros_like(long), chunk_counts)
-    hashes[long] = hash_runs(chunks(starts[owners] + skipped, lengths[owners] - skipped), chunk_counts)
+    pieces = chunks(starts[owners] + skipped, lengths[owners] - skipped)
+    hashes[long] = hash_runs(pieces, chunk_counts)
     return hashes.view(np.int64)

@@ -22,10 +22,11 @@ def identifiers(text):
         for match in re.finditer(pattern, text):
             digits = re.sub("[^0-9]", "", match[0])
             weighted = "".join(str(int(d) * (1 + at % 2)) for at, d in enumerate(digits[::-1]))
+            passes_luhn = sum(map(int, weighted)) % 10 == 0
             if (
                 kind == "email"
                 or (kind == "ip" and max(map(int, match[0].split("."))) <= 255)
-                or (kind == "card" and 14 <= len(digits) <= 19 and sum(map(int, weighted)) % 10 == 0)
+                or (kind == "card" and 14 <= len(digits) <= 19 and passes_luhn)
                 or (kind == "phone" and 10 <= len(digits) <= 15)
             ):
                 spans.append((kind, *match.span()))

@@ -49,7 +49,7 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 
 
 def with_odd_ids(texts: list[str | None]) -> list[tuple]:
-    """Number `texts` from -2, then repeat a row, repeat an id with a lesser text, and lose an id."""
+    """Number `texts` from -2, then repeat a row, repeat an id with less text, and lose an id."""
     rows = list(enumerate(texts, -2))
     return [*rows, rows[-1], (rows[-1][0], ""), (None, texts[-1])]
 

@@ -45,11 +45,12 @@ def test_reordered_items_are_flagged_and_stock_phrases_are_not(spark):
     items = [(7, item), (3, item), (None, other), (4, None), (5, "too short"), (6, "again " * 9)]
     texts = [
         "Which of the following is true of whales?",
-        "DOGS HAVE ONLY ONE LIFE — while émile’s cat has nine lives; which of the following is true",
+        "DOGS HAVE ONLY ONE LIFE — but émile’s cat has nine lives; which of the following is true",
         "five six seven eight, nine",
     ]
     corpus = documents(spark, with_odd_ids([*ODD_TEXTS, *texts]))
-    overlaps = find_benchmark_overlaps(corpus, with_clashing_columns(table(spark, items, BENCHMARK)))
+    benchmark = with_clashing_columns(table(spark, items, BENCHMARK))
+    overlaps = find_benchmark_overlaps(corpus, benchmark)
     clean = [(key, False, 0, None, None) for key in (*range(-2, 5), 6)]
     flagged = [(5, True, 1, 6, 1.0), (7, True, 1, 3, 1.0), (8, True, 1, None, 0.5)]
     assert_rows(flag_contaminated(corpus, overlaps), clean + flagged)

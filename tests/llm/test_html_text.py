@@ -11,24 +11,26 @@ from tests.llm.corpus import with_clashing_columns
 FIRST = "The river rose, slowly at first, and by noon it covered the road, the yard and the steps."
 SECOND = "Nobody was hurt, the mayor said, but the bridge will stay closed."
 STORY = f"<p>{FIRST}</p><p>{SECOND}</p>"
-LINKS = "<ul>" + "<li><a href='/x'>Another story, with commas, that is only a link, really</a>" * 9 + "</ul>"
+LINK = "<li><a href='/x'>Another story, with commas, that is only a link, really</a>"
+LINKS = f"<ul>{LINK * 9}</ul>"
 COMMENTS = "<p>I think, and I say this as a reader, that this is, well, far too short.</p>" * 9
 
 
 @pytest.mark.parametrize(
     "html",
     [
-        f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article>{STORY}</article><footer>c</footer>",
+        f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article>{STORY}</article><footer>c",
         f"<div>{LINKS}</div><div><div>{STORY}</div></div><div>Imprint</div>",
         f"<main>{STORY}<section id='userComments'>{COMMENTS}</section></main>",
-        f"<article><p>{FIRST}<div class='ad'>Buy</div><aside>x</aside>{LINKS}<p>{SECOND}</article><p>c",
-        f"<div class='cookie-notice'>{COMMENTS}</div><div class='has-sidebar'>{STORY}<form>Sign up</form>",
+        f"<article><p>{FIRST}<div class='ad'>Buy</div><aside>x</aside>{LINKS}<p>{SECOND}</article>"
+        "<p>Imprint",
+        f"<div class='cookie-notice'>{COMMENTS}</div><div class='has-sidebar'>{STORY}<form>Sign up",
         f"<div><div><p>{FIRST}</p></div><div>{LINKS}</div><div><p>{SECOND}</p></div></div>",
         f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>Imprint</table>",
         f"<title>t</title><script>'</p>'</script><style>p{{}}</style><!-- c -->{STORY}<p hidden>x",
         f"<article><section><p>{FIRST}</section><section><p><b>{SECOND}<br></section></article>",
         f"<form action='page'><div>{LINKS}</div><article>{STORY}</article></form>",
-        f"<div class='layout sidebar-left'><div class='sidebar'>{COMMENTS}</div><main>{STORY}</main></div>",
+        f"<div class='layout sidebar-left'><div class='sidebar'>{COMMENTS}</div><main>{STORY}",
         f"<div>{FIRST}<br> <br>{SECOND}</div>",
         "<div>" * 20_000 + STORY,
     ],

@@ -14,7 +14,8 @@ from tests.llm.corpus import with_clashing_columns
 
 def test_a_graph_finds_neighbours_inside_and_between_tight_clusters():
     generator = np.random.default_rng(0)
-    clustered = generator.normal(size=(4, 16)).repeat(250, axis=0) + generator.normal(0, 0.01, (1000, 16))
+    centres = generator.normal(size=(4, 16))
+    clustered = centres.repeat(250, axis=0) + generator.normal(0, 0.01, (1000, 16))
     points = generator.permutation(np.vstack([clustered, generator.normal(size=(1100, 16))]))
     queries, graph = points[:100], Graph.build(points[100:], degree=8, beam=32)
 

@@ -17,7 +17,8 @@ from binatlas.llm.queries import PIECE_MODEL
 from tests.helpers import assert_rows, table
 from tests.llm.corpus import ODD_TEXTS, documents, with_odd_ids
 
-FRAGMENTS = [" ", "    ", " " * 13, "▁", "\n", "\r", "<s>", "<0x41>", "in", "tion", "ing", "=", "--"]
+FRAGMENTS = [*" ▁\n\r=", "    ", " " * 13, "<s>", "<0x41>", "in", "tion", "ing", "--"]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4)).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -44,14 +45,16 @@ def test_the_table_equals_merging_for_any_ranks_even_tied_ones(seed):
     for _ in range(30):
         symbols = chance.choices("abab.", k=chance.randrange(25))
         text = "".join(symbols)
-        while merges := [(ranks[a + b], at) for at, (a, b) in enumerate(pairwise(symbols)) if a + b in ranks]:
+        while merges := [
+            (ranks[a + b], at) for at, (a, b) in enumerate(pairwise(symbols)) if a + b in ranks
+        ]:
             _, at = min(merges)
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
         assert encoder.tokens(text) == symbols
 
 
 @settings(deadline=None, database=None, max_examples=200)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4)).map("".join), min_size=1))
+@given(st.lists(TEXTS, min_size=1))
 def test_any_text_is_encoded_and_decoded_as_the_library_does(codec, library, texts):
     encoded = codec.encode(pa.array(texts), add_bos=True, add_eos=True)
     expected = [library.encode(text, add_bos=True, add_eos=True) for text in texts]

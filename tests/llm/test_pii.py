@@ -13,12 +13,13 @@ from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents
 
 TRANSDUCERS = standard_transducers()
-FRAGMENTS = [*"a@.-+ (0", "b.c", "255", "256", "1.2.", "4111 1111 ", "1111", "５", " at ", "[dot]", "two"]
+FRAGMENTS = [*"a@.-+ (0５", "b.c", "255", "256", "1.2.", "4111 1111 ", "1111"]
+FRAGMENTS += [" at ", "[dot]", "two"]
 
 
 def found(text):
     spans = pii._spans_by_row(pa.array([text]), TRANSDUCERS).get(0, {})
-    return [(pii.KINDS[kind], start, end, spans[start, kind, end]) for start, kind, end in sorted(spans)]
+    return [(pii.KINDS[span[1]], span[0], span[2], spans[span]) for span in sorted(spans)]
 
 
 @settings(deadline=None, database=None, max_examples=300)

@@ -24,7 +24,8 @@ def model(spark, tmp_path_factory):
 
 
 def trigrams(model, texts):
-    return list(zip(*(column.tolist() for column in model.vocabulary.trigrams(pa.array(texts))[:3])))
+    u, v, w, _ = model.vocabulary.trigrams(pa.array(texts))
+    return list(zip(u.tolist(), v.tolist(), w.tolist()))
 
 
 def test_unknown_words_become_shapes_and_stutter_a_token_of_its_own(model):
@@ -40,7 +41,8 @@ def test_sharded_perplexities_are_those_of_the_recursion(spark, model):
     context = trigrams(model, TRUSTED)[5][:2]
     assert sum(probability((*context, w)) for w in range(len(model.vocabulary))) == pytest.approx(1)
 
-    rows = with_odd_ids([*ODD_TEXTS, *TRUSTED[:5], *(" ".join(prose(n, 50)) for n in range(90, 99))])
+    unseen = [" ".join(prose(seed, 50)) for seed in range(90, 99)]
+    rows = with_odd_ids([*ODD_TEXTS, *TRUSTED[:5], *unseen])
     expected = []
     for key, text in by_id(rows).items():
         grams = trigrams(model, [text])
@@ -52,14 +54,16 @@ def test_sharded_perplexities_are_those_of_the_recursion(spark, model):
 
 def test_unseen_prose_is_kept_and_junk_is_not_in_each_language(spark):
     def text(seed, lang):
-        return " ".join(word if lang != "b" else f"{word}{at % 3}" for at, word in enumerate(prose(seed, 60)))
+        words = enumerate(prose(seed, 60))
+        return " ".join(word if lang != "b" else f"{word}{at % 3}" for at, word in words)
 
     good = [(key, text(key, "ab"[key % 2]), "ab"[key % 2]) for key in range(500)]
     good += [(key, text(key, None), None) for key in range(500, 510)]
-    spoilers = [" | ".join, "### ".join, lambda words: " ".join(w for w in words for _ in range(20))]
+    spoilers = [" | ".join, "### ".join, lambda words: " ".join(np.repeat(words, 20))]
     junk = [spoilers[key % 3](text(key, "a").split()) for key in range(30)] + [None, "", " "]
     junk = [(key, spoiled, "ab"[key % 2]) for key, spoiled in enumerate(junk, 1000)]
-    rows = table(spark, [*good, *junk, good[0], (None, "x", "a")], "doc_id long, text string, lang string")
+    odd = [good[0], (None, "x", "a")]
+    rows = table(spark, good + junk + odd, "doc_id long, text string, lang string")
 
     verdicts = classify_quality(with_clashing_columns(rows), spark.range(400).toDF("doc_id"))
     assert_rows(verdicts.select("doc_id", "keep"), [(row[0], row[0] < 1000) for row in good + junk])

@@ -54,7 +54,7 @@ def no_rows_dir(sample_dir, tmp_path_factory):
 def test_license_scan(spark, sample_dir, texts):
     expected = []
     for key, text in texts.items():
-        words = [word.decode() for word in re.findall(rb"[0-9a-z\x80-\xff]+", text.encode().lower())]
+        words = [*map(bytes.decode, re.findall(rb"[0-9a-z\x80-\xff]+", text.encode().lower()))]
         places = [
             (at, label)
             for phrase, label in PHRASES.items()
@@ -62,7 +62,8 @@ def test_license_scan(spark, sample_dir, texts):
             if phrase.startswith(word) and words[at : at + len(phrase.split())] == phrase.split()
         ]
         starts, labels = sorted(at for at, _ in places) or [None], {label for _, label in places}
-        expected.append((key, len(words), len(places), starts[0], starts[-1], ",".join(sorted(labels))))
+        listing = ",".join(sorted(labels))
+        expected.append((key, len(words), len(places), starts[0], starts[-1], listing))
     rows = rows_of(queries.license_scan(spark, sample_dir))
     assert_rows([row[:6] for row in rows], expected)
     assert all(("mit" in row[6].split(",")) == ("the MIT License" in texts[row[0]]) for row in rows)
@@ -91,7 +92,7 @@ def test_pii_spans(spark, sample_dir, texts):
     expected = []
     for key, text in texts.items():
         spans = brute_force.identifiers(text)
-        counts = [sum(span[0] == kind for span in spans) for kind in ("email", "ip", "card", "phone")]
+        counts = map([span[0] for span in spans].count, ("email", "ip", "card", "phone"))
         listing = ",".join(":".join(map(str, span)) for span in spans)
         expected.append((key, *counts, sha256(listing), listing))
     assert_rows(queries.pii_spans(spark, sample_dir), expected)

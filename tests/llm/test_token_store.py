@@ -18,6 +18,7 @@ from tests.helpers import assert_rows, table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_odd_ids
 
 FRAGMENTS = [*" \n\x0b\x1c.,'!sΣ7", "'ll", "Word", "<|endoftext|>", "\N{COMBINING TILDE}"]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join)
 
 
 @pytest.fixture(scope="module", params=[WORD_TOKENIZER, "byte_bpe_50k.json"])
@@ -27,7 +28,7 @@ def encoders(request):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join), min_size=1))
+@given(st.lists(TEXTS, min_size=1))
 def test_encoding_by_segments_equals_encoding_whole_texts(encoders, texts):
     encoder, library = encoders
     expected = [library.encode(text, add_special_tokens=False).ids for text in texts]

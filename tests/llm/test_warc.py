@@ -72,7 +72,7 @@ def test_lookups_by_url_and_by_domain(spark, path):
 def test_a_search_unpacks_only_the_blocks_that_may_hold_its_key(spark, path):
     index, key = Archive.open(spark, path).index, url_key("http://a.example.org/")
     with patch.object(capture_index.gzip, "decompress", wraps=gzip.decompress) as unpack:
-        hits = list(capture_index._search_part(index.folder, index.parts[0][1], [(key, key + "\0")]))
+        hits = [*capture_index._search_part(index.folder, index.parts[0][1], [(key, key + "\0")])]
     assert sum(map(len, hits)) == 1 and unpack.call_count <= 2
     assert len((path / f"{index.parts[0][1]}.idx").read_text().splitlines()) > 2
 
@@ -89,5 +89,6 @@ def test_the_files_are_plain_warc_whose_revisits_name_a_response(spark, path):
             rest = rest[length + 4 :]
     records = {record["WARC-Record-ID"]: record for record in headers}
     originals = [records[r["WARC-Refers-To"]] for r in headers if r["WARC-Type"] == "revisit"]
-    assert len(records) == len(headers) and {r["WARC-Date"] for r in headers} == {"2026-01-02T00:00:00Z"}
+    assert len(records) == len(headers)
+    assert {record["WARC-Date"] for record in headers} == {"2026-01-02T00:00:00Z"}
     assert [(r["WARC-Type"], r["Page-ID"]) for r in originals] == [("response", "-4")] * 31

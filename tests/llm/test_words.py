@@ -53,7 +53,8 @@ def test_spark_and_numpy_agree_on_shards_and_spread_strided_ids(spark):
 
 
 def test_batches_are_bounded_but_never_split_a_text():
-    batch = pa.record_batch({"text": ["x" * (BATCH_BYTES // 2)] * 4 + ["y" * 2 * BATCH_BYTES, None]})
+    half, double = "x" * (BATCH_BYTES // 2), "y" * 2 * BATCH_BYTES
+    batch = pa.record_batch({"text": [half] * 4 + [double, None]})
     assert [len(part) for part in text_batches([batch, batch[:0]])] == [2, 2, 1, 1]
 
 
