@@ -43,7 +43,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace identifiers by placeholders and count `n_chars` anew. All rows and null texts stay."""
+    """Replace identifiers by placeholders and recount `n_chars`. All rows and null texts stay."""
     return redact_pii(docs)
 
 
