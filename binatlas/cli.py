@@ -107,7 +107,7 @@ def _parser() -> argparse.ArgumentParser:
     build = command("build", _build, "build and save the genome table of a delivery", delivery)
     build.add_argument("--format", choices=TABLE_NAMES, default="tsv")
     build.add_argument("--per-sample", action="store_true", help="take abundance within samples")
-    build.add_argument("--single-file", action="store_true", help="write text as one file, not parts")
+    build.add_argument("--single-file", action="store_true", help="write one text file, not parts")
     build.add_argument("--print-paths", action="store_true", help="print every expected file")
 
     load = command("load", _load, "load a delivery into stage tables, resumably", delivery)

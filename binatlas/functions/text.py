@@ -51,7 +51,7 @@ def resolved_path(path: Column) -> Column:
         can_go_up = F.coalesce(F.try_element_at(kept, F.lit(-1)) != "..", root != "")
         return (
             F.when(name.isin("", "."), kept)
-            .when((name == "..") & can_go_up, F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(0))))
+            .when((name == "..") & can_go_up, F.filter(kept, lambda _, at: at < F.size(kept) - 1))
             .otherwise(F.concat(kept, F.array(name)))
         )
 

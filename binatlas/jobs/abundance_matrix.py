@@ -16,7 +16,8 @@ from binatlas.sources.folder import Folder
 # A sample's shares in column order, with zeros before each, and after the last, for absent taxa.
 _SHARES_AS_TEXT = r"""concat(
     array_join(transform(shares, (cell, i) -> concat(
-        repeat('\t0.0', cell.place - if(i = 0, -1, shares[i - 1].place) - 1), '\t', cell.share)), ''),
+        repeat('\t0.0', cell.place - if(i = 0, 0, shares[i - 1].place + 1)),
+        '\t', cell.share)), ''),
     repeat('\t0.0', taxa - array_max(shares.place) - 1))"""
 
 
@@ -35,12 +36,14 @@ def export_abundance_matrix(profile: DataFrame, rank: str, output_folder: str) -
         name = F.concat(F.lit(RANK_PREFIXES[rank]), "taxon").alias("name")
         cells = materialize(profile.select("sample_id", name, "share"))
         header = materialize(cells.agg(F.sort_array(F.collect_set("name")).alias("names")))
-        places = header.select(F.size("names").alias("taxa"), F.posexplode("names").alias("place", "name"))
+        places = header.selectExpr("size(names) AS taxa", "posexplode(names) AS (place, name)")
         lines = (
             attach(cells, places, ["name"])
             .groupBy("sample_id", "taxa")
             .agg(F.sort_array(F.collect_list(F.struct("place", "share"))).alias("shares"))
-            .select("sample_id", F.concat(tsv.as_field(F.col("sample_id")), F.expr(_SHARES_AS_TEXT)))
+            .select(
+                "sample_id", F.concat(tsv.as_field(F.col("sample_id")), F.expr(_SHARES_AS_TEXT))
+            )
             .toDF("sample_id", "line")
         )
         heading = F.concat_ws("\t", F.lit("sample_id"), F.transform("names", tsv.as_field))
@@ -67,4 +70,5 @@ def read_abundance_matrix(spark: SparkSession, path: str) -> DataFrame:
         .selectExpr("sample_id", "posexplode(fields) AS (place, share)")
         .where("place > 0")
     )
-    return attach(cells, names, ["place"]).selectExpr("sample_id", "column_name", "double(share) share")
+    named = attach(cells, names, ["place"])
+    return named.select("sample_id", "column_name", F.col("share").cast("double"))

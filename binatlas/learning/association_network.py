@@ -66,7 +66,8 @@ def association_network(
         named = attach(attach(slopes, names, ["slot"]), names.toDF("other", "target"), ["target"])
         return scope.keep(
             named.groupBy(
-                F.least("taxon", "other").alias("genus_a"), F.greatest("taxon", "other").alias("genus_b")
+                F.least("taxon", "other").alias("genus_a"),
+                F.greatest("taxon", "other").alias("genus_b"),
             )
             .agg(
                 F.expr("count(*) = 2 AND min(slope) * max(slope) > 0 AS is_mutual"),
@@ -88,7 +89,8 @@ def _scatter_within_settings(rows: DataFrame, names: DataFrame) -> tuple[DataFra
     """
     logs = rows.withColumn("value", F.log1p(F.col("share") / PSEUDO_SHARE))
     sizes = logs.groupBy("setting").agg(F.count_distinct("sample_id").alias("samples"))
-    sums = logs.groupBy("setting", "taxon").agg(F.sum("value").alias("total")).join(sizes, "setting")
+    totals = logs.groupBy("setting", "taxon").agg(F.sum("value").alias("total"))
+    sums = totals.join(sizes, "setting")
     overall, between, (freedom,) = in_parallel(
         rows.sparkSession,
         lambda: SparseMatrix.of(logs, "sample_id", "taxon", F.col("value")).gram(),
@@ -104,8 +106,11 @@ def _scatter_within_settings(rows: DataFrame, names: DataFrame) -> tuple[DataFra
         F.sum("product").alias("row_sum"),
         F.expr("sum(if(owner = taxon, product, 0)) AS own"),
     )
-    sightings = logs.groupBy("taxon").agg(F.count("*").alias("seen"), F.expr("sum(value * value) squares"))
-    scatter = names.join(sightings, "taxon").join(cells.withColumnRenamed("owner", "taxon"), "taxon", "left")
+    sightings = logs.groupBy("taxon").agg(
+        F.count("*").alias("seen"), F.expr("sum(value * value) AS squares")
+    )
+    cells = cells.withColumnRenamed("owner", "taxon")
+    scatter = names.join(sightings, "taxon").join(cells, "taxon", "left")
     return materialize(scatter.fillna(0)), freedom
 
 
@@ -116,18 +121,20 @@ def _correlations(scatter: DataFrame, prior_samples: float) -> DataFrame:
     size = max(len(own), 1)
     offsets = row_sums / size - row_sums.sum() / size**2 / 2
     variances = own - 2 * offsets
-    spread = np.sqrt(np.where(variances > 1e-9 * squares, variances, np.inf) * (1 + prior_samples / seen))
+    variances = np.where(variances > 1e-9 * squares, variances, np.inf)
+    spread = np.sqrt(variances * (1 + prior_samples / seen))
 
     def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, slot in enumerate(batch["slot"].to_pylist()):
                 places, products = batch["cells"][at : at + 1].flatten().flatten()
-                row = np.bincount(places.to_numpy(), products.to_numpy(), size) - offsets - offsets[slot]
-                row /= spread * spread[slot]
+                row = np.bincount(places.to_numpy(), products.to_numpy(), size)
+                row = (row - offsets - offsets[slot]) / (spread * spread[slot])
                 row[slot] = 1
                 yield pa.record_batch({"slot": [slot], "correlations": [row]})
 
-    return scatter.select("slot", "cells").mapInArrow(complete, "slot long, correlations array<double>")
+    schema = "slot long, correlations array<double>"
+    return scatter.select("slot", "cells").mapInArrow(complete, schema)
 
 
 def _default_penalty(squared_correlations: float, size: int, freedom: int) -> float:

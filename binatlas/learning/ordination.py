@@ -47,12 +47,14 @@ def ordinate(profile: DataFrame) -> DataFrame:
         if count := measured["count"]:
             means = _by_slot(samples.select(F.inline("cells")))[:, 0] / count
             variances, vectors = _leading_eigenpairs(
-                lambda basis: _gram_times(samples, basis) / count - np.outer(means, means @ basis), size
+                lambda basis: _gram_times(samples, basis) / count - np.outer(means, means @ basis),
+                size,
             )
+            total_variance = measured["squares"] / count - means @ means
             for axis, place in enumerate(np.argsort(-variances)[:AXES]):
                 if variances[place] > NO_VARIANCE:
                     axes[:, axis] = _toward_largest_loading(vectors[:, place])
-                    explained[axis] = variances[place] / (measured["squares"] / count - means @ means)
+                    explained[axis] = variances[place] / total_variance
 
         def place_samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -83,12 +85,14 @@ def _partial_products(
         rows, slots, values = _cells(batch)
         used, columns = np.unique(slots, return_inverse=True)
         scores = _times(rows, slots, values, basis, len(batch))
-        yield pa.record_batch([used, *_times(columns, rows, values, scores, len(used)).T], ["slot", *names])
+        products = _times(columns, rows, values, scores, len(used))
+        yield pa.record_batch([used, *products.T], ["slot", *names])
 
 
 def _cells(batch: pa.RecordBatch) -> list[np.ndarray]:
     cells = batch["cells"]
-    return [column.to_numpy() for column in (cells.value_parent_indices(), *cells.flatten().flatten())]
+    columns = cells.value_parent_indices(), *cells.flatten().flatten()
+    return [column.to_numpy() for column in columns]
 
 
 def _times(

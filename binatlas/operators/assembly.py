@@ -62,9 +62,14 @@ class BinDepths:
 
     def summary(self) -> DataFrame:
         """Per sample and bin: length-weighted mean depth, lower median depth, and breadth."""
-        sums = {"contigs": "1", "length": "endpos", "bases": "meandepth * endpos", "covered": "covbases"}
+        sums = {
+            "contigs": F.lit(1),
+            "length": F.col("endpos"),
+            "bases": F.expr("meandepth * endpos"),
+            "covered": F.col("covbases"),
+        }
         return (
-            scan_in_order(self._rows, _SAMPLE_BIN, _BY_DEPTH, {n: F.expr(s) for n, s in sums.items()})
+            scan_in_order(self._rows, _SAMPLE_BIN, _BY_DEPTH, sums)
             .where("contigs_before = (contigs_total - 1) DIV 2")
             .selectExpr(
                 *_SAMPLE_BIN,

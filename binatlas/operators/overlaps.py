@@ -68,7 +68,8 @@ def _contested(claims: DataFrame) -> DataFrame:
     contested = materialize(rivals.where("claimants > 1"))
     roots = component_roots(contested.selectExpr("mag_id AS a", "hub AS b")).toDF("mag_id", "root")
     rank = F.struct((-F.col("bin_score")).alias("deficit"), "mag_id")
-    return attach(contested, roots, ["mag_id"]).select("root", "contig", "mag_id", rank.alias("rank"))
+    ranked = contested.select("contig", "mag_id", rank.alias("rank"))
+    return attach(ranked, roots, ["mag_id"])
 
 
 def _certain_winners(claims: DataFrame, chunk_claims: int) -> DataFrame:

@@ -32,8 +32,8 @@ def recruit_contigs(
 
     Pooled samples are mapped against every contig and every bin, so pairs must never become rows.
     Both are dealt into blocks, and a tile correlates two blocks by matrix products and emits only
-    what qualifies. A pair that shares `min_samples` must share one beyond the `min_samples - 1` most
-    crowded of its contig block, so only blocks that meet in another sample form a tile.
+    what qualifies. A pair that shares `min_samples` must share one beyond the `min_samples - 1`
+    most crowded of its contig block, so only blocks that meet in another sample form a tile.
     """
     spark = coverage.sparkSession
     with Scope(spark) as scope:
@@ -50,7 +50,9 @@ def recruit_contigs(
         )
         shared = materialize(_shared_samples(blocked_contigs, blocked_bins, min_samples))
         left, right = (
-            rows.join(shared, [block, "sample_id"]).repartition(task_count(spark), *_TILE).groupBy(*_TILE)
+            rows.join(shared, [block, "sample_id"])
+            .repartition(task_count(spark), *_TILE)
+            .groupBy(*_TILE)
             for rows, block in zip((blocked_contigs, blocked_bins), _TILE)
         )
 
@@ -110,7 +112,8 @@ def _correlate_tile(contigs: pa.Table, bins: pa.Table, min_samples: int, least:
     shared, sum_x, sum_y = in_x @ in_y.T, x @ in_y.T, in_x @ y.T
     squares_x, squares_y = shared * (x**2 @ in_y.T), shared * (in_x @ y.T**2)
     spread_x, spread_y = squares_x - sum_x**2, squares_y - sum_y**2
-    may_reach = shared * (x @ y.T) - sum_x * sum_y >= (least - 1e-4) * np.abs(spread_x * spread_y) ** 0.5
+    joint_spread = shared * (x @ y.T) - sum_x * sum_y
+    may_reach = joint_spread >= (least - 1e-4) * np.sqrt(np.abs(spread_x * spread_y))
     lost_digits = (spread_x < 1e-8 * squares_x) | (spread_y < 1e-8 * squares_y)
     has_depth = squares_x * squares_y > 0
     i, j = np.nonzero((shared >= min_samples) & has_depth & (may_reach | lost_digits))

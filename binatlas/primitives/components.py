@@ -85,7 +85,7 @@ def lowest_connected(a: np.ndarray, b: np.ndarray, node_count: int) -> np.ndarra
 
 
 def _stars(edges: DataFrame) -> DataFrame:
-    """`(node, hub)` for each chunk of edges that holds the node. Spark splits a hot node's edges."""
+    """`(node, hub)` for each chunk of edges that holds the node. Spark splits a hot node."""
     node_type = edges.schema["a"].dataType.simpleString()
     return (
         edges.select("a", "b", F.xxhash64("a").alias("rank_a"), F.xxhash64("b").alias("rank_b"))

@@ -24,7 +24,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     with Scope(edges.sparkSession) as scope:
         arcs = materialize(edges.selectExpr("stack(2, a, b, b, a) AS (node, target)", "weight"))
         nodes, node_count = materialize_counted(
-            arcs.groupBy("node").agg(F.count("*").alias("neighbours"), F.sum("weight").alias("total"))
+            arcs.groupBy("node").agg(F.expr("count(*) AS neighbours"), F.expr("sum(weight) total"))
         )
         # A move without a part carries a node's own values along, which saves a second join.
         moves = materialize(
@@ -45,7 +45,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
         return scope.keep(nodes.join(ranks, "node").select("node", "neighbours", "rank"))
 
 
-def _step(moves: DataFrame, ranks: DataFrame, damping: float, even: float, boost: float) -> DataFrame:
+def _step(
+    moves: DataFrame, ranks: DataFrame, damping: float, even: float, boost: float
+) -> DataFrame:
     own, own_before = (F.max(F.expr(f"if(part IS NULL, {c}, NULL)")) for c in ("rank", "before"))
     plain = (1 - damping) * even + damping * F.sum(F.col("rank") * F.col("part"))
     return (

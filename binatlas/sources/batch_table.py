@@ -55,7 +55,7 @@ class BatchTable:
     columns_vary: bool = False
 
     def next_batch_id(self) -> int:
-        newest = next((folder for folder in reversed(self._folders()) if self._counts(folder)), None)
+        newest = next(filter(self._counts, reversed(self._folders())), None)
         return newest.last + 1 if newest else 0
 
     def add(self, batch_id: int, rows: DataFrame) -> None:

@@ -189,7 +189,8 @@ def parse_blocks(
     """
     names = F.lit(list(columns))
     slots = F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
-    records = blocks.withColumns({"_slots": slots, "_others": F.array_except("header", names)}).select(
+    others = F.array_except("header", names)
+    records = blocks.withColumns({"_slots": slots, "_others": others}).select(
         "*", F.posexplode("records").alias("_index", "_record")
     )
     if kind.has_header:
@@ -202,13 +203,13 @@ def parse_blocks(
     ]
     if with_others:
         fields = F.expr("transform(_others, n -> get(_fields, int(array_position(header, n)) - 1))")
-        others = F.map_from_arrays("_others", F.transform(fields, tsv.missing_to_null))
-        values.append(others.alias(OTHER_COLUMNS))
+        by_name = F.map_from_arrays("_others", F.transform(fields, tsv.missing_to_null))
+        values.append(by_name.alias(OTHER_COLUMNS))
     return rows.select(*values, *kept, F.expr("start + _index AS _position"))
 
 
 def _further_names(files: DataFrame, kind: FileKind) -> tuple[list[str], bool]:
-    """The unusual header names that get a column, in order of appearance, and whether any do not."""
+    """The unusual header names that get a column, as they appear, and whether any do not."""
     loaded = files.where(_is_kind(kind) & (F.col("status") == "ok"))
     if kind == SUMMARY:
         loaded = loaded.where(F.array_contains("header", "bin"))

@@ -102,7 +102,9 @@ class FolderFiles:
         )
         return attach(blocks.select(*keys, "start", "records"), materialize(profiles), keys)
 
-    def _cuts_between_records(self, files: DataFrame, keys: list[str], total_bytes: int) -> DataFrame:
+    def _cuts_between_records(
+        self, files: DataFrame, keys: list[str], total_bytes: int
+    ) -> DataFrame:
         """Borders outside quotes, for those files whose quotes all close.
 
         Every block works out on its own what it does in either case. Chaining these answers, one
@@ -154,11 +156,12 @@ def _split(blocks: DataFrame) -> DataFrame:
         "first_record": tsv.fields(F.get(records, 0)),
         "first_block": F.when(F.array_size(records) > 0, F.col("start")),
     }
-    return blocks.withColumn("records", tsv.records(F.col("text"))).withColumns(profile).drop("text")
+    split = blocks.withColumn("records", tsv.records(F.col("text")))
+    return split.withColumns(profile).drop("text")
 
 
 def _describe_spans(
-    describe: Callable[..., dict], added: pa.Schema, batch_bytes: int, batches: Iterator[pa.RecordBatch]
+    describe: Callable, added: pa.Schema, batch_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Add what `describe` says of each span, yielding about `batch_bytes` of text at a time."""
     for batch in batches:
@@ -198,8 +201,9 @@ def _quoting(folder: Folder, file_path: str, start: int, stop: int) -> dict:
         if closes_at is None and not stays_open:
             closes_at = min(offset, size)
     # A record that ends with the block leaves the border to the next block.
-    is_own_border = closes_at is not None and closes_at < stop
-    return {"opens": opens, "stays_open": stays_open, "closes_at": closes_at if is_own_border else None}
+    if closes_at is not None and closes_at >= stop:
+        closes_at = None
+    return {"opens": opens, "stays_open": stays_open, "closes_at": closes_at}
 
 
 def _read_lines(folder: Folder, file_path: str, start: int, stop: int) -> tuple[int, int, bytes]:

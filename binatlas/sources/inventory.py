@@ -33,10 +33,11 @@ def list_read_files(spark: SparkSession, folder: str) -> DataFrame:
     if not storage.is_folder(spark, folder):
         raise FileNotFoundError(f"There is no folder {folder}")
     list_folders = partial(_list_folders, Folder.at(spark, folder))
+    schema = from_arrow_schema(_ENTRY)
     pending, levels = spark.sql("SELECT '' AS subfolder"), []
     while True:
         entries, found = materialize_measured(
-            pending.repartition(task_count(spark)).mapInArrow(list_folders, from_arrow_schema(_ENTRY)),
+            pending.repartition(task_count(spark)).mapInArrow(list_folders, schema),
             subfolders=F.count("subfolder"),
         )
         levels.append(entries.where("subfolder IS NULL").drop("subfolder"))

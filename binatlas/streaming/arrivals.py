@@ -54,7 +54,8 @@ class CoverageIngest(StreamJob):
 
         Columns beyond the usual ones are kept by name in the map `_other_columns`.
         """
-        return self._table("entries").read().where("status IS NULL").drop("status", "cause", "batch_id")
+        entries = self._table("entries").read()
+        return entries.where("status IS NULL").drop("status", "cause", "batch_id")
 
     def files(self) -> DataFrame:
         """Every file taken so far, with its latest status and, if it is not ok, the cause."""

@@ -33,7 +33,8 @@ class NewLinesJob(StreamJob):
         # This table is written last, so it either holds the batch or is as it was before it.
         if batch_id < seen.next_batch_id():
             return
-        place = {"word": F.shiftright("line_id", 6), "bit": F.expr("shiftleft(1L, int(line_id & 63))")}
+        bit = F.expr("shiftleft(1L, int(line_id & 63))")
+        place = {"word": F.shiftright("line_id", 6), "bit": bit}
         lines = arrived = materialize(batch.distinct()).withColumns(place)
         if batch_id:
             known = _any_seen(seen.rows_near(arrived))

@@ -32,7 +32,7 @@ def test_many_pooled_samples_are_correlated_in_tiles_not_as_pairs(spark):
     measured = table(spark, rows, "sample_id string, rname string, meandepth double").selectExpr(
         "*", "1 AS endpos", "1 AS covbases", "0 AS line_id", "timestamp_seconds(0) AS written_at"
     )
-    assignments = table(spark, [(f"c{n}", f"b{n}") for n in range(600)], "contig string, bin string")
+    assignments = spark.range(600).selectExpr("'c' || id AS contig", "'b' || id AS bin")
     stored_rows, store = [], recruitment.materialize
 
     def counting(rows):
@@ -45,7 +45,8 @@ def test_many_pooled_samples_are_correlated_in_tiles_not_as_pairs(spark):
     # Three blocks on each side make nine tiles of six samples, for 360,000 pairs.
     assert stored_rows == [3600] * 4 + [9 * 6]
     exact = np.corrcoef(np.log1p(depths))[600:, :600]
-    assert_rows(found, [(f"c{600 + i}", f"b{j}", 6, exact[i, j]) for i, j in np.argwhere(exact >= 0.95)])
+    close = np.argwhere(exact >= 0.95)
+    assert_rows(found, [(f"c{600 + i}", f"b{j}", 6, exact[i, j]) for i, j in close])
 
 
 def test_selection_is_the_greedy_one(spark, data_dir):

@@ -205,7 +205,9 @@ def test_a_quoted_line_break_in_the_manifest_is_part_of_its_value(spark, tmp_pat
     assert_rows(read_manifest(spark, manifest_path).select("folder"), [('two\n"lines"',), ("f",)])
 
 
-@pytest.mark.parametrize("load, per_line", [(load_binning, 2), (load_coverage, 1), (load_taxonomy, 1)])
+@pytest.mark.parametrize(
+    "load, per_line", [(load_binning, 2), (load_coverage, 1), (load_taxonomy, 1)]
+)
 def test_every_skipped_file_is_reported(spark, tmp_path, caplog, load, per_line):
     stages = ("BINNING", "COVERAGE", "GTDBTK")
     lines = [("S", stage, f"absent{number}") for number in range(150) for stage in stages]
@@ -221,7 +223,8 @@ def test_files_without_a_header_neither_stop_a_load_nor_lose_values(spark, tmp_p
     files["f/good_coverage.tsv"] = "#rname\tsample_id\nc1\tS\n"
     lines = [(sample, "COVERAGE", "f") for sample in [*range(260), "good"]]
     cells = {}
-    for row in load_coverage(spark, *write_delivery(tmp_path, lines, files)).drop(*PROVENANCE).collect():
+    coverage = load_coverage(spark, *write_delivery(tmp_path, lines, files))
+    for row in coverage.drop(*PROVENANCE).collect():
         values = row.asDict()
         cells |= values.pop(OTHER_COLUMNS) | {name: text for name, text in values.items() if text}
     expected = {f"a{n}.{field}": f"b{n}.{field}" for n in range(260) for field in range(9)}
@@ -271,8 +274,9 @@ def test_folders_and_packed_files_agree_on_roundabout_paths(spark, tmp_path):
     manifest_path, root = write_delivery(tmp_path, lines, files)
     packed = PackedFiles(table(spark, files.items(), "file_path string, file_text string"))
     for store in (packed, FolderFiles(Folder.at(spark, root))):
+        delivery = Delivery(read_manifest(spark, manifest_path), store)
         assert_rows(
-            Delivery(read_manifest(spark, manifest_path), store).audit.select("file_path", "status"),
+            delivery.audit.select("file_path", "status"),
             [("x/y/A_coverage.tsv", "ok")] * 3 + [("../x/y/A_coverage.tsv", "missing")],
         )
 
@@ -316,4 +320,5 @@ def test_a_reader_that_fails_late_leaves_neither_rows_nor_columns(spark, tmp_pat
     files = {f"study/{s}/binning/{s}_DASTool_summary.tsv": text for s, text in contents.items()}
     manifest_path, root = write_delivery(tmp_path, [(s, "BINNING", "") for s in "AB"], files)
     cells = load_summaries_by_layout(spark, manifest_path, root=root).cells()
-    assert_rows(cells.select("entry_no", "column_name", "cell_value"), [(1, "bin", "b1"), (1, "n", None)])
+    expected = [(1, "bin", "b1"), (1, "n", None)]
+    assert_rows(cells.select("entry_no", "column_name", "cell_value"), expected)

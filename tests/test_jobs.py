@@ -157,14 +157,16 @@ def test_validation_types_valid_rows_and_keeps_the_rest_unchanged(spark, awkward
 
 def test_the_abundance_matrix_has_one_exact_column_per_taxon(spark, awkward_dir, tmp_path):
     phylum_abundance_matrix(spark, awkward_dir, tmp_path)
-    text = "".join(part.read_text() for part in sorted(tmp_path.glob("phylum_abundance.tsv/part-*")))
+    parts = sorted(tmp_path.glob("phylum_abundance.tsv/part-*"))
+    text = "".join(part.read_text() for part in parts)
     matrix = pd.read_csv(io.StringIO(text), sep="\t", index_col="sample_id")
     assert list(matrix.columns) == ["p__", "p__ ", "p__Alpha", 'p__a.b`"\t', "p__alpha"]
     assert list(matrix.sum(axis=1)) == pytest.approx([1] * len(matrix))
 
 
 def test_the_abundance_matrix_takes_any_number_of_taxa(spark, tmp_path):
-    profile = spark.range(12_000).selectExpr("string(id % 2) sample_id", "string(id) taxon", "1D share")
+    columns = "string(id % 2) AS sample_id", "string(id) AS taxon", "1D AS share"
+    profile = spark.range(12_000).selectExpr(*columns)
     cells = export_abundance_matrix(profile, "Species", tmp_path)
     is_own = "int(int(substr(column_name, 4)) % 2 = int(sample_id))"
     assert cells.count() == cells.where(f"share = {is_own}").count() == 24_000
@@ -186,6 +188,6 @@ def test_empty_and_underscored_read_files_are_listed(spark, tmp_path):
         ("coverage_latest_upsert", "latest_coverage/*"),
     ],
 )
-def test_a_query_that_writes_puts_its_product_under_output(spark, awkward_dir, tmp_path, query, product):
+def test_a_query_puts_what_it_writes_under_output(spark, awkward_dir, tmp_path, query, product):
     main(["query", query, awkward_dir, "--output", str(tmp_path)])
     assert list(tmp_path.glob(f"{product}/part-*"))

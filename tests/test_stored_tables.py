@@ -110,7 +110,7 @@ def test_a_stopped_load_resumes_without_losing_or_doubling_rows(spark, tmp_path)
 def test_a_load_refuses_to_resume_once_a_finished_line_has_moved(spark, tmp_path):
     def load(samples):
         files = {f"f/{sample}_coverage.tsv": f"rname\n{sample}\n" for sample in samples}
-        delivery = write_delivery(tmp_path, [(sample, "COVERAGE", "f") for sample in samples], files)
+        delivery = write_delivery(tmp_path, [(name, "COVERAGE", "f") for name in samples], files)
         return ResumableLoad(spark, tmp_path / "tables").run(*delivery)
 
     load("AB")
