@@ -25,6 +25,12 @@ _HOST = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+# Numbers that stand side by side read as one too long. These take a number in its usual grouping.
+_GROUPED_CARD = re.compile(
+    r"(?<![0-9])(?:[0-9]{14,19}|(?<![0-9]-)[0-9]{4}"
+    r"(?:(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{4,5}))(?![0-9])"
+)
+_GROUPED_PHONE = re.compile(r"\+[0-9](?:[ ().-]{0,3}[0-9]){9,14}?(?![.-]?[0-9])")
 # Every identifier holds an at sign or four digits with nothing but separators between them.
 _TRIGGER = r"@|([0-9][ ().-]*){4}"
 
@@ -38,8 +44,9 @@ def find_pii(documents: DataFrame) -> DataFrame:
     """Locate personal data in every whole text, also where it is disguised. Needs no shuffle.
 
     The detectors read the text as it stands, and again after transducers have normalised
-    homoglyphs, spelled digits and forms such as `[at]` and ` dot `. What the second reading adds is
-    mapped back to the source characters and marked `disguised`.
+    homoglyphs, spelled digits and forms such as `[at]` and ` dot `. The second reading also tells
+    apart numbers that run into each other. What it adds is mapped back to the source characters and
+    marked `disguised`.
 
     Returns one row per input row: `doc_id` and `spans` (kind, start, end, disguised), in code
     points with the end excluded, by start and then in the order of `KINDS`. Spans may overlap. Null
@@ -63,6 +70,9 @@ def redact_pii(documents: DataFrame) -> DataFrame:
     texts stay null, and `n_chars`, if there is such a column, is counted anew.
     """
     transducers, column = standard_transducers(), documents.columns.index("text")
+    # Plain names, since the Arrow exchange takes a dot in a name for a nested field.
+    names = ["text" if at == column else f"_{at}" for at in range(len(documents.columns))]
+    rows = documents.toDF(*names)
 
     def redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
@@ -73,7 +83,7 @@ def redact_pii(documents: DataFrame) -> DataFrame:
             texts = pc.replace_with_mask(texts, touched, pa.array(masked, texts.type))
             yield batch.set_column(column, batch.schema.field(column), texts)
 
-    redacted = documents.mapInArrow(redact, documents.schema)
+    redacted = rows.mapInArrow(redact, rows.schema).toDF(*documents.columns)
     if "n_chars" in documents.columns:
         return redacted.withColumn("n_chars", F.length("text").cast("long"))
     return redacted
@@ -81,12 +91,14 @@ def redact_pii(documents: DataFrame) -> DataFrame:
 
 def _spans_by_row(texts: pa.Array, transducers: list[Transducer]) -> dict[int, dict[Span, bool]]:
     """The spans of each text that has any, and whether only the normalised text shows them."""
-    found = defaultdict(dict)
+    found, normalised = defaultdict(dict), normalise(texts, transducers)
     for row in pc.indices_nonzero(pc.match_substring_regex(texts, _TRIGGER)).to_pylist():
-        for span in _identifiers(texts[row].as_py()):
+        text = texts[row].as_py()
+        normalised.setdefault(row, (text, []))
+        for span in _identifiers(text):
             found[row][span] = False
-    for row, (text, alignments) in normalise(texts, transducers).items():
-        for start, kind, end in _identifiers(text):
+    for row, (text, alignments) in normalised.items():
+        for start, kind, end in _identifiers(text, split_numbers=True):
             # Undoing disguises is a guess, so it must yield a real host name: "5 @ 2.50" does not.
             if KINDS[kind] == "email" and not text[end - 2 : end].isalpha():
                 continue
@@ -96,15 +108,23 @@ def _spans_by_row(texts: pa.Array, transducers: list[Transducer]) -> dict[int, d
     return found
 
 
-def _identifiers(text: str) -> Iterator[Span]:
-    """The leftmost non-overlapping matches of each kind that pass its check, in linear time."""
+def _identifiers(text: str, split_numbers: bool = False) -> Iterator[Span]:
+    """The leftmost non-overlapping matches of each kind that pass its check, in linear time.
+
+    With `split_numbers`, a match that fails is searched for valid numbers within it.
+    """
     for start, end in _emails(text):
         yield start, KINDS.index("email"), end
-    checks = {"ip": (_IP, _is_ip), "card": (_CARD, _is_card), "phone": (_PHONE, _is_phone)}
-    for kind, (pattern, is_valid) in checks.items():
-        for match in pattern.finditer(text):
-            if is_valid(match[0]):
-                yield match.start(), KINDS.index(kind), match.end()
+    for kind, pattern, grouped, is_valid in (
+        ("ip", _IP, None, _is_ip),
+        ("card", _CARD, _GROUPED_CARD, _is_card),
+        ("phone", _PHONE, _GROUPED_PHONE, _is_phone),
+    ):
+        for whole in pattern.finditer(text):
+            look_inside = split_numbers and grouped and not is_valid(whole[0])
+            for match in grouped.finditer(text, *whole.span()) if look_inside else [whole]:
+                if is_valid(match[0]):
+                    yield match.start(), KINDS.index(kind), match.end()
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:

@@ -50,6 +50,11 @@ def test_disguised_identifiers_map_back_to_their_source_characters(kind, disguis
     assert found(f"{before}{disguised}; thanks") == [span]
 
 
+def test_numbers_that_run_into_each_other_are_told_apart():
+    text = "+1 (202) 555-0143 4111 1111 1111 1111 192.0.2.17"
+    assert found(text) == [("phone", 0, 17, True), ("card", 18, 37, True), ("ip", 38, 48, False)]
+
+
 @pytest.mark.parametrize(
     "text",
     ["Look at example.org today.", "We met at one, or at two. Someone paid 5 @ 2.50", "a dot b"],
@@ -72,7 +77,7 @@ def test_every_row_gets_its_spans(spark):
 
 def test_redaction_merges_overlaps_and_keeps_all_else(spark):
     texts = [None, "", "clean", "é 10.0.0.1@example.org, k [at] example.org or +1 202 555 0143."]
-    rows = documents(spark, enumerate(texts)).withColumn("n_chars", F.lit(0))
+    rows = documents(spark, enumerate(texts)).withColumns({"n_chars": F.lit(0), "a.b": F.lit(1)})
     redacted, masked = pii.redact_pii(rows), "é [EMAIL], [EMAIL] or [PHONE]."
     assert redacted.columns == rows.columns
     assert_rows(
