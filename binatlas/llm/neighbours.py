@@ -126,7 +126,7 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     )
     # Spark sorts NaN above infinity, so one comparison rules out both.
     sound = "forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"
-    rows = one_row_per_id(rows.where(sound), "vec_id", by="embedding")
+    rows = one_row_per_id(rows.where(sound), "vec_id", by=["embedding"])
     return rows.withColumn("dimensions", F.size("embedding"))
 
 

@@ -1,5 +1,6 @@
 """The corpus tables, and selecting their rows by id without moving the texts."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,16 +55,19 @@ class IdSet:
         return rows.join(ids, self.ids.columns, how).select(*map(quoted, rows.columns))
 
 
-def one_row_per_id(rows: DataFrame, key: str = "doc_id", by: str = "text") -> DataFrame:
+def one_row_per_id(
+    rows: DataFrame, key: str = "doc_id", by: Sequence[str] = ("text",)
+) -> DataFrame:
     """Drop rows without an id. Of rows with the same id, keep the one whose `by` is greatest.
 
-    `by` is a SQL expression. Only ids are shuffled, and the rows of those that repeat.
+    Only ids are shuffled, and the rows of those that repeat.
     """
     rows = rows.where(F.col(key).isNotNull())
     counts = rows.groupBy(key).agg(F.count("*").alias("copies"))
     repeated = IdSet.of(counts.where("copies > 1").select(key))
     if not repeated.size:
         return rows
-    whole_row = F.struct(*map(quoted, rows.columns))
-    chosen = repeated.select_from(rows).groupBy(key).agg(F.max_by(whole_row, F.expr(by)).alias("r"))
+    # Inside a struct, null is the least value instead of one that is passed over.
+    greatest = F.max_by(F.struct(*map(quoted, rows.columns)), F.struct(*by))
+    chosen = repeated.select_from(rows).groupBy(key).agg(greatest.alias("r"))
     return repeated.remove_from(rows).union(chosen.select("r.*"))

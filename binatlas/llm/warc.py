@@ -73,7 +73,7 @@ def write_archive(
     folder = files.new_store(spark, path)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     with Scope(spark):
-        pages = one_row_per_id(pages_of(pages), "page_id", by="struct(html, url)")
+        pages = one_row_per_id(pages_of(pages), "page_id", by=["html", "url"])
         marked = pages.join(_revisits(pages, min_revisit_bytes), "page_id", "left")
         written, count = materialize_counted(
             marked.mapInArrow(lambda batches: _write_file(batches, folder, date), _WRITTEN)

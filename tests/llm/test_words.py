@@ -66,3 +66,9 @@ def test_ids_are_broadcast_only_within_their_bound(spark, monkeypatch, limit, jo
         rest = tables.IdSet.of(spark.range(1, 3).toDF("doc_id")).remove_from(rows)
         assert join in executed_plan(rest)
     assert_rows(rest.select("doc_id", "text"), [(3, "c")])
+
+
+def test_a_repeated_id_keeps_one_whole_row_even_if_its_texts_are_null(spark):
+    rows = [(1, None), (1, None), (2, None), (2, "a"), (2, "b"), (3, "c"), (None, "d")]
+    unique = tables.one_row_per_id(documents(spark, rows)).select("doc_id", "text", "r")
+    assert_rows(unique, [(1, None, "extra"), (2, "b", "extra"), (3, "c", "extra")])
