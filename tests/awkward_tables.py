@@ -38,14 +38,14 @@ RUNS = ["R1", "R1_1", "r1", "R2", "R3", "R4", "R5", "R6", "R7", "R8\xa0", "R9#x"
 
 
 def write_awkward_tables(folder: Path, seed: int = 0) -> str:
-    return _write(folder, _Maker(seed).tables())
+    return write_tables(folder, _Maker(seed).tables())
 
 
 def write_empty_tables(folder: Path) -> str:
-    return _write(folder, {name: [] for name in COLUMNS})
+    return write_tables(folder, {name: [] for name in COLUMNS})
 
 
-def _write(folder: Path, tables: dict[str, list[tuple]]) -> str:
+def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
     for name, rows in tables.items():
         names = COLUMNS[name].split()
         schema = pa.schema((column, TYPES.get(column, pa.string())) for column in names)
