@@ -49,7 +49,9 @@ def find_benchmark_overlaps(
     Returns `doc_id`, `item_id`, `coverage` and `tiles`, longest first, with word positions from 0.
     Null texts and those under `min_match` words match nothing. Items with equal texts count once,
     under their smallest id. Documents without an id take no part, a repeated `doc_id` counts once
-    with its greatest text, and other columns are ignored.
+    with its greatest text, and other columns are ignored. Equally long tiles go by their place in
+    the item, then in the text. Texts of any length are read whole, and if either table is empty
+    there are no rows.
     """
     if not 0 < min_coverage <= 1 or min_match < 1:
         raise ValueError("Coverage must lie in (0, 1], and a tile must have a word")

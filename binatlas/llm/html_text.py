@@ -61,7 +61,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Blocks appear in page order, with white space collapsed and an empty line between them. One
     `<br>` is a space and two end a block. Broken markup of any depth is read leniently. Of equal
     scores the first wins. Null, empty and textless pages give an empty text; null ids and urls and
-    repeated rows pass through; other columns are ignored.
+    repeated rows pass through; other columns are ignored. Pages of any length are read whole, and
+    an empty table gives no rows.
     """
 
     def extract(batch: pa.RecordBatch) -> dict:

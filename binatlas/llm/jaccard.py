@@ -38,7 +38,7 @@ def jaccard_join(
     by links) and `n_links` (the other documents it links to, copies included). A similarity equal
     to the threshold links. Null and wordless texts have an empty set and link with nothing. Rows
     without an id take no part, a repeated id counts once with its greatest text, and other columns
-    are ignored.
+    are ignored. Texts of any length are read whole, and an empty table gives no rows.
     """
     if not 0 < threshold <= 1 or ngram < 1:
         raise ValueError("The threshold must lie in (0, 1], and a shingle must have a word")

@@ -34,7 +34,7 @@ def scan_licenses(
     only a mention, and the word range, counted from 0 with its end excluded) and `score`, which is
     1 with a notice, 0.5 with mentions alone and else 0. Overlapping matches are all listed. Null
     and empty texts have no words; null ids and repeated rows pass through; other columns are
-    ignored.
+    ignored. Texts of any length are read whole, and an empty table gives no rows.
     """
     templates = [*notices, *mentions]
     automaton = TokenAutomaton([template.markup for template in templates])

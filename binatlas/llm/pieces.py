@@ -30,8 +30,9 @@ def encode_pieces(
 ) -> DataFrame:
     """`(doc_id, ids)` for every input row, with the ids that the sentencepiece library gives.
 
-    A null or empty text gives only the start and end ids asked for. Null ids and repeated rows
-    pass through, and other columns are ignored. Nothing is shuffled.
+    A null or empty text gives only the start and end ids asked for. Null ids and repeated rows pass
+    through, and other columns are ignored. Nothing is shuffled. Of merges with equal scores the
+    leftmost comes first. Texts of any length are read whole, and an empty table gives no rows.
     """
 
     def encode(codec: PieceCodec, batch: pa.RecordBatch) -> dict:

@@ -51,6 +51,7 @@ def find_pii(documents: DataFrame) -> DataFrame:
     Returns one row per input row: `doc_id` and `spans` (kind, start, end, disguised), in code
     points with the end excluded, by start and then in the order of `KINDS`. Spans may overlap. Null
     and empty texts have none; null ids and repeated rows pass through; other columns are ignored.
+    Texts of any length are read whole, and an empty table gives no rows.
     """
     transducers = standard_transducers()
 

@@ -37,7 +37,7 @@ def classify_quality(
     language get equal verdicts. Null and wordless texts have no perplexity and are not kept. A null
     `lang` is a language like any other. Without trusted text the model is uniform and says little.
     Rows without an id take no part, a repeated id counts once with its greatest text, and other
-    columns are ignored.
+    columns are ignored. Texts of any length are read whole, and an empty table gives no rows.
     """
     spark = documents.sparkSession
     with Scope(spark) as scope:

@@ -157,11 +157,14 @@ def test_html_extraction(spark, sample_dir):
     "query",
     [
         queries.license_scan,
+        queries.near_duplicate_groups,
         queries.token_store_round_trip,
         queries.nearest_neighbours,
         queries.pii_spans,
+        queries.quality_verdicts,
         queries.sentencepiece_round_trip,
         queries.warc_round_trip,
+        queries.benchmark_contamination,
         queries.html_extraction,
         corpus_pipeline.run,
     ],
