@@ -3,10 +3,15 @@
 Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder with the `labels` and
 `benchmark` tables. All but the last return the columns they were given, extra ones included, and
 an empty table passes through each of them.
+
+    spark-submit corpus_pipeline.py TABLES OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
+from binatlas import storage
 from binatlas.llm.decontamination import drop_contaminated
 from binatlas.llm.jaccard import drop_near_duplicates
 from binatlas.llm.pieces import encode_pieces
@@ -16,6 +21,7 @@ from binatlas.llm.queries import PIECE_MODEL
 from binatlas.llm.segments import tokenizer_file
 from binatlas.llm.tables import read_table
 from binatlas.scratch import Scope, materialize
+from binatlas.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,11 +68,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each result is written as Parquet and read by the next."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to `documents`. Each result is written as Parquet and read by the next.
+
+    Only the last one stays: in `output`, which must not exist yet, or else in the shared folder.
+    """
     *cleaning, (_, last_stage) = STAGES
-    with Scope(spark) as scope:
+    output = output or new_folder(spark, "corpus")
+    with Scope(spark):
         docs = read_table(spark, sf_dir, "documents")
         for _, stage in cleaning:
             docs = materialize(stage(spark, docs, sf_dir))
-        return scope.keep(last_stage(spark, docs, sf_dir))
+        last_stage(spark, docs, sf_dir).write.parquet(output)
+    return spark.read.parquet(storage.literal(output))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens")
+    parser.add_argument("tables", help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="new folder for the token ids")
+    arguments = parser.parse_args()
+    print(f"Encoded {run(build_session(), arguments.tables, arguments.output).count()} documents")
