@@ -148,6 +148,9 @@ class _Maker(random.Random):
                 line = (self.pick(["", "A", "A", "A", "B"]), self.pick([sample]), stage, listed)
                 lines += [line] * self.choice([1, 1, 1, 1, 2])
             files.update({f"{folder}/{name}": text for name, text in self.files(sample).items()})
+            if sample:
+                summary = f"{sample}_DASTool_summary.tsv"
+                files[f"A/{sample}/binning/{summary}"] = files[f"{folder}/{summary}"]
         return [(2 * number + 5, *line) for number, line in enumerate(lines)], files
 
     def files(self, sample: str) -> dict[str, str]:
