@@ -96,12 +96,16 @@ def measure_genomes(sizes: DataFrame, bin_reads: DataFrame, scores: DataFrame) -
 def annotate_genomes(genomes: DataFrame, annotated: DataFrame) -> DataFrame:
     """One row per genome and classification, or one with null annotations if it has none.
 
-    This is a left join, but Spark cannot split the right side of one. Stated as an inner join plus
-    the unclassified rest, a genome with very many classifications spreads over many tasks.
+    This is a left join, but Spark cannot split the right side of one. Stated as an inner join in
+    which unclassified genomes meet one row of nulls, a genome with very many classifications
+    spreads over many tasks.
     """
-    named = annotated.where("mag_id IS NOT NULL")
-    unclassified = attach(genomes, named.select("mag_id").distinct(), ["mag_id"], "left_anti")
-    return attach(genomes, named, ["mag_id"]).unionByName(unclassified, allowMissingColumns=True)
+    named = annotated.where("mag_id IS NOT NULL").withColumnRenamed("mag_id", "classified")
+    names = named.select("classified").distinct()
+    flagged = genomes.join(names, F.expr("mag_id = classified"), "left")
+    nulls = genomes.sparkSession.range(0, 1, 1, 1).drop("id")
+    padded = named.unionByName(nulls, allowMissingColumns=True)
+    return attach(flagged, padded, ["classified"]).drop("classified")
 
 
 def complete_mags(candidates: DataFrame) -> DataFrame:
