@@ -33,6 +33,13 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those `settings` on which the session has made no choice. None may change a result."""
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to use for work that is far larger than the rows that describe it."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from binatlas import storage
 from binatlas.primitives.picking import latest_row
 from binatlas.scratch import Scope
+from binatlas.session import set_defaults
 from binatlas.sources.batch_table import BatchTable
 
 # Work through everything that has arrived, then stop.
@@ -44,9 +45,7 @@ class StreamJob:
             with Scope(self.spark):
                 self.apply_batch(batch, batch_id)
 
-        for name, value in STATE_DEFAULTS.items():
-            if stream.sparkSession.conf.get(name, None) is None:
-                stream.sparkSession.conf.set(name, value)
+        set_defaults(stream.sparkSession, STATE_DEFAULTS)
         return (
             stream.writeStream.outputMode(output_mode)
             .option("checkpointLocation", storage.child(self.folder, "checkpoint"))
