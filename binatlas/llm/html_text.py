@@ -28,7 +28,7 @@ _BLOCKS = _PARAGRAPHS | set(
 _ENDS = {"li": {"li"}, "tr": {"td", "th", "tr"}}
 _ENDS |= dict.fromkeys(("dd", "dt"), {"dd", "dt"}) | dict.fromkeys(("td", "th"), {"td", "th"})
 
-# Words in a class, id or role that mark page furniture, and those that mark the article.
+# Words in a class, id or role that mark page furniture.
 _FURNITURE_WORDS = set(
     "ad advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies dialog gdpr masthead modal navigation "
@@ -37,7 +37,9 @@ _FURNITURE_WORDS = set(
 )
 # These also name wrappers of a whole page, as in "sidebar-left", so an article inside still counts.
 _LAYOUT_WORDS = set("ads footer header menu nav navbar sidebar".split())
-_ARTICLE_WORDS = set("article content entry main post story".split())
+# Words that mark one story, and with them those that mark the content of a page.
+_STORY_WORDS = {"article", "entry", "post", "story"}
+_ARTICLE_WORDS = _STORY_WORDS | {"content", "main"}
 _STATE_CLASS = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
@@ -45,8 +47,8 @@ _HIDING_STYLE = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
 # The share of a paragraph's points that its parent, grandparent and so on receive.
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9)
 _ARTICLE_BONUS = 25
-# A sibling is kept with this share of the best container's points, or as plain paragraphs.
-_SIBLING_SHARE = 0.2
+# A sibling is kept with this share of the best container's points, or as a paragraph this long.
+_SIBLING_SHARE, _SIBLING_CHARACTERS = 0.2, 50
 # Text that is linked beyond this share is a menu.
 _MENU_DENSITY = 0.5
 
@@ -76,13 +78,20 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 @dataclass(eq=False)
 class _Element:
+    """`block` is the element itself or its nearest block. Flags named `in_...` are inherited.
+
+    Text in furniture is dropped. So is text in a suspect, unless an article inside it holds it.
+    """
+
     tag: str
     parent: "_Element | None" = None
     is_furniture: bool = False
     is_suspect: bool = False
     is_article: bool = False
     in_article: bool = False
+    in_story: bool = False
     in_link: bool = False
+    names: set[str] = field(default_factory=set)
     block: "_Element | None" = None
     children: list["_Element"] = field(default_factory=list)
     characters: int = 0
@@ -128,25 +137,37 @@ def main_text(html: str) -> str:
     return "\n\n".join(text for owner, text in tree.blocks if owner in kept)
 
 
-def _with_siblings(best: _Element) -> list[_Element]:
-    """Widen the best container over mere wrappers and to its article, then judge its siblings."""
+def _widened(best: _Element) -> _Element:
+    """Climb over mere wrappers, and from a section to the story that the markup says it is in."""
     top = best
     while top.parent and top.tag != "article":
         parent = top.parent.block
-        if not parent.in_article and parent.characters > top.characters:
+        is_section = parent.in_article or (parent.in_story and not top.is_article)
+        if not is_section and parent.characters > top.characters:
             break
         top = parent
-    if not top.parent:
-        return [top]
+    return top
+
 
-    def belongs(sibling: _Element) -> bool:
-        if top.tag in ("article", "main"):
-            return sibling.tag == top.tag and sibling.earned >= _SIBLING_SHARE * best.earned
+def _with_siblings(best: _Element) -> list[_Element]:
+    """The best container, the siblings that fit it, and whatever stands between those."""
+    top = _widened(best)
+    siblings = top.parent.block.children if top.parent else [top]
+    siblings = [e for e in siblings if e is top or e.link_density <= _MENU_DENSITY]
+    if top.tag in ("article", "main"):
+        return [e for e in siblings if e.tag == top.tag and e.earned >= _SIBLING_SHARE * top.earned]
+    own_place = siblings.index(top)
+
+    def fits(place: int, sibling: _Element) -> bool:
+        if sibling.tag in _HEADINGS:
+            return place < own_place
         if sibling.tag in _PARAGRAPHS:
-            return sibling.link_density <= _MENU_DENSITY
-        return sibling.earned >= _SIBLING_SHARE * best.score
+            return sibling.characters >= _SIBLING_CHARACTERS
+        is_alike = bool(top.names) and sibling.names == top.names
+        return is_alike or sibling.earned >= _SIBLING_SHARE * best.score
 
-    return [sibling for sibling in top.parent.block.children if sibling is top or belongs(sibling)]
+    places = [own_place, *(place for place, e in enumerate(siblings) if fits(place, e))]
+    return siblings[min(places) : max(places) + 1]
 
 
 class _Tree(HTMLParser):
@@ -214,7 +235,9 @@ class _Tree(HTMLParser):
             is_suspect=is_suspect and not is_article,
             is_article=(is_article or bool(words & _ARTICLE_WORDS)) and not parent.is_suspect,
             in_article=parent.in_article or tag == "article",
+            in_story=parent.in_story or tag == "main" or bool(words & _STORY_WORDS),
             in_link=parent.in_link or (tag == "a" and "href" in attributes),
+            names=words,
             block=parent.block,
         )
         if tag in _BLOCKS:

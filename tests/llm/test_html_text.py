@@ -47,6 +47,18 @@ def test_all_blocks_of_the_article_stay_in_order():
     assert main_text(html).split("\n\n") == blocks
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        f"<div class='post'><div>{STORY * 50}</div><div>The end.</div></div><div>Imprint</div>",
+        f"<div class='c7'>{STORY * 50}</div><div class='c7'>The end.</div><h3>More</h3><p>Imprint",
+    ],
+    ids=["marked story", "sections alike"],
+)
+def test_a_short_section_stays_with_a_long_one(html):
+    assert main_text(html).split("\n\n") == [FIRST, SECOND] * 50 + ["The end."]
+
+
 def test_the_first_of_equal_containers_wins():
     twin = "<section><div>Box</div><article><p>{}</p></article></section>"
     assert main_text(twin.format("left") + twin.format("ripe")) == "left"
