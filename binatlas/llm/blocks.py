@@ -11,12 +11,12 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from binatlas.llm.batches import runs_of
 
-BLOCK_SCHEMA = "shard long, block binary"
+BLOCK_SCHEMA = "shard int, block binary"
 RUN_BYTES = 8 << 20
 
 # Modulus and multiplier of a Lehmer generator, whose products fit into a signed 64-bit integer.
@@ -30,7 +30,7 @@ def shard_of_ids(ids: np.ndarray, shards: int) -> np.ndarray:
 
 def shard_of_id_column(ids: str, shards: int) -> Column:
     """`shard_of_ids` as a Spark expression."""
-    return F.pmod(F.col(ids), F.lit(_MODULUS)) * _MULTIPLIER % _MODULUS % shards
+    return (F.pmod(F.col(ids), F.lit(_MODULUS)) * _MULTIPLIER % _MODULUS % shards).cast("int")
 
 
 class Records:
@@ -50,7 +50,7 @@ class Records:
             self._pack(compressor, [column[start : start + length] for column in columns])
             for start, length in zip(starts, lengths)
         ]
-        targets = pa.array(shards[order[starts]], pa.int64())
+        targets = pa.array(shards[order[starts]], pa.int32())
         return pa.record_batch({"shard": targets, "block": pa.array(blocks, pa.binary())})
 
     def pack(self, *columns: np.ndarray) -> bytes:
@@ -79,6 +79,11 @@ class Records:
         return b"".join([*packed, stream.flush()])
 
 
+def one_task_per_shard(rows: DataFrame, shards: int) -> GroupedData:
+    """Group by shard. Hashing would give some tasks several shards and others none."""
+    return rows.repartitionById(shards, "shard").groupBy("shard")
+
+
 def whole_shards(blocks: DataFrame) -> DataFrame:
     """Bring all blocks of a shard together in one task."""
     return blocks.repartition("shard").sortWithinPartitions("shard")

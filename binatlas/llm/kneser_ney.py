@@ -237,10 +237,11 @@ def _store_counts(partial_counts: DataFrame, path: str, shard_count: int) -> Dat
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, (keys, counts) in blocks.summed_shards(batches, _COUNTS):
             block = _COUNTS.pack(keys, counts)
-            row = {"shard": shard, "block": block, "spectrum": _spectrum(counts)}
+            row = {"shard": np.int32(shard), "block": block, "spectrum": _spectrum(counts)}
             yield pa.RecordBatch.from_pylist([row])
 
-    every_shard = spark.range(shard_count).select("id", F.lit(_COUNTS.pack(*_COUNTS.gather([]))))
+    no_counts = _COUNTS.pack(*_COUNTS.gather([]))
+    every_shard = spark.range(shard_count).select(F.col("id").cast("int"), F.lit(no_counts))
     reduced = blocks.split_shards(partial_counts).mapInArrow(add_up, schema).drop("spectrum")
     totals = blocks.whole_shards(reduced.union(every_shard)).mapInArrow(add_up, schema)
     totals.write.partitionBy("shard").parquet(path)

@@ -14,7 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from binatlas.llm.batches import list_array, map_texts, offsets_of, ranges, runs_of, text_batches
-from binatlas.llm.blocks import BLOCK_SCHEMA, Records, shard_of_id_column, shard_of_ids
+from binatlas.llm.blocks import (
+    BLOCK_SCHEMA,
+    Records,
+    one_task_per_shard,
+    shard_of_id_column,
+    shard_of_ids,
+)
 from binatlas.llm.words import SPACED, Words, hash_runs
 from binatlas.scratch import materialize_measured
 from binatlas.session import task_count
@@ -114,11 +120,10 @@ class Incidence:
                 .append_column("shingles", sets)
             )
 
+        home = shard_of_id_column("doc_id", shards).alias("shard")
         return (
-            wanted.select("doc_id", "n_shingles", "copies")
-            .withColumn("shard", shard_of_id_column("doc_id", shards))
-            .groupBy("shard")
-            .cogroup(self._shared_cells(shards).groupBy("shard"))
+            one_task_per_shard(wanted.select("doc_id", "n_shingles", "copies", home), shards)
+            .cogroup(one_task_per_shard(self._shared_cells(shards), shards))
             .applyInArrow(assemble, _ROW_SCHEMA)
         )
 
@@ -152,7 +157,7 @@ class Incidence:
             return pa.table(replies)
 
         cells = self.texts.mapInArrow(by_column, BLOCK_SCHEMA)
-        return cells.groupBy("shard").applyInArrow(by_document, BLOCK_SCHEMA)
+        return one_task_per_shard(cells, shards).applyInArrow(by_document, BLOCK_SCHEMA)
 
 
 def _repeated(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -105,7 +105,7 @@ def write_token_store(
         by_part = locations.drop("file").withColumn(
             "part", shard_of_id_column("doc_id", part_count)
         )
-        written = by_part.groupBy("part").applyInArrow(write_index_part, "part long, file string")
+        written = by_part.groupBy("part").applyInArrow(write_index_part, "part int, file string")
         for part, name in written.collect():
             parts[part] = name
     files.write_manifest(folder, {"id_type": id_type, "shards": shards, "parts": parts})
