@@ -98,17 +98,19 @@ def write_token_store(
             .mapInArrow(write_shard, "doc_id long, file string, offset long, n_tokens long")
             .withColumn("shard", F.spark_partition_id())
         )
-        # The manifest takes one row per file.
-        shards, parts = [(None, 0)] * shard_count, [None] * part_count
-        for shard, name, size in locations.groupBy("shard", "file").sum("n_tokens").collect():
-            shards[shard] = name, size
         by_part = locations.drop("file").withColumn(
             "part", shard_of_id_column("doc_id", part_count)
         )
         written = by_part.groupBy("part").applyInArrow(write_index_part, "part int, file string")
-        for part, name in written.collect():
-            parts[part] = name
-    files.write_manifest(folder, {"id_type": id_type, "shards": shards, "parts": parts})
+        # The manifest takes one row per file.
+        parts, sizes = dict(written.collect()), locations.groupBy("shard", "file").sum("n_tokens")
+        shards = {shard: (name, size) for shard, name, size in sizes.collect()}
+    manifest = {
+        "id_type": id_type,
+        "shards": [shards.get(shard, (None, 0)) for shard in range(max(shards, default=0) + 1)],
+        "parts": [parts.get(part) for part in range(part_count)],
+    }
+    files.write_manifest(folder, manifest)
     return TokenStore.open(spark, path)
 
 
