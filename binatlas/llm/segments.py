@@ -1,22 +1,41 @@
-"""Encoding texts segment by segment, so that a frequent word is encoded once in a task."""
+"""Encoding texts segment by segment, so that a frequent word is seldom encoded again."""
 
 import os
 from collections.abc import Callable
+from typing import Generic, TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 from binatlas.llm.batches import list_array, offsets_of
 
-# A task remembers about this many segments, none longer than so many bytes.
+# A worker remembers about this many segments, none longer than so many bytes.
 CACHED_SEGMENTS, CACHED_SEGMENT_BYTES = 500_000, 64
 
+Encoder = TypeVar("Encoder")
+
 
 def tokenizer_file(name: str) -> str:
     """The path of a vocabulary file in the folder that `TOKENIZER_DIR` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+class PerWorker(Generic[Encoder]):
+    """Builds an encoder once in each Python worker, so that its cache outlasts a task.
+
+    A worker keeps its own copy of a broadcast value for as long as it runs tasks that use it.
+    """
+
+    def __init__(self, spark: SparkSession, build: Callable[[], Encoder]):
+        self._holder, self._build = spark.sparkContext.broadcast([]), build
+
+    def get(self) -> Encoder:
+        if not self._holder.value:
+            self._holder.value.append(self._build())
+        return self._holder.value[0]
+
+
 class SegmentEncoder:
     """A bounded cache in front of `encode`, which gives each segment's ids as 32-bit integers."""
 

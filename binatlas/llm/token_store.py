@@ -10,7 +10,6 @@ entry says where the ids lie.
 """
 
 import math
-import string
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import chain
@@ -23,11 +22,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from binatlas.llm import files
-from binatlas.llm.batches import bounded_slices, keyed_runs, offsets_of, text_batches, utf8_bytes
+from binatlas.llm.batches import bounded_slices, keyed_runs, offsets_of, text_batches
 from binatlas.llm.blocks import shard_of_id_column, shard_of_ids
 from binatlas.llm.perfect_hash import PerfectHash
-from binatlas.llm.segments import SegmentEncoder
+from binatlas.llm.segments import PerWorker
 from binatlas.llm.tables import one_row_per_id, texts_of
+from binatlas.llm.text_encoder import TextEncoder
 from binatlas.llm.words import mix
 from binatlas.scratch import Scope, materialize
 from binatlas.sources.folder import Folder
@@ -57,12 +57,13 @@ def write_token_store(
     folder = files.new_store(spark, path)
     largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
     id_type = "<u2" if largest_id < 1 << 16 else "<u4"
+    encoders = PerWorker(spark, lambda: TextEncoder(definition))
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = text_batches(batches)
         if (first := next(batches, None)) is None:
             return
-        encoder, written = TextEncoder(definition), 0
+        encoder, written = encoders.get(), 0
         name = files.attempt_name("tokens/part", ".bin")
         with folder.create(name) as file:
             for batch in chain([first], batches):
@@ -200,45 +201,3 @@ class TokenStore:
         with self.folder.open(self.shards[shard][0]) as file:
             ranges = files.read_ranges(file, (width * offsets).tolist(), (width * sizes).tolist())
             return np.frombuffer(b"".join(ranges), self.id_type)
-
-
-class TextEncoder:
-    """A tokenizer of the tokenizers library, applied to each distinct word once.
-
-    That is sound only if it splits at white space and drops it. Any other gets whole texts.
-    """
-
-    _SEGMENTS_PER_CALL = 500
-    _LETTER, _STOP, _SPACE = 1, 2, 3
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._segments = SegmentEncoder(self._encode_segments)
-        kinds = {}
-        probe = ["It's \n so,\tyes... ", "It's", "so", ",", "yes", "..."]
-        whole, *words = self._encode_segments(probe)
-        if whole == b"".join(words):
-            kinds |= dict.fromkeys(string.ascii_letters, self._LETTER)
-            kinds |= dict.fromkeys(".,", self._STOP)
-            kinds |= dict.fromkeys(string.whitespace, self._SPACE)
-        self._kinds = bytes(kinds.get(chr(byte), 0) for byte in range(256))
-
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        data, text_offsets = utf8_bytes(texts)
-        kinds = np.frombuffer((b"\0" + data.tobytes()).translate(self._kinds), np.uint8)
-        before, here = kinds[:-1], kinds[1:]
-        cuts = (here == self._SPACE) & (before != self._SPACE)
-        cuts |= (here == self._STOP) & (before == self._LETTER)
-        return self._segments.encode(data, text_offsets, cuts)
-
-    def _encode_segments(self, segments: list[str]) -> list[bytes]:
-        encodings = []
-        for first in range(0, len(segments), self._SEGMENTS_PER_CALL):
-            some = segments[first : first + self._SEGMENTS_PER_CALL]
-            result = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(result.ids, np.int32).tobytes()
-            bounds = (4 * np.searchsorted(result.word_ids, np.arange(len(some) + 1))).tolist()
-            encodings += [ids[start:end] for start, end in zip(bounds, bounds[1:])]
-        return encodings

@@ -13,11 +13,12 @@ from tokenizers import Tokenizer
 from binatlas.llm.perfect_hash import PerfectHash
 from binatlas.llm.queries import WORD_TOKENIZER
 from binatlas.llm.segments import tokenizer_file
-from binatlas.llm.token_store import TextEncoder, TokenStore, write_token_store
+from binatlas.llm.text_encoder import TextEncoder
+from binatlas.llm.token_store import TokenStore, write_token_store
 from tests.helpers import assert_rows, table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_odd_ids
 
-FRAGMENTS = [*" \n\x0b\x1c.,'!sΣ7", "'ll", "Word", "<|endoftext|>", "\N{COMBINING TILDE}"]
+FRAGMENTS = [*" \n\x0b\x1c.,'!#sÉß×÷µªΣ7", "'ll", "Word", "<|endoftext|>", "\N{COMBINING TILDE}"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join)
 
 
