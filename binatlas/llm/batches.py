@@ -7,6 +7,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from binatlas.session import set_defaults
 
 # Working arrays take about 25 times the text they describe, so this bounds a task's memory.
 BATCH_BYTES = 3 << 20
@@ -22,6 +25,24 @@ def text_batches(
         sizes = measure(values).fill_null(0).to_numpy()
         for part in bounded_slices(sizes, BATCH_BYTES):
             yield batch[part]
+            # Arrow would keep what the batch freed, where NumPy and Python cannot reuse it.
+            pa.default_memory_pool().release_unused()
+
+
+def stream_texts(
+    rows: DataFrame,
+    task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: StructType | str,
+    column: str = "text",
+) -> DataFrame:
+    """`mapInArrow` over bounded batches.
+
+    Spark's own batches may hold 64 MB, of which the JVM and Python each keep copies. So a session
+    that has set no limit of its own is given ours.
+    """
+    limit = {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)}
+    set_defaults(rows.sparkSession, limit)
+    return rows.mapInArrow(lambda batches: task(text_batches(batches, column)), schema)
 
 
 def map_texts(
@@ -30,9 +51,9 @@ def map_texts(
     """Apply `function`, which returns columns by name, to bounded batches of `rows`."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch(function(batch)) for batch in text_batches(batches, column))
+        return (pa.record_batch(function(batch)) for batch in batches)
 
-    return rows.mapInArrow(apply, schema)
+    return stream_texts(rows, apply, schema, column)
 
 
 def keyed_runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[Any, pa.RecordBatch]]:

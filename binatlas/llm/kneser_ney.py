@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from binatlas import storage
 from binatlas.llm import blocks
-from binatlas.llm.batches import map_texts, offsets_of, runs_of, text_batches
+from binatlas.llm.batches import map_texts, offsets_of, runs_of, stream_texts
 from binatlas.llm.blocks import BLOCK_SCHEMA, Records
 from binatlas.llm.tables import one_row_per_id, texts_of
 from binatlas.llm.vocabulary import Vocabulary, is_stand_in
@@ -148,7 +148,7 @@ class KneserNeyModel:
         shards = ShardMap(offsets_of(_total_tally(frequencies, len(vocabulary))) / shard_tokens)
 
         def trigram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in text_batches(batches):
+            for batch in batches:
                 u, v, w, _ = vocabulary.trigrams(batch["text"])
                 keys, counts = np.unique(_key(v, u, w), return_counts=True)
                 yield _COUNTS.scatter(shards.of_trigrams(_token(keys, 1), keys >> 32), keys, counts)
@@ -164,14 +164,14 @@ class KneserNeyModel:
             for _, run in blocks.shard_runs(batches):
                 yield pa.record_batch(_tally(_token(_COUNTS.gather(run)[0], 0)))
 
-        discounts, source = {}, texts
-        for order, count in (("trigrams", trigram_counts), ("bigrams", bigram_counts)):
-            partial_counts = source.mapInArrow(count, BLOCK_SCHEMA)
-            source = _store_counts(partial_counts, storage.child(path, order), len(shards))
-            spectrum = source.select(*(F.sum(F.col("spectrum")[k]) for k in range(4))).first()
-            discounts[order] = estimate_discounts(list(spectrum))
+        def store(order: str, partial_counts: DataFrame) -> DataFrame:
+            return _store_counts(partial_counts, storage.child(path, order), len(shards))
 
-        counts = _total_tally(source.mapInArrow(unigram_counts, _TALLY), len(vocabulary))
+        trigrams = store("trigrams", stream_texts(texts, trigram_counts, BLOCK_SCHEMA))
+        bigrams = store("bigrams", trigrams.mapInArrow(bigram_counts, BLOCK_SCHEMA))
+        discounts = {"trigrams": _discounts(trigrams), "bigrams": _discounts(bigrams)}
+
+        counts = _total_tally(bigrams.mapInArrow(unigram_counts, _TALLY), len(vocabulary))
         seen = np.flatnonzero(counts)
         table = CountTable(seen, counts[seen], estimate_discounts(_spectrum(counts)))
         unigrams = table.interpolate(np.arange(len(vocabulary)), 1 / len(vocabulary))
@@ -202,7 +202,7 @@ class KneserNeyModel:
         homes = max(task_count(texts.sparkSession), math.ceil(texts.count() / _DOCUMENTS_PER_SHARD))
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in text_batches(batches):
+            for batch in batches:
                 u, v, w, counts = vocabulary.trigrams(batch["text"])
                 ids = np.repeat(batch["doc_id"].to_numpy(), counts)
                 yield _REQUESTS.scatter(stored.shards.of_trigrams(u, v), ids, u, v, w)
@@ -225,7 +225,7 @@ class KneserNeyModel:
                     {"doc_id": ids, "n_words": tokens - 1, "perplexity": perplexity}
                 )
 
-        requests = blocks.split_shards(texts.mapInArrow(ask, BLOCK_SCHEMA))
+        requests = blocks.split_shards(stream_texts(texts, ask, BLOCK_SCHEMA))
         answers = blocks.whole_shards(requests.mapInArrow(answer, BLOCK_SCHEMA))
         return answers.mapInArrow(total, "doc_id long, n_words long, perplexity double")
 
@@ -248,6 +248,11 @@ def _store_counts(partial_counts: DataFrame, path: str, shard_count: int) -> Dat
     return spark.read.schema(schema).parquet(storage.literal(path))
 
 
+def _discounts(stored: DataFrame) -> np.ndarray:
+    spectrum = stored.select(*(F.sum(F.col("spectrum")[k]) for k in range(4))).first()
+    return estimate_discounts(list(spectrum))
+
+
 def _tally(tokens: np.ndarray) -> dict:
     counts = np.bincount(tokens)
     return {"token": np.flatnonzero(counts), "n": counts[counts > 0]}

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from binatlas.llm.batches import list_array, text_batches, utf8_bytes
+from binatlas.llm.batches import list_array, stream_texts, utf8_bytes
 from binatlas.llm.prefix_table import PrefixTableEncoder
 from binatlas.llm.segments import SegmentEncoder
 from binatlas.llm.tables import texts_of
@@ -171,8 +171,8 @@ def _with_codec(
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = None
-        for batch in text_batches(batches, column):
+        for batch in batches:
             codec = codec or PieceCodec(model)
             yield pa.record_batch({"doc_id": batch["doc_id"], **convert(codec, batch)})
 
-    return rows.mapInArrow(apply, f"doc_id long, {result_columns}")
+    return stream_texts(rows, apply, f"doc_id long, {result_columns}", column)

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from binatlas.llm.batches import map_texts, text_batches
+from binatlas.llm.batches import map_texts, stream_texts
 from binatlas.llm.deobfuscation import Transducer, normalise, standard_transducers
 from binatlas.llm.tables import texts_of
 
@@ -76,7 +76,7 @@ def redact_pii(documents: DataFrame) -> DataFrame:
     rows = documents.toDF(*names)
 
     def redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
+        for batch in batches:
             texts = batch["text"]
             found = _spans_by_row(texts.fill_null(""), transducers)
             masked = [_masked(texts[row].as_py(), sorted(found[row])) for row in sorted(found)]
@@ -84,7 +84,7 @@ def redact_pii(documents: DataFrame) -> DataFrame:
             texts = pc.replace_with_mask(texts, touched, pa.array(masked, texts.type))
             yield batch.set_column(column, batch.schema.field(column), texts)
 
-    redacted = rows.mapInArrow(redact, rows.schema).toDF(*documents.columns)
+    redacted = stream_texts(rows, redact, rows.schema).toDF(*documents.columns)
     if "n_chars" in documents.columns:
         return redacted.withColumn("n_chars", F.length("text").cast("long"))
     return redacted

@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from binatlas.llm.batches import list_array, map_texts, offsets_of, ranges, runs_of, text_batches
+from binatlas.llm.batches import list_array, map_texts, offsets_of, ranges, runs_of, stream_texts
 from binatlas.llm.blocks import (
     BLOCK_SCHEMA,
     Records,
@@ -137,7 +137,7 @@ class Incidence:
 
         def by_column(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hot_shingles = pd.Index(hot.value[0])
-            for batch in text_batches(batches):
+            for batch in batches:
                 shingles, offsets = shingle_sets(batch["text"], n)
                 ids = np.repeat(batch["doc_id"].to_numpy(), np.diff(offsets))
                 targets, is_hot = shingles % shards, hot_shingles.get_indexer(shingles) >= 0
@@ -156,7 +156,7 @@ class Incidence:
             replies = _RANKED_CELLS.scatter(homes, ids, shingles[shared], rarity)
             return pa.table(replies)
 
-        cells = self.texts.mapInArrow(by_column, BLOCK_SCHEMA)
+        cells = stream_texts(self.texts, by_column, BLOCK_SCHEMA)
         return one_task_per_shard(cells, shards).applyInArrow(by_document, BLOCK_SCHEMA)
 
 

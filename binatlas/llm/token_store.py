@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from binatlas.llm import files
-from binatlas.llm.batches import bounded_slices, keyed_runs, offsets_of, text_batches
+from binatlas.llm.batches import bounded_slices, keyed_runs, offsets_of, stream_texts
 from binatlas.llm.blocks import shard_of_id_column, shard_of_ids
 from binatlas.llm.perfect_hash import PerfectHash
 from binatlas.llm.segments import PerWorker
@@ -36,6 +36,7 @@ from binatlas.sources.folder import Folder
 ENTRY = np.dtype([("fingerprint", "<u8"), ("offset", "<u8"), ("shard", "<u4"), ("n_tokens", "<u4")])
 
 _FETCH_TOKENS = 1 << 20
+_WRITTEN = "doc_id long, file string, offset long, n_tokens long"
 _LOCATIONS = "doc_id long, shard long, offset long, n_tokens long"
 
 
@@ -60,7 +61,6 @@ def write_token_store(
     encoders = PerWorker(spark, lambda: TextEncoder(definition))
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = text_batches(batches)
         if (first := next(batches, None)) is None:
             return
         encoder, written = encoders.get(), 0
@@ -93,11 +93,9 @@ def write_token_store(
         count, text_bytes = texts.select(F.count("*"), F.sum(F.octet_length("text"))).first()
         shard_count = max(cores, math.ceil((text_bytes or 0) / shard_text_bytes))
         part_count = max(cores, math.ceil(count / index_part_keys))
+        ordered = texts.repartitionByRange(shard_count, "doc_id").sortWithinPartitions("doc_id")
         locations = materialize(
-            texts.repartitionByRange(shard_count, "doc_id")
-            .sortWithinPartitions("doc_id")
-            .mapInArrow(write_shard, "doc_id long, file string, offset long, n_tokens long")
-            .withColumn("shard", F.spark_partition_id())
+            stream_texts(ordered, write_shard, _WRITTEN).withColumn("shard", F.spark_partition_id())
         )
         by_part = locations.drop("file").withColumn(
             "part", shard_of_id_column("doc_id", part_count)

@@ -10,6 +10,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 from itertools import chain
 
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from binatlas.llm import files
-from binatlas.llm.batches import BATCH_BYTES, bounded_slices, keyed_runs, text_batches
+from binatlas.llm.batches import BATCH_BYTES, bounded_slices, keyed_runs, stream_texts
 from binatlas.llm.capture_index import CaptureIndex, target_uri, url_key
 from binatlas.llm.tables import one_row_per_id, pages_of
 from binatlas.llm.warc_records import Record, capture_record, info_record
@@ -76,7 +77,7 @@ def write_archive(
         pages = one_row_per_id(pages_of(pages), "page_id", by=["html", "url"])
         marked = pages.join(_revisits(pages, min_revisit_bytes), "page_id", "left")
         written, count = materialize_counted(
-            marked.mapInArrow(lambda batches: _write_file(batches, folder, date), _WRITTEN)
+            stream_texts(marked, partial(_write_file, folder=folder, date=date), _WRITTEN, "html")
         )
         responses = written.where("refers_to IS NULL").selectExpr(
             "page_id AS holder",
@@ -151,7 +152,6 @@ def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
 def _write_file(
     batches: Iterator[pa.RecordBatch], folder: Folder, date: str
 ) -> Iterator[pa.RecordBatch]:
-    batches = text_batches(batches, "html")
     if (first := next(batches, None)) is None:
         return
     name = files.attempt_name("warc/part", ".warc.gz")
