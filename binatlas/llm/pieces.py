@@ -6,7 +6,7 @@ a table lookup over whole batches.
 
 import re
 import struct
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from binatlas.llm.batches import list_array, stream_texts, utf8_bytes
 from binatlas.llm.prefix_table import PrefixTableEncoder
-from binatlas.llm.segments import SegmentEncoder
+from binatlas.llm.segments import PerWorker, SegmentEncoder
 from binatlas.llm.tables import texts_of
 from binatlas.primitives.columns import pick_columns
 
@@ -97,6 +97,7 @@ class PieceCodec:
             opening_surfaces.append(opening)
         # A text's first piece loses the space that encoding put before it.
         self._surfaces = pa.array(surfaces + opening_surfaces, pa.binary())
+        self._never_joined = _byte_pairs_outside(ranks)
         self._table = PrefixTableEncoder(ranks)
         self._segments = SegmentEncoder(self._encode_segments)
         self._require_supported(reader)
@@ -132,10 +133,9 @@ class PieceCodec:
             return pa.array([_INVALID_BYTE.sub("\ufffd", text) for text in escaped])
 
     def _cuts(self, data: np.ndarray) -> np.ndarray:
-        """Before each run of spaces and around each line break: no piece reaches across those."""
-        is_space, is_break = data == ord(" "), data == ord("\n")
-        cuts = is_break.copy()
-        cuts[1:] |= is_break[:-1] | (is_space[1:] & ~is_space[:-1])
+        """Between any two characters that no piece holds side by side, as at the end of a word."""
+        cuts = np.ones(len(data), bool)
+        cuts[1:] = self._never_joined.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         return cuts
 
     def _encode_segments(self, segments: list[str]) -> list[bytes]:
@@ -147,18 +147,23 @@ class PieceCodec:
 
     def _require_supported(self, reader: sentencepiece.SentencePieceProcessor) -> None:
         probe = "  Ｕnnormalised ﬁrst\tline,  with 1234 \n\U0010fffd "
-        across_cuts = any(re.search("(?s)[^ ] |.\n|\n.", piece) for piece in self._packed_ids)
         if (
             len(self._packed_bytes) < 256
-            or across_cuts
             or self.encode(pa.array([probe]))[0].as_py() != reader.encode(probe)
         ):
             raise ValueError(
-                "Only BPE models with byte fallback, a dummy prefix, no normalisation and "
-                "no pieces across white space are supported"
+                "The model must be BPE with byte fallback, a dummy prefix and no normalisation"
             )
 
 
+def _byte_pairs_outside(pieces: Iterable[str]) -> np.ndarray:
+    """For each of the 65,536 pairs of bytes: whether it lies inside no piece and no character."""
+    outside = np.ones((256, 256), bool)
+    data = np.frombuffer(b"\xff".join(piece.encode() for piece in pieces), np.uint8)
+    outside[data[:-1], data[1:]] = outside[:, 0x80:0xC0] = False
+    return outside.ravel()
+
+
 def _with_codec(
     rows: DataFrame,
     column: str,
@@ -168,11 +173,10 @@ def _with_codec(
 ) -> DataFrame:
     # A model file has a fixed size of a few MB at most, and travels with the task.
     model = Path(model_path).read_bytes()
+    codecs = PerWorker(rows.sparkSession, lambda: PieceCodec(model))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = None
         for batch in batches:
-            codec = codec or PieceCodec(model)
-            yield pa.record_batch({"doc_id": batch["doc_id"], **convert(codec, batch)})
+            yield pa.record_batch({"doc_id": batch["doc_id"], **convert(codecs.get(), batch)})
 
     return stream_texts(rows, apply, f"doc_id long, {result_columns}", column)

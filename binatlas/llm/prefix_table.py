@@ -22,23 +22,23 @@ class PrefixTableEncoder:
 
     def __init__(self, ranks: dict[str, float]):
         self._ranks = ranks
+        self._histories: dict[str, list[tuple[float, str, str]]] = {}
+        # For each token: whether it may follow each other token that it has met so far.
+        self._may_follow = {token: {} for token in ranks if len(token) > 1}
+        self._judged = 0
         self._matcher = ahocorasick.Automaton()
-        for token in ranks:
-            if len(token) > 1:
-                self._matcher.add_word(token, (token, len(token)))
+        for token, may_follow in self._may_follow.items():
+            self._matcher.add_word(token, (token, len(token) - 1, may_follow))
         self._matcher.make_automaton()
-        self._histories: dict[str, list[tuple[float, str, str]]] = {}
-        self._verdicts: dict[tuple[str, str], bool] = {}
 
     def tokens(self, text: str) -> list[str]:
         """The tokens of `text`. A character that joins no other is a token, known or not."""
         # last[i] ends the prefix of length i. It stays a single character if no longer token fits.
-        last, settled, verdicts = ["", *text], -1, self._verdicts
-        for end, (token, length) in self._matcher.iter(text):
+        last, settled = ["", *text], -1
+        for end, (token, reach, may_follow) in self._matcher.iter(text):
             if end != settled:
-                pair = last[end + 1 - length], token
-                verdict = verdicts.get(pair)
-                if verdict or (verdict is None and self._judge(*pair)):
+                verdict = may_follow.get(last[end - reach])
+                if verdict or (verdict is None and self._judge(last[end - reach], token)):
                     last[end + 1], settled = token, end
 
         tokens, position = [], len(text)
@@ -48,11 +48,13 @@ class PrefixTableEncoder:
         return tokens[::-1]
 
     def _judge(self, left: str, right: str) -> bool:
-        if len(self._verdicts) >= self.CACHED_PAIRS:
-            self._verdicts.clear()
+        self._judged += 1
+        if self._judged % self.CACHED_PAIRS == 0:
+            for may_follow in self._may_follow.values():
+                may_follow.clear()
         reachable = len(self._history(right)) == len(right)
         verdict = reachable and (not left or self._compatible(left, right))
-        self._verdicts[left, right] = verdict
+        self._may_follow[right][left] = verdict
         return verdict
 
     def _compatible(self, left: str, right: str) -> bool:
