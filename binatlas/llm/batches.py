@@ -16,14 +16,14 @@ BATCH_BYTES = 3 << 20
 
 
 def text_batches(
-    batches: Iterable[pa.RecordBatch], column: str = "text"
+    batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = BATCH_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about `BATCH_BYTES` of `column`. No row is ever split."""
+    """Cut batches so that each holds about `max_bytes` of `column`. No row is ever split."""
     for batch in batches:
         values = batch[column]
         measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
         sizes = measure(values).fill_null(0).to_numpy()
-        for part in bounded_slices(sizes, BATCH_BYTES):
+        for part in bounded_slices(sizes, max_bytes):
             yield batch[part]
             # Arrow would keep what the batch freed, where NumPy and Python cannot reuse it.
             pa.default_memory_pool().release_unused()

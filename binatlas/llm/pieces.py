@@ -15,13 +15,15 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from binatlas.llm.batches import list_array, stream_texts, utf8_bytes
+from binatlas.llm.batches import list_array, stream_texts, text_batches, utf8_bytes
 from binatlas.llm.prefix_table import PrefixTableEncoder
 from binatlas.llm.segments import PerWorker, SegmentEncoder
 from binatlas.llm.tables import texts_of
 from binatlas.primitives.columns import pick_columns
 
 SPACE_SYMBOL = "▁"
+# Segments are short and results large, so less text than usual is taken at a time.
+SLICE_BYTES, CACHED_SEGMENTS = 1_600_000, 320_000
 _INVALID_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -99,7 +101,7 @@ class PieceCodec:
         self._surfaces = pa.array(surfaces + opening_surfaces, pa.binary())
         self._never_joined = _byte_pairs_outside(ranks)
         self._table = PrefixTableEncoder(ranks)
-        self._segments = SegmentEncoder(self._encode_segments)
+        self._segments = SegmentEncoder(self._encode_segments, CACHED_SEGMENTS)
         self._require_supported(reader)
 
     def encode(self, texts: pa.Array, add_bos: bool = False, add_eos: bool = False) -> pa.ListArray:
@@ -176,7 +178,7 @@ def _with_codec(
     codecs = PerWorker(rows.sparkSession, lambda: PieceCodec(model))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_batches(batches, column, SLICE_BYTES):
             yield pa.record_batch({"doc_id": batch["doc_id"], **convert(codecs.get(), batch)})
 
     return stream_texts(rows, apply, f"doc_id long, {result_columns}", column)

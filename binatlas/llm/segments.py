@@ -10,8 +10,8 @@ from pyspark.sql import SparkSession
 
 from binatlas.llm.batches import list_array, offsets_of
 
-# A worker remembers about this many segments, none longer than so many bytes.
-CACHED_SEGMENTS, CACHED_SEGMENT_BYTES = 500_000, 64
+# Longer segments are not worth remembering.
+CACHED_SEGMENT_BYTES = 64
 
 Encoder = TypeVar("Encoder")
 
@@ -39,8 +39,8 @@ class PerWorker(Generic[Encoder]):
 class SegmentEncoder:
     """A bounded cache in front of `encode`, which gives each segment's ids as 32-bit integers."""
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
-        self._encode = encode
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], capacity: int = 500_000):
+        self._encode, self._capacity = encode, capacity
         self._cache: dict[bytes, bytes] = {}
 
     def encode(self, data: np.ndarray, text_offsets: np.ndarray, cuts: np.ndarray) -> pa.ListArray:
@@ -61,7 +61,7 @@ class SegmentEncoder:
 
     def _look_up(self, segments: list[bytes]) -> list[bytes]:
         cache = self._cache
-        if len(cache) > CACHED_SEGMENTS:
+        if len(cache) > self._capacity:
             # Frequent segments come early, so the newer half makes room.
             for _ in range(len(cache) // 2):
                 cache.popitem()

@@ -10,7 +10,7 @@ import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from binatlas.llm import segments
+from binatlas.llm import pieces, segments
 from binatlas.llm.pieces import PieceCodec, decode_pieces, encode_pieces
 from binatlas.llm.prefix_table import PrefixTableEncoder
 from binatlas.llm.queries import PIECE_MODEL
@@ -62,9 +62,10 @@ def test_any_text_is_encoded_and_decoded_as_the_library_does(codec, library, tex
     assert codec.decode(encoded).to_pylist() == [library.decode(ids) for ids in expected]
 
 
-def test_joined_pieces_and_runs_of_spaces_survive_a_tiny_cache(codec, library, monkeypatch):
-    monkeypatch.setattr(segments, "CACHED_SEGMENTS", 50)
-    chance = random.Random(0)
+def test_joined_pieces_and_runs_of_spaces_survive_a_tiny_cache(model_path, library, monkeypatch):
+    monkeypatch.setattr(pieces, "CACHED_SEGMENTS", 50)
+    monkeypatch.setattr(PrefixTableEncoder, "CACHED_PAIRS", 5000)
+    chance, codec = random.Random(0), PieceCodec(Path(model_path).read_bytes())
     texts = ["a" + " " * spaces + "b" for spaces in range(70)]
     texts += [library.decode(chance.sample(range(259, 32_000), 40)) for _ in range(200)]
     for some in (texts[:150], texts[100:]):
