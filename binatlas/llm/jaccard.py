@@ -4,14 +4,16 @@ With `A` the document-by-shingle incidence matrix, `A @ A.T` holds every overlap
 one row, and size-derived bounds remove the rows that cannot reach the threshold. The rest are cut
 into blocks of bounded size, similar rows together. A row is multiplied with its own block and with
 each block that its prefix and size allow a link to. Pairs exist only as counters inside a tile:
-what leaves it is one row per document.
+what leaves it is one row per document. Where only the groups are wanted, rows that are already
+connected are not multiplied again.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from binatlas.llm.blocks import release_shuffles
@@ -40,6 +42,39 @@ def jaccard_join(
     without an id take no part, a repeated id counts once with its greatest text, and other columns
     are ignored. Texts of any length are read whole, and an empty table gives no rows.
     """
+    return _join(documents, ngram, threshold, block_rows, _all_links)
+
+
+def jaccard_groups(
+    documents: DataFrame, ngram: int = 5, threshold: float = 0.75, block_rows: int = 1000
+) -> DataFrame:
+    """Exactly the result of `jaccard_join`, in all its cases, but without `n_links`.
+
+    Counting the links of a group of near copies takes work that grows with the square of its size.
+    Connecting it takes about two tiles per block.
+    """
+    return _join(documents, ngram, threshold, block_rows, _spanning_links).drop("n_links")
+
+
+def drop_near_duplicates(
+    documents: DataFrame, ngram: int = 5, threshold: float = 0.75
+) -> DataFrame:
+    """Keep, with all its columns, the document with the smallest id of each linked group.
+
+    Null and wordless texts all stay. Rows without an id go, and a repeated id stays once.
+    """
+    documents = one_row_per_id(documents)
+    groups = jaccard_groups(documents, ngram, threshold)
+    return IdSet.of(groups.where("doc_id != component_id").select("doc_id")).remove_from(documents)
+
+
+def _join(
+    documents: DataFrame,
+    ngram: int,
+    threshold: float,
+    block_rows: int,
+    find_links: Callable[[DataFrame, Fraction, int], DataFrame],
+) -> DataFrame:
     if not 0 < threshold <= 1 or ngram < 1:
         raise ValueError("The threshold must lie in (0, 1], and a shingle must have a word")
     spark, bound = documents.sparkSession, Fraction(threshold).limit_denominator(1_000_000)
@@ -53,11 +88,9 @@ def jaccard_join(
         rows = materialize(incidence.linkable_rows(distinct_sets, bound))
         release_shuffles(spark)
 
-        linked = materialize(_multiply(_tiles(rows, bound, block_rows), bound))
-        roots = component_roots(linked.selectExpr("doc_id AS a", "hub AS b"))
-        components = with_group_aggregates(roots, ["root"], smallest=F.min("node"))
+        linked = find_links(rows, bound, block_rows)
         classes = (
-            distinct_sets.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+            distinct_sets.join(_components(linked), "doc_id", "left")
             .join(linked.groupBy("doc_id").agg(F.sum("links").alias("links")), "doc_id", "left")
             .selectExpr(
                 "fingerprint",
@@ -75,22 +108,56 @@ def jaccard_join(
         )
 
 
-def drop_near_duplicates(
-    documents: DataFrame, ngram: int = 5, threshold: float = 0.75
-) -> DataFrame:
-    """Keep, with all its columns, the document with the smallest id of each linked group.
+def _all_links(rows: DataFrame, bound: Fraction, block_rows: int) -> DataFrame:
+    """Every link, once: of two rows in different blocks, that of the lower block travels."""
+    placed = materialize(_in_blocks(rows, block_rows))
+    probes = _probes(placed.withColumn("rank", F.col("block")))
+    tiles = _tiles(rows, placed, _visits(probes, probes, bound), block_rows)
+    return materialize(_multiply(tiles, bound))
 
-    Null and wordless texts all stay. Rows without an id go, and a repeated id stays once.
-    """
-    documents = one_row_per_id(documents)
-    groups = jaccard_join(documents, ngram, threshold)
-    return IdSet.of(groups.where("doc_id != component_id").select("doc_id")).remove_from(documents)
 
+def _spanning_links(rows: DataFrame, bound: Fraction, block_rows: int) -> DataFrame:
+    """Enough links to connect all that `_all_links` connects, in two passes.
 
-def _tiles(rows: DataFrame, bound: Fraction, block_rows: int) -> DataFrame:
-    """Deal `rows` to tiles `(block, chunk)`: a block's residents with one chunk of its guests."""
+    First a row meets its own block and the highest block that shares its prefix. The latter is the
+    same for most of a large group, which so becomes one component. Then the links between different
+    components are searched in full. Rows of the smaller component travel, so those of the largest
+    that holds a shingle do not even enter the join on it.
+    """
     placed = materialize(_in_blocks(rows, block_rows))
-    visits = materialize(_visits(placed, bound))
+    to_leaders = (
+        with_group_aggregates(_probes(placed), ["shingle"], leader=F.max("block"))
+        .where("leader > block")
+        .groupBy("doc_id", "places")
+        .agg(F.max("leader").alias("block"))
+    )
+    first = materialize(_multiply(_tiles(rows, placed, to_leaders, block_rows), bound))
+    release_shuffles(rows.sparkSession)
+
+    rank = _rank_by_size(F.coalesce("members", F.lit(1)), F.coalesce("smallest", "doc_id"))
+    ranked = placed.join(_components(first), "doc_id", "left").withColumn("rank", rank)
+    probes = _probes(materialize(ranked))
+    outranked = with_group_aggregates(probes, ["shingle"], top=F.max("rank")).where("rank < top")
+    tiles = _tiles(rows, placed, _visits(outranked, probes, bound), block_rows, only_visited=True)
+    return first.union(materialize(_multiply(tiles, bound)))
+
+
+def _components(linked: DataFrame) -> DataFrame:
+    """Each linked `doc_id`, with the `smallest` id and the number of `members` of its component."""
+    roots = component_roots(linked.selectExpr("doc_id AS a", "hub AS b"))
+    described = with_group_aggregates(roots, ["root"], smallest=F.min("node"), members=F.count("*"))
+    return described.selectExpr("node AS doc_id", "smallest", "members")
+
+
+def _tiles(
+    rows: DataFrame,
+    placed: DataFrame,
+    visits: DataFrame,
+    block_rows: int,
+    only_visited: bool = False,
+) -> DataFrame:
+    """Deal `rows` to tiles `(block, chunk)`: a block's residents with one chunk of its guests."""
+    visits = materialize(visits)
     chunks = visits.groupBy("block").agg(
         F.ceil(F.sum("places") / block_rows).cast("long").alias("chunks")
     )
@@ -98,7 +165,7 @@ def _tiles(rows: DataFrame, bound: Fraction, block_rows: int) -> DataFrame:
         "doc_id", "block", "pmod(xxhash64(doc_id, block), chunks) AS chunk", "false AS is_resident"
     )
     residents = (
-        attach(placed, chunks, ["block"], "left")
+        attach(placed, chunks, ["block"], "inner" if only_visited else "left")
         .where("neighbours > 1 OR chunks IS NOT NULL")
         .selectExpr("doc_id", "block", "explode(sequence(0, coalesce(chunks, 1) - 1))", "true")
     )
@@ -118,23 +185,31 @@ def _in_blocks(rows: DataFrame, block_rows: int) -> DataFrame:
         anchored, ["anchor"], load=F.sum("places"), neighbours=F.count("*")
     )
     part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("load") / block_rows).cast("long"))
-    # The high bits rank a block by the size of its group, so that the few travel to the many.
-    size_class = F.shiftleft(F.ceil(F.log2("load")), 56)
-    block = size_class + F.shiftrightunsigned(F.xxhash64("anchor", part), 8)
+    block = _rank_by_size(F.col("load"), F.col("anchor"), part)
     return grouped.withColumn("block", block).drop("anchor", "load")
 
 
-def _visits(placed: DataFrame, bound: Fraction) -> DataFrame:
-    """The later blocks in which a row may have a link: a prefix in common, and fitting sizes."""
-    probes = placed.select("*", F.explode("prefix").alias("shingle")).drop("prefix")
-    hosts = probes.groupBy("shingle", F.col("block").alias("host")).agg(
-        F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest")
+def _rank_by_size(size: Column, *identity: Column) -> Column:
+    """A hash of `identity` whose high bits rise with `size`, so that the few travel to the many."""
+    return F.shiftleft(F.ceil(F.log2(size)), 56) + F.shiftrightunsigned(F.xxhash64(*identity), 8)
+
+
+def _probes(placed: DataFrame) -> DataFrame:
+    return placed.select("*", F.explode("prefix").alias("shingle")).drop("prefix")
+
+
+def _visits(guests: DataFrame, residents: DataFrame, bound: Fraction) -> DataFrame:
+    """The other blocks in which a guest may link to a row of higher `rank`, by prefix and size."""
+    hosts = residents.groupBy("shingle", F.col("block").alias("host")).agg(
+        F.min("n_shingles").alias("fewest"),
+        F.max("n_shingles").alias("most"),
+        F.max("rank").alias("highest"),
     )
     size, low, high = F.col("n_shingles"), bound.numerator, bound.denominator
     return (
-        probes.join(hosts, "shingle")
-        .where(F.col("host") > F.col("block"))
-        .where((F.col("largest") * high >= size * low) & (size * high >= F.col("smallest") * low))
+        guests.join(hosts, "shingle")
+        .where("highest > rank AND host != block")
+        .where((F.col("most") * high >= size * low) & (size * high >= F.col("fewest") * low))
         .select("doc_id", "places", F.col("host").alias("block"))
         .distinct()
     )

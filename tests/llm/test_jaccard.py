@@ -6,14 +6,19 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from binatlas.llm import shingles
-from binatlas.llm.jaccard import jaccard_join
+from binatlas.llm import jaccard, shingles
+from binatlas.llm.jaccard import jaccard_groups, jaccard_join
 from binatlas.llm.sparse_product import Block, overlap_counts
 from tests.helpers import assert_rows, settings
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_odd_ids
 
 
+def assert_join_and_groups(spark, rows, expected, **options):
+    assert_rows(jaccard_join(documents(spark, rows), **options), expected)
+    assert_rows(jaccard_groups(documents(spark, rows), **options), [row[:3] for row in expected])
+
+
 def test_the_product_is_exact_for_rare_and_crowded_columns():
     density = np.repeat([0.005, 0.05, 0.9], 1100)
     left, right = (np.random.default_rng(rows).random((rows, 3300)) < density for rows in (90, 120))
@@ -37,15 +42,30 @@ def test_copies_chains_ties_and_a_hot_group_across_many_blocks(spark, monkeypatc
     chance.shuffle(texts)
     rows = with_odd_ids([*ODD_TEXTS, *ODD_TEXTS, *map(" ".join, texts)])
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        groups = jaccard_join(documents(spark, rows), block_rows=16)
-    assert_rows(groups, brute_force.jaccard_groups(by_id(rows)))
+        assert_join_and_groups(spark, rows, brute_force.jaccard_groups(by_id(rows)), block_rows=16)
 
 
 def test_other_parameters_on_sets_that_all_overlap(spark):
     chance = random.Random(1)
     rows = [(key, " ".join(chance.choices("abcde", k=chance.randrange(25)))) for key in range(150)]
-    groups = jaccard_join(documents(spark, rows), ngram=2, threshold=0.6, block_rows=20)
-    assert_rows(groups, brute_force.jaccard_groups(dict(rows), 2, Fraction(3, 5)))
+    expected = brute_force.jaccard_groups(dict(rows), 2, Fraction(3, 5))
+    assert_join_and_groups(spark, rows, expected, ngram=2, threshold=0.6, block_rows=20)
+
+
+def test_connecting_a_large_group_deals_each_row_to_few_tiles(spark, monkeypatch):
+    dealt, multiply = [], jaccard._multiply
+
+    def counted(tiles, bound):
+        dealt.append(tiles.count())
+        return multiply(tiles, bound)
+
+    monkeypatch.setattr(jaccard, "_multiply", counted)
+    words = prose(3, 120)
+    texts = [[*words[: key % 120], f"edit{key}", *words[key % 120 :]] for key in range(2000)]
+    groups = jaccard_groups(documents(spark, enumerate(map(" ".join, texts))), block_rows=20)
+    assert groups.where("component_id = 0").count() == len(texts)
+    # Pairing all of the 100 and more blocks would deal each row over 100 times.
+    assert sum(dealt) < 4 * len(texts)
 
 
 def test_a_threshold_of_zero_is_refused(spark):
