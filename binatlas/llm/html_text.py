@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from enum import IntEnum
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -12,12 +13,14 @@ from pyspark.sql import functions as F
 from binatlas.llm.batches import map_texts
 from binatlas.llm.tables import pages_of
 
-# HTML elements by role: without content, never article text, holding a block, holding blocks.
+# HTML elements by role: without content, not shown as text, never article text, mere formatting,
+# holding a block, holding blocks.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_FURNITURE = set(
-    "aside button canvas dialog footer iframe label menu nav noscript object script select style "
-    "svg template textarea title".split()
+_UNSHOWN = set(
+    "audio canvas iframe noscript object script style svg template textarea title video".split()
 )
+_FURNITURE = set("aside button dialog footer label menu nav select".split())
+_FORMATTING = set("b big em font i s small strong tt u".split())
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _PARAGRAPHS = _HEADINGS | set("address caption dd dt figcaption li p pre summary th".split())
 _BLOCKS = _PARAGRAPHS | set(
@@ -28,29 +31,40 @@ _BLOCKS = _PARAGRAPHS | set(
 _ENDS = {"li": {"li"}, "tr": {"td", "th", "tr"}}
 _ENDS |= dict.fromkeys(("dd", "dt"), {"dd", "dt"}) | dict.fromkeys(("td", "th"), {"td", "th"})
 
-# Words in a class, id or role that mark page furniture.
+# Words in a class, id or role that mark reader comments, and other page furniture.
+_COMMENT_WORDS = set("comment commentlist comments disqus replies reply respond".split())
 _FURNITURE_WORDS = set(
-    "ad advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog gdpr masthead modal navigation "
-    "newsletter notice pagination popup promo related replies reply share sharing social sponsor "
-    "sponsored subscribe toolbar widget".split()
+    "ad adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs "
+    "complementary consent contentinfo cookie cookies copyright dialog gdpr masthead modal "
+    "navigation newsletter notice notification pagination popup promo recommended related share "
+    "sharing signup social sponsor sponsored subscribe toolbar trending widget".split()
 )
-# These also name wrappers of a whole page, as in "sidebar-left", so an article inside still counts.
+# These often name wrappers of a whole page too, as in "sidebar-left".
 _LAYOUT_WORDS = set("ads footer header menu nav navbar sidebar".split())
 # Words that mark one story, and with them those that mark the content of a page.
 _STORY_WORDS = {"article", "entry", "post", "story"}
 _ARTICLE_WORDS = _STORY_WORDS | {"content", "main"}
-_STATE_CLASS = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S+")
+_STATE_CLASS = re.compile(
+    r"\b(?:has|no|with|without|tag|category)[-_]\S+|\bcomments[-_](?:open|closed|enabled)\b"
+)
+# The heading of a comment thread, in English, German, French and Spanish.
+_THREAD_HEADING = re.compile(
+    r"(?i)[\d ]*(?:readers?'? )?(?:comments?|replies|kommentare?|commentaires?|comentarios?)"
+    r"[\d ():]*"
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
 
 # The share of a paragraph's points that its parent, grandparent and so on receive.
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9)
 _ARTICLE_BONUS = 25
+# A container marked as the article with this much text ends the search for one inside wrappers.
+_STORY_CHARACTERS = 140
 # A sibling is kept with this share of the best container's points, or as a paragraph this long.
 _SIBLING_SHARE, _SIBLING_CHARACTERS = 0.2, 50
-# Text that is linked beyond this share is a menu.
+# A container whose text is linked beyond this share is a menu. A paragraph needs more to be one.
 _MENU_DENSITY = 0.5
+_LINK_ROW_DENSITY, _LINK_ROW_LINKS = 0.75, 3
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -58,7 +72,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Paragraphs pass points for length and commas to their ancestors, whose scores shrink with their
     share of linked text. The best container and its fitting siblings are kept, without menus,
-    page headers and footers, sidebars, notices, adverts, forms, scripts and reader comments.
+    page headers and footers, sidebars, notices, adverts, forms, scripts and reader comments. An
+    article inside a form, or in a wrapper named like furniture, counts if the page has no better.
 
     Blocks appear in page order, with white space collapsed and an empty line between them. One
     `<br>` is a space and two end a block. Broken markup of any depth is read leniently. Of equal
@@ -76,17 +91,26 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
-@dataclass(eq=False)
+class _Doubt(IntEnum):
+    """How surely an element holds no article text."""
+
+    NONE = 0
+    LAYOUT = 1
+    NAMED = 2
+    FURNITURE = 3
+    UNSHOWN = 4
+
+
+@dataclass(eq=False, slots=True)
 class _Element:
     """`block` is the element itself or its nearest block. Flags named `in_...` are inherited.
 
-    Text in furniture is dropped. So is text in a suspect, unless an article inside it holds it.
+    Text is dropped under any `doubt`, which is inherited too, unless an article lifts it.
     """
 
     tag: str
     parent: "_Element | None" = None
-    is_furniture: bool = False
-    is_suspect: bool = False
+    doubt: _Doubt = _Doubt.NONE
     is_article: bool = False
     in_article: bool = False
     in_story: bool = False
@@ -94,14 +118,22 @@ class _Element:
     names: set[str] = field(default_factory=set)
     block: "_Element | None" = None
     children: list["_Element"] = field(default_factory=list)
+    blocks_before: int = 0
     characters: int = 0
     linked_characters: int = 0
+    links: int = 0
     points: float = 0.0
 
     @property
     def link_density(self) -> float:
         return min(self.linked_characters / max(self.characters, 1), 1.0)
 
+    @property
+    def is_menu(self) -> bool:
+        if self.tag in _PARAGRAPHS:
+            return self.links >= _LINK_ROW_LINKS and self.link_density > _LINK_ROW_DENSITY
+        return self.link_density > _MENU_DENSITY
+
     @property
     def earned(self) -> float:
         return self.points * (1 - self.link_density)
@@ -114,6 +146,23 @@ class _Element:
 def main_text(html: str) -> str:
     """The main text of one page."""
     tree = _Tree(html)
+    best = _best_container(tree)
+    is_marked = best.is_article or best.in_article or best.in_story
+    if tree.has_wrapped_article and not (is_marked and best.characters >= _STORY_CHARACTERS):
+        unwrapped = _Tree(html, unwrap=True)
+        if (rival := _best_container(unwrapped)).earned > best.earned:
+            tree, best = unwrapped, rival
+    if not best.earned:
+        return ""
+    kept = set(_with_siblings(best))
+    for element in tree.elements[1:]:
+        if element.parent.block in kept and not element.is_menu:
+            kept.add(element)
+    return "\n\n".join(text for owner, text in tree.blocks if owner in kept)
+
+
+def _best_container(tree: "_Tree") -> _Element:
+    """Score all elements. If none earns a point, the root is the best."""
     for owner, text in tree.blocks:
         points = 1 + text.count(",") + text.count("，") + min(len(text) / 100, 3)
         ancestor = owner.parent.block if owner.tag in _PARAGRAPHS else owner
@@ -125,16 +174,8 @@ def main_text(html: str) -> str:
     for element in reversed(tree.elements[1:]):
         element.parent.block.characters += element.characters
         element.parent.block.linked_characters += element.linked_characters
-
-    best = max((e for e in tree.elements if e.earned), key=lambda e: e.score, default=None)
-    if best is None:
-        return ""
-    kept = set(_with_siblings(best))
-    for element in tree.elements[1:]:
-        is_menu = element.tag not in _PARAGRAPHS and element.link_density > _MENU_DENSITY
-        if element.parent.block in kept and not is_menu:
-            kept.add(element)
-    return "\n\n".join(text for owner, text in tree.blocks if owner in kept)
+    scored = (element for element in tree.elements if element.earned)
+    return max(scored, key=lambda element: element.score, default=tree.elements[0])
 
 
 def _widened(best: _Element) -> _Element:
@@ -171,10 +212,14 @@ def _with_siblings(best: _Element) -> list[_Element]:
 
 
 class _Tree(HTMLParser):
-    """The block `elements` of a page, and its text `blocks` with the element that owns each."""
+    """The block `elements` of a page, and its text `blocks` with the element that owns each.
+
+    With `unwrap`, an article lifts the doubt that forms and the names of its ancestors cast on it.
+    """
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, unwrap: bool = False):
         super().__init__()
+        self._unwrap, self.has_wrapped_article = unwrap, False
         root = _Element("")
         root.block = root
         self.elements, self.blocks = [root], []
@@ -197,9 +242,13 @@ class _Tree(HTMLParser):
             self._after_break = True
         elif tag == "a":
             self.handle_endtag("a")
+            self._open[-1].block.links += 1
         if tag not in _VOID and tag not in ("html", "head", "body"):
-            self._open.append(self._new_element(tag, dict(attributes)))
-            self._open_tags[tag] += 1
+            element = self._new_element(tag, dict(attributes))
+            # Formatting is often closed inside a later block, which its end tag must not cut.
+            if tag not in _FORMATTING or element.doubt > element.parent.doubt:
+                self._open.append(element)
+                self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         closed = None
@@ -211,34 +260,34 @@ class _Tree(HTMLParser):
             self._open_tags[closed] -= 1
 
     def handle_data(self, text: str) -> None:
-        if not (self._open[-1].is_furniture or self._open[-1].is_suspect):
+        if not self._open[-1].doubt:
             self._after_break &= text.isspace()
             self._pieces.append(text)
             self._linked_characters += len(text.strip()) if self._open[-1].in_link else 0
 
     def _new_element(self, tag: str, attributes: dict[str, str | None]) -> _Element:
         parent, words = self._open[-1], _name_words(attributes)
-        is_article = tag in ("article", "main")
-        if parent.in_article or words & _ARTICLE_WORDS:
+        if parent.in_article or words & _STORY_WORDS:
             words.discard("header")
-        is_furniture = (
-            tag in _FURNITURE
-            or (tag == "header" and not parent.in_article)
-            or (not is_article and bool(words & _FURNITURE_WORDS))
-            or _is_hidden(attributes)
-        )
-        is_suspect = parent.is_suspect or tag == "form" or bool(words & _LAYOUT_WORDS)
+        own = _Doubt.UNSHOWN if _is_hidden(attributes) else _own_doubt(tag, words, parent)
+        doubt, lifted = max(own, parent.doubt), _lifted_doubt(tag, words)
+        if "main" in (tag, attributes.get("role")) and doubt < _Doubt.UNSHOWN:
+            # The main part of a page lies in no furniture, so any around it was only left open.
+            doubt = _Doubt.NONE
+        elif _Doubt.NONE < doubt <= lifted and (tag == "article" or not own):
+            self.has_wrapped_article = True
+            doubt = _Doubt.NONE if self._unwrap else doubt
         element = _Element(
             tag,
             parent,
-            is_furniture=parent.is_furniture or is_furniture,
-            is_suspect=is_suspect and not is_article,
-            is_article=(is_article or bool(words & _ARTICLE_WORDS)) and not parent.is_suspect,
+            doubt,
+            is_article=bool(lifted),
             in_article=parent.in_article or tag == "article",
             in_story=parent.in_story or tag == "main" or bool(words & _STORY_WORDS),
             in_link=parent.in_link or (tag == "a" and "href" in attributes),
             names=words,
             block=parent.block,
+            blocks_before=len(self.blocks),
         )
         if tag in _BLOCKS:
             element.block = element
@@ -247,13 +296,39 @@ class _Tree(HTMLParser):
         return element
 
     def _end_block(self) -> None:
-        if text := " ".join("".join(self._pieces).split()):
-            owner = self._open[-1].block
+        owner, text = self._open[-1].block, " ".join("".join(self._pieces).split())
+        if owner.tag in _HEADINGS and self._opens_thread(owner.parent.block, text):
+            owner.parent.block.doubt = _Doubt.FURNITURE
+        elif text:
             owner.characters += len(text)
             owner.linked_characters += self._linked_characters
             self.blocks.append((owner, text))
         self._pieces, self._linked_characters, self._after_break = [], 0, False
 
+    def _opens_thread(self, container: _Element, heading: str) -> bool:
+        """Whether a container starts with "Comments". Inside an article that takes a count too."""
+        is_first = 0 < container.blocks_before == len(self.blocks)
+        if not (is_first and _THREAD_HEADING.fullmatch(heading)):
+            return False
+        return not container.in_article or any(map(str.isdigit, heading))
+
+
+def _own_doubt(tag: str, words: set[str], parent: _Element) -> _Doubt:
+    if tag in _UNSHOWN:
+        return _Doubt.UNSHOWN
+    if tag in _FURNITURE or (tag == "header" and not parent.in_article) or words & _COMMENT_WORDS:
+        return _Doubt.FURNITURE
+    if words & _FURNITURE_WORDS:
+        return _Doubt.NAMED
+    return _Doubt.LAYOUT if tag == "form" or words & _LAYOUT_WORDS else _Doubt.NONE
+
+
+def _lifted_doubt(tag: str, words: set[str]) -> _Doubt:
+    """The more plainly an element is marked as the article, the more doubt it may lift."""
+    if tag in ("article", "main") or words & _STORY_WORDS:
+        return _Doubt.NAMED
+    return _Doubt.LAYOUT if words & _ARTICLE_WORDS else _Doubt.NONE
+
 
 def _name_words(attributes: dict[str, str | None]) -> set[str]:
     names = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))

@@ -40,6 +40,57 @@ def test_only_the_story_is_kept(html):
     assert main_text(html) == f"{FIRST}\n\n{SECOND}"
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        f"<div class='page comments-open'><div class='content'>{STORY}</div></div>",
+        f"<div class='site ad-layout'><article>{STORY}</article></div><div>Imprint</div>",
+        f"<div class='widget blog'><div class='post-body'>{STORY}</div></div>",
+        f"<form><div>{LINKS}</div><div class='content'>{STORY}</div></form>",
+        f"<div id='content-sidebar'><div class='post'>{STORY}</div><div id='sidebar'>{COMMENTS}",
+        f"<div id='main'><h1>News</h1><div class='sidebar-left'><article>{STORY}</article>",
+        f"<div class='sidebar-right'><div role='main'>{STORY}</div>{COMMENTS}</div>",
+        f"<article class='sponsored'>{STORY}</article>",
+        f"<nav>{LINKS}<main>{STORY}</main>",
+    ],
+    ids=range(9),
+)
+def test_a_wrapper_that_looks_like_furniture_does_not_hide_the_story(html):
+    assert main_text(html).removeprefix("News\n\n") == f"{FIRST}\n\n{SECOND}"
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        f"<main><article>{STORY}</article><article class='comment'>{COMMENTS}</article></main>",
+        f"<article>{STORY}<section><h2>9 comments</h2><article>{COMMENTS}</article></section>",
+        f"<div><div>{STORY}</div><div><h3>Kommentare</h3><div>{COMMENTS}</div></div></div>",
+        f"<div id='content'>{STORY}</div><div id='sidebar'><article>{COMMENTS}</article></div>",
+        f"<div><div>{STORY}</div><p class='copyright'>{SECOND}</p></div>",
+        f"<div class='main-header'><p>{SECOND}</p></div><div class='main'>{STORY}</div>",
+        f"<article>{STORY}<p><a href=1>Older</a> <a href=2>Index</a> <a href=3>Newer</a></p>",
+        f"<article><p>{FIRST}</p><video>Cannot play this.</video><p>{SECOND}</p></article>",
+    ],
+    ids=range(8),
+)
+def test_furniture_that_looks_like_a_story_is_dropped(html):
+    assert main_text(html) == f"{FIRST}\n\n{SECOND}"
+
+
+def test_a_page_of_furniture_alone_has_no_text():
+    notice = f"<div class='cookie'><div class='content'>{STORY}</div></div>"
+    assert main_text(f"{notice}<div id='comments'><article>{COMMENTS}</article></div>") == ""
+
+
+def test_an_article_may_have_a_section_on_comments():
+    html = f"<article>{STORY}<section><h2>Comments</h2><p>They start with #.</section></article>"
+    assert main_text(html).split("\n\n") == [FIRST, SECOND, "Comments", "They start with #."]
+
+
+def test_formatting_that_ends_inside_a_paragraph_does_not_cut_it():
+    assert main_text("<div><b><p>Bold,</b> then plain</p></div>") == "Bold, then plain"
+
+
 def test_all_blocks_of_the_article_stay_in_order():
     html = f"""<article><header><h1>Fish &amp;\n chips</h1></header>{STORY}<p>Ok.</p>
         <ul><li>o<i>n</i>e<li>t&#119;o<br>lines</ul><p><a href="/">See this</a></p>tail</article>"""
