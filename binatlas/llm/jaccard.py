@@ -42,7 +42,7 @@ def jaccard_join(
     without an id take no part, a repeated id counts once with its greatest text, and other columns
     are ignored. Texts of any length are read whole, and an empty table gives no rows.
     """
-    return _join(documents, ngram, threshold, block_rows, _all_links)
+    return _join(documents, ngram, threshold, block_rows, _count_links)
 
 
 def jaccard_groups(
@@ -53,7 +53,7 @@ def jaccard_groups(
     Counting the links of a group of near copies takes work that grows with the square of its size.
     Connecting it takes about two tiles per block.
     """
-    return _join(documents, ngram, threshold, block_rows, _spanning_links).drop("n_links")
+    return _join(documents, ngram, threshold, block_rows, _connect).drop("n_links")
 
 
 def drop_near_duplicates(
@@ -73,8 +73,9 @@ def _join(
     ngram: int,
     threshold: float,
     block_rows: int,
-    find_links: Callable[[DataFrame, Fraction, int], DataFrame],
+    link: Callable[[DataFrame, Fraction, int], DataFrame],
 ) -> DataFrame:
+    """`link` gives matrix rows the `smallest` id of their component, and their `links` or null."""
     if not 0 < threshold <= 1 or ngram < 1:
         raise ValueError("The threshold must lie in (0, 1], and a shingle must have a word")
     spark, bound = documents.sparkSession, Fraction(threshold).limit_denominator(1_000_000)
@@ -88,15 +89,10 @@ def _join(
         rows = materialize(incidence.linkable_rows(distinct_sets, bound))
         release_shuffles(spark)
 
-        linked = find_links(rows, bound, block_rows)
-        classes = (
-            distinct_sets.join(_components(linked), "doc_id", "left")
-            .join(linked.groupBy("doc_id").agg(F.sum("links").alias("links")), "doc_id", "left")
-            .selectExpr(
-                "fingerprint",
-                "coalesce(smallest, doc_id) AS component_id",
-                "coalesce(links, 0) + copies - 1 AS n_links",
-            )
+        classes = distinct_sets.join(link(rows, bound, block_rows), "doc_id", "left").selectExpr(
+            "fingerprint",
+            "coalesce(smallest, doc_id) AS component_id",
+            "coalesce(links, 0) + copies - 1 AS n_links",
         )
         return scope.keep(
             attach(incidence.sets, classes, ["fingerprint"], "left").selectExpr(
@@ -108,16 +104,18 @@ def _join(
         )
 
 
-def _all_links(rows: DataFrame, bound: Fraction, block_rows: int) -> DataFrame:
-    """Every link, once: of two rows in different blocks, that of the lower block travels."""
+def _count_links(rows: DataFrame, bound: Fraction, block_rows: int) -> DataFrame:
+    """Find every link once: of two rows in different blocks, that of the lower block travels."""
     placed = materialize(_in_blocks(rows, block_rows))
     probes = _probes(placed.withColumn("rank", F.col("block")))
     tiles = _tiles(rows, placed, _visits(probes, probes, bound), block_rows)
-    return materialize(_multiply(tiles, bound))
+    linked = materialize(_multiply(tiles, bound))
+    counts = linked.groupBy("doc_id").agg(F.sum("links").alias("links"))
+    return _components(linked).join(counts, "doc_id")
 
 
-def _spanning_links(rows: DataFrame, bound: Fraction, block_rows: int) -> DataFrame:
-    """Enough links to connect all that `_all_links` connects, in two passes.
+def _connect(rows: DataFrame, bound: Fraction, block_rows: int) -> DataFrame:
+    """Find enough links to connect all that `_count_links` connects, in two passes.
 
     First a row meets its own block and the highest block that shares its prefix. The latter is the
     same for most of a large group, which so becomes one component. Then the links between different
@@ -134,12 +132,20 @@ def _spanning_links(rows: DataFrame, bound: Fraction, block_rows: int) -> DataFr
     first = materialize(_multiply(_tiles(rows, placed, to_leaders, block_rows), bound))
     release_shuffles(rows.sparkSession)
 
-    rank = _rank_by_size(F.coalesce("members", F.lit(1)), F.coalesce("smallest", "doc_id"))
-    ranked = placed.join(_components(first), "doc_id", "left").withColumn("rank", rank)
-    probes = _probes(materialize(ranked))
+    ranked = materialize(
+        placed.join(_components(first), "doc_id", "left")
+        .withColumn("part", F.coalesce("smallest", "doc_id"))
+        .withColumn("rank", _rank_by_size(F.coalesce("members", F.lit(1)), F.col("part")))
+    )
+    probes, parts = _probes(ranked), ranked.select("doc_id", "part")
     outranked = with_group_aggregates(probes, ["shingle"], top=F.max("rank")).where("rank < top")
     tiles = _tiles(rows, placed, _visits(outranked, probes, bound), block_rows, only_visited=True)
-    return first.union(materialize(_multiply(tiles, bound)))
+    # In these tiles a row goes by its component, so that only components remain to be merged.
+    by_part = tiles.join(parts, "doc_id").withColumn("doc_id", F.col("part"))
+    merged = _components(_multiply(by_part, bound)).withColumnRenamed("doc_id", "part")
+    return attach(parts, merged, ["part"], "left").selectExpr(
+        "doc_id", "coalesce(smallest, part) AS smallest", "CAST(NULL AS long) AS links"
+    )
 
 
 def _components(linked: DataFrame) -> DataFrame:
