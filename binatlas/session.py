@@ -18,6 +18,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keep generated classes, so that later batches and iterations need not compile them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds classes of its own, so compiling need not go through a class loader per session.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # The plan is described anew after every adaptive stage, so keep that description short.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every Column slows the building of large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
