@@ -1,43 +1,52 @@
 """An interpolated modified Kneser-Ney trigram model (Chen and Goodman, 1998) in count shards.
 
-No machine ever holds the model. A trigram `(u, v, w)` belongs to the shard of its context, and the
-contexts of one `v` lie next to each other, so that a shard and the bigram counts of its `v` answer
-a trigram in full. Scoring shuffles each trigram of the corpus to its shard, joins it with the
-sorted counts there, and sends one partial sum per document back. Only tables of the size of the
-vocabulary travel with the tasks.
+No machine ever holds the model or its vocabulary. A trigram `(u, v, w)` belongs to the shard of its
+context, and the contexts of one `v` lie next to each other, so that a shard, the bigram counts of
+its `v` and the unigram count of `w` answer a trigram in full. Scoring joins the words of the corpus
+with their ids and unigram counts, shuffles each trigram to its shard, joins it with the counts
+there, and sends one partial sum per document back.
 """
 
 import io
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from binatlas import storage
 from binatlas.llm import blocks
-from binatlas.llm.batches import map_texts, offsets_of, runs_of, stream_texts
+from binatlas.llm.batches import offsets_of, runs_of
 from binatlas.llm.blocks import BLOCK_SCHEMA, Records
+from binatlas.llm.count_shards import Counts, Lookup, key_starts, spectrum_of, summed
 from binatlas.llm.tables import one_row_per_id, texts_of
-from binatlas.llm.vocabulary import Vocabulary, is_stand_in
-from binatlas.session import task_count
+from binatlas.llm.vocabulary import FIRST_WORD, Tokens, Vocabulary, is_stand_in, trigrams_of
+from binatlas.llm.words import mix
+from binatlas.scratch import Scope, materialize
+from binatlas.session import in_parallel, task_count
 from binatlas.sources.folder import Folder
 
-# A stand-in token's probability is shared among this many words.
+# A stand-in token's probability is shared among this many words more than the vocabulary has. A
+# fixed number would let unknown words overtake rare known ones as the trusted text grows.
 WORDS_PER_STAND_IN = 1 << 15
 # Costs are summed as integers in this fraction of a nat, so that their order does not matter.
 _COST_UNIT = 2.0**-12
 _DOCUMENTS_PER_SHARD = 200_000
+_GROUPS_PER_SHARD = 16
+# Distinct words are far fewer than distinct trigrams, so a shard of them covers more text.
+_WORD_SHARD_BYTES_PER_TOKEN = 16
+# The shuffles of scoring outweigh the text, so slices of the corpus take turns on the disks.
+_SLICE_BYTES, _MOST_SLICES = 192 << 20, 8
 # The usual discounts for counts of 1, 2 and more where too little text gives no valid estimate.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-# An n-gram's key is its context, then 16 bits for the predicted token.
-_COUNTS = Records("i8", "i8")
-_REQUESTS = Records("i8", "u2", "u2", "u2")
+# The keys are `(v, u, w)`, `(v, w)` and `w`: the context, then the predicted token.
+_TRIGRAMS, _BIGRAMS, _UNIGRAMS = Counts("trigrams", 3), Counts("bigrams", 2), Counts("unigrams", 1)
+_TRAINING_TOKENS = Records("i1", "i8")
+_REQUESTS = Records("i8", "i8", "i8", "i8", "i8")
 _COSTS = Records("i8", "i8", "i8")
 _TALLY = "token long, n long"
 _SMALL_TABLES = "model.npz"
@@ -54,23 +63,27 @@ def estimate_discounts(spectrum: list[int]) -> np.ndarray:
 
 
 class CountTable:
-    """Sorted n-gram keys of one order with their counts; each context is whole or absent."""
+    """Sorted n-grams of one order with their counts; each context is whole or absent."""
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, discounts: np.ndarray):
-        starts, lengths = runs_of(keys >> 16)
+    def __init__(self, columns: list[np.ndarray], discounts: np.ndarray):
+        *context, w, counts = columns
+        starts, contexts = key_starts(context), _hashed(context)
         taken, totals = discounts[np.minimum(counts, 3)], np.add.reduceat(counts, starts)
-        self._own = keys, (counts - taken) / np.repeat(totals, lengths)
-        self._left_over = keys[starts] >> 16, np.add.reduceat(taken, starts) / totals
+        shares = (counts - taken) / np.repeat(totals, np.diff(starts, append=len(counts)))
+        self._own = Lookup(_hashed([contexts, w]), shares, default=0.0)
+        self._left_over = Lookup(contexts[starts], np.add.reduceat(taken, starts) / totals, 1.0)
 
-    def interpolate(self, keys: np.ndarray, lower_order: np.ndarray | float) -> np.ndarray:
+    def interpolate(
+        self, context: Sequence[np.ndarray], w: np.ndarray, lower_order: np.ndarray
+    ) -> np.ndarray:
         """Each n-gram's discounted share, plus what its context leaves to the lower order."""
-        left_over = _joined(keys >> 16, *self._left_over, default=1.0)
-        return _joined(keys, *self._own, default=0.0) + left_over * lower_order
+        contexts = _hashed(context)
+        return self._own[_hashed([contexts, w])] + self._left_over[contexts] * lower_order
 
 
 @dataclass(frozen=True)
 class ShardMap:
-    """Tokens lie side by side on a line, each as wide as it is frequent, and shards cut that line.
+    """Groups of tokens lie on a line, each as wide as it is frequent, and shards cut that line.
 
     A frequent `v` thus spans many shards, among which `u` chooses.
     """
@@ -81,46 +94,52 @@ class ShardMap:
         return int(self.borders[-1]) + 1
 
     def of_trigrams(self, u: np.ndarray, v: np.ndarray) -> np.ndarray:
-        # Multiples of 40503, the golden share of 2**16, spread evenly over 16 bits.
-        place = (u * np.uint16(40503)) / 2**16
-        return (self.borders[v] + place * np.diff(self.borders)[v]).astype(np.int64)
+        group, place = v % (len(self.borders) - 1), (mix(u) >> 32) / 2**32
+        return (self.borders[group] + place * np.diff(self.borders)[group]).astype(np.int64)
 
     def of_bigrams(self, v: np.ndarray) -> np.ndarray:
-        return self.borders[v].astype(np.int64)
+        return self.borders[v % (len(self.borders) - 1)].astype(np.int64)
 
 
 @dataclass(frozen=True)
 class StoredCounts:
-    """What a task needs to read any count shard and to answer its trigrams."""
+    """What a task needs to read any count shard and to answer its trigrams.
+
+    `spectra` has each order's spectrum, and `reserved` the unigram counts below `FIRST_WORD`.
+    """
 
     folder: Folder
     shards: ShardMap
-    unigrams: np.ndarray
-    discounts: dict[str, np.ndarray]
+    token_count: int
+    reserved: np.ndarray
+    spectra: dict[str, list[int]]
 
-    def costs(
-        self, trigrams: CountTable, bigrams: CountTable, u: np.ndarray, v: np.ndarray, w: np.ndarray
-    ) -> np.ndarray:
-        """The negative log-probability of each trigram, in cost units."""
-        keys, places = np.unique(_key(v, u, w), return_inverse=True)
-        v, w = keys >> 32, _token(keys, 0)
-        chance = trigrams.interpolate(keys, bigrams.interpolate(_key(v, w), self.unigrams[w]))
-        chance[is_stand_in(w)] /= WORDS_PER_STAND_IN
-        return np.rint(np.log(chance) / -_COST_UNIT).astype(np.int64)[places]
+    def costs(self, trigrams: CountTable, bigrams: CountTable, *requests: np.ndarray) -> np.ndarray:
+        """The negative log-probability of each `(u, v, w, unigram count of w)`, in cost units."""
+        u, v, w, counts = requests
+        chance = trigrams.interpolate([v, u], w, bigrams.interpolate([v], w, self._unigram(counts)))
+        chance[is_stand_in(w)] /= WORDS_PER_STAND_IN + self.token_count
+        return np.rint(np.log(chance) / -_COST_UNIT).astype(np.int64)
 
     def tables(self, shard: int) -> tuple[CountTable, CountTable]:
-        """A shard's trigrams, and the bigrams of its tokens; the first may begin earlier."""
-        first_token = np.searchsorted(self.shards.borders[:-1], shard, side="right") - 1
-        bigram_shards = sorted({int(self.shards.of_bigrams(first_token)), shard})
-        return self._table("trigrams", [shard]), self._table("bigrams", bigram_shards)
+        """A shard's trigrams, and the bigrams of its groups; the first may begin earlier."""
+        first_group = np.searchsorted(self.shards.borders[:-1], shard, side="right") - 1
+        bigram_shards = sorted({int(self.shards.borders[first_group]), shard})
+        return self._table(_TRIGRAMS, [shard]), self._table(_BIGRAMS, bigram_shards)
+
+    def _table(self, order: Counts, shards: list[int]) -> CountTable:
+        return CountTable(order.read(self.folder, *shards), self._discounts(order))
+
+    def _discounts(self, order: Counts) -> np.ndarray:
+        return estimate_discounts(self.spectra[order.name][:4])
 
-    def _table(self, order: str, shards: list[int]) -> CountTable:
-        stored = []
-        for shard in shards:
-            file_system, path = self.folder.locate(f"{order}/shard={shard}")
-            rows = pq.read_table(path, columns=["block"], filesystem=file_system, use_threads=False)
-            stored += rows["block"].to_pylist()
-        return CountTable(*_COUNTS.gather(stored), self.discounts[order])
+    def _unigram(self, counts: np.ndarray) -> np.ndarray:
+        # Each distinct bigram adds one to the count of its last token.
+        total, discounts = sum(self.spectra[_BIGRAMS.name]), self._discounts(_UNIGRAMS)
+        if not total:
+            return np.full(len(counts), 1 / self.token_count)
+        left_over = discounts[[1, 2, 3, 3, 3]] @ self.spectra[_UNIGRAMS.name]
+        return (counts - discounts[np.minimum(counts, 3)] + left_over / self.token_count) / total
 
 
 @dataclass(frozen=True)
@@ -131,89 +150,98 @@ class KneserNeyModel:
     counts: StoredCounts
 
     @classmethod
-    def train(
-        cls,
-        trusted: DataFrame,
-        path: str,
-        vocabulary_size: int = 32_768,
-        shard_tokens: int = 1 << 20,
-    ) -> "KneserNeyModel":
-        """Count every trigram of all `trusted` documents into a new folder. Nothing is pruned.
-
-        Without any text the model is uniform.
+    def train(cls, trusted: DataFrame, path: str, shard_tokens: int = 1 << 20) -> "KneserNeyModel":
+        """Count every word and trigram of all `trusted` documents into a new folder.
+
+        Nothing is pruned. Words that occur once also show where unknown ones are to be expected:
+        their trigrams are counted a second time with their shapes in their place. Without any text
+        the model is uniform.
         """
         spark, texts = trusted.sparkSession, texts_of(trusted)
-        vocabulary = Vocabulary.of(texts, vocabulary_size)
-        frequencies = map_texts(texts, lambda b: _tally(vocabulary.trigrams(b["text"]).v), _TALLY)
-        shards = ShardMap(offsets_of(_total_tally(frequencies, len(vocabulary))) / shard_tokens)
-
-        def trigram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                u, v, w, _ = vocabulary.trigrams(batch["text"])
-                keys, counts = np.unique(_key(v, u, w), return_counts=True)
-                yield _COUNTS.scatter(shards.of_trigrams(_token(keys, 1), keys >> 32), keys, counts)
+        vocabulary = Vocabulary.of(texts, path, shard_tokens * _WORD_SHARD_BYTES_PER_TOKEN)
+        with Scope(spark):
+            shards, trigrams = _count_trigrams(texts, vocabulary, path, shard_tokens)
+        blocks.release_shuffles(spark)
 
         # The lower orders count distinct predecessors, not occurrences.
         def bigram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for _, run in blocks.shard_runs(batches):
-                keys, _ = _COUNTS.gather(run)
-                keys, counts = np.unique(_key(keys >> 32, _token(keys, 0)), return_counts=True)
-                yield _COUNTS.scatter(shards.of_bigrams(keys >> 16), keys, counts)
+                v, _, w, _ = _TRIGRAMS.gather(run)
+                v, w, counts = summed(v, w, np.ones_like(w))
+                yield _BIGRAMS.scatter(shards.of_bigrams(v), v, w, counts)
 
         def unigram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for _, run in blocks.shard_runs(batches):
-                yield pa.record_batch(_tally(_token(_COUNTS.gather(run)[0], 0)))
-
-        def store(order: str, partial_counts: DataFrame) -> DataFrame:
-            return _store_counts(partial_counts, storage.child(path, order), len(shards))
+                w, counts = np.unique(_BIGRAMS.gather(run)[1], return_counts=True)
+                yield _UNIGRAMS.scatter(vocabulary.shard_of(w), w, counts)
 
-        trigrams = store("trigrams", stream_texts(texts, trigram_counts, BLOCK_SCHEMA))
-        bigrams = store("bigrams", trigrams.mapInArrow(bigram_counts, BLOCK_SCHEMA))
-        discounts = {"trigrams": _discounts(trigrams), "bigrams": _discounts(bigrams)}
-
-        counts = _total_tally(bigrams.mapInArrow(unigram_counts, _TALLY), len(vocabulary))
-        seen = np.flatnonzero(counts)
-        table = CountTable(seen, counts[seen], estimate_discounts(_spectrum(counts)))
-        unigrams = table.interpolate(np.arange(len(vocabulary)), 1 / len(vocabulary))
-
-        small = io.BytesIO()
-        tables = {"words": vocabulary.words, "borders": shards.borders, "unigrams": unigrams}
-        np.savez(small, **tables, **discounts)
+        def reserved_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, run in blocks.shard_runs(batches):
+                w, counts = _UNIGRAMS.gather(run)
+                yield pa.record_batch({"token": w[w < FIRST_WORD], "n": counts[w < FIRST_WORD]})
+
+        partial = trigrams.mapInArrow(bigram_counts, BLOCK_SCHEMA)
+        bigrams = _BIGRAMS.store(partial, path, len(shards))
+        partial = bigrams.mapInArrow(unigram_counts, BLOCK_SCHEMA)
+        unigrams = _UNIGRAMS.store(partial, path, vocabulary.shard_count)
+        reserved, *spectra = in_parallel(
+            spark,
+            lambda: _total_tally(unigrams.mapInArrow(reserved_counts, _TALLY), FIRST_WORD),
+            lambda: spectrum_of(trigrams),
+            lambda: spectrum_of(bigrams),
+            lambda: spectrum_of(unigrams),
+        )
+
+        small, words = io.BytesIO(), [vocabulary.shard_count, vocabulary.size]
+        np.savez(small, words=words, borders=shards.borders, reserved=reserved, spectra=spectra)
         with Folder.at(spark, path).create(_SMALL_TABLES) as file:
             file.write(small.getvalue())
         return cls.load(spark, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "KneserNeyModel":
-        folder = Folder.at(spark, path)
+        folder, orders = Folder.at(spark, path), (_TRIGRAMS.name, _BIGRAMS.name, _UNIGRAMS.name)
         with folder.open(_SMALL_TABLES) as file, np.load(file) as small:
-            discounts = {order: small[order] for order in ("trigrams", "bigrams")}
-            counts = StoredCounts(folder, ShardMap(small["borders"]), small["unigrams"], discounts)
-            return cls(Vocabulary(small["words"]), counts)
+            vocabulary = Vocabulary(folder, *small["words"].tolist())
+            spectra = dict(zip(orders, small["spectra"].tolist()))
+            shards, reserved = ShardMap(small["borders"]), small["reserved"]
+        return cls(vocabulary, StoredCounts(folder, shards, len(vocabulary), reserved, spectra))
 
-    def perplexities(self, documents: DataFrame) -> DataFrame:
+    def perplexities(self, documents: DataFrame, slice_bytes: int = _SLICE_BYTES) -> DataFrame:
         """`(doc_id, n_words, perplexity)`, over each whole text's words and its end.
 
         Null and wordless texts have a null perplexity. Rows without an id take no part, and a
-        repeated id counts once with its greatest text.
+        repeated id counts once with its greatest text. `slice_bytes` changes no result.
         """
-        vocabulary, stored = self.vocabulary, self.counts
-        texts = one_row_per_id(texts_of(documents))
-        homes = max(task_count(texts.sparkSession), math.ceil(texts.count() / _DOCUMENTS_PER_SHARD))
-
-        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                u, v, w, counts = vocabulary.trigrams(batch["text"])
-                ids = np.repeat(batch["doc_id"].to_numpy(), counts)
-                yield _REQUESTS.scatter(stored.shards.of_trigrams(u, v), ids, u, v, w)
+        spark, texts = documents.sparkSession, one_row_per_id(texts_of(documents))
+        count, text_bytes = texts.select(F.count("*"), F.sum(F.octet_length("text"))).first()
+        slices = min(math.ceil((text_bytes or 1) / slice_bytes), _MOST_SLICES)
+        homes = max(task_count(spark), math.ceil(count / slices / _DOCUMENTS_PER_SHARD))
+        scores = []
+        for number in range(slices):
+            in_slice = F.pmod(F.xxhash64("doc_id"), F.lit(slices)) == number
+            scores.append(materialize(self._score(texts.where(in_slice), homes)))
+            blocks.release_shuffles(spark)
+        return reduce(lambda left, right: left.union(right), scores)
+
+    def _score(self, texts: DataFrame, homes: int) -> DataFrame:
+        stored = self.counts
+
+        def ask(batch: Tokens) -> pa.RecordBatch:
+            u, v, w = trigrams_of(batch.padded(batch.tokens))
+            counts = np.insert(batch.counts, np.cumsum(batch.lengths), 0)
+            counts[w < FIRST_WORD] = stored.reserved[w[w < FIRST_WORD]]
+            ids = np.repeat(batch.ids, batch.lengths + 1)
+            return _REQUESTS.scatter(stored.shards.of_trigrams(u, v), ids, u, v, w, counts)
 
         def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             loaded = tables = None
             for shard, run in blocks.shard_runs(batches):
                 if shard != loaded:
+                    del tables
                     loaded, tables = shard, stored.tables(shard)
-                ids, u, v, w = _REQUESTS.gather(run)
-                costs = stored.costs(*tables, u, v, w)
+                ids, *requests = _REQUESTS.gather(run)
+                costs = stored.costs(*tables, *requests)
                 starts, tokens = runs_of(ids)
                 ids, costs = ids[starts], np.add.reduceat(costs, starts)
                 yield _COSTS.scatter(blocks.shard_of_ids(ids, homes), ids, tokens, costs)
@@ -225,32 +253,51 @@ class KneserNeyModel:
                     {"doc_id": ids, "n_words": tokens - 1, "perplexity": perplexity}
                 )
 
-        requests = blocks.split_shards(stream_texts(texts, ask, BLOCK_SCHEMA))
-        answers = blocks.whole_shards(requests.mapInArrow(answer, BLOCK_SCHEMA))
-        return answers.mapInArrow(total, "doc_id long, n_words long, perplexity double")
+        requests = self.vocabulary.map_tokens(texts, ask, BLOCK_SCHEMA, _UNIGRAMS)
+        answers = blocks.split_shards(requests).mapInArrow(answer, BLOCK_SCHEMA)
+        schema = "doc_id long, n_words long, perplexity double"
+        return blocks.whole_shards(answers).mapInArrow(total, schema)
+
+
+def _count_trigrams(
+    texts: DataFrame, vocabulary: Vocabulary, path: str, shard_tokens: int
+) -> tuple[ShardMap, DataFrame]:
+    """Lay out shards of about `shard_tokens` occurrences each, and store the trigrams in them."""
 
+    def encode(batch: Tokens) -> pa.RecordBatch:
+        rare_shapes = batch.padded(np.where(batch.counts == 1, batch.shapes, 0))
+        block = _TRAINING_TOKENS.pack(rare_shapes, batch.padded(batch.tokens))
+        return pa.record_batch({"block": [block], "n": [len(rare_shapes)]})
 
-def _store_counts(partial_counts: DataFrame, path: str, shard_count: int) -> DataFrame:
-    """Write one sorted block per shard. Two steps of summing keep a hot context out of one task."""
-    spark, schema = partial_counts.sparkSession, f"{BLOCK_SCHEMA}, spectrum array<long>"
+    encoded = materialize(vocabulary.map_tokens(texts, encode, "block binary, n long"))
+    blocks.release_shuffles(texts.sparkSession)
+    occurrences = encoded.select(F.sum("n")).first()[0]
+    groups = _GROUPS_PER_SHARD * math.ceil((occurrences or 1) / shard_tokens)
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, (keys, counts) in blocks.summed_shards(batches, _COUNTS):
-            block = _COUNTS.pack(keys, counts)
-            row = {"shard": np.int32(shard), "block": block, "spectrum": _spectrum(counts)}
-            yield pa.RecordBatch.from_pylist([row])
+    def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch(_tally(v % groups)) for _, v, _ in _training_trigrams(batches))
 
-    no_counts = _COUNTS.pack(*_COUNTS.gather([]))
-    every_shard = spark.range(shard_count).select(F.col("id").cast("int"), F.lit(no_counts))
-    reduced = blocks.split_shards(partial_counts).mapInArrow(add_up, schema).drop("spectrum")
-    totals = blocks.whole_shards(reduced.union(every_shard)).mapInArrow(add_up, schema)
-    totals.write.partitionBy("shard").parquet(path)
-    return spark.read.schema(schema).parquet(storage.literal(path))
+    widths = _total_tally(encoded.mapInArrow(frequencies, _TALLY), groups)
+    shards = ShardMap(offsets_of(widths) / shard_tokens)
 
+    def trigram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for u, v, w in _training_trigrams(batches):
+            v, u, w, counts = summed(v, u, w, np.ones_like(w))
+            yield _TRIGRAMS.scatter(shards.of_trigrams(u, v), v, u, w, counts)
 
-def _discounts(stored: DataFrame) -> np.ndarray:
-    spectrum = stored.select(*(F.sum(F.col("spectrum")[k]) for k in range(4))).first()
-    return estimate_discounts(list(spectrum))
+    partial = encoded.mapInArrow(trigram_counts, BLOCK_SCHEMA)
+    return shards, _TRIGRAMS.store(partial, path, len(shards))
+
+
+def _training_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """All trigrams of each block, then those that differ with rare words turned into shapes."""
+    for batch in batches:
+        for block in batch["block"]:
+            rare_shapes, tokens = _TRAINING_TOKENS.gather([block.as_py()])
+            shaped = np.where(is_stand_in(rare_shapes), rare_shapes, tokens)
+            pairs = list(zip(trigrams_of(tokens), trigrams_of(shaped)))
+            differs = np.logical_or.reduce([own != other for own, other in pairs])
+            yield [np.concatenate([own, other[differs]]) for own, other in pairs]
 
 
 def _tally(tokens: np.ndarray) -> dict:
@@ -265,23 +312,5 @@ def _total_tally(tallies: DataFrame, size: int) -> np.ndarray:
     return totals
 
 
-def _spectrum(counts: np.ndarray) -> list[int]:
-    return [int((counts == k).sum()) for k in (1, 2, 3, 4)]
-
-
-def _key(*tokens: np.ndarray) -> np.ndarray:
-    keys = tokens[0].astype(np.int64)
-    for token in tokens[1:]:
-        keys = keys << 16 | token
-    return keys
-
-
-def _token(keys: np.ndarray, place_from_end: int) -> np.ndarray:
-    return (keys >> 16 * place_from_end).astype(np.uint16)
-
-
-def _joined(wanted: np.ndarray, keys: np.ndarray, values: np.ndarray, default: float) -> np.ndarray:
-    if not len(keys):
-        return np.full(len(wanted), default)
-    places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[places] == wanted, values[places], default)
+def _hashed(columns: Sequence[np.ndarray]) -> np.ndarray:
+    return reduce(lambda keys, tokens: mix(keys).view(np.int64) + tokens, columns)

@@ -1,18 +1,26 @@
-"""A closed vocabulary that turns texts into trigrams of 16-bit token ids."""
+"""Every word of the trusted text, in shards with which texts are joined to become token ids."""
 
+import math
 import string
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from binatlas.llm.batches import map_texts, offsets_of, ranges
+from binatlas.llm import blocks
+from binatlas.llm.batches import offsets_of, ranges, stream_texts
+from binatlas.llm.blocks import BLOCK_SCHEMA, Records
+from binatlas.llm.count_shards import Counts, Lookup, spectrum_of
 from binatlas.llm.words import SPACED, Words
+from binatlas.sources.folder import Folder
 
 # Kinds of characters. A word's shape is the set of kinds that it holds, others included.
 _CHARACTER_KINDS = (
@@ -29,70 +37,154 @@ _SHAPE_RULE = bytes(_KIND_BITS.get(byte, _OTHER_KIND) for byte in range(256))
 
 BEGIN, END, REPEAT, FIRST_SHAPE = range(4)
 FIRST_WORD = FIRST_SHAPE + 2 * _OTHER_KIND
-MAX_WORDS = (1 << 16) - FIRST_WORD
 
+_WORDS = Counts("words", 1)
+# A batch travels in parts: its texts, its words as places among the distinct ones, the shard of
+# each distinct word, and for each shard a question that turns into its answer on the way.
+_TEXTS, _PLACES, _HOMES = Records("i8", "i8"), Records("i1", "u4"), Records("i4")
+_QUESTIONS, _ANSWERS = Records("i8"), Records("i8", "i8")
+_PART_SCHEMA = f"{BLOCK_SCHEMA}, batch long, part long"
 
-class Trigrams(NamedTuple):
-    """Token `w` follows `u` and `v`. Text `i` has `counts[i]` of them: its words and its end."""
 
-    u: np.ndarray
-    v: np.ndarray
-    w: np.ndarray
+class Tokens(NamedTuple):
+    """Text `ids[i]` has `lengths[i]` words, each with a token, a shape and a stored count."""
+
+    ids: np.ndarray
+    lengths: np.ndarray
+    tokens: np.ndarray
+    shapes: np.ndarray
     counts: np.ndarray
 
+    def padded(self, values: np.ndarray) -> np.ndarray:
+        """One value per word, with `BEGIN` twice before each text and `END` after it."""
+        bounds = offsets_of(self.lengths + 3)
+        padded = np.full(bounds[-1], BEGIN, np.int64)
+        padded[ranges(bounds[:-1] + 2, self.lengths)] = values
+        padded[bounds[1:] - 1] = END
+        return padded
+
+
+def trigrams_of(padded: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """`(u, v, w)`, where `w` follows `u` and `v`, for each text's words and its end."""
+    predicted = padded[2:] != BEGIN
+    return padded[:-2][predicted], padded[1:-1][predicted], padded[2:][predicted]
+
 
 def is_stand_in(tokens: np.ndarray) -> np.ndarray:
     """Whether each token stands for many words rather than for one."""
     return (tokens >= REPEAT) & (tokens < FIRST_WORD)
 
 
-@dataclass
+@dataclass(frozen=True)
 class Vocabulary:
-    """The hashes of the known `words`, most frequent first.
+    """The hashes and counts of all `size` known words. A task holds one shard of them at a time.
 
     Any other word becomes the token of its shape, so a rare name stays unremarkable while a word
     full of symbols does not. A word that repeats the one before it becomes `REPEAT`, so that a
     frequent word said over and over cannot pass for fluent text.
     """
 
-    words: np.ndarray
+    folder: Folder
+    shard_count: int
+    size: int
 
     @classmethod
-    def of(cls, texts: DataFrame, size: int) -> "Vocabulary":
-        """The `size` most frequent words of all `texts` that occur twice at least."""
-        if not 0 < size <= MAX_WORDS:
-            raise ValueError(f"A vocabulary holds 1 to {MAX_WORDS} words")
+    def of(cls, texts: DataFrame, path: str, shard_bytes: int) -> "Vocabulary":
+        """Store every word of `texts` under `path`, with a shard for each `shard_bytes` of text."""
+        text_bytes = texts.select(F.sum(F.octet_length("text"))).first()[0]
+        shard_count = math.ceil((text_bytes or 1) / shard_bytes)
 
-        def count(batch: pa.RecordBatch) -> dict:
-            words, counts = np.unique(Words.of(batch["text"], SPACED).hashes, return_counts=True)
-            return {"word": words, "n": counts}
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                words, n = np.unique(Words.of(batch["text"], SPACED).hashes, return_counts=True)
+                yield _WORDS.scatter(words % shard_count, words, n)
 
-        partial_counts = map_texts(texts, count, "word long, n long")
-        counts = partial_counts.groupBy("word").agg(F.sum("n").alias("n"))
-        frequent = counts.where("n > 1").orderBy(F.desc("n"), "word").limit(size)
-        return cls(frequent.toArrow()["word"].to_numpy())
+        stored = _WORDS.store(stream_texts(texts, count, BLOCK_SCHEMA), path, shard_count)
+        return cls(Folder.at(texts.sparkSession, path), shard_count, sum(spectrum_of(stored)))
 
     def __len__(self) -> int:
-        return FIRST_WORD + len(self.words)
-
-    def trigrams(self, texts: pa.Array) -> Trigrams:
-        words = Words.of(texts, SPACED)
+        return FIRST_WORD + self.size
+
+    def shard_of(self, tokens: np.ndarray) -> np.ndarray:
+        return (tokens - FIRST_WORD) % self.shard_count
+
+    def map_tokens(
+        self,
+        texts: DataFrame,
+        function: Callable[[Tokens], pa.RecordBatch],
+        schema: str,
+        token_counts: Counts | None = None,
+    ) -> DataFrame:
+        """Join each batch of `texts` with the shards, and apply `function` to its tokens.
+
+        Their counts are occurrences, or come from `token_counts`, a table sharded by `shard_of`.
+        """
+
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for number, batch in enumerate(batches, TaskContext.get().partitionId() << 32):
+                yield self._parts(batch, number)
+
+        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            loaded = None
+            for batch in batches:
+                parts = batch.to_pylist()
+                for part in (part for part in parts if part["shard"] >= 0):
+                    if part["shard"] != loaded:
+                        loaded = part["shard"]
+                        places, tokens, counts = self._shard(loaded, token_counts)
+                    found = places[_QUESTIONS.gather([part["block"]])[0]]
+                    part["block"] = _ANSWERS.pack(counts[found], tokens[found])
+                yield pa.RecordBatch.from_pylist(parts, batch.schema)
+
+        def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            parts = (part for batch in batches for part in batch.to_pylist())
+            for _, own in groupby(parts, key=itemgetter("batch")):
+                yield function(_assembled(*(part["block"] for part in own)))
+
+        questions = blocks.split_shards(stream_texts(texts, ask, _PART_SCHEMA))
+        answers = questions.mapInArrow(answer, _PART_SCHEMA).repartition("batch")
+        return answers.sortWithinPartitions("batch", "part").mapInArrow(assemble, schema)
+
+    def _parts(self, batch: pa.RecordBatch, number: int) -> pa.RecordBatch:
+        words = Words.of(batch["text"], SPACED)
         kinds = np.frombuffer(words.source.tobytes().translate(_SHAPE_RULE), np.uint8)
-        shapes = np.bitwise_or.reduceat(kinds, words.starts)
-        ranks = self._index.get_indexer(words.hashes)
-        tokens = np.where(ranks >= 0, FIRST_WORD + ranks, FIRST_SHAPE + shapes)
+        shapes = FIRST_SHAPE + np.bitwise_or.reduceat(kinds, words.starts)
         repeats = np.flatnonzero(words.hashes[1:] == words.hashes[:-1]) + 1
-        tokens[np.setdiff1d(repeats, words.offsets)] = REPEAT
-
-        counts = words.counts
-        bounds = offsets_of(counts + 3)
-        padded = np.full(bounds[-1], BEGIN, np.uint16)
-        padded[ranges(bounds[:-1] + 2, counts)] = tokens
-        padded[bounds[1:] - 1] = END
-        predicted = padded[2:] != BEGIN
-        u, v, w = padded[:-2][predicted], padded[1:-1][predicted], padded[2:][predicted]
-        return Trigrams(u, v, w, counts + 1)
-
-    @cached_property
-    def _index(self) -> pd.Index:
-        return pd.Index(self.words)
+        shapes[np.setdiff1d(repeats, words.offsets)] = REPEAT
+
+        places, distinct = pd.factorize(words.hashes)
+        order = np.argsort(-np.bincount(places), kind="stable")
+        places, distinct = np.argsort(order)[places], distinct[order]
+        homes = distinct % self.shard_count
+        questions = _QUESTIONS.scatter(homes, distinct)
+        own = [
+            _TEXTS.pack(batch["doc_id"].fill_null(0).to_numpy(), words.counts),
+            _PLACES.pack(shapes, places),
+            _HOMES.pack(homes),
+        ]
+        # Parts that need no answer pass through negative shards, which spread them over the tasks.
+        passing = {"shard": [-1 - blocks.shard_of_ids(number, 1 << 30)] * len(own), "block": own}
+        rows = pa.RecordBatch.from_pydict(passing).to_pylist() + questions.to_pylist()
+        parts = pa.RecordBatch.from_pylist(rows, questions.schema)
+        parts = parts.append_column("batch", pa.array([number] * len(rows), pa.int64()))
+        return parts.append_column("part", pa.array(range(len(rows)), pa.int64()))
+
+    def _shard(
+        self, shard: int, token_counts: Counts | None
+    ) -> tuple[Lookup, np.ndarray, np.ndarray]:
+        """Places by word hash, and the token and count at each. Unknown words get zeros."""
+        words, counts = _WORDS.read(self.folder, shard)
+        # Frequent words get small ids, which compress well.
+        order, ranks = np.argsort(-counts, kind="stable"), np.arange(len(words))
+        tokens, counts = FIRST_WORD + ranks * self.shard_count + shard, counts[order]
+        if token_counts:
+            counts = Lookup(*token_counts.read(self.folder, shard), default=0)[tokens]
+        return Lookup(words[order], ranks, default=-1), np.append(tokens, 0), np.append(counts, 0)
+
+
+def _assembled(texts: bytes, words: bytes, homes: bytes, *answers: bytes) -> Tokens:
+    shapes, places = _PLACES.gather([words])
+    places = np.argsort(np.argsort(_HOMES.gather([homes])[0], kind="stable"))[places]
+    counts, tokens = (column[places] for column in _ANSWERS.gather(answers))
+    tokens = np.where((tokens < FIRST_WORD) | (shapes == REPEAT), shapes, tokens)
+    return Tokens(*_TEXTS.gather([texts]), tokens, shapes, counts)

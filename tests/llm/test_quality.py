@@ -1,6 +1,8 @@
 """The sharded language model against the textbook recursion. The junk is made up for the test."""
 
 import math
+import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -8,28 +10,41 @@ import pytest
 
 from binatlas.llm.kneser_ney import WORDS_PER_STAND_IN, KneserNeyModel
 from binatlas.llm.quality import classify_quality
-from binatlas.llm.vocabulary import BEGIN, END, FIRST_WORD, REPEAT, is_stand_in
+from binatlas.llm.vocabulary import BEGIN, END, FIRST_WORD, REPEAT, trigrams_of
 from tests.helpers import assert_rows, table
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashing_columns, with_odd_ids
 
 TRUSTED = [" ".join(prose(seed, 80)) for seed in range(60)]
+OCCURRENCES = Counter(" ".join(TRUSTED).encode().split())
+KINDS = [rb"a-z", rb"A-Z", rb"0-9", rb".,;:!?'\"()\-", rb"\x80-\xff"]
+KINDS = [b"[%s]" % kind for kind in [*KINDS, b"^" + b"".join(KINDS)]]
 
 
 @pytest.fixture(scope="module")
 def model(spark, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("models") / "a model [1]")
-    KneserNeyModel.train(documents(spark, enumerate(TRUSTED)), path, 250, shard_tokens=150)
+    KneserNeyModel.train(documents(spark, enumerate(TRUSTED)), path, shard_tokens=150)
     return KneserNeyModel.load(spark, path)
 
 
-def trigrams(model, texts):
-    u, v, w, _ = model.vocabulary.trigrams(pa.array(texts))
-    return list(zip(u.tolist(), v.tolist(), w.tolist()))
+def trigrams(text, least=1):
+    """Trigrams of the words that occur `least` times in `TRUSTED`. Stand-ins are tuples."""
+    words, tokens = text.encode().split(), [BEGIN, BEGIN]
+    for before, word in zip([b"", *words], words):
+        shape = tuple(bool(re.search(kind, word)) for kind in KINDS)
+        token = word.lower() if OCCURRENCES[word.lower()] >= least else shape
+        tokens.append((REPEAT,) if word.lower() == before.lower() else token)
+    return list(zip(tokens, tokens[1:], [*tokens[2:], END]))
 
 
-def test_unknown_words_become_shapes_and_stutter_a_token_of_its_own(model):
-    grams = trigrams(model, ["The the zzz yyy z#", "z#"])
+def test_unknown_words_become_shapes_and_stutter_a_token_of_its_own(spark, model):
+    texts = table(spark, [(0, "The the zzz yyy z#"), (1, "z#")], "doc_id long, text string")
+    grams = model.vocabulary.map_tokens(
+        texts.coalesce(1),
+        lambda batch: pa.record_batch(dict(zip("uvw", trigrams_of(batch.padded(batch.tokens))))),
+        "u long, v long, w long",
+    ).collect()
     known, repeat, plain, same_shape, symbols, end, again, _ = (gram[2] for gram in grams)
     assert known >= FIRST_WORD and (repeat, end) == (REPEAT, END)
     assert plain == same_shape != symbols == again and grams[6][:2] == (BEGIN, BEGIN)
@@ -37,19 +52,35 @@ def test_unknown_words_become_shapes_and_stutter_a_token_of_its_own(model):
 
 def test_sharded_perplexities_are_those_of_the_recursion(spark, model):
     assert np.diff(model.counts.shards.borders).max() > 1
-    probability = brute_force.kneser_ney(trigrams(model, TRUSTED), len(model.vocabulary))
-    context = trigrams(model, TRUSTED)[5][:2]
-    assert sum(probability((*context, w)) for w in range(len(model.vocabulary))) == pytest.approx(1)
+    assert model.vocabulary.shard_count > 1 and 1 in OCCURRENCES.values()
+    pairs = [pair for text in TRUSTED for pair in zip(trigrams(text), trigrams(text, least=2))]
+    counted, size = [gram for pair in pairs for gram in set(pair)], FIRST_WORD + len(OCCURRENCES)
+    probability = brute_force.kneser_ney(counted, size)
+    context, seen = pairs[5][0][:2], {gram[2] for gram in counted}
+    tokens = [*seen, *[None] * (size - len(seen))]
+    assert sum(probability((*context, w)) for w in tokens) == pytest.approx(1)
 
     unseen = [" ".join(prose(seed, 50)) for seed in range(90, 99)]
     rows = with_odd_ids([*ODD_TEXTS, *TRUSTED[:5], *unseen])
     expected = []
     for key, text in by_id(rows).items():
-        grams = trigrams(model, [text])
-        chances = {g: probability(g) / WORDS_PER_STAND_IN ** is_stand_in(g[2]) for g in set(grams)}
+        grams, sharing = trigrams(text), WORDS_PER_STAND_IN + size
+        chances = {g: probability(g) / sharing ** isinstance(g[2], tuple) for g in set(grams)}
         perplexity = math.exp(-sum(math.log(chances[gram]) for gram in grams) / len(grams))
         expected.append((key, len(grams) - 1, perplexity if len(grams) > 1 else None))
     assert_rows(model.perplexities(documents(spark, rows)), expected, error=2e-4)
+    assert_rows(model.perplexities(documents(spark, rows), 150_000), expected, error=2e-4)
+
+
+def test_every_trusted_word_scores_better_than_an_unknown_one_of_its_shape(spark, tmp_path):
+    words = [f"w{number}" for number in range(70_000)]
+    texts = [" ".join(words), " ".join(words[::-1]), "w0 once1 w1"]
+    model = KneserNeyModel.train(documents(spark, enumerate(texts)), str(tmp_path / "model"))
+    assert len(model.vocabulary) == FIRST_WORD + 70_001
+
+    probes = documents(spark, enumerate(["never1", "once1", *words]))
+    scores = dict(model.perplexities(probes).select("doc_id", "perplexity").collect())
+    assert scores.pop(0) > max(scores.values())
 
 
 def test_unseen_prose_is_kept_and_junk_is_not_in_each_language(spark):
