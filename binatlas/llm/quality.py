@@ -12,8 +12,8 @@ from binatlas.scratch import Scope, materialize, new_folder
 
 # One trusted text in so many is left out of training, to show what unseen good text scores.
 HOLD_OUT_EVERY = 5
-# A language needs this many of those for a quantile of its own.
-MIN_HELD_OUT = 20
+# In a language's cutoff, the quantile of all languages weighs as much as this many of its own.
+POOLED_WEIGHT = 20
 # Quantiles are read off exact counts in bins of this width in log-perplexity.
 _BIN_WIDTH = 1 / 256
 
@@ -29,8 +29,9 @@ def classify_quality(
     """Score all documents with a Kneser-Ney model of those whose `doc_id` is in `trusted`.
 
     Perplexities differ between languages, so each `lang` has its own cutoff: `tolerance` times the
-    `quantile` of its held-out trusted documents. That keeps good text whatever the share of junk.
-    A language with too few such documents uses the median of all its documents in that place.
+    `quantile` of its held-out trusted texts, drawn towards that of all languages the more, the
+    fewer it has. Only trusted texts count, and each once, so neither junk nor exact copies move a
+    cutoff. If no trusted text at all is held out, nothing shows what is too high: it is infinite.
 
     Returns one row per document: `doc_id`, `lang`, `n_words`, `perplexity`, `percentile` (the share
     of its language that scores about as well or better), `cutoff` and `keep`. Equal texts of a
@@ -43,16 +44,15 @@ def classify_quality(
     with Scope(spark) as scope:
         corpus = one_row_per_id(pick_columns(documents, "documents", ["doc_id", "text", "lang"]))
         good = IdSet.of(trusted.select("doc_id").distinct()).select_from(corpus)
-        # Going by the text keeps the copies of a held-out document out of training too.
-        is_held_out = F.pmod(F.xxhash64("text"), F.lit(HOLD_OUT_EVERY)) == 0
-        model = KneserNeyModel.train(good.where(~is_held_out), new_folder(spark, "model"))
+        distinct = materialize(_distinct_texts(good))
+        training = IdSet.of(distinct.where("NOT held_out").select("doc_id")).select_from(corpus)
+        model = KneserNeyModel.train(training, new_folder(spark, "model"))
         release_shuffles(spark)
 
-        held_out = good.where(is_held_out).select("doc_id", F.lit(True).alias("held_out"))
         scores = materialize(
             model.perplexities(corpus)
             .join(corpus.select("doc_id", "lang"), "doc_id")
-            .join(held_out, "doc_id", "left")
+            .join(distinct.where("held_out"), "doc_id", "left")
             .withColumn("bin", F.ceil(F.log("perplexity") / _BIN_WIDTH))
         )
         standings = _bin_standings(scores, quantile, tolerance)
@@ -69,24 +69,33 @@ def drop_low_quality(documents: DataFrame, trusted: DataFrame) -> DataFrame:
     return IdSet.of(verdicts.where("NOT keep").select("doc_id")).remove_from(documents)
 
 
+def _distinct_texts(good: DataFrame) -> DataFrame:
+    """`(doc_id, held_out)` for one copy of each text; of a held-out text, one in each language."""
+    # Going by the text keeps the copies of a held-out document out of training too.
+    fingerprint = F.xxhash64("text")
+    is_held_out = F.pmod(fingerprint, F.lit(HOLD_OUT_EVERY)) == 0
+    return (
+        good.groupBy(fingerprint, is_held_out.alias("held_out"), F.when(is_held_out, F.col("lang")))
+        .agg(F.min("doc_id").alias("doc_id"))
+        .select("doc_id", "held_out")
+    )
+
+
 def _bin_standings(scores: DataFrame, quantile: float, tolerance: float) -> DataFrame:
     """`percentile` and `cutoff` for each language and bin. The windows see bins, not documents."""
-    language = Window.partitionBy("lang")
-    so_far = language.orderBy("bin")
-    held_out_total = F.sum("held_out").over(language)
-    percentile = F.sum("documents").over(so_far) / F.sum("documents").over(language)
-    shares = (
-        scores.where("bin IS NOT NULL")
-        .groupBy("lang", "bin")
-        .agg(F.count("*").alias("documents"), F.count("held_out").alias("held_out"))
-        .select(
-            "lang",
-            "bin",
-            percentile.alias("percentile"),
-            F.when(held_out_total >= MIN_HELD_OUT, F.sum("held_out").over(so_far) / held_out_total)
-            .alias("trusted_share"),
-        )
+    trusted = F.when(F.col("held_out"), F.col("bin"))
+    scores = scores.where("bin IS NOT NULL").withColumn("trusted", trusted)
+    reached = F.expr(f"percentile_disc({float(quantile)}) WITHIN GROUP (ORDER BY trusted)")
+    own_share = F.col("texts") / (F.col("texts") + POOLED_WEIGHT)
+    level = own_share * F.coalesce("own", F.lit(0)) + (1 - own_share) * F.col("pooled")
+    cutoff = F.coalesce(tolerance * F.exp(level * _BIN_WIDTH), F.lit(float("inf")))
+    cutoffs = (
+        scores.groupBy("lang")
+        .agg(reached.alias("own"), F.count("trusted").alias("texts"))
+        .crossJoin(scores.agg(reached.alias("pooled")))
+        .select("lang", cutoff.alias("cutoff"))
     )
-    reached = F.coalesce(F.col("trusted_share") >= quantile, F.col("percentile") >= 0.5)
-    cutoff = tolerance * F.exp(F.min(F.when(reached, F.col("bin"))).over(language) * _BIN_WIDTH)
-    return shares.select("lang", "bin", "percentile", cutoff.alias("cutoff"))
+    language = Window.partitionBy("lang")
+    percentile = F.sum("count").over(language.orderBy("bin")) / F.sum("count").over(language)
+    bins = scores.groupBy("lang", "bin").count()
+    return attach(bins.select("lang", "bin", percentile.alias("percentile")), cutoffs, ["lang"])

@@ -100,3 +100,21 @@ def test_unseen_prose_is_kept_and_junk_is_not_in_each_language(spark):
     assert_rows(verdicts.select("doc_id", "keep"), [(row[0], row[0] < 1000) for row in good + junk])
     cutoffs = dict(verdicts.where("keep").select("lang", "cutoff").distinct().collect())
     assert len(cutoffs) == 3 and cutoffs["a"] < cutoffs["b"]
+
+
+def test_copies_and_junk_do_not_move_the_cutoff_of_a_thinly_labelled_language(spark):
+    def judged(rows, trusted):
+        rows = table(spark, rows, "doc_id long, text string, lang string")
+        verdicts = classify_quality(rows, table(spark, [(key,) for key in trusted], "doc_id long"))
+        return {row.doc_id: (row.cutoff, row.keep) for row in verdicts.collect()}
+
+    good = [(key, " ".join(prose(key, 60)), "a" if key < 200 else "thin") for key in range(260)]
+    good.append((260, "thank you very much " * 30, "thin"))
+    copies = [(key, good[260][1], "thin") for key in range(1000, 1500)]
+    junk = [(key, good[key % 200][1].replace(" ", "### "), "spam") for key in range(2000, 2100)]
+    trusted = [*range(215), 260]
+
+    calm = judged(good, trusted)
+    hot = judged(good + copies + junk, [*trusted, *range(1000, 1250)])
+    assert all(keep for _, keep in calm.values()) and calm.items() <= hot.items()
+    assert not any(hot[key][1] for key, _, _ in junk)
