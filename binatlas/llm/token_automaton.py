@@ -3,6 +3,7 @@
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -10,14 +11,13 @@ import pyarrow as pa
 
 from binatlas.llm.words import ALPHANUMERIC, Words, mix
 
-# What `.+` and `.*` stand for at most. A name or a date is never longer; `.{m,n}` sets its own.
-VARIABLE_WORDS = 20
-
 _TAG = re.compile(r"(<<.*?>>)", re.DOTALL)
 _MATCH = re.compile(r'match="(.*?)"\s*(?:;|>>)', re.DOTALL)
 _FREE_WORDS = re.compile(r"\.(?:(?P<sign>[+*])|\{(?P<least>\d+),(?P<most>\d+)\})")
 _ANY_WORD = None
 _FILTER_MASK = (1 << 22) - 1
+# Runs over one text compare their states once in so many words.
+_MEETING_INTERVAL = 32
 
 
 class Match(NamedTuple):
@@ -33,39 +33,57 @@ class TokenAutomaton:
     """One automaton for many templates. Case and punctuation play no part in matching.
 
     A state stands for the template word just read. Building carries along the set of states in
-    which the wording so far may end, so optional regions need no empty transitions.
+    which the wording so far may end, so optional regions need no empty transitions. `.+` and `.*`
+    are a state that any word leads back to, so only `.{m,n}` bounds the length of a variable.
     """
 
     def __init__(self, markups: Sequence[str]):
         self._edges: list[dict[int | None, list[int]]] = [{}]
         self._accepted: dict[int, int] = {}
+        self._states_of: list[range] = []
         for number, markup in enumerate(markups):
+            first = len(self._edges)
             self._accepted.update(dict.fromkeys(self._add_template(markup), number))
+            self._states_of.append(range(first, len(self._edges)))
         if 0 in self._accepted or _ANY_WORD in self._edges[0]:
             raise ValueError("A template needs mandatory wording before any free-text variable")
 
     def find(self, words: Words) -> Iterator[Match]:
         """For every start and template, the shortest match, in order of text and start."""
         starts = self._openings(words.hashes)
-        for text, start in zip(words.text_at(starts).tolist(), starts.tolist()):
+        openings = zip(words.text_at(starts).tolist(), starts.tolist())
+        for text, own in groupby(openings, key=lambda opening: opening[0]):
             first, last = words.offsets[text : text + 2].tolist()
-            for template, length in sorted(self._run(words.hashes[start:last]).items()):
-                yield Match(text, template, start - first, start - first + length)
-
-    def _run(self, hashes: np.ndarray) -> dict[int, int]:
-        states, lengths = {0}, {}
-        for length, word in enumerate(map(int, hashes), 1):
+            hashes, earlier = words.hashes[first:last], {}
+            for _, start in own:
+                for template, end in sorted(self._run(hashes, start - first, earlier).items()):
+                    yield Match(text, template, start - first, end)
+
+    def _run(self, hashes: np.ndarray, start: int, earlier: dict) -> dict[int, int]:
+        """Where each template first accepts the words from `start` on.
+
+        An open variable reads on to the end of the text. A run that meets an `earlier` one in the
+        same states takes over its later matches, so that many openings do not each read that far.
+        """
+        states, ends = {0}, {}
+        for end, word in enumerate(map(int, hashes[start:]), start + 1):
             states = {
                 target
                 for state in states
                 for key in (word, _ANY_WORD)
                 for target in self._edges[state].get(key, ())
             }
+            for state in states & self._accepted.keys():
+                ends[self._accepted[state]] = end
+                states.difference_update(self._states_of[self._accepted[state]])
             if not states:
                 break
-            for state in states & self._accepted.keys():
-                lengths.setdefault(self._accepted[state], length)
-        return lengths
+            if end % _MEETING_INTERVAL == 0:
+                met = earlier.setdefault((end, frozenset(states)), ends)
+                if met is not ends:
+                    ends.update({template: at for template, at in met.items() if at > end})
+                    break
+        return ends
 
     def _openings(self, hashes: np.ndarray) -> np.ndarray:
         """Positions that may survive the first two steps, found for all words at once."""
@@ -106,11 +124,14 @@ class TokenAutomaton:
         free = _FREE_WORDS.fullmatch(pattern)
         if not free:
             return set().union(*(self._add_wording(ends, choice) for choice in pattern.split("|")))
-        least = int(free["least"] or free["sign"] == "+")
+        if free["sign"]:
+            (loop,) = self._add_word(ends, _ANY_WORD)
+            self._edges[loop][_ANY_WORD] = [loop]
+            return {loop} if free["sign"] == "+" else ends | {loop}
         reached = [ends]
-        for _ in range(int(free["most"] or VARIABLE_WORDS)):
+        for _ in range(int(free["most"])):
             reached.append(self._add_word(reached[-1], _ANY_WORD))
-        return set().union(*reached[least:])
+        return set().union(*reached[int(free["least"]) :])
 
     def _add_wording(self, ends: set[int], wording: str) -> set[int]:
         if wording.strip():

@@ -23,6 +23,13 @@ merge, publish, distribute, sublicense, and/or {verb} copies of the Software, an
 to whom the Software is furnished to do so, subject to the following conditions: The above copyright
 notice and this permission notice shall be included in all copies or substantial portions of the
 Software."""
+BSD = """Redistribution and use in source and binary forms, with or without modification, are
+permitted provided that the following conditions are met: 1. Redistributions of source code must
+retain the above copyright notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions
+and the following disclaimer in the documentation and/or other materials provided with the
+distribution. 3. Neither the name of {holders} nor the names of its contributors may be used to
+endorse or promote products derived from this software without specific prior written permission."""
 
 
 @pytest.fixture(scope="module")
@@ -67,6 +74,37 @@ def test_mandatory_wording_must_match_exactly(labels_of, text, labels):
     assert labels_of(text) == labels
 
 
+@pytest.mark.parametrize("length", [1, 20, 21, 5000])
+def test_open_variables_take_any_number_of_words(labels_of, length):
+    # The names are made up for the test.
+    names = " ".join(f"holder{number}" for number in range(length))
+    assert "bsd-3-clause" in labels_of(BSD.format(holders=names))
+    assert labels_of(MIT.format(subject=names, optional="", verb="sell")) == {"mit"}
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.text("abcx", max_size=40), min_size=1, max_size=3))
+def test_open_variables_end_where_lazy_regular_expressions_do(texts):
+    texts = [text.replace("x", "x" * 25) for text in texts]
+    markups = ['a <<var;match=".+">> b <<var;match=".*">> c a', 'a <<var;match=".*">> c']
+    patterns = [re.compile("a.+?b.*?ca"), re.compile("a.*?c")]
+    expected = [
+        (row, number, start, match.end())
+        for row, text in enumerate(texts)
+        for start in range(len(text))
+        for number, pattern in enumerate(patterns)
+        if (match := pattern.match(text, start))
+    ]
+    words = Words.of(pa.array([" ".join(text) for text in texts]), ALPHANUMERIC)
+    assert list(TokenAutomaton(markups).find(words)) == expected
+
+
+def test_many_openings_share_one_reading_of_a_long_text():
+    words = Words.of(pa.array(["a b " * 10_000 + "c", "a b " * 10_000]), ALPHANUMERIC)
+    matches = TokenAutomaton(['a <<var;match=".*">> b c']).find(words)
+    assert list(matches) == [(0, 0, start, 20_001) for start in range(0, 20_000, 2)]
+
+
 @pytest.mark.parametrize(
     "markup",
     ["", "a <<beginOptional>>b", "a <<endOptional>>", '<<var;match=".+">> a', "a <<var>>"],
