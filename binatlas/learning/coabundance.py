@@ -5,20 +5,32 @@ without comparing all pairs: each of several grids buckets a contig's log depths
 samples, and contigs in the same cell are compared with one leader of that cell, over all the
 samples they share. Close contigs are linked, and a connected set is a proposed bin. The work is
 linear in the coverage, even for a cell that holds most contigs.
+
+A contig's depths travel as one row of 16 bytes a sample. Cells and candidate pairs hold only ids,
+so no measurement is copied for each grid or each pair.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from binatlas.operators.binning import memberships
 from binatlas.operators.coverage import latest_coverage
-from binatlas.primitives.components import linked_groups
+from binatlas.primitives.arrays import encode
+from binatlas.primitives.components import linked_groups, lowest_connected
 from binatlas.primitives.joins import attach, with_group_aggregates
 from binatlas.primitives.picking import first_row
-from binatlas.scratch import materialize
+from binatlas.scratch import Scope, materialize
 
 # The width of a grid cell in log depth: a factor of about two.
 CELL_WIDTH = 0.7
+# A block of contigs holds at most 2^17 depths, or one contig. Each counts as 2^5 at least.
+_BLOCK_BITS, _LEAST_WIDTH_BITS = 17, 5
+_LINKS = "id long, contig string, hub string"
 
 
 def propose_bins(
@@ -34,25 +46,26 @@ def propose_bins(
     `max_difference`. A grid looks at `min_samples` samples, so a contig measured in fewer stays
     alone, as does one without reads. A proposed bin is named after its first contig.
     """
-    levels = materialize(
-        latest_coverage(coverage, ["meandepth"])
-        .where("meandepth >= 0")
-        .selectExpr("rname AS contig", "sample_id", "log1p(meandepth) AS level")
-    )
-    is_close = (F.col("difference") <= max_difference) & (F.col("shared_samples") >= min_samples)
-    cells = materialize(_grid_cells(levels, min_samples, grids, seed))
-    links = materialize(_links_to_leaders(cells, cells, "cell", levels, is_close))
-
-    # A contig that lacks some measurements seldom chooses all the samples that its genome does.
-    # It gets a second chance in coarser cells, led by contigs that are already linked.
-    linked = links.select(F.explode(F.array("contig", "leader")).alias("contig")).distinct()
-    alone, placed = (cells.join(linked, "contig", how) for how in ("left_anti", "left_semi"))
-    links = links.union(_links_to_leaders(alone, placed, "coarse_cell", levels, is_close))
-
-    everyone = levels.selectExpr("contig", "contig AS leader")
-    return linked_groups(links.union(everyone), "contig", "leader").selectExpr(
-        "contig", "group_id AS proposed_bin", "group_members AS proposed_contigs"
-    )
+
+    def link(pairs: pa.Table, profiles: pa.Table) -> pa.Table:
+        return _link_block(pairs, profiles, max_difference, min_samples)
+
+    with Scope(coverage.sparkSession) as scope:
+        blocked = _in_blocks(_profiles(coverage, seed))
+        profiles = materialize(_grid_cells(blocked, min_samples, grids))
+        links = materialize(_links_to_leaders(profiles, profiles, "cells", profiles, link))
+
+        # A contig that lacks some measurements seldom chooses all the samples that its genome does.
+        # It gets a second chance in coarser cells, led by contigs that are already linked.
+        linked = links.select("id").distinct()
+        alone, placed = (profiles.join(linked, "id", how) for how in ("left_anti", "left_semi"))
+        links = links.union(_links_to_leaders(alone, placed, "coarse_cells", profiles, link))
+
+        everyone = profiles.selectExpr("contig", "string(NULL) AS hub")
+        groups = linked_groups(links.drop("id").union(everyone), "contig", "hub").selectExpr(
+            "contig", "group_id AS proposed_bin", "group_members AS proposed_contigs"
+        )
+        return scope.keep(groups)
 
 
 def compare_with_bins(proposed: DataFrame, assignments: DataFrame) -> DataFrame:
@@ -83,48 +96,117 @@ def compare_with_bins(proposed: DataFrame, assignments: DataFrame) -> DataFrame:
     )
 
 
-def _links_to_leaders(
-    followers: DataFrame, eligible: DataFrame, cell: str, levels: DataFrame, is_close: Column
-) -> DataFrame:
-    """`(contig, leader)` where a follower is close to a random eligible contig of its cell."""
-    leader = F.min_by("contig", F.struct(F.xxhash64(cell, "contig"), "contig"))
-    candidates = (
-        attach(followers, eligible.groupBy(cell).agg(leader.alias("leader")), [cell])
-        .where("contig != leader")
-        .select("contig", "leader")
-        .distinct()
+def _profiles(coverage: DataFrame, seed: int) -> DataFrame:
+    """`(contig, samples, levels)`: the 64-bit hashes of its samples, ascending, and log depths."""
+    entry = F.struct(
+        F.xxhash64(F.lit(seed), "sample_id").alias("sample"), F.log1p("meandepth").alias("level")
     )
-    difference = F.expr("try_divide(sum(abs(level - leader_level)), sum(level + leader_level))")
     return (
-        attach(levels, candidates, ["contig"])
-        .join(levels.toDF("leader", "sample_id", "leader_level"), ["leader", "sample_id"])
-        .groupBy("contig", "leader")
-        .agg(difference.alias("difference"), F.count("*").alias("shared_samples"))
-        .where(is_close)
-        .select("contig", "leader")
+        latest_coverage(coverage, ["meandepth"], by_contig=True)
+        .where("meandepth >= 0")
+        .groupBy("rname")
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .selectExpr("rname AS contig", "entries.sample AS samples", "entries.level AS levels")
     )
 
 
-def _grid_cells(levels: DataFrame, samples_per_grid: int, grids: int, seed: int) -> DataFrame:
-    """`(contig, cell, coarse_cell)` per grid; the coarse cell uses half of the chosen samples.
+def _in_blocks(profiles: DataFrame) -> DataFrame:
+    """Add an `id` and a `block`, which are fixed only once the result is stored.
 
-    Each grid chooses among all of a contig's samples by hash, so contigs that were measured in the
-    same samples choose the same ones. Spark cuts each partition to its best before the shuffle.
+    Contigs of the same samples become neighbours, so a block holds most of its own leaders.
     """
-    draw = F.xxhash64("grid", F.xxhash64(F.lit(seed), "sample_id"))
-    step = F.floor(F.col("level") / CELL_WIDTH + F.pmod(draw, F.lit(1000)) / 1000)
-    place = F.row_number().over(Window.partitionBy("contig", "grid").orderBy("draw"))
+    width = F.greatest(F.ceil(F.log2(F.size("samples"))).cast("int"), F.lit(_LEAST_WIDTH_BITS))
+    block = F.expr(f"shiftright(id, greatest({_BLOCK_BITS} - width, 0)) * 32 + width")
     return (
-        levels.withColumn("grid", F.explode(F.sequence(F.lit(1), F.lit(grids))))
-        .select("contig", "grid", draw.alias("draw"), step.alias("step"))
-        .withColumn("place", place)
-        .where(F.col("place") <= samples_per_grid)
-        .groupBy("contig", "grid")
-        .agg(F.sort_array(F.collect_list(F.struct("draw", "step"))).alias("chosen"))
-        .where(F.size("chosen") == samples_per_grid)
-        .select(
-            "contig",
-            F.xxhash64("chosen").alias("cell"),
-            F.xxhash64(F.slice("chosen", 1, (samples_per_grid + 1) // 2)).alias("coarse_cell"),
-        )
+        profiles.hint("rebalance", F.xxhash64(F.slice("samples", 1, 2)))
+        .withColumn("width", width)
+        .sortWithinPartitions("width", "samples")
+        .withColumn("id", F.monotonically_increasing_id())
+        .select("id", block.alias("block"), *profiles.columns)
+    )
+
+
+def _grid_cells(profiles: DataFrame, samples_per_grid: int, grids: int) -> DataFrame:
+    """Add `cells` and `coarse_cells`, one per grid; a coarse cell uses half of the chosen samples.
+
+    Each grid chooses among all of a contig's samples by hash, so contigs that were measured in the
+    same samples choose the same ones. Both are null for a contig with too few samples.
+    """
+
+    def choice(grid: Column) -> Column:
+        def drawn(sample: Column, level: Column) -> Column:
+            draw = F.xxhash64(grid, sample)
+            step = F.floor(level / CELL_WIDTH + F.pmod(draw, F.lit(1000)) / 1000)
+            return F.struct(draw.alias("draw"), step.alias("step"))
+
+        return F.slice(F.sort_array(F.zip_with("samples", "levels", drawn)), 1, samples_per_grid)
+
+    choices = F.transform(F.sequence(F.lit(1), F.lit(grids)), choice)
+    has_enough, half = F.size("samples") >= samples_per_grid, (samples_per_grid + 1) // 2
+    return profiles.withColumn("choices", F.when(has_enough, choices)).select(
+        *profiles.columns,
+        F.transform("choices", lambda own: F.xxhash64(own)).alias("cells"),
+        F.transform("choices", lambda own: F.xxhash64(F.slice(own, 1, half))).alias("coarse_cells"),
+    )
+
+
+def _links_to_leaders(
+    followers: DataFrame,
+    eligible: DataFrame,
+    cells: str,
+    profiles: DataFrame,
+    link: Callable[[pa.Table, pa.Table], pa.Table],
+) -> DataFrame:
+    """Pair each follower with a random eligible contig of each of its `cells`, and `link` them.
+
+    A block of followers gets each profile that it needs once, however many pairs name it.
+    """
+    cell = F.explode(cells).alias("cell")
+    leaders = (
+        eligible.select("id", "contig", cell)
+        .groupBy("cell")
+        .agg(F.min_by("id", F.xxhash64("cell", "contig")).alias("leader"))
+    )
+    pairs = materialize(
+        attach(followers.select("block", "id", cell), leaders, ["cell"])
+        .where("id != leader")
+        .select("block", "id", "leader")
+        .repartition("block")
+        .distinct()
+        .sortWithinPartitions("id", "leader")
     )
+    needed = pairs.select("block", F.explode(F.array("id", "leader")).alias("id")).distinct()
+    fetched = attach(needed, profiles.select("id", "contig", "samples", "levels"), ["id"])
+    by_block = fetched.withColumnRenamed("block", "wanted_by").groupBy("wanted_by")
+    return pairs.groupBy("block").cogroup(by_block).applyInArrow(link, _LINKS)
+
+
+def _link_block(
+    pairs: pa.Table, profiles: pa.Table, max_difference: float, min_samples: int
+) -> pa.Table:
+    """The contigs of close pairs, each once. Those that the pairs connect share a `hub`."""
+    a, b = (pc.index_in(pairs[end], profiles["id"]).to_numpy() for end in ("id", "leader"))
+    difference, shared = _bray_curtis(profiles, a, b)
+    is_close = (difference <= max_difference) & (shared >= min_samples)
+    a, b = a[is_close], b[is_close]
+    linked, hubs = np.union1d(a, b), lowest_connected(a, b, len(profiles))
+    links = profiles.select(["id", "contig"]).take(linked)
+    return links.append_column("hub", profiles["contig"].take(hubs[linked]))
+
+
+def _bray_curtis(profiles: pa.Table, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The difference of rows `a` and `b` over their shared samples, and how many those are."""
+    sizes = pc.list_value_length(profiles["samples"]).to_numpy().astype(np.int64)
+    columns, samples = encode(pc.list_flatten(profiles["samples"]))
+    levels = pc.list_flatten(profiles["levels"]).to_numpy()
+    keys = np.repeat(np.arange(len(sizes)), sizes) * len(samples) + columns
+
+    pair = np.repeat(np.arange(len(a)), sizes[a])
+    own = np.arange(len(pair)) + (np.cumsum(sizes)[a] - np.cumsum(sizes[a]))[pair]
+    wanted = b.astype(np.int64)[pair] * len(samples) + columns[own]
+    other = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    found = keys[other] == wanted
+    pair, x, y = pair[found], levels[own[found]], levels[other[found]]
+    apart, total, shared = (np.bincount(pair, w, len(a)) for w in (np.abs(x - y), x + y, None))
+    with np.errstate(invalid="ignore"):
+        return apart / total, shared

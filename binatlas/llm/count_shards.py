@@ -4,6 +4,7 @@ from collections.abc import Iterator
 from itertools import groupby
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -80,15 +81,12 @@ class Lookup:
     """Values by 64-bit key, and `default` for any other key."""
 
     def __init__(self, keys: np.ndarray, values: np.ndarray, default: float):
-        order = np.argsort(keys)
-        self._keys, self._values, self._default = keys[order], values[order], default
+        self._keys = pd.Index(keys)
+        if not self._keys.is_unique:
+            # Of keys whose hashes collide, the first answers for all.
+            is_first = ~self._keys.duplicated()
+            self._keys, values = self._keys[is_first], values[is_first]
+        self._values = np.append(values, default)
 
     def __getitem__(self, wanted: np.ndarray) -> np.ndarray:
-        found = np.full(len(wanted), self._default)
-        if len(self._keys):
-            # Searching in ascending order stays within the processor's cache.
-            order = np.argsort(wanted)
-            wanted = wanted[order]
-            at = np.minimum(np.searchsorted(self._keys, wanted), len(self._keys) - 1)
-            found[order] = np.where(self._keys[at] == wanted, self._values[at], self._default)
-        return found
+        return self._values[self._keys.get_indexer(wanted)]

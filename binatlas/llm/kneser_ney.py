@@ -71,14 +71,19 @@ class CountTable:
         taken, totals = discounts[np.minimum(counts, 3)], np.add.reduceat(counts, starts)
         shares = (counts - taken) / np.repeat(totals, np.diff(starts, append=len(counts)))
         self._own = Lookup(_hashed([contexts, w]), shares, default=0.0)
-        self._left_over = Lookup(contexts[starts], np.add.reduceat(taken, starts) / totals, 1.0)
+        self._left_over = Lookup(contexts[starts], np.add.reduceat(taken, starts) / totals, -1.0)
 
     def interpolate(
         self, context: Sequence[np.ndarray], w: np.ndarray, lower_order: np.ndarray
     ) -> np.ndarray:
         """Each n-gram's discounted share, plus what its context leaves to the lower order."""
         contexts = _hashed(context)
-        return self._own[_hashed([contexts, w])] + self._left_over[contexts] * lower_order
+        left_over, chance = self._left_over[contexts], lower_order.copy()
+        # An unseen context leaves everything, so its n-grams need not be looked up.
+        seen = np.flatnonzero(left_over >= 0)
+        own = self._own[_hashed([contexts[seen], w[seen]])]
+        chance[seen] = own + left_over[seen] * lower_order[seen]
+        return chance
 
 
 @dataclass(frozen=True)
@@ -220,7 +225,8 @@ class KneserNeyModel:
         scores = []
         for number in range(slices):
             in_slice = F.pmod(F.xxhash64("doc_id"), F.lit(slices)) == number
-            scores.append(materialize(self._score(texts.where(in_slice), homes)))
+            with blocks.short_lived_shuffles(spark):
+                scores.append(materialize(self._score(texts.where(in_slice), homes)))
             blocks.release_shuffles(spark)
         return reduce(lambda left, right: left.union(right), scores)
 

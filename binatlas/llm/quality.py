@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from binatlas.llm.blocks import release_shuffles
+from binatlas.llm.blocks import release_shuffles, short_lived_shuffles
 from binatlas.llm.kneser_ney import KneserNeyModel
 from binatlas.llm.tables import IdSet, one_row_per_id
 from binatlas.primitives.columns import pick_columns
@@ -46,7 +46,8 @@ def classify_quality(
         good = IdSet.of(trusted.select("doc_id").distinct()).select_from(corpus)
         distinct = materialize(_distinct_texts(good))
         training = IdSet.of(distinct.where("NOT held_out").select("doc_id")).select_from(corpus)
-        model = KneserNeyModel.train(training, new_folder(spark, "model"))
+        with short_lived_shuffles(spark):
+            model = KneserNeyModel.train(training, new_folder(spark, "model"))
         release_shuffles(spark)
 
         scores = materialize(

@@ -49,16 +49,22 @@ class BinDepths:
 
     They are stored in bands of rising depth, so a median is a count within one band, and a bin of
     any size is spread over as many tasks as it needs.
+
+    With `keep_unassigned`, the same pass fills `unassigned` with `(sample_id, contig, meandepth)`
+    for the contigs of no bin. Of these, only the depth has to be usable.
     """
 
-    def __init__(self, coverage: DataFrame, assignments: DataFrame):
-        usable = (
-            latest_coverage(coverage, ["endpos", "covbases", "meandepth"])
-            .where("endpos > 0 AND covbases >= 0 AND meandepth >= 0")
+    def __init__(self, coverage: DataFrame, assignments: DataFrame, keep_unassigned: bool = False):
+        rows = (
+            latest_coverage(coverage, ["endpos", "covbases", "meandepth"], by_contig=True)
+            .where("meandepth >= 0")
             .selectExpr("sample_id", "rname AS contig", "endpos", "covbases", "meandepth")
+            .join(memberships(assignments), "contig", "left" if keep_unassigned else "inner")
+            .where("mag_id IS NULL OR (endpos > 0 AND covbases >= 0)")
         )
-        rows = attach(usable, memberships(assignments), ["contig"])
-        self._rows = with_bands(rows, _SAMPLE_BIN, _BY_DEPTH)
+        stored = with_bands(rows, _SAMPLE_BIN, _BY_DEPTH)
+        self._rows = stored.where("mag_id IS NOT NULL")
+        self.unassigned = stored.where("mag_id IS NULL").select("sample_id", "contig", "meandepth")
 
     def summary(self) -> DataFrame:
         """Per sample and bin: length-weighted mean depth, lower median depth, and breadth."""

@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from binatlas.operators.assembly import BinDepths
-from binatlas.operators.binning import contig_bin_map
-from binatlas.operators.coverage import latest_coverage
 from binatlas.primitives.arrays import encode
 from binatlas.primitives.joins import attach, with_group_aggregates
 from binatlas.primitives.tiles import BLOCK_MEMBERS, hashed_block
@@ -37,10 +35,11 @@ def recruit_contigs(
     """
     spark = coverage.sparkSession
     with Scope(spark) as scope:
+        depths = BinDepths(coverage, assignments, keep_unassigned=True)
         bins, contigs = in_parallel(
             spark,
-            lambda: materialize(_bin_profiles(coverage, assignments)),
-            lambda: materialize(_unassigned_profiles(coverage, assignments)),
+            lambda: materialize(_profiles(depths.summary(), "mag_id", "median_depth")),
+            lambda: materialize(_profiles(depths.unassigned, "contig", "meandepth")),
         )
         crowding = bins.groupBy("sample_id").agg(F.count("*").alias("sample_bins"))
         blocked_contigs, blocked_bins = in_parallel(
@@ -62,18 +61,8 @@ def recruit_contigs(
         return scope.keep(left.cogroup(right).applyInArrow(correlate, _RESULT))
 
 
-def _bin_profiles(coverage: DataFrame, assignments: DataFrame) -> DataFrame:
-    depths = BinDepths(coverage, assignments).summary()
-    return depths.selectExpr("sample_id", "mag_id AS member", "log1p(median_depth) AS level")
-
-
-def _unassigned_profiles(coverage: DataFrame, assignments: DataFrame) -> DataFrame:
-    assigned = contig_bin_map(assignments).selectExpr("contig AS rname").distinct()
-    return (
-        latest_coverage(attach(coverage, assigned, ["rname"], "left_anti"), ["meandepth"])
-        .where("meandepth >= 0")
-        .selectExpr("sample_id", "rname AS member", "log1p(meandepth) AS level")
-    )
+def _profiles(depths: DataFrame, member: str, depth: str) -> DataFrame:
+    return depths.selectExpr("sample_id", f"{member} AS member", f"log1p({depth}) AS level")
 
 
 def _in_blocks(profiles: DataFrame, name: str, block_members: int) -> DataFrame:
@@ -90,18 +79,25 @@ def _in_blocks(profiles: DataFrame, name: str, block_members: int) -> DataFrame:
 
 
 def _shared_samples(contigs: DataFrame, bins: DataFrame, min_samples: int) -> DataFrame:
-    """`(contig_block, bin_block, sample_id)` for each tile and each sample of both its blocks."""
+    """`(contig_block, bin_block, sample_id)` for each tile and each sample of both its blocks.
+
+    Only the few crowded samples are tried for each tile. Trying all would take the square of the
+    samples of a contig that occurs across studies.
+    """
     contig_samples = contigs.select("contig_block", "sample_id", "sample_bins").distinct()
     bin_samples = bins.select("bin_block", "sample_id").distinct()
     by_crowding = Window.partitionBy("contig_block").orderBy(F.desc("sample_bins"), "sample_id")
     ranked = contig_samples.withColumn("place", F.row_number().over(by_crowding))
-    crowded = ranked.where(F.col("place") < min_samples)
-    return (
+    crowded = ranked.where(F.col("place") < min_samples).select("contig_block", "sample_id")
+    meetings = (
         contig_samples.join(crowded, ["contig_block", "sample_id"], "left_anti")
         .join(bin_samples, "sample_id")
-        .select(*_TILE)
+        .select(*_TILE, "sample_id")
+    )
+    return meetings.unionByName(
+        meetings.select(*_TILE)
         .distinct()
-        .join(contig_samples.drop("sample_bins"), "contig_block")
+        .join(crowded, "contig_block")
         .join(bin_samples, ["bin_block", "sample_id"])
     )
 

@@ -17,9 +17,10 @@ BAND = "_band"
 def with_bands(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add a band number that rises with `order` and spreads every large group over many bands.
 
-    The borders come from a sample of the data, so the result is stored to keep them fixed.
+    The borders come from a sample of the data, so the result is stored to keep them fixed. It is
+    stored in order, which compresses well and lets a group's rows be summed before a shuffle.
     """
-    ranged = rows.repartitionByRange(*keys, *order)
+    ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     return materialize(ranged.withColumn(BAND, F.spark_partition_id()))
 
 

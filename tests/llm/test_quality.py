@@ -2,12 +2,17 @@
 
 import math
 import re
+import time
 from collections import Counter
+from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from binatlas.llm import blocks
+from binatlas.llm.count_shards import Lookup
 from binatlas.llm.kneser_ney import WORDS_PER_STAND_IN, KneserNeyModel
 from binatlas.llm.quality import classify_quality
 from binatlas.llm.vocabulary import BEGIN, END, FIRST_WORD, REPEAT, trigrams_of
@@ -72,6 +77,35 @@ def test_sharded_perplexities_are_those_of_the_recursion(spark, model):
     assert_rows(model.perplexities(documents(spark, rows), 150_000), expected, error=2e-4)
 
 
+def test_scoring_frees_its_shuffle_files_without_a_garbage_collection(spark, model):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()
+
+    def shuffle_files():
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    def watched_score(*arguments):
+        before.append(shuffle_files())
+        plans.append(score(*arguments))
+        return plans[-1]
+
+    before, plans, score = [], [], KneserNeyModel._score
+    setting, rows = spark.conf.get(blocks.SHUFFLE_CLEANUP), documents(spark, enumerate(TRUSTED))
+    with patch.object(KneserNeyModel, "_score", watched_score):
+        with patch.object(blocks, "release_shuffles"):
+            model.perplexities(rows, slice_bytes=len("".join(TRUSTED)) - 1)
+    deadline = time.monotonic() + 5
+    while shuffle_files() - before[0] and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert len(plans) == 2 and not shuffle_files() - before[0]
+    assert spark.conf.get(blocks.SHUFFLE_CLEANUP) == setting
+
+
+def test_a_lookup_takes_colliding_extreme_and_no_keys():
+    keys, wanted = np.array([7, -(2**63), 7, 2**63 - 1]), np.array([2**63 - 1, 2**63 - 2, 7])
+    assert Lookup(keys, np.arange(4), default=-1)[wanted].tolist() == [3, -1, 0]
+    assert Lookup(keys[:0], np.arange(0), default=-1)[wanted].tolist() == [-1] * 3
+
+
 def test_every_trusted_word_scores_better_than_an_unknown_one_of_its_shape(spark, tmp_path):
     words = [f"w{number}" for number in range(70_000)]
     texts = [" ".join(words), " ".join(words[::-1]), "w0 once1 w1"]

@@ -14,7 +14,15 @@ from binatlas.operators.overlaps import select_nonredundant
 from binatlas.plans import bins, bins_sql, coverage
 from binatlas.plans.coverage_sql import TYPED_COVERAGE_SQL
 from tests.brute_force import greedy_selection
-from tests.helpers import assert_matches_sql, assert_rows, rows_of, run_sql, settings, table
+from tests.helpers import (
+    assert_matches_sql,
+    assert_rows,
+    rows_of,
+    run_sql,
+    settings,
+    shuffled_rows,
+    table,
+)
 
 
 def test_medians_are_exact_for_bins_that_span_several_bands(spark, awkward_dir):
@@ -49,6 +57,26 @@ def test_many_pooled_samples_are_correlated_in_tiles_not_as_pairs(spark):
     assert_rows(found, [(f"c{600 + i}", f"b{j}", 6, exact[i, j]) for i, j in close])
 
 
+def test_a_contig_of_every_study_does_not_cost_the_square_of_the_studies(spark):
+    depths = np.random.default_rng(0).lognormal(size=(300, 6))
+    rows = [
+        (f"s{study}.{sample}", contig, depth)
+        for (study, sample), depth in np.ndenumerate(depths)
+        for contig in (f"c{study}", "*")
+    ]
+    measured = table(spark, rows, "sample_id string, rname string, meandepth double").selectExpr(
+        "*", "1 AS endpos", "1 AS covbases", "0 AS line_id", "timestamp_seconds(0) AS written_at"
+    )
+    assignments = spark.range(300).selectExpr("'c' || id AS contig", "'b' || id AS bin")
+
+    def recruit():
+        found = recruitment.recruit_contigs(measured, assignments)
+        assert_rows(found, [("*", f"b{study}", 6, 1.0) for study in range(300)])
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert 0 < shuffled_rows(spark, recruit) < 25 * len(rows)
+
+
 def test_selection_is_the_greedy_one(spark, data_dir):
     members = rows_of(run_sql(bins_sql.MEMBERSHIPS_SQL, data_dir))
     scores = run_sql(bins_sql.FIRST_BIN_SCORE_SQL, data_dir).select(["mag_id", "bin_score"])

@@ -15,7 +15,7 @@ from binatlas.learning.score_imputation import MARKER_FEATURES, impute_bin_score
 from binatlas.operators.binning import first_summaries
 from binatlas.plans import community, models
 from tests import brute_force
-from tests.helpers import assert_rows, rows_of, table
+from tests.helpers import assert_rows, rows_of, settings, shuffled_rows, table
 
 PROFILE = "sample_id string, taxon string, share double"
 
@@ -141,6 +141,21 @@ def test_planted_genomes_are_recovered_from_depth_alone(spark):
     assert_rows(compare_with_bins(propose_bins(coverage), assignments), expected + alone)
 
 
+def test_binning_does_not_copy_measurements_for_each_grid_or_pair(spark):
+    depths = np.random.default_rng(0).lognormal(2.5, 1.2, size=(3, 300))
+    genomes = [(genome, f"s{sample}", depth) for (genome, sample), depth in np.ndenumerate(depths)]
+    # A block takes 256 contigs of this many samples, so every genome spans several.
+    coverage = (
+        table(spark, genomes, "genome long, sample_id string, meandepth double")
+        .selectExpr("*", "explode(sequence(0, 299)) AS n")
+        .selectExpr("*", "genome || '.' || n rname", "0 line_id", "timestamp_seconds(0) written_at")
+    )
+    expected = [(f"{genome}.{n}", f"{genome}.0", 300) for genome in range(3) for n in range(300)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        moved = shuffled_rows(spark, lambda: assert_rows(propose_bins(coverage), expected))
+    assert 0 < moved < 1.5 * coverage.count()
+
+
 def test_proposed_bins_mostly_agree_with_the_existing_ones(spark, sample_dir):
     contigs = models.coabundance_binning(spark, sample_dir).toPandas()
     grouped = contigs[contigs.proposed_contigs > 1]
