@@ -118,7 +118,8 @@ def _in_blocks(profiles: DataFrame) -> DataFrame:
     width = F.greatest(F.ceil(F.log2(F.size("samples"))).cast("int"), F.lit(_LEAST_WIDTH_BITS))
     block = F.expr(f"shiftright(id, greatest({_BLOCK_BITS} - width, 0)) * 32 + width")
     return (
-        profiles.hint("rebalance", F.xxhash64(F.slice("samples", 1, 2)))
+        profiles.withColumn("home", F.xxhash64(F.slice("samples", 1, 2)))
+        .hint("rebalance", "home")
         .withColumn("width", width)
         .sortWithinPartitions("width", "samples")
         .withColumn("id", F.monotonically_increasing_id())

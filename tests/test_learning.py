@@ -1,5 +1,7 @@
 """Models against brute force, held-out rows and planted structure."""
 
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -156,6 +158,17 @@ def test_binning_does_not_copy_measurements_for_each_grid_or_pair(spark):
     assert 0 < moved < 1.5 * coverage.count()
 
 
+def test_binning_leaves_only_its_result_on_disk(spark):
+    rows = [(f"s{sample}", contig, sample + 1.0) for sample in range(5) for contig in "ab"]
+    coverage = table(spark, rows, "sample_id string, rname string, meandepth double").selectExpr(
+        "*", "0 AS line_id", "timestamp_seconds(0) AS written_at"
+    )
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("_SUCCESS"))
+    assert_rows(propose_bins(coverage), [("a", "a", 2), ("b", "a", 2)])
+    assert len(set(shared.rglob("_SUCCESS")) - before) == 1
+
+
 def test_proposed_bins_mostly_agree_with_the_existing_ones(spark, sample_dir):
     contigs = models.coabundance_binning(spark, sample_dir).toPandas()
     grouped = contigs[contigs.proposed_contigs > 1]
