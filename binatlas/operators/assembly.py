@@ -74,8 +74,9 @@ class BinDepths:
             "bases": F.expr("meandepth * endpos"),
             "covered": F.col("covbases"),
         }
+        # Equal depths give the same median in any order, so the contigs' names need not travel.
         return (
-            scan_in_order(self._rows, _SAMPLE_BIN, _BY_DEPTH, sums)
+            scan_in_order(self._rows, _SAMPLE_BIN, ["meandepth"], sums)
             .where("contigs_before = (contigs_total - 1) DIV 2")
             .selectExpr(
                 *_SAMPLE_BIN,

@@ -44,10 +44,10 @@ def recruit_contigs(
         crowding = bins.groupBy("sample_id").agg(F.count("*").alias("sample_bins"))
         blocked_contigs, blocked_bins = in_parallel(
             spark,
-            lambda: _in_blocks(attach(contigs, crowding, ["sample_id"]), _TILE[0], block_members),
-            lambda: _in_blocks(attach(bins, crowding, ["sample_id"]), _TILE[1], block_members),
+            lambda: _in_blocks(contigs, crowding, _TILE[0], block_members),
+            lambda: _in_blocks(bins, crowding, _TILE[1], block_members),
         )
-        shared = materialize(_shared_samples(blocked_contigs, blocked_bins, min_samples))
+        shared = materialize(_shared_samples(blocked_contigs, blocked_bins, crowding, min_samples))
         left, right = (
             rows.join(shared, [block, "sample_id"])
             .repartition(task_count(spark), *_TILE)
@@ -65,9 +65,12 @@ def _profiles(depths: DataFrame, member: str, depth: str) -> DataFrame:
     return depths.selectExpr("sample_id", f"{member} AS member", f"log1p({depth}) AS level")
 
 
-def _in_blocks(profiles: DataFrame, name: str, block_members: int) -> DataFrame:
+def _in_blocks(
+    profiles: DataFrame, crowding: DataFrame, name: str, block_members: int
+) -> DataFrame:
     """Members with the same least crowded sample, as those of one study have, share blocks."""
-    members = profiles.groupBy("member").agg(
+    with_crowding = attach(profiles, crowding, ["sample_id"])
+    members = with_crowding.groupBy("member").agg(
         F.min(F.struct("sample_bins", "sample_id"))["sample_id"].alias("home"),
         (F.count("*") + SAMPLES_PER_MEMBER).alias("room"),
     )
@@ -78,13 +81,16 @@ def _in_blocks(profiles: DataFrame, name: str, block_members: int) -> DataFrame:
     return materialize(attach(profiles, placed, ["member"]))
 
 
-def _shared_samples(contigs: DataFrame, bins: DataFrame, min_samples: int) -> DataFrame:
+def _shared_samples(
+    contigs: DataFrame, bins: DataFrame, crowding: DataFrame, min_samples: int
+) -> DataFrame:
     """`(contig_block, bin_block, sample_id)` for each tile and each sample of both its blocks.
 
     Only the few crowded samples are tried for each tile. Trying all would take the square of the
     samples of a contig that occurs across studies.
     """
-    contig_samples = contigs.select("contig_block", "sample_id", "sample_bins").distinct()
+    measured = contigs.select("contig_block", "sample_id").distinct()
+    contig_samples = attach(measured, crowding, ["sample_id"])
     bin_samples = bins.select("bin_block", "sample_id").distinct()
     by_crowding = Window.partitionBy("contig_block").orderBy(F.desc("sample_bins"), "sample_id")
     ranked = contig_samples.withColumn("place", F.row_number().over(by_crowding))

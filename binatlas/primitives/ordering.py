@@ -32,7 +32,7 @@ def scan_in_order(
     previous: Column | None = None,
     following: Column | None = None,
 ) -> DataFrame:
-    """Scan each group of non-null `keys` in ascending `order`, which must have no ties.
+    """Scan each group of non-null `keys` in ascending `order`. Ties come in any order.
 
     Every entry of `sums` adds `<name>_before`, the sum over the group's earlier rows, and
     `<name>_total`, the sum over the group (null if it overflows). `previous` and `following`

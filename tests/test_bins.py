@@ -1,6 +1,7 @@
 """Bin operators without SQL, and groups that span several tasks."""
 
 import random
+import re
 from bisect import bisect_left, bisect_right
 from unittest.mock import patch
 
@@ -17,6 +18,7 @@ from tests.brute_force import greedy_selection
 from tests.helpers import (
     assert_matches_sql,
     assert_rows,
+    executed_plan,
     rows_of,
     run_sql,
     settings,
@@ -34,6 +36,18 @@ def test_medians_are_exact_for_bins_that_span_several_bands(spark, awkward_dir):
     assert_matches_sql(depths.outliers(), bins_sql.DEPTH_OUTLIERS_SQL, awkward_dir)
 
 
+def test_medians_of_tied_depths_are_found_without_reading_contig_names(spark):
+    rows = [("s", f"c{n}", depth) for n, depth in enumerate([5.0, 2.0, 1.0, 2.0, 2.0, 6.0])]
+    measured = table(spark, rows, "sample_id string, rname string, meandepth double").selectExpr(
+        "*", "2 AS endpos", "1 AS covbases", "0 AS line_id", "timestamp_seconds(0) AS written_at"
+    )
+    assignments = spark.range(6).selectExpr("'c' || id AS contig", "'b' AS bin")
+    summary = BinDepths(measured, assignments).summary()
+    scans = re.findall("ReadSchema: (.*)", executed_plan(summary))
+    assert scans and not any("contig" in scan for scan in scans)
+    assert_rows(summary, [("s", "b", 6, 3.0, 2.0, 0.5)])
+
+
 def test_many_pooled_samples_are_correlated_in_tiles_not_as_pairs(spark):
     depths = np.random.default_rng(0).lognormal(size=(1200, 6))
     rows = [(f"pool{sample}", f"c{n}", depth) for (n, sample), depth in np.ndenumerate(depths)]
