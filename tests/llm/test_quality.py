@@ -91,7 +91,7 @@ def test_scoring_frees_its_shuffle_files_without_a_garbage_collection(spark, mod
     before, plans, score = [], [], KneserNeyModel._score
     setting, rows = spark.conf.get(blocks.SHUFFLE_CLEANUP), documents(spark, enumerate(TRUSTED))
     with patch.object(KneserNeyModel, "_score", watched_score):
-        with patch.object(blocks, "release_shuffles"):
+        with patch.object(blocks, "release_shuffles", lambda _: None):
             model.perplexities(rows, slice_bytes=len("".join(TRUSTED)) - 1)
     deadline = time.monotonic() + 5
     while shuffle_files() - before[0] and time.monotonic() < deadline:
